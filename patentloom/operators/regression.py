@@ -1,0 +1,23 @@
+"""Least-squares lines as aggregates, so that one pass fits any number of series."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
+
+
+def fit_line(x: Column | str, y: Column | str, over: WindowSpec | None = None) -> Column:
+    """The line of `y` on `x` through a group's points, or a window's. One point gives a flat line.
+
+    The line is kept as its slope and its centre, which loses less precision than an intercept at
+    year 0 would.
+    """
+    parts = [F.regr_slope(y, x), F.avg(x), F.avg(y)]
+    slope, mean_x, mean_y = parts if over is None else [part.over(over) for part in parts]
+    return F.struct(
+        F.coalesce(slope, F.lit(0.0)).alias("slope"), mean_x.alias("x"), mean_y.alias("y")
+    )
+
+
+def line_at(line: Column, x: Column) -> Column:
+    """The value at `x` of a line from `fit_line`."""
+    return line["y"] + line["slope"] * (x - line["x"])
