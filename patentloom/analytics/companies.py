@@ -9,15 +9,17 @@ from patentloom.store.selection import (
     DEFAULT_SELECTION,
     Selection,
     company_year_counts,
+    distinct_patents,
     filed_patents,
     invented_in,
+    ownerships,
 )
 from patentloom.store.tables import Store
 
 
 def patent_counts(store: Store) -> DataFrame:
-    """Every company with its number of links, 0 if it has none."""
-    counts = store.patent_companies.groupBy("company_id").agg(F.count("*").alias("patent_count"))
+    """Every company with its number of linked patents, 0 if it has none."""
+    counts = distinct_patents(store.patent_companies, per="company_id")
     return store.companies.join(counts, "company_id", "left").fillna({"patent_count": 0})
 
 
@@ -36,7 +38,7 @@ def market_share(
     """
     is_later = F.col("year") >= later_from
     periods = (
-        company_year_counts(store, filed_patents(store, Selection(years)))
+        company_year_counts(ownerships(store, filed_patents(store, Selection(years))))
         .join(store.companies, "company_id")
         .groupBy(F.lower("company_name").alias("owner"))
         .agg(
@@ -82,7 +84,7 @@ def links_per_type(store: Store, patents: DataFrame) -> DataFrame:
         F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tests.items()
     ]
     return (
-        company_year_counts(store, patents)
+        company_year_counts(ownerships(store, patents))
         .join(types, "company_id")
         .groupBy("year")
         .agg(*sums)

@@ -12,6 +12,7 @@ from patentloom.store.selection import (
     Selection,
     country_hits,
     country_links,
+    distinct_patents,
     filed_patents,
     inventor_filings,
     sectioned_patents,
@@ -25,11 +26,7 @@ DAYS_PER_MONTH = 30.4375
 
 def linked_patents(store: Store) -> DataFrame:
     """Each country's `patent_count` from the links alone, whatever the patent table holds."""
-    return (
-        country_links(store)
-        .groupBy("country")
-        .agg(F.count_distinct("patent_id").alias("patent_count"))
-    )
+    return distinct_patents(country_links(store), per="country")
 
 
 def inventors_and_patents(store: Store) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.joins import lookup
 from patentloom.operators.running import in_blocks, running_sums
+from patentloom.store.selection import distinct_patents
 from patentloom.store.tables import Store
 
 
 def patent_counts(store: Store, how: str = "inner") -> DataFrame:
-    """Inventors with their number of links. With `how='left'`, those without any count 0."""
-    counts = store.patent_inventors.groupBy("inventor_id").agg(F.count("*").alias("patent_count"))
+    """Inventors with their number of linked patents. With `how='left'`, those without count 0."""
+    counts = distinct_patents(store.patent_inventors, per="inventor_id")
     return store.inventors.join(counts, "inventor_id", how).fillna({"patent_count": 0})
 
 
@@ -65,6 +66,7 @@ def profiles(store: Store, limit: int = 50) -> DataFrame:
     patents = store.patents.select("patent_id", F.year("filing_date").alias("year"), "cpc_section")
     careers = (
         lookup(store.patent_inventors, patents, "patent_id", spread_by="inventor_id")
+        .distinct()
         .groupBy("inventor_id")
         .agg(
             F.count("*").alias("patent_count"),

@@ -76,7 +76,7 @@ FROM {_INVENTOR_COUNTS}
 """
 
 INVENTOR_RANKING = """
-SELECT inventor_id, full_name, country, count(*) AS patent_count,
+SELECT inventor_id, full_name, country, count(DISTINCT patent_id) AS patent_count,
        min(year(filing_date))::INT AS first_year, max(year(filing_date))::INT AS last_year,
        max(cpc_section) AS top_cpc
 FROM inventors JOIN patent_inventors USING (inventor_id) JOIN patents USING (patent_id)

@@ -55,7 +55,7 @@ class Network:
             self._numbered(lookup(self.links, crowded, "patent_id", how, spread_by="inventor_id"))
             for how in ("left_anti", "left_semi")
         )
-        return teams, materialize(crowds, "crowds")
+        return teams, materialize(crowds.distinct(), "crowds")
 
     def named(self, rows: DataFrame, node: str = "node", name: str = "inventor_id") -> DataFrame:
         """Add the inventor id that a column of node numbers stands for."""

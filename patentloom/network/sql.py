@@ -3,7 +3,8 @@
 from patentloom.analytics.sql import INVENTED
 
 COLLAB_EDGES = """
-SELECT a.inventor_id AS inv1, b.inventor_id AS inv2, i.country, count(*) AS shared_patents
+SELECT a.inventor_id AS inv1, b.inventor_id AS inv2, i.country,
+       count(DISTINCT a.patent_id) AS shared_patents
 FROM patent_inventors a
 JOIN patent_inventors b ON a.patent_id = b.patent_id AND a.inventor_id < b.inventor_id
 JOIN inventors i ON i.inventor_id = a.inventor_id

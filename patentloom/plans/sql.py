@@ -74,10 +74,12 @@ PATENT_FLAT_EXPORT = """
 WITH teams AS (
     SELECT patent_id, list(full_name ORDER BY inventor_id) AS names,
            list(DISTINCT country ORDER BY country) AS countries
-    FROM patent_inventors JOIN inventors USING (inventor_id) GROUP BY patent_id
+    FROM (SELECT DISTINCT * FROM patent_inventors) JOIN inventors USING (inventor_id)
+    GROUP BY patent_id
 ), owners AS (
     SELECT patent_id, list(company_name ORDER BY company_id) AS names
-    FROM patent_companies JOIN companies USING (company_id) GROUP BY patent_id
+    FROM (SELECT DISTINCT * FROM patent_companies) JOIN companies USING (company_id)
+    GROUP BY patent_id
 )
 SELECT patent_id, title, filing_date, cpc_section, abstract_text,
        coalesce(teams.names, []) AS inventor_names, coalesce(teams.countries, []) AS countries,

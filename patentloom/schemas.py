@@ -19,7 +19,7 @@ TEXT, DATE, INT, LONG = StringType(), DateType(), IntegerType(), LongType()
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table. No two of its rows agree in all `key` columns."""
+    """A declared table, whose rows are identified by the `key` columns."""
 
     name: str
     key: tuple[str, ...]
@@ -83,7 +83,7 @@ RAW_CPC = declare(
 DEPENDENT_EXTRACTS = (RAW_INVENTORS, RAW_ASSIGNEES, RAW_ABSTRACTS, RAW_CPC)
 EXTRACTS = (RAW_PATENTS, *DEPENDENT_EXTRACTS)
 
-# The store. Keys are unique, but references between the tables are not enforced.
+# The store. References between its tables are not enforced, and older stores may repeat a link.
 PATENTS = declare(
     "patents",
     ["patent_id"],

@@ -33,13 +33,18 @@ def insert_new(
     the repeated lines count as skipped too.
     """
     usable = F.lit(True) if allow_empty_keys else has_key(table.key)
-    stored = matching(change.read(table).select(*table.key), offered, table.key)
     lines = F.col("lines") if "lines" in offered.columns else F.lit(1)
+    same_key = matching(change.read(table).select(*table.key), offered, table.key).alias("stored")
+    for column in table.key:
+        same_key = same_key.where(F.col(f"stored.{column}") == F.col(f"offered.{column}").outer())
+
+    # Counting after the comparison, in the stage that writes, stays exact when tasks are repeated.
     observation = Observation()
     unseen = (
-        offered.join(stored.withColumn("_stored", F.lit(True)), list(table.key), "left")
+        offered.alias("offered")
+        .withColumn("_stored", same_key.exists())
         .observe(observation, F.coalesce(F.sum(lines), F.lit(0)).alias("offered"))
-        .where(F.col("_stored").isNull() & usable)
+        .where(~F.col("_stored") & usable)
     )
     rows, inserted = change.append(table, unseen)
     skipped = observation.get["offered"] - inserted

@@ -50,7 +50,8 @@ def latest_details(store: Store, limit: int = 100) -> DataFrame:
 
     def first_links(links: DataFrame, parties: DataFrame, party_id: str) -> DataFrame:
         first = (
-            links.join(patents, "patent_id")
+            links.join(patents.select("patent_id", "filing_date"), "patent_id")
+            .distinct()
             .orderBy(*newest, party_id)
             .limit(limit)
             .select("patent_id", party_id)
@@ -92,4 +93,4 @@ def search(store: Store, text: str) -> DataFrame:
 
 
 def _list_by(order: str, value: str) -> Column:
-    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+    return F.sort_array(F.collect_set(F.struct(order, value)))[value]

@@ -86,11 +86,20 @@ def invented_in(store: Store, patents: DataFrame, countries: Sequence[str]) -> D
     return patents.join(chosen, "patent_id", "left_semi")
 
 
-def company_year_counts(store: Store, patents: DataFrame) -> DataFrame:
-    """The `count` of the given patents per `year` and `company_id`.
+def ownerships(store: Store, patents: DataFrame) -> DataFrame:
+    """The company links of the given patents, with the patent's `year`."""
+    years = patents.select("patent_id", "year")
+    return lookup(store.patent_companies, years, "patent_id", spread_by="company_id")
+
+
+def company_year_counts(links: DataFrame) -> DataFrame:
+    """The `count` of `ownerships` per year and company.
 
     Names are joined to these counts, not to the links, so a large owner is a few rows by then.
     """
-    years = patents.select("patent_id", "year")
-    owned = lookup(store.patent_companies, years, "patent_id", spread_by="company_id")
-    return owned.groupBy("year", "company_id").count()
+    return links.groupBy("year", "company_id").count()
+
+
+def distinct_patents(links: DataFrame, per: str) -> DataFrame:
+    """The `patent_count` for each value of a column of the links."""
+    return links.groupBy(per).agg(F.count_distinct("patent_id").alias("patent_count"))

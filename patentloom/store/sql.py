@@ -67,7 +67,7 @@ DELIVERY_CONFLICTS = " UNION ALL ".join(
 )
 
 LATEST_FILING_DETAILS = """
-SELECT p.patent_id, title, filing_date, main_classification, pi.inventor_id,
+SELECT DISTINCT p.patent_id, title, filing_date, main_classification, pi.inventor_id,
        full_name AS inventor_name, country AS inventor_country, pc.company_id, company_name
 FROM patents p
 LEFT JOIN patent_inventors pi ON pi.patent_id = p.patent_id

@@ -17,6 +17,7 @@ from patentloom.store.selection import (
     country_hits,
     filed_patents,
     one_of,
+    ownerships,
     sectioned_patents,
 )
 from patentloom.store.tables import Store
@@ -39,7 +40,7 @@ def yearly_summary(store: Store) -> DataFrame:
 def company_summary(store: Store) -> DataFrame:
     """Patents per year and owner, with the owner's type."""
     types = store.companies.select("company_id", owner_type(F.col("company_name")).alias("type"))
-    counts = company_year_counts(store, filed_patents(store, _EVERYTHING))
+    counts = company_year_counts(ownerships(store, filed_patents(store, _EVERYTHING)).distinct())
     return counts.join(types, "company_id").select(*COMPANY_SUMMARY.columns)
 
 
