@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.analytics import autoencoder
+from patentloom.functions.aggregates import fit_line, line_at
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
-from patentloom.operators.regression import fit_line, line_at
-from patentloom.store.summaries import monthly_counts
+from patentloom.store.summaries import monthly_summary
 from patentloom.store.tables import Store
 
 THRESHOLD_QUANTILE = 0.95
@@ -32,7 +32,7 @@ def against_baselines(store: Store, years: YearRange = REPORTING_YEARS) -> DataF
         "seasonal": F.avg("count").over(Window.partitionBy(F.month("month"))),
     }
     expectations = (
-        monthly_counts(store, years)
+        monthly_summary(store, years)
         .withColumns(baselines)
         .unpivot(["month", "count"], list(baselines), "baseline", "expected")
         .select("baseline", "month", "count", "expected")
@@ -45,7 +45,7 @@ def against_autoencoder(
 ) -> DataFrame:
     """Score each month against its reconstruction by an autoencoder trained on the series."""
     expectations = (
-        monthly_counts(store, years)
+        monthly_summary(store, years)
         .groupBy()
         .applyInArrow(
             lambda series: autoencoder.with_reconstruction(series, seed),

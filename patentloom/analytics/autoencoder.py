@@ -42,9 +42,9 @@ def _fit_and_predict(inputs: np.ndarray, targets: np.ndarray, seed: int) -> np.n
     for _ in range(STEPS):
         code = np.tanh(inputs @ encoder)
         error = np.clip(_with_bias(code) @ decoder - targets, -0.5, 0.5) / len(inputs)
-        code_error = error @ decoder[:-1].T * (1 - code**2)
+        code_error = error @ decoder[:-1].T * (1 - code**2) / len(encoder)
         decoder_step = MOMENTUM * decoder_step - LEARNING_RATE * _with_bias(code).T @ error
-        encoder_step = MOMENTUM * encoder_step - LEARNING_RATE * inputs.T @ code_error / len(encoder)
+        encoder_step = MOMENTUM * encoder_step - LEARNING_RATE * inputs.T @ code_error
         encoder, decoder = encoder + encoder_step, decoder + decoder_step
     return _with_bias(np.tanh(inputs @ encoder)) @ decoder
 

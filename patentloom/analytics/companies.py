@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.aggregates import sum_if
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
 from patentloom.functions.names import is_government, is_university
 from patentloom.store.selection import (
@@ -43,8 +44,8 @@ def market_share(
         .groupBy(F.lower("company_name").alias("owner"))
         .agg(
             F.min("company_name").alias("company_name"),
-            F.sum(F.when(~is_later, F.col("count")).otherwise(0)).alias("count_2000s"),
-            F.sum(F.when(is_later, F.col("count")).otherwise(0)).alias("count_2010s"),
+            sum_if(~is_later, "count").alias("count_2000s"),
+            sum_if(is_later, "count").alias("count_2010s"),
             F.sum("count").alias("total_count"),
         )
     )
@@ -80,13 +81,10 @@ def links_per_type(store: Store, patents: DataFrame) -> DataFrame:
         "University": F.col("is_university"),
         "Government": F.col("is_government"),
     }
-    sums = [
-        F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in tests.items()
-    ]
     return (
         company_year_counts(ownerships(store, patents))
         .join(types, "company_id")
         .groupBy("year")
-        .agg(*sums)
+        .agg(*[sum_if(test, "count").alias(name) for name, test in tests.items()])
         .unpivot("year", list(tests), "type", "count")
     )

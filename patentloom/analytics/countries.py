@@ -6,17 +6,18 @@ The country column also holds opaque place ids, so nothing here assumes that the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.aggregates import sum_if
+from patentloom.functions.text import is_filled
 from patentloom.operators.scratch import materialize
 from patentloom.store.selection import (
     DEFAULT_SELECTION,
     Selection,
-    country_hits,
     country_links,
     distinct_patents,
-    filed_patents,
     inventor_filings,
     sectioned_patents,
 )
+from patentloom.store.summaries import country_cube
 from patentloom.store.tables import Store
 
 # The top-level sections of the Cooperative Patent Classification.
@@ -46,8 +47,7 @@ def shares(store: Store) -> DataFrame:
 
 def per_year(store: Store, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The `count` of patents per country and filing year, with a section or without."""
-    patents = filed_patents(store, selection).select("patent_id", "year")
-    return country_hits(store, patents, selection.countries).groupBy("country", "year").count()
+    return _summed(country_cube(store, selection), "country", "year")
 
 
 def with_totals(counts: DataFrame) -> DataFrame:
@@ -57,25 +57,26 @@ def with_totals(counts: DataFrame) -> DataFrame:
 
 def totals(store: Store, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The `count` of patents per country over all chosen years."""
-    patents = filed_patents(store, selection).select("patent_id")
-    return country_hits(store, patents, selection.countries).groupBy("country").count()
+    return _summed(country_cube(store, selection), "country")
 
 
 def per_section(store: Store, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """The `count` of patents per country and technology section."""
-    return _section_hits(store, selection).groupBy("country", "cpc_section").count()
+    cube = country_cube(store, selection).where(is_filled("cpc_section"))
+    return _summed(cube, "country", "cpc_section")
 
 
 def heatmap(store: Store, selection: Selection = DEFAULT_SELECTION, limit: int = 15) -> DataFrame:
     """The leading countries, with one column of patent counts per section."""
     cells = [
-        F.count_if(F.col("cpc_section") == section).alias(f"section_{section.lower()}")
+        sum_if(F.col("cpc_section") == section, "count").alias(f"section_{section.lower()}")
         for section in SECTIONS
     ]
     return (
-        _section_hits(store, selection)
+        country_cube(store, selection)
+        .where(is_filled("cpc_section"))
         .groupBy("country")
-        .agg(*cells, F.count("*").alias("total"))
+        .agg(*cells, F.sum("count").alias("total"))
         .orderBy(F.desc("total"), "country")
         .limit(limit)
     )
@@ -100,6 +101,5 @@ def grant_delay(store: Store, selection: Selection = DEFAULT_SELECTION) -> DataF
     )
 
 
-def _section_hits(store: Store, selection: Selection) -> DataFrame:
-    patents = sectioned_patents(store, selection).select("patent_id", "cpc_section")
-    return country_hits(store, patents, selection.countries)
+def _summed(cube: DataFrame, *columns: str) -> DataFrame:
+    return cube.groupBy(*columns).agg(F.sum("count").alias("count"))

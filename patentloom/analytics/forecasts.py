@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.analytics import volume
-from patentloom.operators.regression import fit_line, line_at
-from patentloom.store.selection import DEFAULT_SELECTION, Selection, country_hits, sectioned_patents
+from patentloom.functions.aggregates import fit_line, line_at
+from patentloom.functions.text import is_filled
+from patentloom.store.selection import DEFAULT_SELECTION, Selection
+from patentloom.store.summaries import country_cube
 from patentloom.store.tables import Store
 
 HORIZON_YEARS = 5
@@ -56,10 +58,8 @@ def per_country_and_section(
     store: Store, selection: Selection = DEFAULT_SELECTION, horizon: int = HORIZON_YEARS
 ) -> DataFrame:
     """A linear forecast for every pair of country and section, all fitted in one aggregation."""
-    patents = sectioned_patents(store, selection).select("patent_id", "year", "cpc_section")
-    series = ["country", "cpc_section"]
-    history = country_hits(store, patents, selection.countries).groupBy(*series, "year").count()
-    return extend(history, series, horizon)
+    history = country_cube(store, selection).where(is_filled("cpc_section"))
+    return extend(history, ["country", "cpc_section"], horizon)
 
 
 def linear_growth(

@@ -5,9 +5,15 @@ from pyspark.sql import functions as F
 
 from patentloom.analytics import countries
 from patentloom.operators.scratch import materialize
+from patentloom.schemas import DOUBLE, INT, TEXT, declare
 from patentloom.store.selection import DEFAULT_SELECTION, Selection
 from patentloom.store.tables import Store
 
+GDP = declare("gdp", ["country"], country=TEXT, gdp_trillions=DOUBLE)
+RESEARCH_SPENDING = declare(
+    "research_spending", ["country", "year"], country=TEXT, year=INT, rd_spending_pct=DOUBLE
+)
+
 # The five countries whose research spending is compared unless others are chosen.
 RESEARCH_LEADERS = Selection(countries=("US", "CN", "JP", "DE", "KR"))
 
@@ -23,7 +29,7 @@ def output_and_gdp(
         gdp: one row per `country`, with `gdp_trillions`. Other countries get null.
     """
     totals = materialize(countries.totals(store, selection), "countries")
-    paired = totals.join(gdp.select("country", "gdp_trillions"), "country", "left")
+    paired = totals.join(gdp.select(*GDP.columns), "country", "left")
     count_with_gdp = F.when(F.col("gdp_trillions").isNotNull(), F.col("count"))
     correlation = F.try_divide(
         F.covar_pop("count", "gdp_trillions"),
@@ -42,7 +48,7 @@ def output_and_research(
     Args:
         spending: one row per `country` and `year`, with `rd_spending_pct`. Gaps give null.
     """
-    same_year = spending.select("country", "year", "rd_spending_pct")
+    same_year = spending.select(*RESEARCH_SPENDING.columns)
     earlier_year = spending.select(
         "country",
         (F.col("year") + lag_years).alias("year"),

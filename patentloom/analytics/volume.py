@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patentloom.functions.aggregates import sum_if
 from patentloom.functions.dates import ALL_YEARS, REPORTING_YEARS, YearRange
 from patentloom.store.selection import DEFAULT_SELECTION, Selection, filed_patents, invented_in
-from patentloom.store.summaries import monthly_counts, yearly_counts
+from patentloom.store.summaries import monthly_summary, yearly_counts
 from patentloom.store.tables import Store
 
 GREEN_SECTION = "Y"
@@ -55,7 +56,7 @@ def annual(store: Store, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
 def monthly(store: Store, selection: Selection = DEFAULT_SELECTION) -> DataFrame:
     """Patents per month. Each counts once, however many of the chosen countries it has."""
     if not selection.countries and not selection.sections:
-        return monthly_counts(store, selection.years)
+        return monthly_summary(store, selection.years)
     patents = invented_in(store, filed_patents(store, selection), selection.countries)
     return patents.groupBy(F.trunc("filing_date", "month").alias("month")).count()
 
@@ -71,9 +72,7 @@ def side_by_side(
 ) -> DataFrame:
     """Patents with a section per year, in one column `<country>_count` for each country."""
     columns = [
-        F.sum(F.when(F.col("country") == country, F.col("count")).otherwise(0)).alias(
-            f"{country.lower()}_count"
-        )
+        sum_if(F.col("country") == country, "count").alias(f"{country.lower()}_count")
         for country in countries
     ]
     return yearly_counts(store, Selection(years, countries)).groupBy("year").agg(*columns)

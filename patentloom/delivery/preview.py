@@ -1,4 +1,4 @@
-"""Figures straight from a delivery, to judge it before anything is loaded."""
+"""Figures straight from a delivery, to check it before anything is loaded."""
 
 from functools import cache, partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patentloom.delivery import clean
 from patentloom.delivery.extract import kept_lines
 from patentloom.functions.dates import REPORTING_YEARS, YearRange, iso_date
-from patentloom.functions.text import is_filled
+from patentloom.functions.text import is_filled, null_if_empty
 from patentloom.operators.dedupe import has_key
 from patentloom.operators.joins import lookup
 from patentloom.schemas import RAW_CPC, RAW_PATENTS, TableReader
@@ -26,6 +26,28 @@ def patent_years(delivery: TableReader, years: YearRange = REPORTING_YEARS) -> D
     )
 
 
+def date_audit(delivery: TableReader, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """Patent lines by what their date means for extraction, with their ids and a sample date."""
+    year = F.col("year")
+    outcome = (
+        F.when(~is_filled("patent_date"), "no date")
+        .when(year.isNull(), "unreadable date")
+        .when(year < years.first, "too early")
+        .when(year > years.last, "too late")
+        .otherwise("kept")
+    )
+    return (
+        delivery(RAW_PATENTS)
+        .withColumn("year", F.year(iso_date("patent_date")))
+        .groupBy(outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct(null_if_empty("patent_id")).alias("patent_count"),
+            F.min("patent_date").alias("example"),
+        )
+    )
+
+
 def country_trends(delivery: TableReader, years: YearRange = REPORTING_YEARS) -> DataFrame:
     """Patents per inventor country and year, as a store loaded from this delivery would give."""
     store = Store(cache(partial(clean.cleaned, delivery, years=years)))

@@ -63,3 +63,10 @@ def delivery_cpc_breakdown(
 ) -> DataFrame:
     """Delivered patents per year and subclass: the detail that the store does not keep."""
     return preview.code_breakdown(open_delivery(spark, data_dir), years)
+
+
+def delivery_date_audit(
+    spark: SparkSession, data_dir: str, years: YearRange = REPORTING_YEARS
+) -> DataFrame:
+    """How many patent lines extraction would drop and why, so that a new date format shows."""
+    return preview.date_audit(open_delivery(spark, data_dir), years)

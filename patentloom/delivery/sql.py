@@ -78,7 +78,9 @@ WITH named AS (
                         concat(disambig_assignee_individual_name_first, ' ',
                                disambig_assignee_individual_name_last)),
                '{_NON_WORD}|[\p{{L}}\p{{N}}_]+') AS parts
-    FROM (SELECT *, coalesce(assignee_id, 'unknown_comp') AS company_id FROM {kept("raw_assignees")})
+    FROM (
+        SELECT *, coalesce(assignee_id, 'unknown_comp') AS company_id FROM {kept("raw_assignees")}
+    )
     WHERE company_id <> ''
     QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY line_no) = 1
 ), shortened AS (
@@ -127,3 +129,16 @@ FROM ({CLEAN_PATENTS}) JOIN {unquoted("raw_cpc")} AS codes USING (patent_id)
 WHERE codes.cpc_section <> '' AND cpc_class <> '' AND cpc_subclass <> ''
 GROUP BY ALL
 """
+
+DELIVERY_DATE_AUDIT = rf"""
+SELECT CASE WHEN coalesce(patent_date, '') = '' THEN 'no date'
+            WHEN day IS NULL OR NOT regexp_full_match(patent_date, '\d\d\d\d-\d\d-\d\d')
+                THEN 'unreadable date'
+            WHEN year(day) < 2004 THEN 'too early'
+            WHEN year(day) > 2024 THEN 'too late'
+            ELSE 'kept' END AS outcome,
+       count(*) AS line_count, count(DISTINCT nullif(patent_id, '')) AS patent_count,
+       min(patent_date) AS example
+FROM (SELECT *, try_cast(patent_date AS DATE) AS day FROM {unquoted("raw_patents")})
+GROUP BY outcome
+"""

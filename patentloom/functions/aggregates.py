@@ -1,10 +1,15 @@
-"""Least-squares lines as aggregates, so that one pass fits any number of series."""
+"""Conditional sums and least-squares lines, with which one pass serves any number of series."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 
+def sum_if(condition: Column, column: str) -> Column:
+    """The sum of a column over the rows that meet the condition; 0 if none of the group does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
 def fit_line(x: Column | str, y: Column | str, over: WindowSpec | None = None) -> Column:
     """The line of `y` on `x` through a group's points, or a window's. One point gives a flat line.
 

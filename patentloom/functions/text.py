@@ -31,13 +31,16 @@ def unquote(field: Column | str) -> Column:
 
     White space inside the quotes stays, so apply this exactly once to a field.
     """
-    return F.regexp_extract(strip(field), _QUOTED, 2)
+    text = _column(field)
+    # Nearly every field is in exactly one pair of quotes, which needs no regular expression.
+    one_pair = text.startswith('"') & text.endswith('"') & ~text.startswith('""')
+    inner = F.substring(text, 2, F.length(text) - 2)
+    return F.when(one_pair, inner).otherwise(F.regexp_extract(strip(text), _QUOTED, 2))
 
 
 def is_filled(text: Column | str) -> Column:
     """True unless the text is null or empty. As a filter it reaches the Parquet scan."""
-    column = F.col(text) if isinstance(text, str) else text
-    return column.isNotNull() & (column != "")
+    return _column(text).isNotNull() & (_column(text) != "")
 
 
 def has_text(text: Column | str) -> Column:
@@ -52,3 +55,7 @@ def null_if_empty(text: Column | str) -> Column:
 def or_default(text: Column | str, default: str) -> Column:
     """The text, or `default` where it is null or empty."""
     return F.coalesce(null_if_empty(text), F.lit(default))
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions.aggregates import sum_if
 from patentloom.functions.dates import compact_date
 from patentloom.grants.parse import bibliographies
 
@@ -37,6 +38,6 @@ def impact_scores(patents: DataFrame, records: DataFrame) -> DataFrame:
     return (
         patents.join(citers, "patent_id", "left")
         .groupBy("patent_id", "filing_date", "cpc_section")
-        .agg(F.sum(F.when(in_time, F.col("count")).otherwise(0)).alias("citations_5yr"))
+        .agg(sum_if(in_time, "count").alias("citations_5yr"))
         .withColumn("score", F.col("citations_5yr") + bonus)
     )

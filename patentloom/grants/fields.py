@@ -50,6 +50,15 @@ def _application_date(root: Element) -> str | None:
     return _first(root, ".//application-reference").findtext("document-id/date")
 
 
+def _element_paths(root: Element) -> list[str]:
+    paths, pending = [], [(root.tag, root)]
+    while pending:
+        path, element = pending.pop()
+        paths.append(path)
+        pending.extend((f"{path}/{child.tag}", child) for child in element)
+    return paths
+
+
 FIELDS: dict[str, tuple[pa.DataType, Callable[[Element], object]]] = {
     # At fixed places in the bibliographic data. A missing text is empty.
     "has_bibliography": (pa.bool_(), lambda root: len(_bibliography(root)) > 0),
@@ -67,6 +76,7 @@ FIELDS: dict[str, tuple[pa.DataType, Callable[[Element], object]]] = {
     "application_date": (_TEXT, _application_date),
     "inventor_names": (_TEXTS, _inventor_names),
     "assignee_names": (_TEXTS, _assignee_names),
+    "element_paths": (_TEXTS, _element_paths),
 }
 
 

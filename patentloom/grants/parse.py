@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from patentloom.functions.text import strip
 from patentloom.grants import fields
 from patentloom.operators.dedupe import last_per_key
+from patentloom.operators.frequencies import item_counts
 
 NOT_AVAILABLE = "N/A"
 
@@ -69,3 +70,9 @@ def fact_sheets(records: DataFrame) -> DataFrame:
         shown(listing(F.transform("inventor_names", strip)), "inventors"),
         shown(listing(F.col("assignee_names")), "assignees"),
     )
+
+
+def structure(records: DataFrame) -> DataFrame:
+    """Every path of elements in the records, with its occurrences and the records that have it."""
+    paths = parse(records, "element_paths")
+    return item_counts(paths, "element_paths").toDF("path", "element_count", "record_count")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.grants.citations import impact_scores
-from patentloom.grants.parse import fact_sheets
+from patentloom.grants.parse import fact_sheets, structure
 from patentloom.grants.records import split_files
 from patentloom.schemas import GRANT_FILES
 from patentloom.sources.parquet import read_table
@@ -15,6 +15,11 @@ def xml_key_info(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_sheets(split_files(read_table(spark, data_dir, GRANT_FILES)))
 
 
+def xml_structure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of elements that the grants use, with counts that reveal a change of format."""
+    return structure(split_files(read_table(spark, data_dir, GRANT_FILES)))
+
+
 def citation_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored patent's early citations, and an impact score built on them."""
     records = split_files(read_table(spark, data_dir, GRANT_FILES))

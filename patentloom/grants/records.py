@@ -1,11 +1,11 @@
 """Cut bulk files into single grant records: `file_no`, `record_no` and `record_xml`.
 
 A bulk file is a run of XML documents, each with its own declaration, so no XML reader accepts it.
-It is cut at the declarations first, which keeps a document that breaks off from swallowing the next.
+It is cut at the declarations first, so that a document that breaks off cannot swallow the next.
 """
 
 import re
-from collections import Counter
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,11 +18,11 @@ _RECORD = r"(?s)<us-patent-grant.*?</us-patent-grant>"
 _FILE_NUMBER = r"(\d+)\D*$"
 
 
-def file_number(file_name: Column) -> Column:
-    """The number in a file's name that tells its place among the files."""
-    digits = F.regexp_extract(file_name, _FILE_NUMBER, 1)
-    complaint = F.concat(F.lit("the name of a grant file needs a number: "), file_name)
-    return F.coalesce(digits.try_cast("bigint"), F.raise_error(complaint))
+def file_number() -> Column:
+    """The number in the name of the file being read, which tells its place among the files."""
+    name = F.url_decode("_metadata.file_name")
+    number = F.regexp_extract(name, _FILE_NUMBER, 1).try_cast("bigint")
+    return F.coalesce(number, F.raise_error(F.concat(F.lit("no number in the name "), name)))
 
 
 def split_files(grant_files: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     pieces = spark.read.text(folder, lineSep=DECLARATION)
     _require_distinct_numbers(pieces.inputFiles())
     records = pieces.select(
-        file_number(F.col("_metadata.file_name")).alias("file_no"),
+        file_number().alias("file_no"),
         F.col("_metadata.file_block_start").alias("split"),
         F.explode(_records_in_piece(F.col("value"))).alias("record_xml"),
     )
@@ -84,8 +84,9 @@ def _records_in_file() -> Column:
 
 
 def _require_distinct_numbers(paths: list[str]) -> None:
-    matches = (re.search(_FILE_NUMBER, path.rsplit("/", 1)[-1]) for path in paths)
-    counts = Counter(int(match[1]) for match in matches if match)
-    shared = sorted(number for number, count in counts.items() if count > 1)
-    if shared:
-        raise ValueError(f"several grant files have the same number in their name: {shared}")
+    taken = set()
+    for path in map(unquote, paths):
+        match = re.search(_FILE_NUMBER, path.rsplit("/", 1)[-1])
+        if not match or int(match[1]) in taken:
+            raise ValueError(f"the name of {path} lacks a number of its own")
+        taken.add(int(match[1]))

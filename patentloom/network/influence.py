@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.network.graph import CROWD_SIZE, Network, both_ways, partner_sums, team_edges
-from patentloom.operators.joins import hot_keys, lookup, salted_join
+from patentloom.operators.joins import lookup
 from patentloom.operators.running import in_blocks
 from patentloom.operators.scratch import materialize
 from patentloom.store.tables import Store
 
-# Iterations within one plan share a single shuffle of the arcs; between plans scores are saved.
+# A node's arcs are kept in lists of about this many at most, so a hub is spread over many tasks.
+LIST_SIZE = 2000
+# Iterations within one plan share a single shuffle of the lists; between plans scores are saved.
 ITERATIONS_PER_PLAN = 5
 
 
@@ -18,32 +20,27 @@ def pagerank(
 ) -> DataFrame:
     """Each inventor who has a partner, with a score. The scores sum to 1.
 
-    In every iteration an inventor hands its score to its partners in proportion to the patents
+    In every iteration inventors hand their scores to their partners in proportion to the patents
     they share; `damping` of what arrives counts, and the rest is dealt out evenly.
     """
     network = Network.of(store)
     teams, crowds = network.teams_and_crowds(crowd_size)
-    arcs = materialize(both_ways(team_edges(teams)), "arcs")
-    hubs = hot_keys(arcs, "src")
+    arcs = both_ways(materialize(team_edges(teams), "edges"))
     if crowds is not None:
         crowds = in_blocks(crowds, ["patent_id", "node"])
+    nodes = materialize(_connected_nodes(arcs, crowds), "strengths")
+    arc_lists = materialize(_arc_lists(arcs, nodes), "arc-lists")
 
-    strengths = materialize(_strengths(arcs, crowds), "strengths")
-    even_share = 1 / max(strengths.count(), 1)
-    scores = strengths.withColumn("pagerank", F.lit(even_share))
+    even_share = 1 / max(nodes.count(), 1)
+    scores = nodes.withColumn("pagerank", F.lit(even_share))
     for iteration in range(1, iterations + 1):
-        values = scores.select("node", (F.col("pagerank") / F.col("strength")).alias("value"))
-        received = salted_join(
-            arcs, values.withColumnRenamed("node", "src"), "src", hot=hubs, spread_by="dst"
-        ).select(F.col("dst").alias("node"), (F.col("value") * F.col("weight")).alias("received"))
-        if crowds is not None:
-            valued = lookup(crowds, values, "node", spread_by="patent_id")
-            received = received.union(partner_sums(valued, "patent_id").select("node", "received"))
         scores = (
-            received.unionByName(strengths, allowMissingColumns=True)
+            _handed_on(scores, arc_lists, crowds)
+            .unionByName(nodes, allowMissingColumns=True)
             .groupBy("node")
             .agg(
                 F.max("strength").alias("strength"),
+                F.max("lists").alias("lists"),
                 ((1 - damping) * even_share + damping * F.sum("received")).alias("pagerank"),
             )
         )
@@ -53,10 +50,37 @@ def pagerank(
     return network.named(scores).select("inventor_id", "pagerank")
 
 
-def _strengths(arcs: DataFrame, crowds: DataFrame | None) -> DataFrame:
-    """The total weight of each node's edges, for the nodes that have any."""
-    weights = arcs.select(F.col("src").alias("node"), "weight")
+def _connected_nodes(arcs: DataFrame, crowds: DataFrame | None) -> DataFrame:
+    """The nodes with edges, with the edges' summed weight, `strength`, and number of `lists`."""
+    ends = arcs.select(F.col("src").alias("node"), "weight", F.lit(1).alias("arcs"))
     if crowds is not None:
         partners = partner_sums(crowds.withColumn("value", F.lit(1)), "patent_id")
-        weights = weights.union(partners.select("node", "received"))
-    return weights.groupBy("node").agg(F.sum("weight").alias("strength")).where("strength > 0")
+        ends = ends.union(partners.select("node", "received", F.lit(0)))
+    lists = (F.sum("arcs") / LIST_SIZE).cast("int") + 1
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("strength"), lists.alias("lists"))
+    return nodes.where(F.col("strength") > 0)
+
+
+def _arc_lists(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    return (
+        lookup(arcs.withColumnRenamed("src", "node"), nodes, "node", spread_by="dst")
+        .select("node", F.pmod(F.hash("dst"), "lists").alias("list"), "dst", "weight")
+        .repartition("node", "list")
+        .groupBy("node", "list")
+        .agg(F.collect_list("dst").alias("partners"), F.collect_list("weight").alias("weights"))
+    )
+
+
+def _handed_on(scores: DataFrame, arc_lists: DataFrame, crowds: DataFrame | None) -> DataFrame:
+    """The shares of score that each `node` has `received`, not yet added up."""
+    values = scores.select("node", "lists", (F.col("pagerank") / F.col("strength")).alias("value"))
+    along_arcs = (
+        values.withColumn("list", F.explode_outer(F.sequence(F.lit(0), F.col("lists") - 1)))
+        .join(arc_lists, ["node", "list"])
+        .select("value", "weights", F.posexplode("partners").alias("place", "node"))
+        .select("node", (F.col("value") * F.col("weights")[F.col("place")]).alias("received"))
+    )
+    if crowds is None:
+        return along_arcs
+    in_crowds = partner_sums(lookup(crowds, values, "node", spread_by="patent_id"), "patent_id")
+    return along_arcs.union(in_crowds.select("node", "received"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -31,7 +32,8 @@ def for_each(
     """
     with ThreadPoolExecutor() as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}
 

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.scratch import is_small, materialize
+from patentloom.operators.scratch import materialize
+from patentloom.operators.sizes import input_bytes, is_small
 
 # Hot keys are found in a sample. It decides where rows are joined, never which rows are.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 MAX_HOT_KEYS = 256
 SALTS_PER_PARTITION = 4
+# A table is narrowed down only if it is this many times larger than what is offered to it.
+WORTH_NARROWING = 10
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -78,13 +81,13 @@ def salted_join(
 
 
 def matching(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Narrow a large table down before it is compared with the rows `offered` to it.
+    """Narrow a large table down before it is compared with a few rows `offered` to it.
 
     The result holds at least the stored rows whose key is offered. The offered keys are written
     out first: Spark then sees their true size and, if it can broadcast them, scans the table
     without shuffling it.
     """
-    if is_small(stored):
+    if is_small(stored) or input_bytes(stored) < WORTH_NARROWING * input_bytes(offered):
         return stored
     keys = materialize(offered.select(*key).distinct(), "keys")
     return stored.join(keys, list(key), "left_semi")

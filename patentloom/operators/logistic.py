@@ -7,6 +7,7 @@ reach the optimum. Scaling by the curvature, penalty included, leads to the same
 
 from collections import deque
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators import softmax
+from patentloom.operators.scratch import materialize
 
-# Training ends when an iteration improves the objective by less than this share.
-TOLERANCE = 1e-6
 # Beyond this many tasks, their gradients are first added up on the cluster.
 MAX_COLLECTED_GRADIENTS = 32
 
+_BYTES = "bytes binary"
 _HISTORY = 10
 _SUFFICIENT_DECREASE = 1e-4
 _MAX_HALVINGS = 30
@@ -29,35 +30,38 @@ cloudpickle.register_pickle_by_value(softmax)
 
 
 def fit_logistic(
-    rows: DataFrame, classes: int, features: int, penalty: float, max_iterations: int
+    rows: DataFrame,
+    classes: int,
+    features: int,
+    penalty: float,
+    max_iterations: int,
+    tolerance: float = 1e-5,
 ) -> np.ndarray:
     """Minimise the weighted cross-entropy plus `penalty` / 2 times the squared coefficients.
 
     Returns coefficients in the layout of `softmax`. The intercepts are not penalised.
 
     Args:
-        rows: a table that is cheap to scan, with `label`, `weight`, `indices` and `values`.
+        rows: with `label`, `weight`, and a sparse vector as the arrays `indices` and `values`.
+        tolerance: training ends when an iteration improves the objective by less than this share.
     """
+    rows = materialize(rows, "vectors")
+    batches = materialize(rows.mapInArrow(softmax.packed, _BYTES), "batches")
+    many_tasks = batches.rdd.getNumPartitions() > MAX_COLLECTED_GRADIENTS
     penalties = np.tile(np.append(np.full(features, penalty), 0.0), classes)
-    many_tasks = rows.rdd.getNumPartitions() > MAX_COLLECTED_GRADIENTS
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        coefficients = point.reshape(classes, features + 1)
-        sums = rows.mapInArrow(
-            lambda batches: softmax.summed(
-                softmax.loss_and_gradient(batch, coefficients) for batch in batches
-            ),
-            "total binary",
-        )
+        gradient = partial(softmax.gradient_of_packed, coefficients=point.reshape(classes, -1))
+        sums = batches.mapInArrow(gradient, _BYTES)
         if many_tasks:
-            sums = sums.repartition(MAX_COLLECTED_GRADIENTS).mapInArrow(
-                lambda batches: softmax.summed(softmax.totals_in(batches)), "total binary"
-            )
-        total = sum(np.frombuffer(row.total) for row in sums.collect())
+            fewer = sums.repartition(MAX_COLLECTED_GRADIENTS)
+            sums = fewer.mapInArrow(softmax.sum_of_gradients, _BYTES)
+        total = sum(np.frombuffer(row.bytes) for row in sums.collect())
         return total[0] + _dot(penalties, point**2) / 2, total[1:] + penalties * point
 
     curvature = np.tile(_weighted_squares(rows, features), classes) / classes + penalties
-    return _minimize(objective, curvature, max_iterations).reshape(classes, features + 1)
+    optimum = _minimize(objective, curvature, max_iterations, tolerance)
+    return optimum.reshape(classes, features + 1)
 
 
 def _weighted_squares(rows: DataFrame, features: int) -> np.ndarray:
@@ -79,6 +83,7 @@ def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     curvature: np.ndarray,
     max_iterations: int,
+    tolerance: float,
 ) -> np.ndarray:
     """L-BFGS (Nocedal, 1980) from the origin, with `curvature` as the Hessian's first diagonal."""
     point = np.zeros_like(curvature)
@@ -92,7 +97,7 @@ def _minimize(
                 break
             step = step / 2
         point = point + step
-        if value - new_value <= TOLERANCE * value:
+        if value - new_value <= tolerance * value:
             break
         history.append((step, new_gradient - gradient))
         value, gradient = new_value, new_gradient

@@ -5,23 +5,39 @@ the optimizer its true size.
 """
 
 import tempfile
-from urllib.parse import unquote
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patentloom.operators.sizes import is_small
 from patentloom.sources import files
 
-_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    parent = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not parent:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        parent = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, parent, f"patentloom-{label}")
+    """A new folder that lasts until the enclosing `scratch_scope`, or the application, ends."""
+    if scope := _scope.get():
+        return files.join(scope, f"{label}-{uuid.uuid4().hex}")
+    return files.TemporaryFolder(spark, _checkpoint_folder(spark), f"patentloom-{label}").path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that the block makes as soon as it ends.
+
+    Long-running applications, streams above all, would otherwise fill the checkpoint folder.
+    """
+    folder = files.TemporaryFolder(spark, _checkpoint_folder(spark), "patentloom-scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -37,29 +53,10 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
-def for_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a small input before costly work per row. A large one has splits enough."""
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
-
-
-def is_small(rows: DataFrame) -> bool:
-    """True if all the files behind the rows together fit the session's broadcast threshold.
-
-    Rows that do not come from files are of unknown size and count as large.
-    """
-    spark = rows.sparkSession
-    room = _broadcast_threshold(spark)
-    paths = rows.inputFiles()
-    for path in paths:
-        room -= files.size(spark, unquote(path))
-        if room < 0:
-            return False
-    return bool(paths)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().rstrip("b")
-    number = setting.rstrip("kmgt")
-    return int(number) * _BYTE_UNITS[setting.removeprefix(number)]
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.startswith("local"):
+        return tempfile.gettempdir()
+    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")

@@ -34,16 +34,36 @@ def loss_and_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.nda
     return np.concatenate([[-(weight * logs[truth]).sum()], *gradient])
 
 
-def summed(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """One row whose `total` holds the bytes of the vectors' sum; no row without vectors."""
-    total = sum(vectors)
-    if isinstance(total, np.ndarray):
-        yield pa.record_batch({"total": [total.tobytes()]})
+def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches as single `bytes` values, which Spark can store and hand back without converting."""
+    for batch in batches:
+        stream = pa.BufferOutputStream()
+        with pa.ipc.new_stream(stream, batch.schema) as writer:
+            writer.write_batch(batch)
+        yield pa.record_batch({"bytes": [stream.getvalue().to_pybytes()]})
+
+
+def gradient_of_packed(
+    rows: Iterable[pa.RecordBatch], coefficients: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """The sum of `loss_and_gradient` over packed batches, as one `bytes` value."""
+    batches = (batch for value in _values(rows) for batch in pa.ipc.open_stream(value))
+    return _summed(loss_and_gradient(batch, coefficients) for batch in batches)
+
 
+def sum_of_gradients(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Several results of `gradient_of_packed` added up into one."""
+    return _summed(map(np.frombuffer, _values(rows)))
 
-def totals_in(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The vectors in rows that `summed` gave."""
-    return (np.frombuffer(total) for batch in batches for total in batch["total"].to_pylist())
+
+def _values(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.Buffer]:
+    return (value.as_buffer() for batch in rows for value in batch["bytes"])
+
+
+def _summed(vectors: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    total = sum(vectors)
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch({"bytes": [total.tobytes()]})
 
 
 def _entries(indices: pa.Array, values: pa.Array) -> tuple[np.ndarray, ...]:

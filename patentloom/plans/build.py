@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
 from patentloom.operators.actions import local_rows
+from patentloom.operators.scratch import scratch_scope
 from patentloom.plans.clean import clean
 from patentloom.plans.extract import extract, read_delivery, read_extracted
 from patentloom.plans.load import load, read_cleaned
 from patentloom.plans.reports import write_reports
-from patentloom.plans.summaries import refresh
+from patentloom.plans.summaries import complete
 from patentloom.sources import files
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.tables import Store
@@ -45,15 +46,15 @@ def build(
     extracted_dir, cleaned_dir, reports_dir = (
         files.join(output_dir, name) for name in ("extracted", "cleaned", "reports")
     )
-    with _stage("extract"):
+    with _stage(spark, "extract"):
         extracted = extract(read_delivery(spark, input_dir), extracted_dir, years).lines
-    with _stage("clean"):
+    with _stage(spark, "clean"):
         cleaned = clean(spark, read_extracted(spark, extracted_dir, list(extracted)), cleaned_dir)
-    with _stage("load"):
+    with _stage(spark, "load"):
         loaded = load(warehouse, read_cleaned(spark, cleaned_dir))
-    with _stage("summary"):
-        summaries = refresh(warehouse)
-    with _stage("report"):
+    with _stage(spark, "summary"):
+        summaries = complete(warehouse)
+    with _stage(spark, "report"):
         reports = write_reports(spark, Store.from_warehouse(warehouse), reports_dir).records
 
     outputs = [
@@ -67,9 +68,10 @@ def build(
 
 
 @contextmanager
-def _stage(name: str) -> Iterator[None]:
+def _stage(spark: SparkSession, name: str) -> Iterator[None]:
     logger.info("stage '%s' begins", name)
     try:
-        yield
+        with scratch_scope(spark):
+            yield
     except Exception as error:
         raise StageError(f"stage '{name}' failed: {error}") from error

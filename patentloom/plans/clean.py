@@ -1,4 +1,4 @@
-"""The second stage: from extracted lines to six CSV tables, with every dropped line accounted for."""
+"""The second stage: from extracted lines to six CSV tables, accounting for each dropped line."""
 
 import logging
 from collections.abc import Mapping

@@ -1,19 +1,18 @@
 """The third stage: add a cleaned delivery to the store. Stored rows win over delivered ones."""
 
 from collections.abc import Mapping
-from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from patentloom.operators.actions import for_each, local_rows
+from patentloom.operators.actions import for_each
 from patentloom.operators.dedupe import first_per_key
 from patentloom.schemas import STORE_TABLES, YEARLY_SUMMARY, Table
 from patentloom.sources import delimited
 from patentloom.sources.warehouse import Warehouse
+from patentloom.store.increments import update_summaries
 from patentloom.store.merge import insert_new
-from patentloom.store.summaries import yearly_gain, yearly_summary
+from patentloom.store.summaries import yearly_summary
 from patentloom.store.tables import Store
 
 
@@ -35,40 +34,28 @@ def read_cleaned(spark: SparkSession, cleaned_dir: str) -> dict[Table, DataFrame
 
 
 def load(warehouse: Warehouse, offered: Mapping[Table, DataFrame]) -> dict[Table, LoadCounts]:
-    """Append the rows with new keys to all offered tables, or, on any failure, to none."""
-    with warehouse.change() as change:
-
-        def insert(table: Table) -> LoadCounts:
-            before = change.read(table).count()
-            outcome = insert_new(change, table, offered[table])
-            return LoadCounts(before, outcome.inserted, outcome.skipped, before + outcome.inserted)
-
-        return for_each(warehouse.spark, offered, insert)
-
-
-def load_and_update_summary(warehouse: Warehouse, offered: Mapping[Table, DataFrame]) -> DataFrame:
-    """Load like `load`, and add to the yearly summary just what the new rows contribute.
+    """Append the rows with new keys to all offered tables, or, on any failure, to none.
 
-    Rows and counts are published together, so a repeated load finds nothing new and adds nothing.
-    Returns the summary's rows with `count_before` and `count_after`.
+    The warehouse's summaries are updated in the same change, so a repeated load adds to neither.
     """
-    spark, key = warehouse.spark, list(YEARLY_SUMMARY.key)
+    spark = warehouse.spark
+    with warehouse.change() as change:
+        sizes = for_each(spark, offered, lambda table: change.read(table).count())
+        outcomes = for_each(spark, offered, lambda table: insert_new(change, table, offered[table]))
+        added = {table: new.rows for table, new in outcomes.items() if new.inserted}
+        update_summaries(change, added)
+    return {
+        table: LoadCounts(sizes[table], new.inserted, new.skipped, sizes[table] + new.inserted)
+        for table, new in outcomes.items()
+    }
+
+
+def load_and_compare(warehouse: Warehouse, offered: Mapping[Table, DataFrame]) -> DataFrame:
+    """Load, and return the yearly summary's rows with `count_before` and `count_after`."""
     with warehouse.change() as change:
-        before = Store(cache(warehouse.snapshot().read))
         if not change.has(YEARLY_SUMMARY):
-            change.replace(YEARLY_SUMMARY, yearly_summary(before))
-        old = change.read(YEARLY_SUMMARY)
-
-        new_rows = for_each(spark, offered, lambda table: insert_new(change, table, offered[table]))
-
-        def added(table: Table) -> DataFrame:
-            return new_rows[table].rows if table in offered else local_rows(spark, [], table.schema)
-
-        counts = old.unionByName(yearly_gain(before, Store(added)))
-        new = change.replace(YEARLY_SUMMARY, counts.groupBy(key).agg(F.sum("count").alias("count")))
-
-    return (
-        old.withColumnRenamed("count", "count_before")
-        .join(new.rows.withColumnRenamed("count", "count_after"), key, "right")
-        .fillna({"count_before": 0})
-    )
+            change.replace(YEARLY_SUMMARY, yearly_summary(Store(change.read)))
+    before = warehouse.read(YEARLY_SUMMARY).withColumnRenamed("count", "count_before")
+    load(warehouse, offered)
+    after = warehouse.read(YEARLY_SUMMARY).withColumnRenamed("count", "count_after")
+    return before.join(after, list(YEARLY_SUMMARY.key), "right").fillna({"count_before": 0})

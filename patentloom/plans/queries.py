@@ -4,6 +4,8 @@ The folder itself is never changed. Changes to the store go to a writable copy a
 files go to `output_dir`; where either is left out, the job is a trial run in a scratch folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from patentloom.operators.joins import matching
 from patentloom.operators.scratch import scratch_folder
 from patentloom.plans import extract, grants, load, reports, summaries
 from patentloom.sources.parquet import read_table
+from patentloom.sources.warehouse import Warehouse
+from patentloom.store.increments import update_summaries
 from patentloom.store.merge import insert_new, upsert
 from patentloom.store.tables import Store, open_store, writable_copy
 
@@ -25,7 +29,7 @@ def null_marker_collapse(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    markers: tuple[str, ...] = NULL_MARKERS,
+    markers: Sequence[str] = NULL_MARKERS,
 ) -> DataFrame:
     """Write the delivery with markers such as 'N/A' as nulls, and count what that removes."""
     read = open_delivery(spark, data_dir)
@@ -36,11 +40,10 @@ def null_marker_collapse(
 def append_new_patents(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Add the delivered patents that are not stored yet. Returns all patents, the new ones marked."""
-    offered = clean.cleaned(open_delivery(spark, data_dir), schemas.PATENTS)
-    with writable_copy(spark, data_dir, store_dir).change() as change:
-        stored = change.read(schemas.PATENTS)
-        new = insert_new(change, schemas.PATENTS, offered).rows
+    """Add the delivered patents that are not stored yet. Returns all, the new ones marked."""
+    warehouse = writable_copy(spark, data_dir, store_dir)
+    stored = warehouse.read(schemas.PATENTS)
+    new = _append_delivered(warehouse, data_dir, schemas.PATENTS)
     return stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
 
 
@@ -48,9 +51,8 @@ def append_new_inventor_links(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Add the delivered inventor links that are not stored yet, and return just those."""
-    offered = clean.cleaned(open_delivery(spark, data_dir), schemas.PATENT_INVENTORS)
-    with writable_copy(spark, data_dir, store_dir).change() as change:
-        return insert_new(change, schemas.PATENT_INVENTORS, offered).rows
+    warehouse = writable_copy(spark, data_dir, store_dir)
+    return _append_delivered(warehouse, data_dir, schemas.PATENT_INVENTORS)
 
 
 def upsert_patent_corrections(
@@ -64,10 +66,12 @@ def upsert_patent_corrections(
     lines = kept_lines(delivery, schemas.RAW_PATENTS)
     offered = clean.accepted(clean.patents(lines, delivery(schemas.RAW_CPC), last_per_key), table)
     with writable_copy(spark, data_dir, store_dir).change() as change:
-        stored_ids = change.read(table).select("patent_id")
-        delivered_ids = upsert(change, table, offered).rows.select("patent_id")
+        delivered = upsert(change, table, offered).rows
+        update_summaries(change, {table: delivered})
 
-    replaced = matching(stored_ids, delivered_ids, table.key).withColumn("action", F.lit("replaced"))
+    delivered_ids = delivered.select("patent_id")
+    known = matching(change.base.read(table).select("patent_id"), delivered_ids, table.key)
+    replaced = known.withColumn("action", F.lit("replaced"))
     actions = delivered_ids.join(replaced, "patent_id", "left").fillna({"action": "inserted"})
     return change.read(table).join(actions, "patent_id", "left").fillna({"action": "kept"})
 
@@ -79,7 +83,7 @@ def summary_after_load(
     delivery = open_delivery(spark, data_dir)
     tables = (schemas.PATENTS, schemas.INVENTORS, schemas.PATENT_INVENTORS)
     offered = {table: clean.cleaned(delivery, table) for table in tables}
-    return load.load_and_update_summary(writable_copy(spark, data_dir, store_dir), offered)
+    return load.load_and_compare(writable_copy(spark, data_dir, store_dir), offered)
 
 
 def refresh_summaries(
@@ -133,5 +137,13 @@ def xml_normalize_parties(
     return grants.write_normalised(records, _folder(spark, output_dir))
 
 
+def _append_delivered(warehouse: Warehouse, data_dir: str, table: schemas.Table) -> DataFrame:
+    offered = clean.cleaned(open_delivery(warehouse.spark, data_dir), table)
+    with warehouse.change() as change:
+        new = insert_new(change, table, offered).rows
+        update_summaries(change, {table: new})
+    return new
+
+
 def _folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "output")

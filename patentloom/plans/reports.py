@@ -59,7 +59,7 @@ def write_reports(spark: SparkSession, store: Store, output_dir: str) -> ReportR
 
 
 def write_country_shares(spark: SparkSession, cleaned_dir: str, output_dir: str) -> DataFrame:
-    """Write `country_shares` from the cleaned inventor and link files alone, and return its rows."""
+    """Write `country_shares` from the cleaned inventor and link files alone, and return it."""
 
     def read(table: Table, path: str) -> DataFrame:
         return delimited.conform(delimited.read_csv(spark, path), table)
@@ -69,7 +69,7 @@ def write_country_shares(spark: SparkSession, cleaned_dir: str, output_dir: str)
     missing = [table.name for table in needed if table not in tables]
     if missing:
         raise FileNotFoundError(f"{cleaned_dir} lacks {' and '.join(missing)}")
-    shares = countries.shares(Store(tables.__getitem__))
+    shares = countries.shares(Store.of(tables))
     delimited.write_csv(shares, output_dir, "country_shares")
     return shares
 

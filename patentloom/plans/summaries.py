@@ -6,21 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.actions import for_each
-from patentloom.schemas import MONTHLY_SUMMARY, SUMMARY_TABLES, Table
+from patentloom.schemas import DERIVED_TABLES, MONTHLY_SUMMARY, PATENTS, SUMMARY_TABLES, Table
 from patentloom.sources.warehouse import Warehouse
-from patentloom.store.summaries import BUILDERS
+from patentloom.store.summaries import rebuild
 from patentloom.store.tables import Store
 
 
 def refresh(warehouse: Warehouse) -> dict[Table, int]:
     """Replace all three summaries, or, on any failure, none. Returns their numbers of rows."""
     with warehouse.change() as change:
-        store = Store.from_warehouse(warehouse)
-
-        def rebuild(table: Table) -> int:
-            return change.replace(table, BUILDERS[table](store)).row_count
-
-        return for_each(warehouse.spark, SUMMARY_TABLES, rebuild)
+        if not change.has(PATENTS):
+            raise FileNotFoundError(f"{warehouse.root} holds no store")
+        row_counts = rebuild(change, DERIVED_TABLES)
+    return {table: row_counts[table] for table in SUMMARY_TABLES}
+
+
+def complete(warehouse: Warehouse) -> dict[Table, int]:
+    """Like `refresh`, but trusts a full set of summaries, which every load has kept current."""
+    snapshot = warehouse.snapshot()
+    if not all(map(snapshot.has, DERIVED_TABLES)):
+        return refresh(warehouse)
+    return for_each(warehouse.spark, SUMMARY_TABLES, lambda table: snapshot.read(table).count())
 
 
 def control_totals(store: Store) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -14,7 +15,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
-TEXT, DATE, INT, LONG = StringType(), DateType(), IntegerType(), LongType()
+TEXT, DATE = StringType(), DateType()
+INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 
 @dataclass(frozen=True)
@@ -126,6 +128,9 @@ COMPANY_SUMMARY = declare(
 )
 MONTHLY_SUMMARY = declare("monthly_volume_summary", ["month"], month=DATE, count=LONG)
 SUMMARY_TABLES = (YEARLY_SUMMARY, COMPANY_SUMMARY, MONTHLY_SUMMARY)
+# The working table behind the yearly summary and all other counts by country.
+COUNTRY_CUBE = Table("country_cube", YEARLY_SUMMARY.key, YEARLY_SUMMARY.schema)
+DERIVED_TABLES = (COUNTRY_CUBE, *SUMMARY_TABLES)
 
 # Bulk XML files, one row per fetch (so a file can repeat), and the latest issue of each grant.
 GRANT_FILES = declare("grant_files", [], file_no=LONG, file_name=TEXT, content=TEXT)

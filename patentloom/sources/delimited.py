@@ -1,7 +1,7 @@
 """Tab-separated extracts in; CSV in and out; JSON records out."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +23,7 @@ TSV_OPTIONS = {"header": True, "sep": "\t", "quote": _NEVER, "mode": "PERMISSIVE
 
 # CSV as in RFC 4180. An unquoted empty field is null and a quoted one is empty text.
 _CSV_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": _NEVER}
-_CSV_WRITE_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -47,19 +47,22 @@ def read_present(
     tables: Iterable[Table],
     extension: str,
     read: Callable[[Table, str], DataFrame],
+    aliases: Mapping[Table, str] | None = None,
 ) -> dict[Table, DataFrame]:
     """Open those tables that a folder holds with `read(table, path)`, and warn about the others.
 
-    A table is a subfolder of its name or a single file, plain or gzipped.
+    A table is a subfolder or a single file, plain or gzipped, with the table's name or its alias.
     """
-    paths = {}
+    paths, endings = {}, ("", f".{extension}", f".{extension}.gz")
     for table in tables:
-        names = (table.name, f"{table.name}.{extension}", f"{table.name}.{extension}.gz")
-        candidates = (files.join(folder, name) for name in names)
+        stems = [table.name, aliases[table]] if aliases else [table.name]
+        candidates = (files.join(folder, stem + ending) for stem in stems for ending in endings)
         if path := next((path for path in candidates if files.exists(spark, path)), None):
             paths[table] = path
         else:
             logger.warning("%s is missing from %s and is skipped", table.name, folder)
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds none of the expected .{extension} files")
     return for_each(spark, paths, lambda table: read(table, paths[table]))
 
 
@@ -121,7 +124,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     """Write, or replace, the CSV output `name` in a folder. Returns the number of records."""
     path = files.join(folder, name)
-    return count_while(rows, lambda out: out.write.csv(path, "overwrite", **_CSV_WRITE_OPTIONS))
+    return count_while(rows, lambda out: out.write.csv(path, "overwrite", **CSV_WRITE_OPTIONS))
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> int:

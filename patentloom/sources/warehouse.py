@@ -43,10 +43,11 @@ class Snapshot:
 
 
 class Change(Snapshot):
-    """Writes that nobody else sees yet. Different tables may be written from different threads."""
+    """Writes on top of `base` that nobody else sees yet. Each table may have its own thread."""
 
     def __init__(self, spark: SparkSession, paths: dict[str, list[str]], root: str) -> None:
         super().__init__(spark, dict(paths))
+        self.base = Snapshot(spark, paths)
         self._root = root
 
     def append(self, table: Table, rows: DataFrame) -> Written:
@@ -88,3 +89,13 @@ class Warehouse:
         yield change
         if change.paths != base.paths:
             versions.publish(self.spark, self.root, base.number + 1, change.paths)
+
+    def compact(self, small_bytes: int = 128 << 20) -> None:
+        """Rewrite the parts of each table that are smaller than `small_bytes` as one."""
+        with self.change() as change:
+            for name, paths in list(change.paths.items()):
+                small = {path for path in paths if files.size(self.spark, path) < small_bytes}
+                if len(small) > 1:
+                    rows = self.spark.read.parquet(*small).hint("rebalance")
+                    large = [path for path in paths if path not in small]
+                    change.write(Table(name, (), rows.schema), rows, keep=large)

@@ -1,16 +1,24 @@
-"""Pre-aggregated patent counts, which let dashboards avoid the large tables."""
+"""Pre-aggregated patent counts, which let analyses and dashboards avoid the large tables."""
 
+from collections.abc import Callable, Collection
 from dataclasses import replace
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.dates import ALL_YEARS, YearRange
 from patentloom.functions.names import owner_type
-from patentloom.operators.joins import lookup, matching
-from patentloom.operators.scratch import reusable
-from patentloom.schemas import COMPANY_SUMMARY, MONTHLY_SUMMARY, YEARLY_SUMMARY, Table
+from patentloom.functions.text import is_filled
+from patentloom.operators.actions import for_each
+from patentloom.schemas import (
+    COMPANY_SUMMARY,
+    COUNTRY_CUBE,
+    MONTHLY_SUMMARY,
+    YEARLY_SUMMARY,
+    Table,
+)
+from patentloom.sources.warehouse import Change
 from patentloom.store.selection import (
     Selection,
     company_year_counts,
@@ -28,13 +36,34 @@ ALL_COUNTRIES = "ALL"
 _EVERYTHING = Selection(ALL_YEARS)
 
 
+def country_cube(store: Store, selection: Selection = _EVERYTHING) -> DataFrame:
+    """The selection's patents per year, section and inventor country; read if stored.
+
+    Patents without a section count too. As a patent has one year and one section, every count by
+    country is a sum of these rows.
+    """
+    if COUNTRY_CUBE in store.summaries:
+        return store.read(COUNTRY_CUBE).where(_is_selected(selection))
+    patents = filed_patents(store, selection).select("patent_id", "year", "cpc_section")
+    return country_hits(store, patents, selection.countries).groupBy(*COUNTRY_CUBE.key).count()
+
+
 def yearly_summary(store: Store) -> DataFrame:
-    """Patents per year, section and inventor country, and per year and section under 'ALL'.
+    """Patents with a section per year, section and country, and per year and section under 'ALL'.
 
     A patent counts in each of its countries, so 'ALL' is not the sum of the other rows.
     """
-    patents = _summarised_patents(store, _EVERYTHING)
-    return _per_country(country_hits(store, patents)).unionByName(_overall(patents))
+    return _country_rows(store, _EVERYTHING).unionByName(_overall_rows(store, _EVERYTHING))
+
+
+def yearly_counts(store: Store, selection: Selection) -> DataFrame:
+    """The yearly summary's rows of the chosen countries, or else its 'ALL' rows; read if stored."""
+    if selection.countries:
+        return _country_rows(store, selection)
+    if YEARLY_SUMMARY in store.summaries:
+        overall = replace(selection, countries=[ALL_COUNTRIES])
+        return store.read(YEARLY_SUMMARY).where(_is_selected(overall))
+    return _overall_rows(store, selection)
 
 
 def company_summary(store: Store) -> DataFrame:
@@ -45,97 +74,52 @@ def company_summary(store: Store) -> DataFrame:
 
 
 def monthly_summary(store: Store, years: YearRange = ALL_YEARS) -> DataFrame:
-    """Patents per filing month, with a section or without."""
+    """Patents per filing month, with a section or without; read if stored."""
+    if MONTHLY_SUMMARY in store.summaries:
+        return store.read(MONTHLY_SUMMARY).where(years.holds_date(F.col("month")))
     month = F.trunc("filing_date", "month").alias("month")
     return filed_patents(store, Selection(years)).groupBy(month).count()
 
 
-BUILDERS = {
+BUILDERS: dict[Table, Callable[[Store], DataFrame]] = {
+    COUNTRY_CUBE: country_cube,
     YEARLY_SUMMARY: yearly_summary,
     COMPANY_SUMMARY: company_summary,
     MONTHLY_SUMMARY: monthly_summary,
 }
 
 
-def yearly_counts(store: Store, selection: Selection) -> DataFrame:
-    """The yearly summary's rows for a selection: those of its countries, or else the 'ALL' rows.
+def rebuild(change: Change, summaries: Collection[Table]) -> dict[Table, int]:
+    """Recount summaries from the store as the change has it. Returns their numbers of rows."""
+    read = cache(change.read)
 
-    A store without summaries computes just these rows.
-    """
-    if store.has_summaries:
-        return store.read(YEARLY_SUMMARY).where(
-            selection.years.holds_year(F.col("year"))
-            & one_of("cpc_section", selection.sections)
-            & one_of("country", selection.countries or [ALL_COUNTRIES])
-        )
-    patents = _summarised_patents(store, selection)
-    if not selection.countries:
-        return _overall(patents)
-    counts = _per_country(country_hits(store, patents, selection.countries))
-    if ALL_COUNTRIES in selection.countries:
-        return counts.unionByName(yearly_counts(store, replace(selection, countries=())))
-    return counts
-
-
-def monthly_counts(store: Store, years: YearRange) -> DataFrame:
-    """The monthly summary's rows for a year range, read if stored and computed if not."""
-    if store.has_summaries:
-        return store.read(MONTHLY_SUMMARY).where(years.holds_date(F.col("month")))
-    return monthly_summary(store, years)
-
-
-def yearly_gain(before: Store, added: Store) -> DataFrame:
-    """What the yearly summary gains when rows with new keys are `added` to a store.
-
-    Only patents that the added rows touch are looked at. A patent gains a country if every way
-    from it to that country leads through a new patent, link or inventor.
-    """
+    def in_turn(tables: tuple[Table, ...]) -> dict[Table, int]:
+        done: dict[Table, int] = {}
+        for table in tables:
+            if table in summaries:
+                rows = BUILDERS[table](Store(read, summaries=list(done)))
+                done[table] = change.replace(table, rows).row_count
+        return done
 
-    @cache
-    def tagged(table: Table) -> DataFrame:
-        old, new = before.read(table), added.read(table)
-        flag = f"new_{table.name}"
-        return old.withColumn(flag, F.lit(False)).unionByName(new.withColumn(flag, F.lit(True)))
-
-    after = Store(tagged)
-    touched = reusable(_touched_patents(before, added), "touched")
-    links = reusable(
-        lookup(after.patent_inventors, touched, "patent_id", "left_semi", spread_by="inventor_id"),
-        "links",
-    )
-    patents = sectioned_patents(after, _EVERYTHING).join(touched, "patent_id", "left_semi")
-    inventors = matching(after.inventors, links, ["inventor_id"])
-
-    homes = lookup(links, inventors, "inventor_id", spread_by="patent_id")
-    ways = lookup(homes, patents, "patent_id", spread_by="inventor_id", keys_like=links)
-    is_new = F.col("new_patents") | F.col("new_patent_inventors") | F.col("new_inventors")
-    new_hits = (
-        ways.groupBy("patent_id", *YEARLY_SUMMARY.key)
-        .agg(F.bool_and(is_new).alias("is_new"))
-        .where("is_new")
-    )
-    return _per_country(new_hits).unionByName(_overall(_summarised_patents(added, _EVERYTHING)))
+    # The yearly summary is read off the cube. The other two need not wait for them.
+    lanes = [(COUNTRY_CUBE, YEARLY_SUMMARY), (COMPANY_SUMMARY,), (MONTHLY_SUMMARY,)]
+    results = for_each(change.spark, lanes, in_turn).values()
+    return {table: rows for done in results for table, rows in done.items()}
 
 
-def _touched_patents(before: Store, added: Store) -> DataFrame:
-    completed_links = lookup(
-        before.patent_inventors, added.inventors, "inventor_id", "left_semi", spread_by="patent_id"
-    )
+def _is_selected(selection: Selection) -> Column:
     return (
-        added.patents.select("patent_id")
-        .union(added.patent_inventors.select("patent_id"))
-        .union(completed_links.select("patent_id"))
-        .distinct()
+        selection.years.holds_year(F.col("year"))
+        & one_of("cpc_section", selection.sections)
+        & one_of("country", selection.countries)
     )
 
 
-def _summarised_patents(store: Store, selection: Selection) -> DataFrame:
-    return sectioned_patents(store, selection).select("patent_id", "year", "cpc_section")
-
-
-def _per_country(hits: DataFrame) -> DataFrame:
-    return hits.where(F.col("country") != ALL_COUNTRIES).groupBy(*YEARLY_SUMMARY.key).count()
+def _country_rows(store: Store, selection: Selection) -> DataFrame:
+    cube = country_cube(store, selection)
+    return cube.where(is_filled("cpc_section") & (F.col("country") != ALL_COUNTRIES))
 
 
-def _overall(patents: DataFrame) -> DataFrame:
-    return patents.withColumn("country", F.lit(ALL_COUNTRIES)).groupBy(*YEARLY_SUMMARY.key).count()
+def _overall_rows(store: Store, selection: Selection) -> DataFrame:
+    patents = sectioned_patents(store, selection).withColumn("country", F.lit(ALL_COUNTRIES))
+    return patents.groupBy(*YEARLY_SUMMARY.key).count()

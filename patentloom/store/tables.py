@@ -1,5 +1,6 @@
 """A handle on the store's tables, wherever they live."""
 
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import cache
 from typing import Self
@@ -8,27 +9,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patentloom import schemas
 from patentloom.operators.scratch import scratch_folder
-from patentloom.schemas import TableReader
+from patentloom.schemas import Table, TableReader
 from patentloom.sources import files, versions
 from patentloom.sources.parquet import folder_reader, table_path
 from patentloom.sources.warehouse import Warehouse
+from patentloom.store.bucketed import CATALOG_PREFIX, catalog_reader
 
 
 @dataclass(frozen=True)
 class Store:
     """What every analysis takes. Tables are opened only when they are used.
 
-    With `has_summaries`, analyses of volume read the summary tables, as of their last refresh,
-    instead of counting patents.
+    Where they can, analyses read the stored `summaries` instead of counting patents.
     """
 
     read: TableReader
-    has_summaries: bool = False
+    summaries: Collection[Table] = ()
+
+    @classmethod
+    def of(cls, tables: Mapping[Table, DataFrame]) -> Self:
+        return cls(tables.__getitem__)
 
     @classmethod
     def from_warehouse(cls, warehouse: Warehouse) -> Self:
         snapshot = warehouse.snapshot()
-        return cls(cache(snapshot.read), all(map(snapshot.has, schemas.SUMMARY_TABLES)))
+        return cls(cache(snapshot.read), list(filter(snapshot.has, schemas.DERIVED_TABLES)))
 
     @property
     def patents(self) -> DataFrame:
@@ -56,7 +61,9 @@ class Store:
 
 
 def open_store(spark: SparkSession, location: str) -> Store:
-    """Open a warehouse that the batch job keeps, or else a folder of `<table>.parquet` data."""
+    """Open a bucketed copy, a warehouse that the jobs keep, or a folder of `<table>.parquet`."""
+    if location.startswith(CATALOG_PREFIX):
+        return Store(catalog_reader(spark, location.removeprefix(CATALOG_PREFIX)))
     if versions.latest(spark, location).paths:
         return Store.from_warehouse(Warehouse(spark, location))
     return Store(folder_reader(spark, location))

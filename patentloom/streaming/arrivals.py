@@ -37,10 +37,9 @@ def arriving_lines(
 
 
 def arriving_xml(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Arriving bulk XML files as rows of `file_no`, `file_name` and `content`."""
-    name = F.col("_metadata.file_name")
+    """Arriving bulk XML files as rows of `file_no` and `content`."""
     texts = _reader(spark, files_per_batch).text(folder, wholetext=True)
-    return texts.select(file_number(name).alias("file_no"), name, F.col("value").alias("content"))
+    return texts.select(file_number().alias("file_no"), F.col("value").alias("content"))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

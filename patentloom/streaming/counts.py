@@ -7,7 +7,18 @@ from pyspark.sql.streaming import StreamingQuery
 from patentloom.delivery.extract import flag_patents, kept
 from patentloom.functions.dates import REPORTING_YEARS, YearRange, iso_date
 from patentloom.functions.text import is_filled
-from patentloom.schemas import DATE, INT, LONG, PATENT_INVENTORS, TEXT, Table, declare
+from patentloom.operators.joins import matching
+from patentloom.schemas import (
+    DATE,
+    INT,
+    INVENTORS,
+    LONG,
+    PATENT_INVENTORS,
+    PATENTS,
+    TEXT,
+    Table,
+    declare,
+)
 from patentloom.sources.warehouse import Change, Warehouse
 from patentloom.store.merge import insert_new
 from patentloom.store.selection import Selection, country_hits, filed_patents
@@ -29,7 +40,7 @@ def count_per_month(
     years: YearRange = REPORTING_YEARS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Count each arriving patent once, in the month of its first valid line, however old that is."""
+    """Count each arriving patent once, in the month of its first valid line, however old."""
 
     def merge(change: Change, batch: DataFrame, _: int) -> None:
         month = F.min_by(F.trunc(iso_date("patent_date"), "month"), "line_no").alias("month")
@@ -51,8 +62,10 @@ def count_per_country(
     patents = filed_patents(store, Selection(years)).select("patent_id", "year")
 
     def merge(change: Change, batch: DataFrame, _: int) -> None:
-        arrived = Store(lambda table: batch if table == PATENT_INVENTORS else store.read(table))
-        _count_unseen(change, country_hits(arrived, patents), COUNTRY_LEDGER, COUNTRY_OUTPUT)
+        inventors = matching(store.inventors, batch, INVENTORS.key)
+        arrived = Store.of({PATENT_INVENTORS: batch, INVENTORS: inventors})
+        hits = country_hits(arrived, matching(patents, batch, PATENTS.key))
+        _count_unseen(change, hits, COUNTRY_LEDGER, COUNTRY_OUTPUT)
 
     return merge_into(warehouse, links, "count_per_country", merge, every)
 

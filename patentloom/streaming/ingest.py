@@ -17,6 +17,7 @@ from patentloom.operators.joins import lookup, matching
 from patentloom.operators.scratch import materialize
 from patentloom.schemas import LONG, PATENT_INVENTORS, PATENTS, TEXT, declare
 from patentloom.sources.warehouse import Change, Warehouse
+from patentloom.store.increments import update_summaries
 from patentloom.store.merge import insert_new
 from patentloom.streaming.sink import merge_into
 
@@ -56,6 +57,7 @@ def ingest_patents(
             INGEST_LOG: log_entry.join(change.read(INGEST_LOG), "batch_id", "left_anti"),
         }
         for_each(change.spark, notes, lambda table: change.append(table, notes[table]))
+        update_summaries(change, {PATENTS: outcome.rows})
 
     return merge_into(warehouse, lines, "ingest_patents", merge, every)
 
@@ -74,7 +76,7 @@ def link_inventors(
     years: YearRange = REPORTING_YEARS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append each inventor link once, as soon as both its line and a valid patent line are there."""
+    """Append each inventor link once, as soon as its line and a valid patent line are there."""
 
     def merge(change: Change, batch: DataFrame, _: int) -> None:
         arrivals = materialize(batch.distinct(), "batch")
@@ -91,7 +93,10 @@ def link_inventors(
             PATENT_INVENTORS: having(links, known, "left_semi").union(released).distinct(),
             EARLY_LINKS: having(links, known, "left_anti"),
         }
-        for_each(change.spark, offered, lambda table: insert_new(change, table, offered[table]))
+        outcomes = for_each(
+            change.spark, offered, lambda table: insert_new(change, table, offered[table])
+        )
+        update_summaries(change, {PATENT_INVENTORS: outcomes[PATENT_INVENTORS].rows})
 
     patents = kept(flag_patents(patent_lines, years)).where(is_filled("patent_id"))
     links = inventor_lines.select("patent_id", clean.inventor_id().alias("inventor_id"))

@@ -1,8 +1,8 @@
 """Running a stream into a warehouse, exactly once.
 
 Lines may repeat or come late by any amount, so no watermark could ever expire a key. The streams
-therefore remember keys in ordinary tables instead of Spark's state store. A batch publishes the keys
-it saw together with their effects, so a batch that is run again after a stop finds nothing new.
+therefore remember keys in ordinary tables instead of Spark's state store. A batch publishes the
+keys it saw together with their effects, so one that is run again after a stop finds nothing new.
 """
 
 from collections.abc import Callable
@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from patentloom.operators.scratch import scratch_scope
 from patentloom.sources import files
 from patentloom.sources.warehouse import Change, Warehouse
 
@@ -28,7 +29,7 @@ def merge_into(
     """Start a stream in which each batch makes one change: `merge(change, batch, batch_id)`."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.change() as change:
+        with scratch_scope(warehouse.spark), warehouse.change() as change:
             merge(change, batch, batch_id)
 
     checkpoint_dir = files.join(warehouse.root, "_checkpoints", name)

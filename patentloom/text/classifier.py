@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from patentloom.functions.text import has_text, is_filled
 from patentloom.operators.logistic import fit_logistic
 from patentloom.operators.sampling import flag_stratified
-from patentloom.operators.scratch import for_all_cores, materialize, reusable
+from patentloom.operators.scratch import materialize, reusable
+from patentloom.operators.sizes import for_all_cores
 from patentloom.store.tables import Store
 from patentloom.text import vectors
 from patentloom.text.model import SectionModel, load, predict, save
@@ -67,9 +68,7 @@ def train(examples: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Sectio
     rows = documents.withColumn("vector", vector("terms")).select(
         label.alias("label"), weight.alias("weight"), "vector.*"
     )
-    coefficients = fit_logistic(
-        materialize(rows, "vectors"), len(sections), len(idf), 1 / INVERSE_PENALTY, MAX_ITERATIONS
-    )
+    coefficients = fit_logistic(rows, len(sections), len(idf), 1 / INVERSE_PENALTY, MAX_ITERATIONS)
     return SectionModel(sections, vocabulary.to_pylist(), idf, coefficients)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.operators.scratch import for_all_cores
+from patentloom.operators.sizes import for_all_cores
 from patentloom.store.selection import DEFAULT_SELECTION, Selection, filed_patents, invented_in
 from patentloom.store.tables import Store
 from patentloom.text.terms import (
@@ -34,23 +34,28 @@ def keyword_trends(
         "year", terms_of("abstract_text").alias("terms")
     )
 
-    def weight(keyword: Column) -> Column:
-        occurrences = F.size("terms") - F.size(F.array_remove("terms", keyword["term"]))
-        return occurrences * keyword["idf"]
-
-    length = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda sum_, value: sum_ + value * value))
+    # One column per place, unlike a lambda over the array, stays inside generated code.
+    weights = {f"weight_{place}": _weight(F.get("keywords", place)) for place in range(per_year)}
+    length = F.sqrt(sum(F.col(name) * F.col(name) for name in weights))
     # At most `per_year` terms for each year of the range are broadcast.
     keywords = F.broadcast(_keywords_per_year(documents, stop_words, per_year))
     return (
         documents.join(keywords, "year")
-        .select("year", "keywords.term", F.transform("keywords", weight).alias("weights"))
-        .withColumn("length", length)
-        .select("year", "length", F.inline(F.arrays_zip("term", "weights")))
-        .groupBy("year", F.col("term").alias("keyword"))
-        .agg(F.sum(F.try_divide("weights", "length")).alias("score"))
+        .withColumns(weights)
+        .groupBy("year")
+        .agg(F.array(*[F.sum(F.try_divide(name, length)) for name in weights]).alias("scores"))
+        .join(keywords, "year")
+        .select("year", F.inline(F.arrays_zip("keywords.term", "scores")).alias("keyword", "score"))
+        .where(F.col("keyword").isNotNull())
     )
 
 
+def _weight(keyword: Column) -> Column:
+    """The keyword's TF-IDF value in the document; 0 where the year has too few keywords."""
+    occurrences = F.size("terms") - F.size(F.array_remove("terms", keyword["term"]))
+    return F.coalesce(occurrences * keyword["idf"], F.lit(0.0))
+
+
 def _keywords_per_year(documents: DataFrame, stop_words: Sequence[str], per_year: int) -> DataFrame:
     """One row per year, with the `term` and `idf` of each of its `keywords`."""
     is_total = F.col("term") == ANY_DOCUMENT
@@ -64,5 +69,5 @@ def _keywords_per_year(documents: DataFrame, stop_words: Sequence[str], per_year
         .withColumn("idf", idf)
         .where(~is_total)
         .groupBy("year")
-        .agg(F.collect_list(F.struct("term", "idf")).alias("keywords"))
+        .agg(F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("keywords"))
     )

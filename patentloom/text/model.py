@@ -7,25 +7,20 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType
 
 from patentloom.functions.text import has_text
 from patentloom.operators import softmax
 from patentloom.operators.actions import local_rows
-from patentloom.schemas import INT, TEXT, declare
+from patentloom.schemas import DOUBLE, INT, TEXT, declare
 from patentloom.sources.warehouse import Warehouse
 from patentloom.text import vectors
 from patentloom.text.terms import terms_of
 
 # A saved model is two small tables. A term has one coefficient per section, in order of `place`.
-MODEL_SECTIONS = declare("model_sections", ["place"], place=INT, section=TEXT, intercept=DoubleType())
+MODEL_SECTIONS = declare("model_sections", ["place"], place=INT, section=TEXT, intercept=DOUBLE)
 MODEL_TERMS = declare(
-    "model_terms",
-    ["place"],
-    place=INT,
-    term=TEXT,
-    idf=DoubleType(),
-    coefficients=ArrayType(DoubleType()),
+    "model_terms", ["place"], place=INT, term=TEXT, idf=DOUBLE, coefficients=ArrayType(DOUBLE)
 )
 
 # The helpers travel with the tasks, so executors need no installed copy of this package.
@@ -87,7 +82,8 @@ def predict(model: SectionModel | None, rows: DataFrame, text: str) -> DataFrame
 
     @F.arrow_udf("section string, probability double")
     def most_probable(terms: pa.Array) -> pa.Array:
-        logs = softmax.log_probabilities(*vectors.unit_vectors(terms, vocabulary, idf), coefficients)
+        indices, values = vectors.unit_vectors(terms, vocabulary, idf)
+        logs = softmax.log_probabilities(indices, values, coefficients)
         best = [sections.take(logs.argmax(axis=0)), pa.array(np.exp(logs.max(axis=0)))]
         return pa.StructArray.from_arrays(best, ["section", "probability"])
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import WORD_CHARACTER
+from patentloom.operators.frequencies import item_counts
 
 # A term is a whole run of at least two word characters in the lower-cased text.
 TERM_PATTERN = WORD_CHARACTER + "{2,}"
@@ -27,23 +28,14 @@ def term_statistics(
 ) -> DataFrame:
     """Each `term`'s `occurrences` and the number of `documents` with it, from one pass.
 
-    The row of `ANY_DOCUMENT` has no occurrences and counts all documents.
+    Every document is given the term `ANY_DOCUMENT`, whose row therefore counts them all.
 
     Args:
         documents: with an array column `terms`.
     """
-    # Each document lists its terms twice: all occurrences first, then every term once.
-    listed = F.concat("terms", F.array_distinct("terms"), F.array(F.lit(ANY_DOCUMENT)))
-    is_occurrence = F.col("place") < F.col("length")
-    return (
-        documents.select(*within, F.size("terms").alias("length"), listed.alias("listed"))
-        .select(*within, "length", F.posexplode_outer("listed").alias("place", "term"))
-        .groupBy(*within, "term")
-        .agg(
-            F.count_if(is_occurrence).alias("occurrences"),
-            F.count_if(~is_occurrence).alias("documents"),
-        )
-        .where(~F.col("term").isin([word.lower() for word in stop_words if word]))
+    counts = item_counts(documents, F.array_append("terms", ANY_DOCUMENT), within)
+    return counts.withColumnsRenamed({"item": "term", "rows": "documents"}).where(
+        ~F.col("term").isin([word.lower() for word in stop_words if word])
     )
 
 
