@@ -121,4 +121,4 @@ def _with_growth(series: DataFrame) -> DataFrame:
     growth = 100.0 * (F.col("predicted_count") - last) / (last + GROWTH_SMOOTHING)
     return series.select(
         "cpc_section", "last_count", "predicted_count", growth.alias("predicted_3yr_growth_pct")
-    )
+    ).orderBy(F.desc("predicted_3yr_growth_pct"), "cpc_section")

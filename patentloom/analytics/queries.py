@@ -26,7 +26,7 @@ def table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patents per filing year, over the store's whole history."""
-    return volume.per_filing_year(open_store(spark, data_dir))
+    return volume.per_filing_year(open_store(spark, data_dir)).orderBy("filing_year")
 
 
 def volume_annual(
@@ -49,28 +49,28 @@ def volume_monthly(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """Monthly volume for chosen years, countries and sections."""
-    return volume.monthly(open_store(spark, data_dir), selection)
+    return volume.monthly(open_store(spark, data_dir), selection).orderBy("month")
 
 
 def tech_breakdown(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """Yearly volume split by technology section."""
-    return volume.per_section(open_store(spark, data_dir), selection)
+    return volume.per_section(open_store(spark, data_dir), selection).orderBy("year", "cpc_section")
 
 
 def us_cn_trend(
     spark: SparkSession, data_dir: str, years: YearRange = REPORTING_YEARS
 ) -> DataFrame:
     """The yearly output of the United States and of China in two columns."""
-    return volume.side_by_side(open_store(spark, data_dir), ("US", "CN"), years)
+    return volume.side_by_side(open_store(spark, data_dir), ("US", "CN"), years).orderBy("year")
 
 
 def green_trend(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """Green-technology patents per year, beside a fixed line of emissions."""
-    return volume.green(open_store(spark, data_dir), selection)
+    return volume.green(open_store(spark, data_dir), selection).orderBy("year")
 
 
 def top_inventors(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -95,7 +95,7 @@ def inventor_ranking(spark: SparkSession, data_dir: str, limit: int = 50) -> Dat
 
 def inventor_company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the mean team size and how many patents have an owner."""
-    return inventors.teams_and_ownership(open_store(spark, data_dir))
+    return inventors.teams_and_ownership(open_store(spark, data_dir)).orderBy("filing_year")
 
 
 def top_companies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -114,7 +114,7 @@ def assignee_type_trend(
     spark: SparkSession, data_dir: str, selection: Selection = DEFAULT_SELECTION
 ) -> DataFrame:
     """Yearly patenting by universities, government bodies and corporations."""
-    return companies.type_trend(open_store(spark, data_dir), selection)
+    return companies.type_trend(open_store(spark, data_dir), selection).orderBy("year", "type")
 
 
 def entity_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,8 @@ def entity_patent_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_inventors_and_patents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's inventors and the patents they have a part in."""
-    return countries.inventors_and_patents(open_store(spark, data_dir))
+    counts = countries.inventors_and_patents(open_store(spark, data_dir))
+    return counts.orderBy(F.desc("patent_count"), "country")
 
 
 def country_output(

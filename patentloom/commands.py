@@ -92,7 +92,8 @@ def store_from_database(spark: SparkSession, store_dir: str) -> DataFrame:
 
 def sample_grants(spark: SparkSession, input_dir: str, output_dir: str, limit: int = 100) -> None:
     """Write the first grants of a folder of bulk XML files as one small XML file."""
-    grants.write_sample(read_folder(spark, input_dir), output_dir, limit)
+    first = read_folder(spark, input_dir).orderBy("file_no", "split", "row").limit(limit)
+    grants.write_sample(first, output_dir, limit)
 
 
 def describe_grants(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -80,21 +80,23 @@ FIELDS: dict[str, tuple[pa.DataType, Callable[[Element], object]]] = {
 }
 
 
-def parsed_schema(names: Sequence[str]) -> pa.Schema:
-    position = [("file_no", pa.int64()), ("record_no", pa.int32())]
-    return pa.schema([*position, *[(name, FIELDS[name][0]) for name in names]])
+def parsed_type(names: Sequence[str]) -> pa.StructType:
+    return pa.struct([(name, FIELDS[name][0]) for name in names])
 
 
 def parse_batches(
     batches: Iterator[pa.RecordBatch], names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace each record's XML by the named fields, skipping records that are not well-formed."""
+    """Replace `record_xml` by `parsed`: the named fields, or null if it is not well-formed."""
     for batch in batches:
-        parsed = []
-        for record in batch.to_pylist():
-            try:
-                root = fromstring(record.pop("record_xml"))
-            except ParseError:
-                continue
-            parsed.append(record | {name: FIELDS[name][1](root) for name in names})
-        yield pa.RecordBatch.from_pylist(parsed, schema=parsed_schema(names))
+        parsed = [_parse(text.as_py(), names) for text in batch["record_xml"]]
+        rest = batch.drop_columns("record_xml")
+        yield rest.append_column("parsed", pa.array(parsed, parsed_type(names)))
+
+
+def _parse(record: str, names: Sequence[str]) -> dict[str, object] | None:
+    try:
+        root = fromstring(record)
+    except ParseError:
+        return None
+    return {name: FIELDS[name][1](root) for name in names}

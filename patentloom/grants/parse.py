@@ -1,14 +1,19 @@
 """Tables from grant records."""
 
+from functools import partial
+
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from patentloom.functions.text import strip
 from patentloom.grants import fields
+from patentloom.grants.records import drop_repeats, numbered
 from patentloom.operators.dedupe import last_per_key
 from patentloom.operators.frequencies import item_counts
+from patentloom.operators.sizes import for_all_cores
 
 NOT_AVAILABLE = "N/A"
 
@@ -18,10 +23,12 @@ cloudpickle.register_pickle_by_value(fields)
 
 def parse(records: DataFrame, *names: str) -> DataFrame:
     """`file_no`, `record_no` and the named `fields.FIELDS` of every well-formed record."""
-    return records.select("file_no", "record_no", "record_xml").mapInArrow(
-        lambda batches: fields.parse_batches(batches, names),
-        from_arrow_schema(fields.parsed_schema(names)),
+    parsed_field = StructField("parsed", from_arrow_type(fields.parsed_type(names)))
+    attempts = for_all_cores(records).mapInArrow(
+        partial(fields.parse_batches, names=names),
+        StructType([*records.drop("record_xml").schema, parsed_field]),
     )
+    return numbered(attempts).where("parsed IS NOT NULL").select("file_no", "record_no", "parsed.*")
 
 
 def bibliographies(records: DataFrame, *names: str) -> DataFrame:
@@ -31,7 +38,7 @@ def bibliographies(records: DataFrame, *names: str) -> DataFrame:
 
 
 def flat_records(records: DataFrame) -> DataFrame:
-    """One flat row per record, its lists joined by '; '. Whatever is missing is empty text."""
+    """One flat row per record, repeats included. Lists are joined, and missing texts are empty."""
     lists = ("applicants", "inventors", "classifications")
     parsed = bibliographies(records, "doc_number", "title", "country", "date_publ", *lists)
     return parsed.withColumns({name: F.array_join(name, "; ") for name in lists})
@@ -61,7 +68,7 @@ def fact_sheets(records: DataFrame) -> DataFrame:
     parsed = parse(
         records, "label_parts", "any_title", "application_date", "inventor_names", "assignee_names"
     )
-    return parsed.select(
+    return drop_repeats(parsed).select(
         "file_no",
         "record_no",
         shown(label, "patent_label"),
@@ -74,5 +81,5 @@ def fact_sheets(records: DataFrame) -> DataFrame:
 
 def structure(records: DataFrame) -> DataFrame:
     """Every path of elements in the records, with its occurrences and the records that have it."""
-    paths = parse(records, "element_paths")
+    paths = drop_repeats(parse(records, "element_paths"))
     return item_counts(paths, "element_paths").toDF("path", "element_count", "record_count")

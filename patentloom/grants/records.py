@@ -1,7 +1,10 @@
-"""Cut bulk files into single grant records: `file_no`, `record_no` and `record_xml`.
+"""Cut bulk files into single grant records, each with its place and its text, `record_xml`.
 
 A bulk file is a run of XML documents, each with its own declaration, so no XML reader accepts it.
 It is cut at the declarations first, so that a document that breaks off cannot swallow the next.
+
+Numbering records and dropping repeated ones move rows around. They are steps of their own, which
+jobs put after the parser, where a record has shrunk to a few fields.
 """
 
 import re
@@ -18,29 +21,36 @@ _RECORD = r"(?s)<us-patent-grant.*?</us-patent-grant>"
 _FILE_NUMBER = r"(\d+)\D*$"
 
 
-def file_number() -> Column:
-    """The number in the name of the file being read, which tells its place among the files."""
-    name = F.url_decode("_metadata.file_name")
-    number = F.regexp_extract(name, _FILE_NUMBER, 1).try_cast("bigint")
-    return F.coalesce(number, F.raise_error(F.concat(F.lit("no number in the name "), name)))
+def split_files(grant_files: DataFrame) -> DataFrame:
+    """The records of files that are rows of a table, placed by `file_no` and `record_no`."""
+    records = F.posexplode(_records_in_file()).alias("place", "record_xml")
+    return grant_files.select("file_no", records).select(
+        "file_no", (F.col("place") + 1).alias("record_no"), "record_xml"
+    )
 
 
-def split_files(grant_files: DataFrame) -> DataFrame:
-    """The records of files that are rows of a table. A file that was fetched twice counts once.
+def drop_repeats(records: DataFrame) -> DataFrame:
+    """Let the records, parsed or not, of a file that was fetched twice count once."""
+    return records.dropDuplicates(["file_no", "record_no"])
 
-    Dropping the repeats also spreads the records of a large file over all tasks.
-    """
-    return (
-        grant_files.select("file_no", F.posexplode(_records_in_file()).alias("place", "record_xml"))
-        .select("file_no", (F.col("place") + 1).alias("record_no"), "record_xml")
-        .dropDuplicates(["file_no", "record_no"])
+
+def first_files(grant_files: DataFrame, count: int) -> DataFrame:
+    """The first `count` files that hold any record, and so at least the first `count` records."""
+    numbers = (
+        grant_files.where(F.size(_records_in_file()) > 0)
+        .select("file_no")
+        .distinct()
+        .orderBy("file_no")
+        .limit(count)
     )
+    return grant_files.join(numbers, "file_no", "left_semi")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files in a folder, whose names must end in different numbers.
+    """The records of the files in a folder, placed by `file_no`, input `split` and `row`.
 
-    The declaration serves as the line separator, so a large file is read by many tasks.
+    The files' names must end in different numbers. The declaration serves as the line separator,
+    so a large file is read by many tasks.
     """
     pieces = spark.read.text(folder, lineSep=DECLARATION)
     _require_distinct_numbers(pieces.inputFiles())
@@ -49,9 +59,15 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split"),
         F.explode(_records_in_piece(F.col("value"))).alias("record_xml"),
     )
-    # Row ids are consecutive within a split, but only for one scan, so they are written out.
-    placed = materialize(records.withColumn("row", F.monotonically_increasing_id()), "records")
+    return records.withColumn("row", F.monotonically_increasing_id())
+
 
+def numbered(records: DataFrame) -> DataFrame:
+    """Give all of a folder's records, parsed or not, a `record_no` from 1 within each file."""
+    if "record_no" in records.columns:
+        return records
+    # Row ids are consecutive within a split, but only for one scan, so they are written out.
+    placed = materialize(records, "records")
     through_split = F.sum("count").over(Window.partitionBy("file_no").orderBy("split"))
     shifts = (
         placed.groupBy("file_no", "split")
@@ -59,20 +75,17 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
         .select("file_no", "split", (through_split - F.col("last_row")).alias("shift"))
     )
     return placed.join(reusable(shifts, "splits"), ["file_no", "split"]).select(
-        "file_no", (F.col("row") + F.col("shift")).cast("int").alias("record_no"), "record_xml"
+        "file_no",
+        (F.col("row") + F.col("shift")).cast("int").alias("record_no"),
+        *records.drop("file_no", "split", "row").columns,
     )
 
 
-def first_files(grant_files: DataFrame, count: int) -> DataFrame:
-    """The first `count` files that hold any record, and so at least the first `count` records."""
-    numbers = (
-        grant_files.where(F.size(_records_in_file()) > 0)
-        .select("file_no")
-        .distinct()
-        .orderBy("file_no")
-        .limit(count)
-    )
-    return grant_files.join(numbers, "file_no", "left_semi")
+def file_number() -> Column:
+    """The number in the name of the file being read, which tells its place among the files."""
+    name = F.url_decode("_metadata.file_name")
+    number = F.regexp_extract(name, _FILE_NUMBER, 1).try_cast("bigint")
+    return F.coalesce(number, F.raise_error(F.concat(F.lit("no number in the name "), name)))
 
 
 def _records_in_piece(piece: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.grants import parties
 from patentloom.grants.parse import flat_records
+from patentloom.grants.records import drop_repeats, numbered
 from patentloom.grants.table import merge_grants
 from patentloom.operators.actions import for_each, local_rows
 from patentloom.operators.scratch import materialize
@@ -19,7 +20,8 @@ _SAMPLE_TAIL = "</root>"
 
 def write_sample(records: DataFrame, output_dir: str, size: int) -> DataFrame:
     """Write the first `size` records as one XML document in `grant_sample`, and return them."""
-    sample = materialize(records.orderBy("file_no", "record_no").limit(size), "sample")
+    in_order = drop_repeats(numbered(records)).orderBy("file_no", "record_no")
+    sample = materialize(in_order.limit(size), "sample")
     frame = local_rows(
         records.sparkSession, [(0, _SAMPLE_HEAD), (2, _SAMPLE_TAIL)], "part int, record_xml string"
     )
@@ -36,7 +38,7 @@ def write_sample(records: DataFrame, output_dir: str, size: int) -> DataFrame:
 
 def write_flat_records(records: DataFrame, output_dir: str) -> DataFrame:
     """Parse the records once, write the flat rows as the CSV `grant_records`, and return them."""
-    rows = materialize(flat_records(records), "flat-records")
+    rows = materialize(drop_repeats(flat_records(records)), "flat-records")
     write_csv(rows, output_dir, "grant_records")
     return rows
 

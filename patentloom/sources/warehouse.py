@@ -63,9 +63,9 @@ class Change(Snapshot):
         self.paths[table.name] = keep if keep and not row_count else [*keep, path]
         return Written(self.spark.read.schema(table.schema).parquet(path), row_count)
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever altered."""
-        self.paths[table.name] = [files.qualified(self.spark, path)]
+        self.paths[table.name] = [files.qualified(self.spark, path) for path in paths]
 
 
 class Warehouse:

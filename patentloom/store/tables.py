@@ -70,15 +70,17 @@ def open_store(spark: SparkSession, location: str) -> Store:
 
 
 def writable_copy(spark: SparkSession, data_dir: str, root: str | None = None) -> Warehouse:
-    """A warehouse at `root` that starts from the store tables in a folder of Parquet data.
+    """A warehouse at `root` that starts from another one, or from a folder of `<table>.parquet`.
 
-    The folder's files are shared, not copied, and never changed. Tables that the warehouse already
-    has stay as they are. Without a `root`, the copy is a trial that ends with the application.
+    The files are shared, not copied, and never changed. A warehouse that already holds a store is
+    returned as it is. Without a `root`, the copy is a trial that ends with the application.
     """
     warehouse = Warehouse(spark, root or scratch_folder(spark, "store"))
+    published = versions.latest(spark, data_dir).paths
     with warehouse.change() as change:
-        for table in schemas.STORE_TABLES:
-            path = table_path(data_dir, table)
-            if not change.has(table) and files.exists(spark, path):
-                change.adopt(table, path)
+        if not any(map(change.has, schemas.STORE_TABLES)):
+            for table in schemas.STORE_TABLES:
+                paths = published.get(table.name, [table_path(data_dir, table)])
+                if files.exists(spark, paths[0]):
+                    change.adopt(table, *paths)
     return warehouse

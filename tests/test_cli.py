@@ -39,6 +39,7 @@ def test_the_stages_can_be_run_one_by_one(tmp_path, run):
     assert "|patents|1|0|0|1|" in run("clean-files --input-dir @/extracted --output-dir @/cleaned")
     assert "|patents|0|1|0|1|" in run("load-files --input-dir @/cleaned --store-dir @/store")
     assert "|success|" in run("publish-reports --store-dir @/store --output-dir @/reports")
+    assert "|monthly_volume_summary|2010|1|1|" in run("refresh-summaries --data-dir @/store")
     assert "|7|Battery|" in run("patent-search --data-dir @/store --text TTER")
 
 

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from patentloom.grants import queries
-from patentloom.grants.records import read_folder
+from patentloom.grants.parse import flat_records
+from patentloom.grants.records import numbered, read_folder
 from patentloom.plans import grants as jobs
 from patentloom.plans import queries as job_queries
 from patentloom.plans.sql import GRANT_RECORDS
@@ -90,7 +91,10 @@ def data_dir(request) -> str:
 
 def test_files_that_many_tasks_read_are_numbered_in_text_order(spark, data_dir, tmp_path):
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        records = read_folder(spark, as_folder(data_dir, tmp_path / "xml"))
+        records = numbered(read_folder(spark, as_folder(data_dir, tmp_path / "xml")))
+        parsed = flat_records(read_folder(spark, str(tmp_path / "xml")))
+    expected = [(*grant.place, *grant.flat()) for grant in grants_in(data_dir) if grant.readable]
+    assert_rows(parsed, expected)
     assert_matches_sql(records, data_dir, GRANT_RECORDS)
 
 
