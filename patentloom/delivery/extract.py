@@ -57,4 +57,5 @@ def kept_lines(
     patent_lines = delivery(RAW_PATENTS)
     if extract == RAW_PATENTS:
         return kept(flag_patents(patent_lines, years))
-    return kept(flag_dependents(delivery(extract), valid_ids(patent_lines, years)))
+    lines, ids = delivery(extract).where(is_filled("patent_id")), valid_ids(patent_lines, years)
+    return lookup(lines, ids, "patent_id", "left_semi", spread_by="line_no")

@@ -1,17 +1,16 @@
 """Figures straight from a delivery, to check it before anything is loaded."""
 
-from functools import cache, partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.delivery import clean
+from patentloom.delivery.clean import cleaned
 from patentloom.delivery.extract import kept_lines
 from patentloom.functions.dates import REPORTING_YEARS, YearRange, iso_date
 from patentloom.functions.text import is_filled, null_if_empty
 from patentloom.operators.dedupe import has_key
 from patentloom.operators.joins import lookup
-from patentloom.schemas import RAW_CPC, RAW_PATENTS, TableReader
+from patentloom.operators.scratch import reusable
+from patentloom.schemas import INVENTORS, PATENT_INVENTORS, RAW_CPC, RAW_PATENTS, TableReader
 from patentloom.store.selection import country_hits
 from patentloom.store.tables import Store
 
@@ -50,7 +49,8 @@ def date_audit(delivery: TableReader, years: YearRange = REPORTING_YEARS) -> Dat
 
 def country_trends(delivery: TableReader, years: YearRange = REPORTING_YEARS) -> DataFrame:
     """Patents per inventor country and year, as a store loaded from this delivery would give."""
-    store = Store(cache(partial(clean.cleaned, delivery, years=years)))
+    links = reusable(cleaned(delivery, PATENT_INVENTORS, years), "links")
+    store = Store.of({PATENT_INVENTORS: links, INVENTORS: cleaned(delivery, INVENTORS, years)})
     return country_hits(store, patent_years(delivery, years)).groupBy("country", "year").count()
 
 

@@ -13,6 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patentloom.operators.joins import limited
 from patentloom.operators.scratch import materialize, reusable
 
 DECLARATION = '<?xml version="1.0"'
@@ -36,14 +37,8 @@ def drop_repeats(records: DataFrame) -> DataFrame:
 
 def first_files(grant_files: DataFrame, count: int) -> DataFrame:
     """The first `count` files that hold any record, and so at least the first `count` records."""
-    numbers = (
-        grant_files.where(F.size(_records_in_file()) > 0)
-        .select("file_no")
-        .distinct()
-        .orderBy("file_no")
-        .limit(count)
-    )
-    return grant_files.join(numbers, "file_no", "left_semi")
+    numbers = grant_files.where(F.size(_records_in_file()) > 0).select("file_no").distinct()
+    return grant_files.join(limited(numbers.orderBy("file_no"), count), "file_no", "left_semi")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ MAX_HOT_KEYS = 256
 SALTS_PER_PARTITION = 4
 # A table is narrowed down only if it is this many times larger than what is offered to it.
 WORTH_NARROWING = 10
+MAX_BROADCAST_ROWS = 10_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -75,11 +76,18 @@ def salted_join(
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(list(hot)) | F.col(key).isNull()
     salts = F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    # A salt that cannot be null spares the filter that Spark would otherwise infer for it.
+    salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(spread_by), salts), F.lit(0)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def limited(rows: DataFrame, limit: int) -> DataFrame:
+    """The first `limit` rows as one side of a join, broadcast if that number is small."""
+    first = rows.limit(limit)
+    return F.broadcast(first) if limit <= MAX_BROADCAST_ROWS else first
+
+
 def matching(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataFrame:
     """Narrow a large table down before it is compared with a few rows `offered` to it.
 

@@ -20,11 +20,11 @@ _SAMPLE_TAIL = "</root>"
 
 def write_sample(records: DataFrame, output_dir: str, size: int) -> DataFrame:
     """Write the first `size` records as one XML document in `grant_sample`, and return them."""
+    spark = records.sparkSession
+    path = files.output_path(spark, output_dir, "grant_sample", "txt")
     in_order = drop_repeats(numbered(records)).orderBy("file_no", "record_no")
     sample = materialize(in_order.limit(size), "sample")
-    frame = local_rows(
-        records.sparkSession, [(0, _SAMPLE_HEAD), (2, _SAMPLE_TAIL)], "part int, record_xml string"
-    )
+    frame = local_rows(spark, [(0, _SAMPLE_HEAD), (2, _SAMPLE_TAIL)], "part int, record_xml string")
     document = (
         sample.withColumn("part", F.lit(1))
         .unionByName(frame, allowMissingColumns=True)
@@ -32,7 +32,7 @@ def write_sample(records: DataFrame, output_dir: str, size: int) -> DataFrame:
         .sortWithinPartitions("part", "file_no", "record_no")
         .select("record_xml")
     )
-    document.write.mode("overwrite").text(files.join(output_dir, "grant_sample"))
+    document.write.mode("overwrite").text(path)
     return sample
 
 

@@ -76,6 +76,7 @@ def write_country_shares(spark: SparkSession, cleaned_dir: str, output_dir: str)
 
 def write_wide_records(spark: SparkSession, store: Store, output_dir: str) -> DataFrame:
     """Replace the Parquet table `patent_records`, one wide row per patent, and return it."""
-    records, path = wide_records(store), files.join(output_dir, "patent_records")
+    records = wide_records(store)
+    path = files.output_path(spark, output_dir, "patent_records", "parquet")
     records.write.parquet(path, mode="overwrite")
     return spark.read.schema(records.schema).parquet(path)

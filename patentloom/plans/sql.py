@@ -1,6 +1,7 @@
 """The results of the jobs restated in DuckDB SQL, as a second opinion for the tests."""
 
 from patentloom.delivery import sql as delivery
+from patentloom.grants.sql import GRANT_RECORDS
 from patentloom.schemas import EXTRACTS
 from patentloom.store import sql as store
 
@@ -90,15 +91,4 @@ LEFT JOIN teams USING (patent_id)
 LEFT JOIN owners USING (patent_id)
 """
 
-GRANT_RECORDS = """
-SELECT file_no, generate_subscripts(records, 1)::INT AS record_no, unnest(records) AS record_xml
-FROM (
-    SELECT file_no, flatten(list_transform(
-        string_split(content, '<?xml version="1.0"'),
-        lambda piece: regexp_extract_all(piece, '(?s)<us-patent-grant.*?</us-patent-grant>')
-    )) AS records
-    FROM (SELECT DISTINCT file_no, content FROM grant_files)
-)
-"""
-
 XML_SAMPLE_FIRST = f"SELECT * FROM ({GRANT_RECORDS}) ORDER BY file_no, record_no LIMIT 100"

@@ -123,13 +123,13 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     """Write, or replace, the CSV output `name` in a folder. Returns the number of records."""
-    path = files.join(folder, name)
+    path = files.output_path(rows.sparkSession, folder, name, "csv")
     return count_while(rows, lambda out: out.write.csv(path, "overwrite", **CSV_WRITE_OPTIONS))
 
 
 def write_json(rows: DataFrame, folder: str, name: str) -> int:
     """Write, or replace, the output `name` as one JSON record per line. Returns their number."""
-    path = files.join(folder, name)
+    path = files.output_path(rows.sparkSession, folder, name, "json")
     return count_while(rows, lambda out: out.write.json(path, "overwrite", ignoreNullFields=False))
 
 

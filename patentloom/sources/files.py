@@ -32,6 +32,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def output_path(spark: SparkSession, folder: str, name: str, extension: str) -> str:
+    """The place of a named output, if it holds nothing but an earlier edition of that output.
+
+    This keeps a mistyped folder, such as the store's, from being overwritten.
+    """
+    path = join(folder, name)
+    for entry in list_names(spark, path):
+        is_part = entry.startswith("part-") and f".{extension}" in entry
+        if not is_part and entry not in ("_SUCCESS", "_temporary") and not entry.startswith("."):
+            raise FileExistsError(f"{path} is not an earlier {extension} output: it holds {entry}")
+    return path
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, scheme included."""
     file_system, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import lookup
+from patentloom.operators.joins import limited, lookup
 from patentloom.store.tables import Store
 
 
@@ -42,23 +42,15 @@ def latest_details(store: Store, limit: int = 100) -> DataFrame:
     can reach the result. Cutting them first is exact, and no large table is shuffled.
     """
     newest = [F.desc_nulls_last("filing_date"), "patent_id"]
-    patents = (
-        store.patents.select("patent_id", "title", "filing_date", "main_classification")
-        .orderBy(*newest)
-        .limit(limit)
-    )
+    columns = ("patent_id", "title", "filing_date", "main_classification")
+    patents = store.patents.select(*columns).orderBy(*newest).limit(limit)
+    dates = limited(store.patents.select("patent_id", "filing_date").orderBy(*newest), limit)
 
     def first_links(links: DataFrame, parties: DataFrame, party_id: str) -> DataFrame:
-        first = (
-            links.join(patents.select("patent_id", "filing_date"), "patent_id")
-            .distinct()
-            .orderBy(*newest, party_id)
-            .limit(limit)
-            .select("patent_id", party_id)
-        )
-        # Ids are unique, so this limit cuts nothing. It tells the optimizer how small the side is.
-        named = parties.join(first, party_id, "left_semi").limit(limit)
-        return first.join(named, party_id, "left")
+        in_order = links.join(dates, "patent_id").distinct().orderBy(*newest, party_id)
+        # Ids are unique, so no more than `limit` parties match.
+        named = limited(parties.join(limited(in_order, limit), party_id, "left_semi"), limit)
+        return in_order.limit(limit).drop("filing_date").join(named, party_id, "left")
 
     inventors = first_links(store.patent_inventors, store.inventors, "inventor_id")
     owners = first_links(store.patent_companies, store.companies, "company_id")

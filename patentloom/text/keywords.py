@@ -26,7 +26,7 @@ def keyword_trends(
     """Each year's most frequent terms, scored by the sum of their weights in its abstracts.
 
     An abstract's weights are its TF-IDF values over the year's keywords, scaled to length 1.
-    The texts are passed over twice, and neither pass shuffles anything but sums per year and term.
+    Both passes over the texts share one join with the patents, and shuffle only sums after it.
     """
     patents = invented_in(store, filed_patents(store, selection), selection.countries)
     texts = patents.join(store.abstracts.where("abstract_text IS NOT NULL"), "patent_id")
@@ -42,10 +42,9 @@ def keyword_trends(
     return (
         documents.join(keywords, "year")
         .withColumns(weights)
-        .groupBy("year")
+        .groupBy("year", F.col("keywords.term").alias("names"))
         .agg(F.array(*[F.sum(F.try_divide(name, length)) for name in weights]).alias("scores"))
-        .join(keywords, "year")
-        .select("year", F.inline(F.arrays_zip("keywords.term", "scores")).alias("keyword", "score"))
+        .select("year", F.inline(F.arrays_zip("names", "scores")).alias("keyword", "score"))
         .where(F.col("keyword").isNotNull())
     )
 

@@ -78,6 +78,15 @@ def test_an_empty_table_replaces_an_earlier_one_and_keeps_its_header(spark, tmp_
     assert [file.read_text() for file in tmp_path.glob("notes/*.csv")] == ["place,text\n"]
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    precious = tmp_path / "notes" / "precious.csv"
+    precious.parent.mkdir()
+    precious.write_text("place,text\n")
+    with pytest.raises(FileExistsError, match="precious"):
+        delimited.write_csv(local_rows(spark, [], NOTES.schema), str(tmp_path), "notes")
+    assert precious.exists()
+
+
 def test_values_of_the_wrong_type_become_null(spark, tmp_path):
     (tmp_path / "days.csv").write_text("place,day\n1,2010-01-31\nx,2010-02-31\n")
     table = declare("days", ["place"], place=LONG, day=DATE)

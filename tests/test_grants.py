@@ -12,9 +12,9 @@ import pytest
 from patentloom.grants import queries
 from patentloom.grants.parse import flat_records
 from patentloom.grants.records import numbered, read_folder
+from patentloom.grants.sql import GRANT_RECORDS
 from patentloom.plans import grants as jobs
 from patentloom.plans import queries as job_queries
-from patentloom.plans.sql import GRANT_RECORDS
 from patentloom.sources.delimited import read_csv
 from patentloom.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, assert_rows, configured, grant_file, rows, run_sql
