@@ -13,7 +13,7 @@ from patentloom.plans.clean import clean
 from patentloom.plans.extract import extract, read_delivery, read_extracted
 from patentloom.plans.load import load, read_cleaned
 from patentloom.plans.reports import write_reports
-from patentloom.plans.summaries import complete
+from patentloom.plans.summaries import refresh
 from patentloom.sources import files
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.tables import Store
@@ -51,9 +51,9 @@ def build(
     with _stage(spark, "clean"):
         cleaned = clean(spark, read_extracted(spark, extracted_dir, list(extracted)), cleaned_dir)
     with _stage(spark, "load"):
-        loaded = load(warehouse, read_cleaned(spark, cleaned_dir))
+        loaded = load(warehouse, read_cleaned(spark, cleaned_dir), refresh_follows=True)
     with _stage(spark, "summary"):
-        summaries = complete(warehouse)
+        summaries = refresh(warehouse)
     with _stage(spark, "report"):
         reports = write_reports(spark, Store.from_warehouse(warehouse), reports_dir).records
 

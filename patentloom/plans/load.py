@@ -33,17 +33,21 @@ def read_cleaned(spark: SparkSession, cleaned_dir: str) -> dict[Table, DataFrame
     return delimited.read_present(spark, cleaned_dir, STORE_TABLES, "csv", read)
 
 
-def load(warehouse: Warehouse, offered: Mapping[Table, DataFrame]) -> dict[Table, LoadCounts]:
+def load(
+    warehouse: Warehouse, offered: Mapping[Table, DataFrame], refresh_follows: bool = False
+) -> dict[Table, LoadCounts]:
     """Append the rows with new keys to all offered tables, or, on any failure, to none.
 
-    The warehouse's summaries are updated in the same change, so a repeated load adds to neither.
+    Unless a refresh follows, the warehouse's summaries are updated in the same change, so that a
+    repeated load adds neither rows nor counts.
     """
     spark = warehouse.spark
     with warehouse.change() as change:
         sizes = for_each(spark, offered, lambda table: change.read(table).count())
         outcomes = for_each(spark, offered, lambda table: insert_new(change, table, offered[table]))
-        added = {table: new.rows for table, new in outcomes.items() if new.inserted}
-        update_summaries(change, added)
+        if not refresh_follows:
+            added = {table: new.rows for table, new in outcomes.items() if new.inserted}
+            update_summaries(change, added)
     return {
         table: LoadCounts(sizes[table], new.inserted, new.skipped, sizes[table] + new.inserted)
         for table, new in outcomes.items()

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.actions import for_each
 from patentloom.schemas import DERIVED_TABLES, MONTHLY_SUMMARY, PATENTS, SUMMARY_TABLES, Table
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.summaries import rebuild
@@ -21,14 +20,6 @@ def refresh(warehouse: Warehouse) -> dict[Table, int]:
     return {table: row_counts[table] for table in SUMMARY_TABLES}
 
 
-def complete(warehouse: Warehouse) -> dict[Table, int]:
-    """Like `refresh`, but trusts a full set of summaries, which every load has kept current."""
-    snapshot = warehouse.snapshot()
-    if not all(map(snapshot.has, DERIVED_TABLES)):
-        return refresh(warehouse)
-    return for_each(warehouse.spark, SUMMARY_TABLES, lambda table: snapshot.read(table).count())
-
-
 def control_totals(store: Store) -> DataFrame:
     """Rows and summed counts of each stored summary per year, to be checked against the patents."""
 

@@ -1,7 +1,8 @@
 """Numbered JSON files that name the current contents of a folder.
 
 Writers put their output in a new place and then publish the next version, so that readers never
-meet half of it. One writer at a time is supported; one that was overtaken fails to publish.
+meet half of it. A writer that was overtaken fails to publish. That check is free of races only
+where a rename refuses to overwrite, as on HDFS; elsewhere, run one writer at a time.
 """
 
 import json

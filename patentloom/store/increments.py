@@ -30,6 +30,7 @@ _LINKS = {schemas.INVENTORS: schemas.PATENT_INVENTORS, schemas.COMPANIES: schema
 def update_summaries(change: Change, written: Mapping[Table, DataFrame]) -> None:
     """Update whichever summaries the warehouse has, given all rows the change has `written`."""
     summaries = list(filter(change.has, schemas.DERIVED_TABLES))
+    written = {table: rows for table, rows in written.items() if table != schemas.ABSTRACTS}
     if not summaries or not written:
         return
     table_bytes = sum(input_bytes(change.read(table)) for table in written)

@@ -57,9 +57,9 @@ def upsert(change: Change, table: Table, offered: DataFrame) -> Written:
 
     `offered` holds each key once. Only the files that hold a replaced row are rewritten.
     """
-    stored = change.read(table)
+    stored, existed = change.read(table), change.has(table)
     written = change.append(table, offered)
-    if not written.row_count or not stored.inputFiles():
+    if not written.row_count or not existed:
         return written
 
     key = list(table.key)

@@ -16,6 +16,8 @@ from patentloom.sources.warehouse import Change, Warehouse
 
 BatchMerge = Callable[[Change, DataFrame, int], object]
 
+MERGE_ATTEMPTS = 5
+
 
 def triggered(stream: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
     """A writer that looks for files `every` so often, or else works off those present and stops."""
@@ -26,11 +28,20 @@ def triggered(stream: DataFrame, checkpoint_dir: str, every: str | None) -> Data
 def merge_into(
     warehouse: Warehouse, stream: DataFrame, name: str, merge: BatchMerge, every: str | None
 ) -> StreamingQuery:
-    """Start a stream in which each batch makes one change: `merge(change, batch, batch_id)`."""
+    """Start a stream in which each batch makes one change: `merge(change, batch, batch_id)`.
+
+    If another writer publishes in the meantime, the batch is merged anew on top of its change.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark), warehouse.change() as change:
-            merge(change, batch, batch_id)
+        for attempt in range(1, MERGE_ATTEMPTS + 1):
+            try:
+                with scratch_scope(warehouse.spark), warehouse.change() as change:
+                    merge(change, batch, batch_id)
+                return
+            except FileExistsError:
+                if attempt == MERGE_ATTEMPTS:
+                    raise
 
     checkpoint_dir = files.join(warehouse.root, "_checkpoints", name)
     return triggered(stream, checkpoint_dir, every).foreachBatch(apply).start()

@@ -76,7 +76,7 @@ def test_a_first_build_creates_and_fills_the_store(built):
 
 
 @pytest.mark.parametrize(
-    ("step", "stage"), [("clean", "clean"), ("complete", "summary"), ("write_reports", "report")]
+    ("step", "stage"), [("clean", "clean"), ("refresh", "summary"), ("write_reports", "report")]
 )
 def test_a_stopped_build_can_be_run_again(spark, tmp_path, monkeypatch, built, step, stage):
     places = (deliver(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "out"))

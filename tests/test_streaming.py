@@ -20,10 +20,12 @@ from patentloom.plans.summaries import refresh
 from patentloom.sources import versions
 from patentloom.sources.parquet import read_table
 from patentloom.sources.warehouse import Warehouse
+from patentloom.store.merge import insert_new
 from patentloom.store.summaries import monthly_summary
 from patentloom.store.tables import Store, open_store, writable_copy
 from patentloom.streaming import counts, ingest, scoring
 from patentloom.streaming.arrivals import arriving_lines, arriving_rows, arriving_xml
+from patentloom.streaming.sink import merge_into
 from patentloom.text.classifier import load_or_train
 from patentloom.text.model import predict
 from tests.support import grant_file, rows
@@ -146,6 +148,22 @@ def test_a_late_xml_file_does_not_undo_a_correction(spark, warehouse, tmp_path):
     assert rows(grants) == [("7", "Corrected", 2), ("8", "Other", 1)]
 
 
+def test_an_overtaken_batch_is_merged_again(spark, warehouse, arrive):
+    table, attempts = schemas.COMPANIES, []
+
+    def merge(change, batch, batch_id):
+        attempts.append(batch_id)
+        if len(attempts) == 1:
+            with warehouse.change() as quicker:
+                quicker.append(table, batch.limit(1))
+        insert_new(change, table, batch)
+
+    folder = arrive(table, 0)
+    merge_into(warehouse, arriving_rows(spark, folder, table), "x", merge, None).awaitTermination()
+    assert attempts == [0, 0]
+    assert rows(warehouse.read(table)) == rows(spark.read.parquet(folder))
+
+
 def test_abstracts_get_the_predictions_of_batch_scoring(spark, odd_dir, arrive, tmp_path):
     table, output_dir = schemas.RAW_ABSTRACTS, str(tmp_path / "out")
     model = load_or_train(spark, open_store(spark, odd_dir), str(tmp_path / "model"))

@@ -65,6 +65,13 @@ def test_insertion_skips_stored_and_empty_keys(warehouse, prices):
         assert rows(warehouse.read(PRICES)) == [("A", 3), ("a", None), ("a", None)]
 
 
+def test_a_few_rows_are_inserted_into_a_much_larger_table(spark, warehouse, prices, no_broadcasts):
+    with warehouse.change() as change:
+        change.append(PRICES, spark.range(20_000).selectExpr("string(id) AS item", "1 AS price"))
+        outcome = insert_new(change, PRICES, prices(("19999", 2), ("20000", 2)))
+    assert (rows(outcome.rows), outcome.skipped) == ([("20000", 2)], 1)
+
+
 def test_an_upsert_rewrites_only_the_files_it_must(warehouse, prices, tmp_path):
     given = tmp_path / "given data"
     write_parquet(given / "touched.parquet", PRICES, [("a", 1), ("b", 1)])
