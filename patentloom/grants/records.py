@@ -49,11 +49,22 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     pieces = spark.read.text(folder, lineSep=DECLARATION)
     _require_distinct_numbers(pieces.inputFiles())
-    records = pieces.select(
-        file_number().alias("file_no"),
+    return with_row_ids(split_pieces(pieces))
+
+
+def split_pieces(pieces: DataFrame) -> DataFrame:
+    """The records in a scan, or a stream, of files that are cut at `DECLARATION`."""
+    return pieces.select(
+        _file_number().alias("file_no"),
         F.col("_metadata.file_block_start").alias("split"),
         F.explode(_records_in_piece(F.col("value"))).alias("record_xml"),
     )
+
+
+def with_row_ids(records: DataFrame) -> DataFrame:
+    """Note in `row` the order in which records were scanned, unless they are numbered already."""
+    if "record_no" in records.columns:
+        return records
     return records.withColumn("row", F.monotonically_increasing_id())
 
 
@@ -76,7 +87,7 @@ def numbered(records: DataFrame) -> DataFrame:
     )
 
 
-def file_number() -> Column:
+def _file_number() -> Column:
     """The number in the name of the file being read, which tells its place among the files."""
     name = F.url_decode("_metadata.file_name")
     number = F.regexp_extract(name, _FILE_NUMBER, 1).try_cast("bigint")

@@ -8,6 +8,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+# Parquet buffers a hundred values before it checks their size, so each must stay near a megabyte.
+_ROWS_PER_PACK = 1000
+
 
 def log_probabilities(indices: pa.Array, values: pa.Array, coefficients: np.ndarray) -> np.ndarray:
     """One row per class and one column per row of the batch."""
@@ -37,10 +40,11 @@ def loss_and_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.nda
 def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches as single `bytes` values, which Spark can store and hand back without converting."""
     for batch in batches:
-        stream = pa.BufferOutputStream()
-        with pa.ipc.new_stream(stream, batch.schema) as writer:
-            writer.write_batch(batch)
-        yield pa.record_batch({"bytes": [stream.getvalue().to_pybytes()]})
+        for start in range(0, len(batch), _ROWS_PER_PACK):
+            stream = pa.BufferOutputStream()
+            with pa.ipc.new_stream(stream, batch.schema) as writer:
+                writer.write_batch(batch.slice(start, _ROWS_PER_PACK))
+            yield pa.record_batch({"bytes": [stream.getvalue().to_pybytes()]})
 
 
 def gradient_of_packed(

@@ -4,11 +4,10 @@ Files are taken in the order of their modification times.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from patentloom.delivery.extract import unquote_fields
-from patentloom.grants.records import file_number
+from patentloom.grants.records import DECLARATION, split_pieces
 from patentloom.schemas import Table
 from patentloom.sources.delimited import TSV_OPTIONS
 
@@ -37,9 +36,8 @@ def arriving_lines(
 
 
 def arriving_xml(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Arriving bulk XML files as rows of `file_no` and `content`."""
-    texts = _reader(spark, files_per_batch).text(folder, wholetext=True)
-    return texts.select(file_number().alias("file_no"), F.col("value").alias("content"))
+    """The grant records of arriving bulk XML files."""
+    return split_pieces(_reader(spark, files_per_batch).text(folder, lineSep=DECLARATION))
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

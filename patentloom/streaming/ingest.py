@@ -9,7 +9,7 @@ from patentloom.delivery.extract import flag_patents, kept
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
 from patentloom.functions.text import is_filled
 from patentloom.grants.parse import flat_records
-from patentloom.grants.records import split_files
+from patentloom.grants.records import with_row_ids
 from patentloom.grants.table import merge_grants
 from patentloom.operators.actions import for_each, local_rows
 from patentloom.operators.dedupe import has_key
@@ -107,11 +107,11 @@ def link_inventors(
 
 
 def upsert_grants(
-    grant_files: DataFrame, warehouse: Warehouse, every: str | None = None
+    records: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the grants table at each grant's latest issue, in whatever order the files arrive."""
 
     def merge(change: Change, batch: DataFrame, _: int) -> None:
-        merge_grants(change, flat_records(split_files(batch)))
+        merge_grants(change, flat_records(with_row_ids(batch)))
 
-    return merge_into(warehouse, grant_files, "upsert_grants", merge, every)
+    return merge_into(warehouse, records, "upsert_grants", merge, every)

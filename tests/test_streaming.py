@@ -131,8 +131,8 @@ def test_a_patent_counts_once_per_country(spark, odd_dir, warehouse, arrive, run
 def test_grant_files_may_arrive_in_any_order(spark, odd_dir, warehouse, arrive, run_with_stops):
     table = schemas.GRANT_FILES
     for part in range(PARTS):
-        grant_files = arriving_rows(spark, arrive(table, part), table)
-        run_with_stops(part, lambda: ingest.upsert_grants(grant_files, warehouse))
+        records = split_files(arriving_rows(spark, arrive(table, part), table))
+        run_with_stops(part, lambda: ingest.upsert_grants(records, warehouse))
 
     expected = latest_issues(flat_records(split_files(read_table(spark, odd_dir, table))))
     assert rows(warehouse.read(schemas.GRANTS)) == rows(expected.select(*schemas.GRANTS.columns))
@@ -144,8 +144,8 @@ def test_a_late_xml_file_does_not_undo_a_correction(spark, warehouse, tmp_path):
     for number, titles in ((2, {"7": "Corrected"}), (1, {"7": "Wrong", "8": "Other"})):
         (folder / f"week{number}.xml").write_text(grant_file(titles))
         ingest.upsert_grants(arriving_xml(spark, str(folder)), warehouse).awaitTermination()
-    grants = warehouse.read(schemas.GRANTS).select("doc_number", "title", "file_no")
-    assert rows(grants) == [("7", "Corrected", 2), ("8", "Other", 1)]
+    grants = warehouse.read(schemas.GRANTS).select("doc_number", "title", "file_no", "record_no")
+    assert rows(grants) == [("7", "Corrected", 2, 1), ("8", "Other", 1, 2)]
 
 
 def test_an_overtaken_batch_is_merged_again(spark, warehouse, arrive):
