@@ -1,9 +1,10 @@
 """Countries' innovation paths, described by recent volume and growth and sorted into groups."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.analytics import countries
+from patentloom.functions.aggregates import sum_if
 from patentloom.operators.kmeans import fit_centres, nearest_centre
 from patentloom.operators.scratch import materialize
 from patentloom.store.selection import DEFAULT_SELECTION, Selection
@@ -31,10 +32,8 @@ def features(counts: DataFrame, recent_from: int = RECENT_FROM) -> DataFrame:
         F.count_if(~is_recent), F.count_if(is_recent)
     ).first()
 
-    def yearly_mean(period: Column, years: int) -> Column:
-        return F.sum(F.when(period, F.col("count")).otherwise(0)) / max(years, 1)
-
-    early, recent = yearly_mean(~is_recent, early_years), yearly_mean(is_recent, recent_years)
+    early = sum_if(~is_recent, "count") / max(early_years, 1)
+    recent = sum_if(is_recent, "count") / max(recent_years, 1)
     growth = (recent - early) / (early + 1) if early_years and recent_years else F.lit(0.0)
     return (
         counts.where(F.lit(early_years + recent_years >= 2))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.text import WORD_CHARACTER, is_filled, or_default, squeeze, strip
 
+UNKNOWN_COUNTRY = "Unknown"
+UNKNOWN_COMPANY = "Unknown Company"
+
 # Spellings of a country, upper-cased, and the code that stands for them.
 COUNTRY_ALIASES = {"U.S.": "US", "USA": "US", "UNITED STATES": "US"}
 
@@ -34,7 +37,7 @@ def person_name(first: Column | str, last: Column | str) -> Column:
 
 def company_name(name: Column | str) -> Column:
     """The name without its legal forms, so that 'Acme Ltd' and 'Acme LLC' read the same."""
-    return or_default(squeeze(F.regexp_replace(name, _LEGAL_FORM, "")), "Unknown Company")
+    return or_default(squeeze(F.regexp_replace(name, _LEGAL_FORM, "")), UNKNOWN_COMPANY)
 
 
 def standard_country(place: Column | str, aliases: Mapping[str, str] = COUNTRY_ALIASES) -> Column:
@@ -42,7 +45,7 @@ def standard_country(place: Column | str, aliases: Mapping[str, str] = COUNTRY_A
     code = F.upper(strip(place))
     standard = F.create_map(*[F.lit(text) for alias in aliases.items() for text in alias])
     resolved = F.coalesce(F.try_element_at(standard, code), code) if aliases else code
-    return F.when(is_filled(place), resolved).otherwise("Unknown")
+    return F.when(is_filled(place), resolved).otherwise(UNKNOWN_COUNTRY)
 
 
 def is_university(name: Column) -> Column:

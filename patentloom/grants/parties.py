@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom import schemas
 from patentloom.functions.dates import compact_date
+from patentloom.functions.names import UNKNOWN_COUNTRY
 from patentloom.functions.text import squeeze
 from patentloom.grants.parse import bibliographies, latest_issues
+from patentloom.schemas import Table
 
 
 def current_grants(records: DataFrame) -> DataFrame:
@@ -38,8 +41,8 @@ def party_links(grants: DataFrame) -> DataFrame:
     )
 
 
-def normalised_tables(grants: DataFrame) -> dict[str, DataFrame]:
-    """Patents, inventors, companies and the two link tables, by name. Every link has both ends."""
+def normalised_tables(grants: DataFrame) -> dict[Table, DataFrame]:
+    """Patents, parties and their links, in the form of the store. Every link has both ends."""
 
     def parties(role: str, id_column: str, name_column: str) -> DataFrame:
         links = party_links(grants).where(F.col("role") == role)
@@ -47,18 +50,19 @@ def normalised_tables(grants: DataFrame) -> dict[str, DataFrame]:
             "patent_id", id_column, name_column
         )
 
+    facts = dict.fromkeys(schemas.PATENTS.columns, F.lit(None).cast("string")) | {
+        "patent_id": F.col("doc_number"),
+        "title": F.col("title"),
+        "filing_date": compact_date("application_date"),
+        "publication_date": compact_date("date_publ"),
+    }
     inventors = parties("inventor", "inventor_id", "full_name")
     companies = parties("company", "company_id", "company_name")
-    patents = grants.select(
-        F.col("doc_number").alias("patent_id"),
-        "title",
-        compact_date("application_date").alias("filing_date"),
-        compact_date("date_publ").alias("publication_date"),
-    )
+    people = inventors.drop("patent_id").distinct()
     return {
-        "patents": patents,
-        "inventors": inventors.drop("patent_id").distinct(),
-        "companies": companies.drop("patent_id").distinct(),
-        "patent_inventors": inventors.drop("full_name"),
-        "patent_companies": companies.drop("company_name"),
+        schemas.PATENTS: grants.select(*[value.alias(name) for name, value in facts.items()]),
+        schemas.INVENTORS: people.withColumn("country", F.lit(UNKNOWN_COUNTRY)),
+        schemas.COMPANIES: companies.drop("patent_id").distinct(),
+        schemas.PATENT_INVENTORS: inventors.drop("full_name"),
+        schemas.PATENT_COMPANIES: companies.drop("company_name"),
     }

@@ -52,8 +52,9 @@ def load_grants(records: DataFrame, warehouse: Warehouse, output_dir: str) -> Da
 
 
 def write_normalised(records: DataFrame, output_dir: str) -> DataFrame:
-    """Write patents, inventors, companies and their links as CSV tables. Returns all links."""
+    """Write patents, parties and links as CSV tables that can be loaded. Returns all links."""
     grants = materialize(parties.current_grants(records), "grants")
     tables = parties.normalised_tables(grants)
-    for_each(records.sparkSession, tables, lambda name: write_csv(tables[name], output_dir, name))
+    spark = records.sparkSession
+    for_each(spark, tables, lambda table: write_csv(tables[table], output_dir, table.name))
     return parties.party_links(grants)

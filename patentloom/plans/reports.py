@@ -1,6 +1,7 @@
 """The last stage: report files for readers who have no Spark."""
 
 import logging
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,18 @@ class ReportRun(NamedTuple):
 def write_reports(spark: SparkSession, store: Store, output_dir: str) -> ReportRun:
     """Replace the five standard reports and then, only if all succeeded, the run's summary."""
     country_years = trajectories.country_years(store)
-    clusters = trajectories.clusters(country_years)
+    clusters = cache(lambda: trajectories.clusters(country_years))
     reports = {
-        "top_inventors": (delimited.write_csv, inventors.profiles(store)),
-        "top_companies": (delimited.write_csv, companies.market_share(store)),
-        "country_trends": (delimited.write_csv, countries.with_totals(country_years)),
-        "patent_forecasts": (delimited.write_json, forecasts.total_volume(store)),
+        "top_inventors": (delimited.write_csv, lambda: inventors.profiles(store)),
+        "top_companies": (delimited.write_csv, lambda: companies.market_share(store)),
+        "country_trends": (delimited.write_csv, lambda: countries.with_totals(country_years)),
+        "patent_forecasts": (delimited.write_json, lambda: forecasts.total_volume(store)),
         "technology_clusters": (delimited.write_csv, clusters),
     }
 
     def write(name: str) -> int:
-        writer, rows = reports[name]
-        return writer(rows, output_dir, name)
+        writer, compute = reports[name]
+        return writer(compute(), output_dir, name)
 
     records = for_each(spark, reports, write)
     outcome = (
@@ -49,7 +50,7 @@ def write_reports(spark: SparkSession, store: Store, output_dir: str) -> ReportR
         records["top_inventors"],
         records["top_companies"],
         records["patent_forecasts"],
-        clusters.select("cluster").distinct().count(),
+        clusters().select("cluster").distinct().count(),
         f"{len(reports)} reports were written.",
     )
     summary = local_rows(spark, [outcome], _SUMMARY_SCHEMA)

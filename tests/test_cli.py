@@ -1,10 +1,13 @@
+import re
+
 import pytest
 
 from patentloom.analytics.queries import country_output
 from patentloom.cli import main
 from patentloom.functions.dates import YearRange
+from patentloom.schemas import RAW_INVENTORS, RAW_PATENTS
 from patentloom.store.selection import Selection
-from tests.support import grant_file, rows
+from tests.support import grant_file, rows, write_parquet
 
 
 @pytest.fixture
@@ -61,6 +64,39 @@ def test_grants_are_loaded_from_a_folder(tmp_path, run):
     assert "|7|Corrected|" in printed and "|8|Other|" in printed
 
 
+def test_a_folder_of_grants_is_sampled_described_and_normalised(tmp_path, run):
+    (tmp_path / "xml").mkdir()
+    (tmp_path / "xml" / "10.xml").write_text(grant_file({"3": "Third", "4": "Fourth"}))
+    (tmp_path / "xml" / "9.xml").write_text(grant_file({"1": "First", "2": "Second"}))
+    assert "|10|2|4()-|Fourth|N/A|" in run("describe-grants --input-dir @/xml")
+
+    run("sample-grants --input-dir @/xml --output-dir @/out --limit 3")
+    sample = next(tmp_path.glob("out/grant_sample/part-*")).read_text()
+    assert re.findall("<invention-title>(.*?)<", sample) == ["First", "Second", "Third"]
+
+    run("normalise-grants --input-dir @/xml --output-dir @/out")
+    assert "|patents|0|4|0|4|" in run("load-files --input-dir @/out --store-dir @/store")
+
+
+def test_supplied_figures_are_read_from_csv(sample_dir, tmp_path, run):
+    figures = "country,year,gdp_trillions,rd_spending_pct\nUS,2010,25.4,3.5\nCN,2009,17.9,2.5\n"
+    (tmp_path / "figures.csv").write_text(figures)
+    options = f"--data-dir {sample_dir} --figures @/figures.csv --countries US CN --years 2010 2010"
+    assert "|25.4|" in run(f"compare-with-gdp {options}")
+    assert "|NULL|2.5|" in run(f"compare-with-research {options} --lag-years 1")
+
+
+def test_streams_add_to_an_adopted_store(spark, sample_dir, tmp_path, run):
+    write_parquet(tmp_path / "p" / "1.parquet", RAW_PATENTS, [(1, "new", "", "2010-05-04", "Zzz")])
+    write_parquet(tmp_path / "i" / "1.parquet", RAW_INVENTORS, [(1, "new", "nobody", "", "", "")])
+    run(f"adopt-store --data-dir {sample_dir} --store-dir @/store")
+    assert "|0|1|1|0|" in run("watch-patents --input-dir @/p --store-dir @/store")
+    run("watch-links --patents-dir @/p --inventors-dir @/i --store-dir @/store")
+    run("compact-store --store-dir @/store")
+    assert "|new|Zzz|" in run("patent-search --data-dir @/store --text zzz")
+    assert "|inventor_id|nobody|1|" in run("store-integrity-audit --data-dir @/store --show 9999")
+
+
 @pytest.mark.parametrize(
     "line",
     [
