@@ -1,4 +1,4 @@
-"""All count panels of a dashboard for one selection, from a single pass over the inventor links."""
+"""The count panels of a dashboard for a selection, in at most one pass over the inventor links."""
 
 from dataclasses import replace
 from functools import reduce
@@ -11,6 +11,7 @@ from patentloom.analytics.volume import GREEN_SECTION
 from patentloom.functions.text import is_filled
 from patentloom.operators.scratch import materialize
 from patentloom.store.selection import Selection, country_hits, filed_patents, one_of
+from patentloom.store.summaries import country_cube, yearly_counts
 from patentloom.store.tables import Store
 
 
@@ -22,30 +23,32 @@ def panels(store: Store, selection: Selection) -> DataFrame:
     'green' and 'assignee_type' take each patent once.
     """
     in_sections = one_of("cpc_section", selection.sections)
-    has_section = in_sections & is_filled("cpc_section")
-    patents = filed_patents(store, replace(selection, sections=())).select(
-        "patent_id", "year", "cpc_section"
-    )
-    hits = materialize(country_hits(store, patents, selection.countries), "hits")
-    if selection.countries:
-        counted, each_once = hits, hits.drop("country").distinct()
-    else:
-        counted, each_once = patents, patents
-
-    section = F.col("cpc_section").alias("category")
-    green = each_once.where(in_sections & (F.col("cpc_section") == GREEN_SECTION))
-    owner_types = links_per_type(store, each_once.where(in_sections))
+    cube, patents = _cube_and_patents(store, replace(selection, sections=()))
+    classified = cube.where(in_sections & is_filled("cpc_section"))
+    yearly = classified if selection.countries else yearly_counts(store, selection)
+    selected = patents.where(in_sections)
+
+    section, total = F.col("cpc_section").alias("category"), F.sum("count").alias("count")
     parts = {
-        "volume": counted.where(has_section).groupBy("year").count(),
-        "technology": counted.where(has_section).groupBy("year", section).count(),
-        "heatmap": hits.where(has_section).groupBy("country", section).count(),
-        "countries": hits.groupBy("country").count(),
-        "green": green.groupBy("year").count(),
-        "assignee_type": owner_types.withColumnRenamed("type", "category"),
+        "volume": yearly.groupBy("year").agg(total),
+        "technology": yearly.groupBy("year", section).agg(total),
+        "heatmap": classified.groupBy("country", section).agg(total),
+        "countries": cube.groupBy("country").agg(total),
+        "green": selected.where(F.col("cpc_section") == GREEN_SECTION).groupBy("year").count(),
+        "assignee_type": links_per_type(store, selected).withColumnRenamed("type", "category"),
     }
     return reduce(DataFrame.unionByName, [_as_panel(name, rows) for name, rows in parts.items()])
 
 
+def _cube_and_patents(store: Store, selection: Selection) -> tuple[DataFrame, DataFrame]:
+    """Rows with a `count` to be summed by year, section or country; and each patent once."""
+    patents = filed_patents(store, selection).select("patent_id", "year", "cpc_section")
+    if not selection.countries:
+        return materialize(country_cube(store, selection), "cube"), patents
+    hits = materialize(country_hits(store, patents, selection.countries), "hits")
+    return hits.withColumn("count", F.lit(1)), hits.drop("country").distinct()
+
+
 def _as_panel(name: str, rows: DataFrame) -> DataFrame:
     def axis(column: str, data_type: str) -> Column:
         value = F.col(column) if column in rows.columns else F.lit(None)

@@ -28,7 +28,9 @@ MODULES = (commands, streams, plans, delivery, store, analytics, network, text,
 
 # How each parameter of a command is written on the command line.
 OPTIONS: dict[str, dict[str, Any]] = {
-    "data_dir": {"help": "a store, or a folder of <table>.parquet data"},
+    "data_dir": {"help": "the store, delivery or grant files to read"},
+    "delivery_dir": {"help": "the delivery, if it does not lie beside the store"},
+    "grants_dir": {"help": "the grant files, if they do not lie beside the store"},
     "store_dir": {"help": "the folder of the store"},
     "input_dir": {"help": "the folder with the input files"},
     "output_dir": {"help": "the folder that receives the output"},

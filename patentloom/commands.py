@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.analytics import indicators
+from patentloom.delivery.source import read_delivery
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
-from patentloom.grants.parse import fact_sheets
-from patentloom.grants.records import read_folder
+from patentloom.grants.source import open_records
 from patentloom.operators.actions import local_rows
 from patentloom.plans import build, clean, extract, grants, load, reports, summaries, transfer
 from patentloom.plans.counts import counts_table
@@ -36,7 +36,7 @@ def extract_files(
     spark: SparkSession, input_dir: str, output_dir: str, years: YearRange = REPORTING_YEARS
 ) -> DataFrame:
     """Stage 1: cut tab-separated extracts down to the patents of a year range."""
-    extraction = extract.extract(extract.read_delivery(spark, input_dir), output_dir, years)
+    extraction = extract.extract(read_delivery(spark, input_dir), output_dir, years)
     return counts_table(spark, extraction.lines)
 
 
@@ -90,26 +90,10 @@ def store_from_database(spark: SparkSession, store_dir: str) -> DataFrame:
     return counts_table(spark, load.load(Warehouse(spark, store_dir), offered))
 
 
-def sample_grants(spark: SparkSession, input_dir: str, output_dir: str, limit: int = 100) -> None:
-    """Write the first grants of a folder of bulk XML files as one small XML file."""
-    first = read_folder(spark, input_dir).orderBy("file_no", "split", "row").limit(limit)
-    grants.write_sample(first, output_dir, limit)
-
-
-def describe_grants(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give a fact sheet for every grant in a folder of bulk XML files."""
-    return fact_sheets(read_folder(spark, input_dir))
-
-
-def normalise_grants(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Turn a folder of bulk XML files into CSV tables of patents, parties and links."""
-    grants.write_normalised(read_folder(spark, input_dir), output_dir)
-
-
 def load_grants(spark: SparkSession, input_dir: str, store_dir: str, output_dir: str) -> DataFrame:
     """Load a folder of bulk XML files into the table of each grant's latest issue."""
     warehouse = Warehouse(spark, store_dir)
-    return grants.load_grants(read_folder(spark, input_dir), warehouse, output_dir)
+    return grants.load_grants(open_records(spark, input_dir), warehouse, output_dir)
 
 
 def compare_with_gdp(

@@ -15,7 +15,7 @@ from patentloom.delivery.extract import kept_lines
 from patentloom.functions import names
 from patentloom.functions.dates import REPORTING_YEARS, YearRange, iso_date
 from patentloom.functions.text import null_if_empty, or_default, strip
-from patentloom.operators.dedupe import first_per_key, has_key
+from patentloom.operators.dedupe import first_per_key, has_key, last_per_key
 from patentloom.schemas import Table, TableReader
 
 # Placeholders for values that a line lacks.
@@ -69,7 +69,7 @@ def first_sections(code_lines: DataFrame) -> DataFrame:
 def patents(
     lines: DataFrame, code_lines: DataFrame, choose: Callable[..., DataFrame] = first_per_key
 ) -> DataFrame:
-    """Patents with their section. Pass `last_per_key` to let later lines correct earlier ones."""
+    """Patents, each from the line that `choose` picks, with their first section."""
     return patent_facts(lines, choose).join(first_sections(code_lines), "patent_id", "left")
 
 
@@ -150,6 +150,12 @@ def cleaned(delivery: TableReader, table: Table, years: YearRange = REPORTING_YE
     return accepted(tally(extracted, table), table)
 
 
+def corrected_patents(delivery: TableReader, years: YearRange = REPORTING_YEARS) -> DataFrame:
+    """The cleaned patents of a delivery in which later lines correct earlier ones."""
+    lines = kept_lines(delivery, schemas.RAW_PATENTS, years)
+    return accepted(patents(lines, delivery(schemas.RAW_CPC), last_per_key), schemas.PATENTS)
+
+
 def inventor_id() -> Column:
     return F.coalesce("inventor_id", F.lit(UNKNOWN_INVENTOR_ID))
 

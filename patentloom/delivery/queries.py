@@ -1,11 +1,11 @@
-"""Ready-made views of the delivery that lies in a folder of Parquet tables."""
+"""Ready-made views of a delivery: a folder of tab-separated extracts or `raw_*` tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom import schemas
 from patentloom.delivery import preview
 from patentloom.delivery.clean import cleaned
-from patentloom.delivery.extract import open_delivery
+from patentloom.delivery.source import open_delivery
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
 
 

@@ -1,26 +1,24 @@
-"""Ready-made views of the grant files that lie in a folder of Parquet tables."""
+"""Ready-made views of a folder of bulk XML files, or of its `grant_files` table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.grants.citations import impact_scores
 from patentloom.grants.parse import fact_sheets, structure
-from patentloom.grants.records import split_files
-from patentloom.schemas import GRANT_FILES
-from patentloom.sources.parquet import read_table
+from patentloom.grants.source import open_records
 from patentloom.store.tables import open_store
 
 
 def xml_key_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fact sheet for every grant: label, title, filing date, inventors and assignees."""
-    return fact_sheets(split_files(read_table(spark, data_dir, GRANT_FILES)))
+    return fact_sheets(open_records(spark, data_dir))
 
 
 def xml_structure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree of elements that the grants use, with counts that reveal a change of format."""
-    return structure(split_files(read_table(spark, data_dir, GRANT_FILES)))
+    return structure(open_records(spark, data_dir))
 
 
-def citation_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def citation_score(spark: SparkSession, data_dir: str, grants_dir: str | None = None) -> DataFrame:
     """Each stored patent's early citations, and an impact score built on them."""
-    records = split_files(read_table(spark, data_dir, GRANT_FILES))
+    records = open_records(spark, grants_dir or data_dir)
     return impact_scores(open_store(spark, data_dir).patents, records)

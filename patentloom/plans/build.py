@@ -6,11 +6,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patentloom.delivery.source import read_delivery
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
 from patentloom.operators.actions import local_rows
 from patentloom.operators.scratch import scratch_scope
 from patentloom.plans.clean import clean
-from patentloom.plans.extract import extract, read_delivery, read_extracted
+from patentloom.plans.extract import extract, read_extracted
 from patentloom.plans.load import load, read_cleaned
 from patentloom.plans.reports import write_reports
 from patentloom.plans.summaries import refresh

@@ -8,40 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.delivery.extract import (
-    fields_of,
-    flag_dependents,
-    flag_patents,
-    kept,
-    unquote_fields,
-    valid_ids,
-)
+from patentloom.delivery.extract import fields_of, flag_dependents, flag_patents, kept, valid_ids
 from patentloom.delivery.markers import NULL_MARKERS, collapse_markers, field_census
 from patentloom.functions.dates import REPORTING_YEARS, YearRange, iso_date
 from patentloom.operators.actions import for_each, local_rows
 from patentloom.operators.scratch import materialize
-from patentloom.schemas import (
-    EXTRACTS,
-    RAW_ABSTRACTS,
-    RAW_ASSIGNEES,
-    RAW_CPC,
-    RAW_INVENTORS,
-    RAW_PATENTS,
-    Table,
-)
+from patentloom.schemas import EXTRACTS, RAW_PATENTS, Table
 from patentloom.sources import delimited
 
 logger = logging.getLogger(__name__)
 
-# The names that the extracts have in the patent office's bulk download.
-BULK_NAMES = {
-    RAW_PATENTS: "g_patent",
-    RAW_INVENTORS: "g_inventor",
-    RAW_ASSIGNEES: "g_assignee",
-    RAW_ABSTRACTS: "g_abstract",
-    RAW_CPC: "g_cpc",
-}
-
 
 class LineCounts(NamedTuple):
     read: int
@@ -55,23 +31,6 @@ class Extraction(NamedTuple):
     lines: dict[Table, LineCounts]
 
 
-def read_delivery(spark: SparkSession, input_dir: str) -> dict[Table, DataFrame]:
-    """The unquoted lines of the tab-separated extracts in a folder.
-
-    Only the patents are required. Another extract may be missing, or may lack its patent_id.
-    """
-
-    def read(extract: Table, path: str) -> DataFrame:
-        lines = delimited.with_line_numbers(delimited.read_tsv(spark, path))
-        optional = [] if extract == RAW_PATENTS else ["patent_id"]
-        return unquote_fields(delimited.conform(lines, extract, optional))
-
-    delivery = delimited.read_present(spark, input_dir, EXTRACTS, "tsv", read, BULK_NAMES)
-    if RAW_PATENTS not in delivery:
-        raise FileNotFoundError(f"{input_dir} holds no {RAW_PATENTS.name} extract")
-    return delivery
-
-
 def extract(
     delivery: Mapping[Table, DataFrame], output_dir: str, years: YearRange = REPORTING_YEARS
 ) -> Extraction:

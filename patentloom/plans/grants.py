@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.grants import parties
 from patentloom.grants.parse import flat_records
-from patentloom.grants.records import drop_repeats, numbered
+from patentloom.grants.records import drop_repeats
 from patentloom.grants.table import merge_grants
 from patentloom.operators.actions import for_each, local_rows
 from patentloom.operators.scratch import materialize
@@ -18,12 +18,11 @@ _SAMPLE_HEAD = '<?xml version="1.0" encoding="UTF-8"?>\n<root>'
 _SAMPLE_TAIL = "</root>"
 
 
-def write_sample(records: DataFrame, output_dir: str, size: int) -> DataFrame:
-    """Write the first `size` records as one XML document in `grant_sample`, and return them."""
+def write_sample(records: DataFrame, output_dir: str) -> DataFrame:
+    """Write a few numbered records, in order, as one XML document `grant_sample`; return them."""
     spark = records.sparkSession
     path = files.output_path(spark, output_dir, "grant_sample", "txt")
-    in_order = drop_repeats(numbered(records)).orderBy("file_no", "record_no")
-    sample = materialize(in_order.limit(size), "sample")
+    sample = materialize(records, "sample")
     frame = local_rows(spark, [(0, _SAMPLE_HEAD), (2, _SAMPLE_TAIL)], "part int, record_xml string")
     document = (
         sample.withColumn("part", F.lit(1))

@@ -4,14 +4,16 @@ from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.operators.actions import for_each
 from patentloom.operators.dedupe import first_per_key
+from patentloom.operators.joins import matching
 from patentloom.schemas import STORE_TABLES, YEARLY_SUMMARY, Table
 from patentloom.sources import delimited
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.increments import update_summaries
-from patentloom.store.merge import insert_new
+from patentloom.store.merge import insert_new, upsert
 from patentloom.store.summaries import yearly_summary
 from patentloom.store.tables import Store
 
@@ -54,6 +56,33 @@ def load(
     }
 
 
+def append(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFrame:
+    """Load a single table, and return the rows that were new."""
+    with warehouse.change() as change:
+        new = insert_new(change, table, offered).rows
+        update_summaries(change, {table: new})
+    return new
+
+
+def correct(warehouse: Warehouse, table: Table, offered: DataFrame) -> DataFrame:
+    """Load a single table so that, for once, the offered rows win.
+
+    Returns the whole table with each row's `action`: 'inserted', 'replaced' or 'kept'.
+    """
+    key = list(table.key)
+    with warehouse.change() as change:
+        written = upsert(change, table, offered).rows
+        update_summaries(change, {table: written})
+
+    stored = matching(change.base.read(table).select(key), written, key)
+    actions = (
+        written.select(key)
+        .join(stored.withColumn("action", F.lit("replaced")), key, "left")
+        .fillna({"action": "inserted"})
+    )
+    return change.read(table).join(actions, key, "left").fillna({"action": "kept"})
+
+
 def load_and_compare(warehouse: Warehouse, offered: Mapping[Table, DataFrame]) -> DataFrame:
     """Load, and return the yearly summary's rows with `count_before` and `count_after`."""
     with warehouse.change() as change:

@@ -1,7 +1,8 @@
-"""Ready-made jobs over a folder that holds a store, a delivery and grant files as Parquet tables.
+"""Ready-made jobs over the store, the delivery or the grant files in `data_dir`.
 
-The folder itself is never changed. Changes to the store go to a writable copy at `store_dir` and
-files go to `output_dir`; where either is left out, the job is a trial run in a scratch folder.
+Changes to the store go to `store_dir`, which starts as a copy of `data_dir` unless it holds a store
+already, and files go to `output_dir`. Where either is left out, the job is a trial run in a scratch
+folder. A job that needs a store and a delivery takes the latter from `delivery_dir`, if given.
 """
 
 from collections.abc import Sequence
@@ -9,19 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom import schemas
-from patentloom.delivery import clean
-from patentloom.delivery.extract import kept_lines, open_delivery
+from patentloom.delivery.clean import cleaned, corrected_patents
 from patentloom.delivery.markers import NULL_MARKERS
-from patentloom.grants.records import first_files, split_files
-from patentloom.operators.dedupe import last_per_key
-from patentloom.operators.joins import matching
+from patentloom.delivery.source import open_delivery
+from patentloom.grants.source import first_records, open_records
 from patentloom.operators.scratch import scratch_folder
 from patentloom.plans import extract, grants, load, reports, summaries
-from patentloom.sources.parquet import read_table
-from patentloom.sources.warehouse import Warehouse
-from patentloom.store.increments import update_summaries
-from patentloom.store.merge import insert_new, upsert
+from patentloom.schemas import EXTRACTS, INVENTORS, PATENT_INVENTORS, PATENTS
 from patentloom.store.tables import Store, open_store, writable_copy
 
 
@@ -33,56 +28,54 @@ def null_marker_collapse(
 ) -> DataFrame:
     """Write the delivery with markers such as 'N/A' as nulls, and count what that removes."""
     read = open_delivery(spark, data_dir)
-    delivery = {table: read(table) for table in schemas.EXTRACTS}
+    delivery = {table: read(table) for table in EXTRACTS}
     return extract.write_without_markers(spark, delivery, _folder(spark, output_dir), markers)
 
 
 def append_new_patents(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
     """Add the delivered patents that are not stored yet. Returns all, the new ones marked."""
+    offered = cleaned(open_delivery(spark, delivery_dir or data_dir), PATENTS)
     warehouse = writable_copy(spark, data_dir, store_dir)
-    stored = warehouse.read(schemas.PATENTS)
-    new = _append_delivered(warehouse, data_dir, schemas.PATENTS)
-    return stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+    stored = warehouse.read(PATENTS).withColumn("is_new", F.lit(False))
+    return stored.union(load.append(warehouse, PATENTS, offered).withColumn("is_new", F.lit(True)))
 
 
 def append_new_inventor_links(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
     """Add the delivered inventor links that are not stored yet, and return just those."""
-    warehouse = writable_copy(spark, data_dir, store_dir)
-    return _append_delivered(warehouse, data_dir, schemas.PATENT_INVENTORS)
+    offered = cleaned(open_delivery(spark, delivery_dir or data_dir), PATENT_INVENTORS)
+    return load.append(writable_copy(spark, data_dir, store_dir), PATENT_INVENTORS, offered)
 
 
 def upsert_patent_corrections(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
-    """Let each delivered patent's last line replace what is stored.
-
-    Returns all patents with the `action` taken: 'inserted', 'replaced' or 'kept'.
-    """
-    table, delivery = schemas.PATENTS, open_delivery(spark, data_dir)
-    lines = kept_lines(delivery, schemas.RAW_PATENTS)
-    offered = clean.accepted(clean.patents(lines, delivery(schemas.RAW_CPC), last_per_key), table)
-    with writable_copy(spark, data_dir, store_dir).change() as change:
-        delivered = upsert(change, table, offered).rows
-        update_summaries(change, {table: delivered})
-
-    delivered_ids = delivered.select("patent_id")
-    known = matching(change.base.read(table).select("patent_id"), delivered_ids, table.key)
-    replaced = known.withColumn("action", F.lit("replaced"))
-    actions = delivered_ids.join(replaced, "patent_id", "left").fillna({"action": "inserted"})
-    return change.read(table).join(actions, "patent_id", "left").fillna({"action": "kept"})
+    """Let each delivered patent's last line replace what is stored, and show what each became."""
+    offered = corrected_patents(open_delivery(spark, delivery_dir or data_dir))
+    return load.correct(writable_copy(spark, data_dir, store_dir), PATENTS, offered)
 
 
 def summary_after_load(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
     """Load the delivery's patents and inventors, and show the yearly summary before and after."""
-    delivery = open_delivery(spark, data_dir)
-    tables = (schemas.PATENTS, schemas.INVENTORS, schemas.PATENT_INVENTORS)
-    offered = {table: clean.cleaned(delivery, table) for table in tables}
+    delivery = open_delivery(spark, delivery_dir or data_dir)
+    offered = {table: cleaned(delivery, table) for table in (PATENTS, INVENTORS, PATENT_INVENTORS)}
     return load.load_and_compare(writable_copy(spark, data_dir, store_dir), offered)
 
 
@@ -117,32 +110,21 @@ def xml_sample_first(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, limit: int = 100
 ) -> DataFrame:
     """Write the first grants as one small XML file to develop against, and return them."""
-    records = split_files(first_files(read_table(spark, data_dir, schemas.GRANT_FILES), limit))
-    return grants.write_sample(records, _folder(spark, output_dir), limit)
+    return grants.write_sample(first_records(spark, data_dir, limit), _folder(spark, output_dir))
 
 
 def xml_flat_records(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write every readable grant as a flat bibliographic CSV row, and return the rows."""
-    records = split_files(read_table(spark, data_dir, schemas.GRANT_FILES))
-    return grants.write_flat_records(records, _folder(spark, output_dir))
+    return grants.write_flat_records(open_records(spark, data_dir), _folder(spark, output_dir))
 
 
 def xml_normalize_parties(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the grants as patent, party and link tables, and return the links."""
-    records = split_files(read_table(spark, data_dir, schemas.GRANT_FILES))
-    return grants.write_normalised(records, _folder(spark, output_dir))
-
-
-def _append_delivered(warehouse: Warehouse, data_dir: str, table: schemas.Table) -> DataFrame:
-    offered = clean.cleaned(open_delivery(warehouse.spark, data_dir), table)
-    with warehouse.change() as change:
-        new = insert_new(change, table, offered).rows
-        update_summaries(change, {table: new})
-    return new
+    return grants.write_normalised(open_records(spark, data_dir), _folder(spark, output_dir))
 
 
 def _folder(spark: SparkSession, output_dir: str | None) -> str:

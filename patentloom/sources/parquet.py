@@ -13,6 +13,10 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    return files.exists(spark, table_path(data_dir, table))
+
+
 def table_path(data_dir: str, table: Table) -> str:
     return files.join(data_dir, f"{table.name}.parquet")
 

@@ -1,11 +1,11 @@
 """Ready-made summaries, audits and look-ups for the store at a location. None of them writes."""
 
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.delivery.clean import cleaned
-from patentloom.delivery.extract import open_delivery
+from patentloom.delivery.source import open_delivery
 from patentloom.functions.dates import ALL_YEARS, REPORTING_YEARS, YearRange
 from patentloom.store import audit, records, summaries
 from patentloom.store.tables import Store, open_store
@@ -34,10 +34,14 @@ def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_conflicts(
-    spark: SparkSession, data_dir: str, years: YearRange = REPORTING_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    years: YearRange = REPORTING_YEARS,
+    delivery_dir: str | None = None,
 ) -> DataFrame:
     """Delivered values that a load would drop, because their key is stored with another value."""
-    delivered = Store(cache(partial(cleaned, open_delivery(spark, data_dir), years=years)))
+    delivery = open_delivery(spark, delivery_dir or data_dir)
+    delivered = Store(partial(cleaned, delivery, years=years))
     return audit.conflicts(open_store(spark, data_dir), delivered)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.text import has_text, is_filled
 from patentloom.operators.logistic import fit_logistic
 from patentloom.operators.sampling import flag_stratified
-from patentloom.operators.scratch import materialize, reusable
+from patentloom.operators.scratch import materialize, reusable, scratch_scope
 from patentloom.operators.sizes import for_all_cores
 from patentloom.store.tables import Store
 from patentloom.text import vectors
@@ -51,25 +51,9 @@ def labelled_examples(store: Store) -> DataFrame:
 def train(examples: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> SectionModel:
     """Fit the model to all 'train' rows, with weights that make all sections count the same."""
     texts = for_all_cores(examples.where(F.col("split") == "train"))
-    documents = materialize(
-        texts.select("cpc_section", terms_of("abstract_text").alias("terms")), "documents"
-    )
-    sizes = _section_sizes(documents)
-    sections, total = list(sizes), sum(sizes.values())
-    vocabulary, idf = _vocabulary(documents, total, stop_words)
-
-    @F.arrow_udf("indices array<int>, values array<double>")
-    def vector(terms: pa.Array) -> pa.Array:
-        parts = vectors.unit_vectors(terms, vocabulary, idf)
-        return pa.StructArray.from_arrays(parts, ["indices", "values"])
-
-    label = (F.array_position(F.lit(sections), F.col("cpc_section")) - 1).cast("int")
-    weight = F.lit([total / (len(sizes) * size) for size in sizes.values()])[label]
-    rows = documents.withColumn("vector", vector("terms")).select(
-        label.alias("label"), weight.alias("weight"), "vector.*"
-    )
-    coefficients = fit_logistic(rows, len(sections), len(idf), 1 / INVERSE_PENALTY, MAX_ITERATIONS)
-    return SectionModel(sections, vocabulary.to_pylist(), idf, coefficients)
+    documents = texts.select("cpc_section", terms_of("abstract_text").alias("terms"))
+    with scratch_scope(examples.sparkSession):
+        return _fit(materialize(documents, "documents"), stop_words)
 
 
 def load_or_train(spark: SparkSession, store: Store, model_dir: str) -> SectionModel | None:
@@ -91,6 +75,25 @@ def missing_sections(store: Store, model: SectionModel | None) -> DataFrame:
     return predict(model, texts, "abstract_text").drop("abstract_text")
 
 
+def _fit(documents: DataFrame, stop_words: Sequence[str]) -> SectionModel:
+    sizes = _section_sizes(documents)
+    sections, total = list(sizes), sum(sizes.values())
+    vocabulary, idf = _vocabulary(documents, total, stop_words)
+
+    @F.arrow_udf("indices array<int>, values array<double>")
+    def vector(terms: pa.Array) -> pa.Array:
+        parts = vectors.unit_vectors(terms, vocabulary, idf)
+        return pa.StructArray.from_arrays(parts, ["indices", "values"])
+
+    label = (F.array_position(F.lit(sections), F.col("cpc_section")) - 1).cast("int")
+    weight = F.lit([total / (len(sizes) * size) for size in sizes.values()])[label]
+    rows = documents.withColumn("vector", vector("terms")).select(
+        label.alias("label"), weight.alias("weight"), "vector.*"
+    )
+    coefficients = fit_logistic(rows, len(sections), len(idf), 1 / INVERSE_PENALTY, MAX_ITERATIONS)
+    return SectionModel(sections, vocabulary.to_pylist(), idf, coefficients)
+
+
 def _section_sizes(documents: DataFrame) -> dict[str, int]:
     counts = documents.groupBy("cpc_section").count().orderBy("cpc_section")
     sizes = dict(counts.limit(MAX_SECTIONS + 1).collect())

@@ -9,7 +9,7 @@ from patentloom import schemas
 from patentloom.analytics import queries as analytics
 from patentloom.analytics.sql import COMPANY_MARKET_SHARE, INVENTOR_RANKING
 from patentloom.delivery.clean import cleaned
-from patentloom.delivery.extract import open_delivery
+from patentloom.delivery.source import BULK_NAMES, open_delivery, read_delivery
 from patentloom.functions.dates import YearRange
 from patentloom.plans import build, clean, extract, load, queries, reports, summaries
 from patentloom.sources import delimited
@@ -44,7 +44,7 @@ def deliver(folder, extracts=DELIVERY) -> str:
     for table in extracts:
         lines = [table.columns[1:], *DELIVERY[table]]
         text = "".join("\t".join(f'"{field}"' for field in line) + "\n" for line in lines)
-        (folder / f"{extract.BULK_NAMES[table]}.tsv").write_text(text)
+        (folder / f"{BULK_NAMES[table]}.tsv").write_text(text)
     return str(folder)
 
 
@@ -92,8 +92,9 @@ def test_a_stopped_build_can_be_run_again(spark, tmp_path, monkeypatch, built, s
 def test_extraction_copes_with_missing_and_keyless_files(spark, tmp_path, caplog):
     folder = deliver(tmp_path / "in", [schemas.RAW_PATENTS, schemas.RAW_INVENTORS])
     (tmp_path / "in" / "raw_abstracts.tsv").write_text('"patent_abstract"\n"a"\n"b"\n')
-    delivery = extract.read_delivery(spark, folder)
+    delivery = read_delivery(spark, folder)
     assert "raw_cpc is missing" in caplog.text
+    assert cleaned(open_delivery(spark, folder), schemas.ABSTRACTS).isEmpty()
 
     extraction = extract.extract(delivery, str(tmp_path / "out"), YearRange(2003, 2010))
     assert extraction.valid_patents == 2
@@ -110,7 +111,7 @@ def test_extraction_copes_with_missing_and_keyless_files(spark, tmp_path, caplog
 
 def test_a_delivery_needs_its_patents(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="raw_patents"):
-        extract.read_delivery(spark, deliver(tmp_path / "in", [schemas.RAW_CPC]))
+        read_delivery(spark, deliver(tmp_path / "in", [schemas.RAW_CPC]))
 
 
 def test_odd_lines_pass_through_the_files_unharmed(spark, odd_dir, tmp_path, no_broadcasts):

@@ -45,6 +45,11 @@ def test_the_stages_can_be_run_one_by_one(tmp_path, run):
     assert "|monthly_volume_summary|2010|1|1|" in run("refresh-summaries --data-dir @/store")
     assert "|7|Battery|" in run("patent-search --data-dir @/store --text TTER")
 
+    (tmp_path / "raw_patents.tsv").write_text(f"{header}7\tutility\t2010-05-04\tCell\n")
+    assert "|title|Battery|Cell|" in run("delivery-conflicts --data-dir @/store --delivery-dir @")
+    run("upsert-patent-corrections --data-dir @/store --store-dir @/store --delivery-dir @")
+    assert "|7|Cell|" in run("patent-search --data-dir @/store --text cell")
+
 
 def test_a_stream_of_tab_separated_files(tmp_path, run):
     header = "line_no\tpatent_id\tpatent_type\tpatent_date\tpatent_title\n"
@@ -68,14 +73,15 @@ def test_a_folder_of_grants_is_sampled_described_and_normalised(tmp_path, run):
     (tmp_path / "xml").mkdir()
     (tmp_path / "xml" / "10.xml").write_text(grant_file({"3": "Third", "4": "Fourth"}))
     (tmp_path / "xml" / "9.xml").write_text(grant_file({"1": "First", "2": "Second"}))
-    assert "|10|2|4()-|Fourth|N/A|" in run("describe-grants --input-dir @/xml")
+    assert "|10|2|4()-|Fourth|N/A|" in run("xml-key-info --data-dir @/xml")
 
-    run("sample-grants --input-dir @/xml --output-dir @/out --limit 3")
+    run("xml-sample-first --data-dir @/xml --output-dir @/out --limit 3")
     sample = next(tmp_path.glob("out/grant_sample/part-*")).read_text()
     assert re.findall("<invention-title>(.*?)<", sample) == ["First", "Second", "Third"]
 
-    run("normalise-grants --input-dir @/xml --output-dir @/out")
+    run("xml-normalize-parties --data-dir @/xml --output-dir @/out")
     assert "|patents|0|4|0|4|" in run("load-files --input-dir @/out --store-dir @/store")
+    assert "|4|NULL|NULL|0|0|" in run("citation-score --data-dir @/store --grants-dir @/xml")
 
 
 def test_supplied_figures_are_read_from_csv(sample_dir, tmp_path, run):

@@ -12,6 +12,7 @@ import pytest
 from patentloom.grants import queries
 from patentloom.grants.parse import flat_records
 from patentloom.grants.records import numbered, read_folder
+from patentloom.grants.source import first_records
 from patentloom.grants.sql import GRANT_RECORDS
 from patentloom.plans import grants as jobs
 from patentloom.plans import queries as job_queries
@@ -197,7 +198,7 @@ def test_a_sample_is_one_ordered_document(spark, tmp_path):
     (tmp_path / "xml").mkdir()
     (tmp_path / "xml" / "10.xml").write_text(grant_file({"c": "", "d": ""}))
     (tmp_path / "xml" / "9.xml").write_text(grant_file({"b": "", "a": ""}))
-    sample = jobs.write_sample(read_folder(spark, str(tmp_path / "xml")), str(tmp_path), 3)
+    sample = jobs.write_sample(first_records(spark, str(tmp_path / "xml"), 3), str(tmp_path))
     assert rows(sample.drop("record_xml")) == [(9, 1), (9, 2), (10, 1)]
 
     (file,) = tmp_path.glob("grant_sample/part-*")

@@ -13,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 from patentloom import schemas
 from patentloom.analytics import countries
 from patentloom.delivery.clean import cleaned, patent_facts
-from patentloom.delivery.extract import flag_patents, kept, open_delivery, unquote_fields
+from patentloom.delivery.extract import flag_patents, kept, unquote_fields
+from patentloom.delivery.source import open_delivery
 from patentloom.grants.parse import flat_records, latest_issues
 from patentloom.grants.records import split_files
 from patentloom.plans.summaries import refresh
