@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators.scratch import materialize
-from patentloom.operators.sizes import input_bytes, is_small
+from patentloom.operators.sizes import input_bytes, is_small, shuffle_partitions
 
 # Hot keys are found in a sample. It decides where rows are joined, never which rows are.
 SAMPLE_FRACTION = 0.01
@@ -73,9 +73,8 @@ def salted_join(
     """
     if not hot:
         return rows.join(table, key, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.col(key).isin(list(hot)) | F.col(key).isNull()
-    salts = F.when(is_hot, SALTS_PER_PARTITION * partitions).otherwise(1)
+    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     # A salt that cannot be null spares the filter that Spark would otherwise infer for it.
     salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(spread_by), salts), F.lit(0)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

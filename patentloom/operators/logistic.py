@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from patentloom.operators import softmax
 from patentloom.operators.scratch import materialize
+from patentloom.operators.sizes import input_bytes, shuffle_partitions
 
+# Every task returns a whole gradient, so it should have enough data to be worth one.
+MIN_BYTES_PER_TASK = 2 << 20
 # Beyond this many tasks, their gradients are first added up on the cluster.
 MAX_COLLECTED_GRADIENTS = 32
 
@@ -47,13 +50,13 @@ def fit_logistic(
     """
     rows = materialize(rows, "vectors")
     batches = materialize(rows.mapInArrow(softmax.packed, _BYTES), "batches")
-    many_tasks = batches.rdd.getNumPartitions() > MAX_COLLECTED_GRADIENTS
+    tasks = min(shuffle_partitions(rows), input_bytes(batches) // MIN_BYTES_PER_TASK + 1)
     penalties = np.tile(np.append(np.full(features, penalty), 0.0), classes)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         gradient = partial(softmax.gradient_of_packed, coefficients=point.reshape(classes, -1))
-        sums = batches.mapInArrow(gradient, _BYTES)
-        if many_tasks:
+        sums = batches.coalesce(tasks).mapInArrow(gradient, _BYTES)
+        if tasks > MAX_COLLECTED_GRADIENTS:
             fewer = sums.repartition(MAX_COLLECTED_GRADIENTS)
             sums = fewer.mapInArrow(softmax.sum_of_gradients, _BYTES)
         total = sum(np.frombuffer(row.bytes) for row in sums.collect())

@@ -27,6 +27,11 @@ def for_all_cores(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session spreads large work."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower().rstrip("b")
     number = setting.rstrip("kmgt")

@@ -142,6 +142,7 @@ def test_kmeans_makes_no_more_clusters_than_there_are_points(spark, values):
 @pytest.mark.parametrize("collected_gradients", [32, 1])
 def test_logistic_regression_finds_the_optimum_of_mllib(spark, monkeypatch, collected_gradients):
     monkeypatch.setattr(logistic, "MAX_COLLECTED_GRADIENTS", collected_gradients)
+    monkeypatch.setattr(logistic, "MIN_BYTES_PER_TASK", 1)
     random, records = Random(0), []
     for label in random.choices(range(3), k=120):
         indices = sorted({label, *random.sample(range(6), 2)})
