@@ -69,8 +69,9 @@ def adopt_store(spark: SparkSession, data_dir: str, store_dir: str) -> None:
 
 
 def compact_store(spark: SparkSession, store_dir: str) -> None:
-    """Merge the small files that many loads or stream batches have left in a store."""
-    Warehouse(spark, store_dir).compact()
+    """Merge the small files that many loads have left in a store."""
+    with Warehouse(spark, store_dir).change() as change:
+        change.compact()
 
 
 def bucket_store(spark: SparkSession, data_dir: str, database: str, buckets: int) -> None:

@@ -67,6 +67,15 @@ class Change(Snapshot):
         """Start the table from existing Parquet data, which is neither copied nor ever altered."""
         self.paths[table.name] = [files.qualified(self.spark, path) for path in paths]
 
+    def compact(self, small_bytes: int = 128 << 20) -> None:
+        """Rewrite the parts of each table that are smaller than `small_bytes` as one."""
+        for name, paths in list(self.paths.items()):
+            small = {path for path in paths if files.size(self.spark, path) < small_bytes}
+            if len(small) > 1:
+                rows = self.spark.read.parquet(*small, mergeSchema=True).hint("rebalance")
+                large = [path for path in paths if path not in small]
+                self.write(Table(name, (), rows.schema), rows, keep=large)
+
 
 class Warehouse:
     """A folder of tables with a history of published versions."""
@@ -89,13 +98,3 @@ class Warehouse:
         yield change
         if change.paths != base.paths:
             versions.publish(self.spark, self.root, base.number + 1, change.paths)
-
-    def compact(self, small_bytes: int = 128 << 20) -> None:
-        """Rewrite the parts of each table that are smaller than `small_bytes` as one."""
-        with self.change() as change:
-            for name, paths in list(change.paths.items()):
-                small = {path for path in paths if files.size(self.spark, path) < small_bytes}
-                if len(small) > 1:
-                    rows = self.spark.read.parquet(*small).hint("rebalance")
-                    large = [path for path in paths if path not in small]
-                    change.write(Table(name, (), rows.schema), rows, keep=large)

@@ -17,6 +17,8 @@ from patentloom.sources.warehouse import Change, Warehouse
 BatchMerge = Callable[[Change, DataFrame, int], object]
 
 MERGE_ATTEMPTS = 5
+# Each batch adds a folder to its tables, which every later batch would have to list and open.
+BATCHES_PER_COMPACTION = 25
 
 
 def triggered(stream: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
@@ -38,6 +40,8 @@ def merge_into(
             try:
                 with scratch_scope(warehouse.spark), warehouse.change() as change:
                     merge(change, batch, batch_id)
+                    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                        change.compact()
                 return
             except FileExistsError:
                 if attempt == MERGE_ATTEMPTS:

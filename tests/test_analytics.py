@@ -192,9 +192,10 @@ def test_the_forest_stays_near_the_last_year(spark):
     assert all(50 < row.predicted_count < 101 for row in predictions)
 
 
-def test_clusters_are_converged_and_named_by_volume(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_clusters_are_converged_and_named_by_volume(spark, request, tables):
     members = defaultdict(list)
-    counts = trajectories.country_years(open_store(spark, sample_dir))
+    counts = trajectories.country_years(open_store(spark, request.getfixturevalue(tables)))
     for row in trajectories.clusters(counts).collect():
         members[row.cluster, row.cluster_name].append((row.volume, row.growth))
     means = {cluster: np.mean(points, axis=0) for cluster, points in members.items()}
@@ -247,18 +248,14 @@ def crowded_store(spark):
         F.date_add(filed, (number * number % 2003 - 100).cast("int")).alias("publication_date"),
         F.when(number % 1000 < 2, "Y").otherwise("G").alias("cpc_section"),
     )
-    links = spark.range(300_000).select(number % 150_000, number * 7 % 90_001)
-    inventors = spark.range(90_001).select(number, F.when(number < 9, "IS").otherwise("US"))
+    links = spark.range(300_000).selectExpr(
+        "string(id % 150000) AS patent_id", "string(id * 7 % 90001) AS inventor_id"
+    )
+    inventors = spark.range(90_001).selectExpr(
+        "string(id) AS inventor_id", "if(id < 9, 'IS', 'US') AS country"
+    )
     return Store.of(
-        {
-            schemas.PATENTS: patents,
-            schemas.PATENT_INVENTORS: links.toDF("patent_id", "inventor_id").to(
-                schemas.PATENT_INVENTORS.schema
-            ),
-            schemas.INVENTORS: inventors.toDF("id", "country").select(
-                number.cast("string").alias("inventor_id"), "country"
-            ),
-        }
+        {schemas.PATENTS: patents, schemas.PATENT_INVENTORS: links, schemas.INVENTORS: inventors}
     )
 
 
@@ -267,22 +264,33 @@ def assert_close(estimated, exact):
     assert {row[:-1]: row[-1] for row in rows(estimated)} == expected
 
 
-def test_estimated_country_output(crowded_store):
-    assert_close(estimates.country_output(crowded_store), countries.per_year(crowded_store))
+def classified_patents(store: Store):
+    return store.patents.where("year(filing_date) BETWEEN 2004 AND 2024 AND cpc_section != ''")
+
+
+@pytest.fixture(params=["crowded_store", "odd_dir", "empty_dir"])
+def store(spark, request) -> Store:
+    given = request.getfixturevalue(request.param)
+    return given if isinstance(given, Store) else open_store(spark, given)
+
+
+def test_estimated_country_output(store):
+    assert_close(estimates.country_output(store), countries.per_year(store))
 
 
-def test_estimated_inventors_count_nobody_twice(crowded_store):
-    filings = crowded_store.patents.join(crowded_store.patent_inventors, "patent_id")
+def test_estimated_inventors_count_nobody_twice(store):
+    filings = classified_patents(store).join(store.patent_inventors, "patent_id")
     exact = filings.cube(F.year("filing_date"), "cpc_section").agg(F.count_distinct("inventor_id"))
-    assert_close(estimates.active_inventors(crowded_store), exact)
+    assert_close(estimates.active_inventors(store), exact)
 
 
-def test_estimated_quantiles_lie_at_the_right_positions(crowded_store):
+def test_estimated_quantiles_lie_at_the_right_positions(store):
     delays = defaultdict(list)
-    for _, filed, published, section in crowded_store.patents.collect():
+    dates = classified_patents(store).select("filing_date", "publication_date", "cpc_section")
+    for filed, published, section in dates.dropna().collect():
         delays[filed.year, section].append((published - filed).days)
 
-    result = estimates.delay_quantiles(crowded_store).collect()
+    result = estimates.delay_quantiles(store).collect()
     assert {row[:2]: row.patent_count for row in result} == {k: len(v) for k, v in delays.items()}
     for row in result:
         days = np.array(delays[row[:2]])

@@ -24,9 +24,8 @@ from patentloom.sources.warehouse import Warehouse
 from patentloom.store.merge import insert_new
 from patentloom.store.summaries import monthly_summary
 from patentloom.store.tables import Store, open_store, writable_copy
-from patentloom.streaming import counts, ingest, scoring
+from patentloom.streaming import counts, ingest, scoring, sink
 from patentloom.streaming.arrivals import arriving_lines, arriving_rows, arriving_xml
-from patentloom.streaming.sink import merge_into
 from patentloom.text.classifier import load_or_train
 from patentloom.text.model import predict
 from tests.support import grant_file, rows
@@ -96,7 +95,10 @@ def test_patents_are_appended_once(spark, odd_dir, arrive, run_with_stops):
     assert (sum(read), sum(inserted)) == (delivery(schemas.RAW_PATENTS).count(), len(expected))
 
 
-def test_monthly_counts_are_current_after_each_batch(spark, warehouse, arrive, run_with_stops):
+def test_monthly_counts_are_current_after_each_batch(
+    spark, warehouse, arrive, run_with_stops, monkeypatch
+):
+    monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
     for part in range(PARTS):
         folder = arrive(schemas.RAW_PATENTS, part)
         lines = arriving_lines(spark, folder, schemas.RAW_PATENTS)
@@ -106,6 +108,7 @@ def test_monthly_counts_are_current_after_each_batch(spark, warehouse, arrive, r
         patents = patent_facts(kept(flag_patents(so_far))).where("patent_id != ''")
         store = Store.of({schemas.PATENTS: patents})
         assert rows(warehouse.read(counts.MONTHLY_VOLUME)) == rows(monthly_summary(store))
+    assert len(warehouse.snapshot().paths[counts.MONTHLY_LEDGER.name]) < PARTS
 
 
 def test_links_wait_for_their_patent(
@@ -160,7 +163,8 @@ def test_an_overtaken_batch_is_merged_again(spark, warehouse, arrive):
         insert_new(change, table, batch)
 
     folder = arrive(table, 0)
-    merge_into(warehouse, arriving_rows(spark, folder, table), "x", merge, None).awaitTermination()
+    companies = arriving_rows(spark, folder, table)
+    sink.merge_into(warehouse, companies, "companies", merge, every=None).awaitTermination()
     assert attempts == [0, 0]
     assert rows(warehouse.read(table)) == rows(spark.read.parquet(folder))
 

@@ -95,6 +95,7 @@ def test_compaction_keeps_the_rows_in_fewer_files(warehouse, prices):
         with warehouse.change() as change:
             change.append(PRICES, prices((str(price), price)))
     before = rows(warehouse.read(PRICES))
-    warehouse.compact()
+    with warehouse.change() as change:
+        change.compact()
     assert rows(warehouse.read(PRICES)) == before
     assert len(warehouse.read(PRICES).inputFiles()) == 1
