@@ -69,7 +69,8 @@ def salted_join(
 ) -> DataFrame:
     """Spread the rows of the `hot` keys over all partitions and copy their table rows to each.
 
-    The salt is a hash of the data, so a task that is run again routes its rows the same way.
+    Null keys are spread too. The salt is a hash of the data, so a task that is run again routes its
+    rows the same way.
     """
     if not hot:
         return rows.join(table, key, how)

@@ -11,6 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from patentloom.delivery.extract import flag_dependents
 from patentloom.operators import logistic
 from patentloom.operators.actions import for_each, local_rows
 from patentloom.operators.dedupe import first_per_key, last_per_key
@@ -55,6 +56,15 @@ def test_lookup_spreads_a_hot_key(spark, skewed, no_broadcasts):
         assert largest_share(lookup(skewed, table, "key", spread_by="id")) < 0.2
 
 
+@pytest.mark.parametrize("hot_id", [None, "", "7"])
+def test_extraction_spreads_a_hot_patent_id(spark, no_broadcasts, hot_id):
+    patent_id = F.when(F.col("id") % 3 == 0, hot_id).otherwise((F.col("id") % 5000).cast("string"))
+    lines = spark.range(0, 90_000, 1, 8).select(F.col("id").alias("line_no"), patent_id)
+    ids = spark.range(5000).selectExpr("string(id) AS patent_id")
+    with configured(spark, UNADAPTED | {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_share(flag_dependents(lines.toDF("line_no", "patent_id"), ids)) < 0.1
+
+
 def test_a_large_table_is_not_shuffled_to_meet_a_few_rows(spark):
     stored = spark.range(5_000_000)
     narrowed = matching(stored, local_rows(spark, [(7,), (-1,)], "id bigint"), ["id"])
