@@ -120,9 +120,6 @@ def partner_sums(members: DataFrame, team: str) -> DataFrame:
     value, known = F.col("value"), F.col("known")
     own_if_known = F.when(known, value).otherwise(0)
     so_far = running_sums(members, {"known_sum": own_if_known, "sum": value}, ["node"], [team])
-    totals = members.groupBy(team).agg(F.sum(value).alias("total"))
     before = F.col("known_sum") - own_if_known
-    after = F.when(known, F.col("total") - F.col("sum")).otherwise(0)
-    return lookup(so_far, totals, team, spread_by="node", keys_like=members).select(
-        *members.columns, (before + after).alias("received")
-    )
+    after = F.when(known, F.col("sum_total") - F.col("sum")).otherwise(0)
+    return so_far.select(*members.columns, (before + after).alias("received"))

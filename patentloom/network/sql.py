@@ -26,6 +26,22 @@ FROM (SELECT unnest([inv1, inv2]) AS inventor_id FROM edges)
 GROUP BY inventor_id
 """
 
+COLLAB_COMPONENTS = f"""
+WITH RECURSIVE arcs AS MATERIALIZED (
+    SELECT unnest([inv1, inv2]) AS src, unnest([inv2, inv1]) AS dst FROM ({COLLAB_EDGES})
+), labels (inventor_id, component_id) USING KEY (inventor_id) AS (
+    SELECT DISTINCT src, src FROM arcs
+    UNION ALL
+    SELECT dst, min(changed.component_id)
+    FROM labels AS changed
+    JOIN arcs ON src = changed.inventor_id
+    JOIN recurring.labels AS present ON present.inventor_id = dst
+    WHERE changed.component_id < present.component_id
+    GROUP BY dst
+)
+SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size FROM labels
+"""
+
 COLLAB_PAGERANK = f"""
 WITH RECURSIVE arcs AS MATERIALIZED (
     SELECT src, dst, weight / sum(weight) OVER (PARTITION BY src) AS share

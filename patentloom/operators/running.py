@@ -27,26 +27,31 @@ def running_sums(
     order: Sequence[Column | str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each named value's sum from the first row of the group through the current row.
+    """Add each named value's sum through the current row, and over the group as `<name>_total`.
 
     Args:
         rows: must have a `block` column that never falls along `order` within a group.
         order: must leave no ties within a group.
         within: the grouping columns, free of nulls; without any, all rows form one group.
     """
-    block = [*within, "block"]
-    earlier_blocks = (
-        Window.partitionBy(*within).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    block, group = [*within, "block"], Window.partitionBy(*within)
+    earlier_blocks = group.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     block_so_far = (
         Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    totals = rows.groupBy(*block).agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-    offsets = totals.select(
-        *block, *[F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in sums]
+    block_sums = [F.sum(value).alias(name) for name, value in sums.items()]
+    offsets = (
+        rows.groupBy(*block)
+        .agg(*block_sums)
+        .select(
+            *block,
+            *[F.sum(name).over(earlier_blocks).alias(f"_before_{name}") for name in sums],
+            *[F.sum(name).over(group).alias(f"{name}_total") for name in sums],
+        )
     )
     running = {
         name: F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(value).over(block_so_far)
         for name, value in sums.items()
     }
-    return rows.join(offsets, block).withColumns(running).select(*rows.columns, *sums)
+    summed = rows.join(offsets, block).withColumns(running)
+    return summed.drop(*[f"_before_{name}" for name in sums])
