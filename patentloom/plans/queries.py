@@ -13,13 +13,30 @@ from pyspark.sql import functions as F
 from patentloom.delivery.clean import cleaned, corrected_patents
 from patentloom.delivery.markers import NULL_MARKERS
 from patentloom.delivery.source import open_delivery
+from patentloom.functions.dates import REPORTING_YEARS, YearRange
 from patentloom.grants.source import first_records, open_records
 from patentloom.operators.scratch import scratch_folder
-from patentloom.plans import extract, grants, load, reports, summaries
-from patentloom.schemas import EXTRACTS, INVENTORS, PATENT_INVENTORS, PATENTS
+from patentloom.plans import clean, extract, grants, load, reports, summaries
+from patentloom.plans.counts import counts_table
+from patentloom.schemas import EXTRACTS, INVENTORS, PATENT_INVENTORS, PATENTS, Table
+from patentloom.sources import files
 from patentloom.store.tables import Store, open_store, writable_copy
 
 
+def clean_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    years: YearRange = REPORTING_YEARS,
+) -> DataFrame:
+    """Extract a delivery, clean it into six CSV tables, and account for every dropped line."""
+    folder = _folder(spark, output_dir)
+    extracted_dir, cleaned_dir = files.join(folder, "extracted"), files.join(folder, "cleaned")
+    extract.extract(_all_extracts(spark, data_dir), extracted_dir, years)
+    counts = clean.clean(spark, extract.read_extracted(spark, extracted_dir), cleaned_dir)
+    return counts_table(spark, counts)
+
+
 def null_marker_collapse(
     spark: SparkSession,
     data_dir: str,
@@ -27,8 +44,7 @@ def null_marker_collapse(
     markers: Sequence[str] = NULL_MARKERS,
 ) -> DataFrame:
     """Write the delivery with markers such as 'N/A' as nulls, and count what that removes."""
-    read = open_delivery(spark, data_dir)
-    delivery = {table: read(table) for table in EXTRACTS}
+    delivery = _all_extracts(spark, data_dir)
     return extract.write_without_markers(spark, delivery, _folder(spark, output_dir), markers)
 
 
@@ -127,5 +143,10 @@ def xml_normalize_parties(
     return grants.write_normalised(open_records(spark, data_dir), _folder(spark, output_dir))
 
 
+def _all_extracts(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
+    read = open_delivery(spark, data_dir)
+    return {table: read(table) for table in EXTRACTS}
+
+
 def _folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_folder(spark, "output")

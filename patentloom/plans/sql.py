@@ -1,8 +1,8 @@
 """The results of the jobs restated in DuckDB SQL, as a second opinion for the tests."""
 
+from patentloom import schemas
 from patentloom.delivery import sql as delivery
 from patentloom.grants.sql import GRANT_RECORDS
-from patentloom.schemas import EXTRACTS
 from patentloom.store import sql as store
 
 _MARKERS = "('NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'nan', 'NaN', '<NA>', '#N/A')"
@@ -15,6 +15,35 @@ def after_load(table: str, delivered: str, key: str) -> str:
     )"""
 
 
+KEPT_LINES = {"raw_patents": delivery.DATED_PATENT_LINES} | {
+    extract.name: delivery.kept(extract.name) for extract in schemas.DEPENDENT_EXTRACTS
+}
+
+# Each store table with its cleaned rows, its extract, and what marks a line without a usable key.
+_INVENTOR_LINES = ("raw_inventors", "inventor_id = ''")
+_ASSIGNEE_LINES = ("raw_assignees", "assignee_id = ''")
+CLEANED_TABLES = [
+    (schemas.PATENTS, delivery.CLEAN_PATENTS, "raw_patents", "coalesce(patent_id, '') = ''"),
+    (schemas.INVENTORS, delivery.CLEAN_INVENTORS, *_INVENTOR_LINES),
+    (schemas.COMPANIES, delivery.CLEAN_COMPANIES, *_ASSIGNEE_LINES),
+    (schemas.PATENT_INVENTORS, delivery.CLEAN_PATENT_INVENTORS, *_INVENTOR_LINES),
+    (schemas.PATENT_COMPANIES, delivery.CLEAN_PATENT_COMPANIES, *_ASSIGNEE_LINES),
+    (schemas.ABSTRACTS, delivery.CLEAN_ABSTRACTS, "raw_abstracts", "false"),
+]
+
+CLEAN_DELIVERY = " UNION ALL ".join(
+    f"""
+    SELECT '{table.name}' AS table_name, input_rows, empty_key_rows,
+           input_rows - empty_key_rows - final_rows AS duplicate_rows, final_rows
+    FROM (
+        SELECT count(*) AS input_rows, count(*) FILTER ({keyless}) AS empty_key_rows,
+               (SELECT count(*) FROM ({rows})) AS final_rows
+        FROM {KEPT_LINES[extract]}
+    )
+    """
+    for table, rows, extract, keyless in CLEANED_TABLES
+)
+
 NULL_MARKER_COLLAPSE = " UNION ALL ".join(
     f"""
     SELECT '{extract.name}' AS table_name, '{field}' AS column_name, count(*) AS row_count,
@@ -24,7 +53,7 @@ NULL_MARKER_COLLAPSE = " UNION ALL ".join(
            count(*) FILTER ({field} <> '' AND {field} NOT IN {_MARKERS}) AS kept_count
     FROM {delivery.unquoted(extract.name)}
     """
-    for extract in EXTRACTS
+    for extract in schemas.EXTRACTS
     for field in extract.columns[1:]
 )
 
