@@ -17,6 +17,7 @@ from patentloom.analytics import (
     estimates,
     forecasts,
     indicators,
+    inventors,
     trajectories,
     volume,
 )
@@ -96,6 +97,12 @@ def test_a_patent_of_two_chosen_countries_counts_twice_per_year_but_once_per_mon
     assert rows(volume.monthly(store, selection)) == [(date(2010, 1, 1), 1)]
 
 
+def test_a_mean_team_size_halfway_between_two_decimals_goes_up(spark):
+    patents = [patent(str(key)) for key in range(8)]
+    store = make_store(spark, patents=patents, patent_inventors=[("0", "a")])
+    assert rows(inventors.teams_and_ownership(store)) == [(2010, 8, 0.13, 0, 8)]
+
+
 def test_a_single_text_is_no_list_of_countries():
     with pytest.raises(TypeError):
         Selection(countries="US")
@@ -251,11 +258,11 @@ def crowded_store(spark):
     links = spark.range(300_000).selectExpr(
         "string(id % 150000) AS patent_id", "string(id * 7 % 90001) AS inventor_id"
     )
-    inventors = spark.range(90_001).selectExpr(
+    people = spark.range(90_001).selectExpr(
         "string(id) AS inventor_id", "if(id < 9, 'IS', 'US') AS country"
     )
     return Store.of(
-        {schemas.PATENTS: patents, schemas.PATENT_INVENTORS: links, schemas.INVENTORS: inventors}
+        {schemas.PATENTS: patents, schemas.PATENT_INVENTORS: links, schemas.INVENTORS: people}
     )
 
 

@@ -1,7 +1,7 @@
 """The XML jobs, compared with a DOM parser that reads the same files one record at a time."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -10,15 +10,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from patentloom.grants import queries
+from patentloom.grants.citations import impact_scores
 from patentloom.grants.parse import flat_records
 from patentloom.grants.records import numbered, read_folder
 from patentloom.grants.source import first_records
 from patentloom.grants.sql import GRANT_RECORDS
+from patentloom.operators.actions import local_rows
 from patentloom.plans import grants as jobs
 from patentloom.plans import queries as job_queries
 from patentloom.sources.delimited import read_csv
 from patentloom.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_rows, configured, grant_file, rows, run_sql
+from tests.odd_tables import BIBLIOGRAPHY, CITATION
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    grant_file,
+    make_store,
+    patent,
+    rows,
+    run_sql,
+)
 
 
 def under(nodes: list, path: str) -> list:
@@ -186,6 +198,16 @@ def test_citation_scores(spark, data_dir, no_broadcasts):
     assert_rows(queries.citation_score(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize(("days", "citations"), [(-1, 0), (0, 1), (1826, 1), (1827, 0)])
+def test_the_citation_window_includes_both_ends(spark, days, citations):
+    issued = (date(2010, 1, 1) + timedelta(days)).strftime("%Y%m%d")
+    content = BIBLIOGRAPHY.format(number="9", day=issued, parts=CITATION.format("1") * 2)
+    record = (1, 1, f"<us-patent-grant>{content}</us-patent-grant>")
+    records = local_rows(spark, [record], "file_no bigint, record_no int, record_xml string")
+    patents = make_store(spark, patents=[patent("1", "2010-01-01", "G")]).patents
+    assert impact_scores(patents, records).first()[-2:] == (citations, citations + 4)
+
+
 def test_loading_keeps_the_latest_issue_and_can_be_repeated(spark, data_dir, tmp_path):
     records = read_folder(spark, as_folder(data_dir, tmp_path / "xml"))
     warehouse = Warehouse(spark, str(tmp_path / "store"))

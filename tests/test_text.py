@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from math import hypot, log
 
@@ -10,6 +11,7 @@ from patentloom.text import classifier, queries
 from patentloom.text.evaluation import confusion_matrix
 from patentloom.text.keywords import keyword_trends
 from patentloom.text.model import load, predict, save
+from patentloom.text.terms import STOP_WORDS
 from tests.support import assert_rows, make_store, patent, rows, run_sql
 
 
@@ -104,6 +106,31 @@ def test_predictions_depend_on_the_whole_text_and_nothing_else(spark, tmp_path):
     assert scored(spark, load(spark, str(tmp_path)), *texts) == results
 
 
+def test_the_model_equals_a_dense_fit_by_plain_gradient_descent(spark, odd_dir):
+    examples = queries.classifier_training_split(spark, odd_dir)
+    training = examples.where("split = 'train'").collect()
+    found = [re.findall(r"\w\w+", row.abstract_text.lower()) for row in training]
+    vocabulary = sorted({term for terms in found for term in terms} - set(STOP_WORDS))
+    sections = sorted({row.cpc_section for row in training})
+
+    counts = np.array([[terms.count(term) for term in vocabulary] for terms in found])
+    features = counts * (1 + np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))))
+    features /= np.linalg.norm(features, axis=1, keepdims=True).clip(1e-9)
+    truth = np.array([[row.cpc_section == section for section in sections] for row in training])
+    weights = truth @ (len(truth) / len(sections) / truth.sum(axis=0))
+
+    slopes, intercepts = np.zeros((len(vocabulary), len(sections))), np.zeros(len(sections))
+    for _ in range(5000):
+        odds = np.exp(features @ slopes + intercepts)
+        chances = odds / odds.sum(axis=1, keepdims=True)
+        errors = (chances - truth) * weights[:, None]
+        slopes -= 0.01 * (features.T @ errors + slopes)
+        intercepts -= 0.01 * errors.sum(axis=0)
+
+    results = scored(spark, classifier.train(examples), *[row.abstract_text for row in training])
+    assert [result[-1] for result in results] == pytest.approx(chances.max(axis=1), abs=0.005)
+
+
 def test_the_model_learns_nothing_from_held_out_rows(spark):
     examples = classifier.labelled_examples(
         store_of(spark, *[("GH"[key % 2], f"word{key}") for key in range(20)])
