@@ -76,6 +76,8 @@ def compact_store(spark: SparkSession, store_dir: str) -> None:
 
 def bucket_store(spark: SparkSession, data_dir: str, database: str, buckets: int) -> None:
     """Copy a store into bucketed catalog tables, to be opened as catalog:<database>."""
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        raise RuntimeError("the copy would be forgotten at once; configure a lasting metastore")
     publish_bucketed(spark, open_store(spark, data_dir).read, database, buckets)
 
 

@@ -103,6 +103,11 @@ def test_streams_add_to_an_adopted_store(spark, sample_dir, tmp_path, run):
     assert "|inventor_id|nobody|1|" in run("store-integrity-audit --data-dir @/store --show 9999")
 
 
+def test_bucketing_needs_a_catalog_that_outlives_the_command(spark, odd_dir, caplog):
+    assert main(["bucket-store", "--data-dir", odd_dir, "--database", "x", "--buckets", "2"]) == 1
+    assert "metastore" in caplog.text
+
+
 @pytest.mark.parametrize(
     "line",
     [
