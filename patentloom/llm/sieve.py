@@ -1,0 +1,53 @@
+"""A bitmap of fixed size that tells, without a shuffle, which rows cannot have one of some keys."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from patentloom.operators.scratch import materialize
+
+# 4,096 pages of 256 words of 64 bits: the broadcast never exceeds 8 MiB.
+_PAGES, _WORDS = 1 << 12, 1 << 8
+
+
+class Sieve:
+    """One bit for the hash of each key.
+
+    It only spares work: an exact join or grouping must follow. As the keys grow past some tens of
+    millions, more and more other rows pass as well.
+    """
+
+    def __init__(self, keys: DataFrame, key: Column | str) -> None:
+        page, word, bit = _address(key)
+        masks = (
+            keys.groupBy(page.alias("page"), word.alias("word"))
+            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("mask"))
+            .groupBy("page")
+            .agg(F.map_from_entries(F.collect_list(F.struct("word", "mask"))).alias("masks"))
+        )
+        all_words = F.transform(
+            F.sequence(F.lit(0), F.lit(_WORDS - 1)),
+            lambda place: F.coalesce(F.try_element_at("masks", place), F.lit(0)),
+        )
+        pages = masks.select(F.col("page").alias("_sieve_page"), all_words.alias("_sieve_words"))
+        self._pages = materialize(pages, "sieve")
+
+    def passing(self, rows: DataFrame, key: Column | str) -> DataFrame:
+        """All rows that have one of the keys, and some others."""
+        return self._join(rows, key, "left_semi")
+
+    def failing(self, rows: DataFrame, key: Column | str) -> DataFrame:
+        """Exactly the rows that `passing` leaves out."""
+        return self._join(rows, key, "left_anti")
+
+    def _join(self, rows: DataFrame, key: Column | str, how: str) -> DataFrame:
+        page, word, bit = _address(key)
+        is_set = F.getbit(F.get("_sieve_words", word), bit) == 1
+        return rows.join(F.broadcast(self._pages), (page == F.col("_sieve_page")) & is_set, how)
+
+
+def _address(key: Column | str) -> tuple[Column, Column, Column]:
+    hashed = F.xxhash64(key)
+    return tuple(
+        F.shiftright(hashed, shift).bitwiseAND(count - 1).cast("int")
+        for shift, count in ((32, _PAGES), (8, _WORDS), (0, 64))
+    )
