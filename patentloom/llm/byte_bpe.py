@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from patentloom.llm.arrays import offsets_of
 from patentloom.llm.vocabulary import VocabularyFile, share_vocabulary
-from patentloom.llm.workers import by_bytes, on_all_cores, text_or_empty
+from patentloom.llm.workers import by_bytes, column_named, on_all_cores, text_or_empty
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +90,7 @@ def encode_texts(
     """
     vocabulary = share_vocabulary(docs.sparkSession, ranks_path)
     added = StructType.fromDDL("token_ids array<int>" + ", decoded binary" * also_decode)
-    others = docs.drop(text_col, *added.names)
+    others = docs.drop(text_col, *added.names).columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(vocabulary)
@@ -102,9 +102,11 @@ def encode_texts(
                 result = result.append_column("decoded", pa.array(map(tokenizer.decode, ids)))
             yield result
 
-    kept = [F.col("`" + name.replace("`", "``") + "`") for name in others.columns]
-    texts_first = docs.select(text_or_empty(text_col).alias(text_col), *kept)
-    return on_all_cores(texts_first).mapInArrow(encode, StructType([*others.schema, *added]))
+    # `mapInArrow` cannot take every column name, so the other columns travel under plain ones.
+    renamed = [column_named(name).alias(f"other_{place}") for place, name in enumerate(others)]
+    rows = on_all_cores(docs.select(text_or_empty(text_col).alias("text"), *renamed))
+    schema = StructType([*rows.drop("text").schema, *added])
+    return rows.mapInArrow(encode, schema).toDF(*others, *added.names)
 
 
 def decode_ids(rows: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:

@@ -18,7 +18,13 @@ from pyspark.sql import functions as F
 from patentloom.llm.markup import END, KIND_BITS, ROOT, TEXT, Page
 from patentloom.llm.templates import Template, TokenStats
 from patentloom.llm.urls import host_of
-from patentloom.llm.workers import by_bytes, on_all_cores, ship_library, text_or_empty
+from patentloom.llm.workers import (
+    by_bytes,
+    column_named,
+    on_all_cores,
+    ship_library,
+    text_or_empty,
+)
 from patentloom.operators.joins import lookup
 from patentloom.operators.scratch import materialize
 
@@ -120,7 +126,7 @@ def extract_main_text(
         texts = (_template(json.as_py()).main_text(Page(html.as_py())) for html, json in pairs)
         return pa.array(texts, pa.string(), size=len(htmls))
 
-    others = [f"`{name.replace('`', '``')}`" for name in pages.drop(html_col, "text").columns]
+    others = [column_named(name) for name in pages.drop(html_col, "text").columns]
     rows = on_all_cores(pages).select(
         F.struct(*others).alias("row"),
         F.col(id_col).alias("id"),

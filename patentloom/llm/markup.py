@@ -89,7 +89,7 @@ class Page:
         self._stack, self._open_tags = [_Open("", ROOT)], Counter()
         self._pieces, self._link_chars, self._links = [], 0, 0
 
-        parts = [*_MARKUP.split(html.removeprefix("﻿")), None, None, None, None]
+        parts = [*_MARKUP.split(html.removeprefix("\ufeff")), None, None, None, None]
         for text, _, is_end, tag, attributes in zip(*[iter(parts)] * 5, strict=True):
             if text:
                 self._text(text)

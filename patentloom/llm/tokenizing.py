@@ -30,8 +30,8 @@ _IDS = pa.list_(pa.int32())
 _LATIN_LETTERS = "".join(filter(re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]").match, map(chr, range(256))))
 _PROBES = (
     "One of the best, in the end. It's 3.14, or 1,000 (e.g. U.S.A.)... they'll go.\nNew line",
-    " a  b   c \n d\n\ne\r\nf\tg   h　 i ! ? ... 's 'S.\n\n- x;\n}\n ",
-    "ΟΔΟΣ ΟΔΟΣ. İ é ́ 東京 です。 😀 x ▁ y▁ <|endoftext|> <s> </s>, z ",
+    " a  b   c \n d\n\ne\r\nf\tg \u00a0 h\u3000 i ! ? ... 's 'S.\n\n- x;\n}\n ",
+    "ΟΔΟΣ ΟΔΟΣ. İ e\u0301 \u0301 東京 です。 😀 x ▁ y▁ <|endoftext|> <s> </s>, z ",
     f"{_LATIN_LETTERS} {_LATIN_LETTERS}, {' '.join(_LATIN_LETTERS)} camelCase",
     "",
     " ",
@@ -162,11 +162,14 @@ def _tokenizers_ways(content: bytes) -> tuple[Encode, list[tuple[Encode, str]]]:
 
 
 def _sentencepiece_ways(content: bytes) -> tuple[Encode, list[tuple[Encode, str]]]:
-    usual, bare = (SentencePieceProcessor(model_proto=content) for _ in range(2))
-    # The space that the library puts before a text must not go before each of its words.
-    bare.override_normalizer_spec(add_dummy_prefix=False)
-    whole = partial(usual.encode, num_threads=1)
-    return whole, [(whole, ""), (partial(bare.encode, num_threads=1), " ")]
+    processor = SentencePieceProcessor(model_proto=content)
+    whole, lone_space = partial(processor.encode, num_threads=1), [processor.piece_to_id("\u2581")]
+
+    def after_space(words: list[str]) -> list[list[int]]:
+        """The space that the library puts before a text stands in for each word's own."""
+        return [ids or lone_space for ids in whole([word[1:] for word in words])]
+
+    return whole, [(whole, ""), (after_space, " ")]
 
 
 @cache

@@ -32,6 +32,11 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def by_bytes(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch of texts into slices of about equal bytes."""
     return balanced(pc.binary_length(texts).to_numpy() + _ROW_BYTES, budget)
