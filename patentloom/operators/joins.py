@@ -1,9 +1,12 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patentloom.operators.scratch import materialize
 from patentloom.operators.sizes import input_bytes, is_small, shuffle_partitions
@@ -19,12 +22,29 @@ MAX_BROADCAST_ROWS = 10_000
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent values of `key`, as far as they occur thousands of times."""
+    """The most frequent values of `key`, as far as they occur thousands of times.
+
+    They are found once for each snapshot of the data and remembered.
+    """
     if is_small(rows):
         return []
+    values = rows.select(key)
+    return _frequent(_KeyColumn(values.semanticHash(), input_bytes(values), values.schema, values))
+
+
+@dataclass(frozen=True)
+class _KeyColumn:
+    plan_hash: int
+    size: int
+    schema: StructType
+    values: DataFrame = field(compare=False)
+
+
+@lru_cache(maxsize=64)
+def _frequent(column: _KeyColumn) -> list:
+    (key,) = column.values.columns
     frequent = (
-        rows.select(key)
-        .sample(SAMPLE_FRACTION, seed=0)
+        column.values.sample(SAMPLE_FRACTION, seed=0)
         .groupBy(key)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") >= MIN_SAMPLED_ROWS)
@@ -93,9 +113,11 @@ def matching(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataF
 
     The result holds at least the stored rows whose key is offered. The offered keys are written
     out first: Spark then sees their true size and, if it can broadcast them, scans the table
-    without shuffling it.
+    without shuffling it. Their range lets the scan of a sorted table skip most of its files.
     """
     if is_small(stored) or input_bytes(stored) < WORTH_NARROWING * input_bytes(offered):
         return stored
-    keys = materialize(offered.select(*key).distinct(), "keys")
-    return stored.join(keys, list(key), "left_semi")
+    bounds, ends = Observation(), [F.min(key[0]).alias("low"), F.max(key[0]).alias("high")]
+    keys = materialize(offered.select(*key).distinct().observe(bounds, *ends), "keys")
+    in_range = F.col(key[0]).between(F.lit(bounds.get["low"]), F.lit(bounds.get["high"]))
+    return stored.where(in_range).join(keys, list(key), "left_semi")

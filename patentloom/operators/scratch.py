@@ -5,10 +5,10 @@ the optimizer its true size.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +16,12 @@ from patentloom.operators.sizes import is_small
 from patentloom.sources import files
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, files.TemporaryFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder that lasts until the enclosing `scratch_scope`, or the application, ends."""
-    if scope := _scope.get():
-        return files.join(scope, f"{label}-{uuid.uuid4().hex}")
-    return files.TemporaryFolder(spark, _checkpoint_folder(spark), f"patentloom-{label}").path
+    return _new_folder(spark, label).path
 
 
 @contextmanager
@@ -40,12 +39,26 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows now, into a scratch table, and return that table."""
+def materialize(rows: DataFrame, label: str, replacing: DataFrame | None = None) -> DataFrame:
+    """Compute the rows now, into a scratch table, and return that table.
+
+    Args:
+        replacing: the table of an earlier iteration, to `discard` once the new one is written.
+    """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, label)
+    rows.write.mode("append").parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _folders[table] = folder
+    if replacing is not None:
+        discard(replacing)
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the files of a table that `materialize` returned. Any other is left alone."""
+    if folder := _folders.pop(table, None):
+        folder.remove()
 
 
 def reusable(rows: DataFrame, label: str) -> DataFrame:
@@ -53,6 +66,11 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, label)
 
 
+def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
+    parent = _scope.get() or _checkpoint_folder(spark)
+    return files.TemporaryFolder(spark, parent, f"patentloom-{label}")
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

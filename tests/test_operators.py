@@ -195,3 +195,18 @@ def test_for_each_lets_all_actions_end_before_it_raises(spark):
     with pytest.raises(ZeroDivisionError):
         for_each(spark, [0, 1, 2], lambda size: ended.append(2 // spark.range(size).count()))
     assert sorted(ended) == [1, 2]
+
+
+def test_hot_keys_are_found_once_for_a_snapshot(spark, skewed, no_broadcasts, tmp_path):
+    skewed.write.parquet(path := str(tmp_path / "table"))
+    first = hot_keys(spark.read.parquet(path), "key")
+    assert hot_keys(spark.read.parquet(path), "key") is first
+    skewed.withColumn("key", F.lit(-1).cast("long")).write.parquet(path, mode="append")
+    assert hot_keys(spark.read.parquet(path), "key") == [-1, *first]
+
+
+def test_an_iteration_removes_the_table_that_it_replaces(spark):
+    earlier = materialize(spark.range(3), "state")
+    file = Path(urlparse(earlier.inputFiles()[0]).path)
+    later = materialize(earlier.where("id > 0"), "state", replacing=earlier)
+    assert not file.exists() and rows(later) == [(1,), (2,)]
