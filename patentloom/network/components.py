@@ -35,7 +35,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         steps.append(materialize(_choose_leaders(arcs, hubs, len(steps)), "leaders"))
         merged = relabel(edges, steps[-1], hubs).where(F.col("src") != F.col("dst"))
         ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-        edges = materialize(merged.select(*ends).distinct(), "edges")
+        edges = materialize(merged.select(*ends).distinct(), "edges", replacing=edges)
     return final_labels(steps)
 
 

@@ -1,5 +1,7 @@
 """How many different partners each inventor has."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,30 +36,49 @@ def _one_each(arcs: DataFrame) -> DataFrame:
 
 
 def _with_crowds(arcs: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Count partners in crowds without listing them, and add the others from `arcs`.
+    """Count partners in crowds without listing their pairs, and add the others from `arcs`.
 
-    Inventors who are in exactly the same crowds form a circle. They all reach the same people, so
-    the union of their crowds is built once per circle, not once per inventor.
+    Partners in an inventor's largest crowd, their `home`, are only counted. Of their other crowds,
+    just the members outside that home are listed, and only once for each circle: the inventors who
+    are in exactly the same crowds.
     """
+    sizes = crowds.groupBy("patent_id").count()
     fingerprint = [F.bit_xor(F.xxhash64(F.lit(half), "patent_id")) for half in (1, 2)]
     circles = materialize(
-        crowds.groupBy("node").agg(F.concat_ws(":", *fingerprint).alias("circle")), "circles"
+        lookup(crowds, sizes, "patent_id", spread_by="node")
+        .groupBy("node", "known")
+        .agg(
+            F.concat_ws(":", *fingerprint).alias("circle"),
+            F.max_by("patent_id", F.struct("count", "patent_id")).alias("home"),
+        ),
+        "circles",
     )
-    circle_crowds = (
-        lookup(crowds, circles, "node", spread_by="patent_id")
-        .select("circle", "patent_id")
+    residents = crowds.withColumnRenamed("patent_id", "home").withColumn("value", F.lit(1))
+    at_home = partner_sums(in_blocks(residents, ["home", "node"]), "home")
+
+    other_crowds = (
+        lookup(crowds.drop("known"), circles, "node", spread_by="patent_id")
+        .where(F.col("patent_id") != F.col("home"))
+        .select("circle", "home", "patent_id")
         .distinct()
     )
-    reach = in_blocks(
-        lookup(crowds, circle_crowds, "patent_id", spread_by="node").drop("patent_id").distinct(),
-        ["circle", "node"],
+    outsiders = (
+        lookup(crowds, other_crowds.drop("circle").distinct(), "patent_id", spread_by="node")
+        .join(residents, ["home", "node"], "left_anti")
+        .join(other_crowds, ["home", "patent_id"])
+        .select("circle", "node", "known", F.lit(1).alias("value"))
+        .distinct()
     )
-    in_crowds = (
-        partner_sums(reach.withColumn("value", F.lit(1)), "circle")
-        .join(circles, ["circle", "node"], "left_semi")
-        .select("node", F.col("received").alias("partners"))
+    receivers = circles.drop("home").withColumn("value", F.lit(0))
+    reach = in_blocks(outsiders.unionByName(receivers), ["circle", "node"])
+    in_crowds = [
+        sums.join(circles, [group, "node"], "left_semi").selectExpr("node", "received AS partners")
+        for group, sums in (("home", at_home), ("circle", partner_sums(reach, "circle")))
+    ]
+
+    elsewhere = (
+        lookup(arcs, circles.withColumnRenamed("node", "src"), "src", "left", spread_by="dst")
+        .join(residents.withColumnRenamed("node", "dst"), ["home", "dst"], "left_anti")
+        .join(reach.withColumnRenamed("node", "dst"), ["circle", "dst"], "left_anti")
     )
-    elsewhere = lookup(
-        arcs, circles.withColumnRenamed("node", "src"), "src", "left", spread_by="dst"
-    ).join(reach.withColumnRenamed("node", "dst"), ["circle", "dst"], "left_anti")
-    return in_crowds.unionByName(_one_each(elsewhere))
+    return reduce(DataFrame.unionByName, [*in_crowds, _one_each(elsewhere)])

@@ -87,15 +87,24 @@ def team_edges(teams: DataFrame) -> DataFrame:
     )
 
 
+def partnered(members: DataFrame) -> DataFrame:
+    """The members who have a partner in their team, with its first stored inventor as `src`."""
+    members = reusable(members, "members")
+    centres = (
+        members.groupBy("patent_id")
+        .agg(F.min(F.when(F.col("known"), F.col("node"))).alias("src"), F.max("node").alias("last"))
+        .where(F.col("src") < F.col("last"))
+    )
+    return lookup(members, centres, "patent_id", spread_by="node").where("node >= src").drop("last")
+
+
 def star_edges(members: DataFrame) -> DataFrame:
     """Only the edges of each team's first stored inventor, who is a partner of all who have one.
 
     They connect exactly what all of the team's edges connect, with one edge per member.
     """
-    members = reusable(members, "members")
-    centres = members.where("known").groupBy("patent_id").agg(F.min("node").alias("src"))
     return (
-        lookup(members, centres, "patent_id", spread_by="node")
+        partnered(members)
         .where(F.col("node") > F.col("src"))
         .groupBy("src", F.col("node").alias("dst"))
         .agg(F.count("*").alias("weight"))

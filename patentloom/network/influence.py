@@ -32,7 +32,7 @@ def pagerank(
     arc_lists = materialize(_arc_lists(arcs, nodes), "arc-lists")
 
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.withColumn("pagerank", F.lit(even_share))
+    scores, saved = nodes.withColumn("pagerank", F.lit(even_share)), None
     for iteration in range(1, iterations + 1):
         scores = (
             _handed_on(scores, arc_lists, crowds)
@@ -46,7 +46,7 @@ def pagerank(
         )
         # With crowds the scores are read several times, so each iteration gets a plan of its own.
         if crowds is not None or iteration % ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores, "scores")
+            scores = saved = materialize(scores, "scores", replacing=saved)
     return network.named(scores).select("inventor_id", "pagerank")
 
 

@@ -11,6 +11,7 @@ from patentloom.network.communities import communities
 from patentloom.network.components import components
 from patentloom.network.degrees import degrees
 from patentloom.network.partnerships import between_inventors
+from patentloom.operators.running import in_blocks
 from patentloom.store.tables import open_store
 from tests.support import assert_rows, make_store, rows
 
@@ -104,31 +105,62 @@ def test_components_follow_long_chains(spark, no_broadcasts):
     assert rows(result.select("component_size").distinct()) == [(701,), (800,), (1501,)]
 
 
-@pytest.mark.parametrize("crowd_size", [4, 200])
-def test_a_hub_does_not_merge_the_groups_it_works_with(spark, no_broadcasts, crowd_size):
+def test_teams_that_overlap_a_huge_one_cost_rows_in_proportion(spark, monkeypatch):
+    def rows_written(size: int) -> int:
+        random, people, written = Random(0), [f"i{number}" for number in range(size)], []
+        store = network_of(spark, [people, *[random.sample(people, 21) for _ in range(size // 7)]])
+        with monkeypatch.context() as patch:
+            patch.setattr(
+                "patentloom.network.degrees.in_blocks",
+                lambda table, order: written.append(table.count()) or in_blocks(table, order),
+            )
+            assert rows(degrees(store, crowd_size=20).select("degree").distinct()) == [(size - 1,)]
+        return sum(written)
+
+    assert rows_written(1400) < 2.2 * rows_written(700)
+
+
+def test_a_hub_does_not_merge_the_groups_it_works_with(spark, no_broadcasts):
     groups = [[f"{name}{number}" for number in range(5)] for name in "abcdefgh"]
     store = network_of(spark, groups * 4 + [["hub", group[0]] for group in groups])
     found = defaultdict(set)
-    for row in communities(store, crowd_size=crowd_size).collect():
+    for row in communities(store).collect():
         found[row.community_id].add(row.inventor_id)
     assert sorted(sorted(members - {"hub"}) for members in found.values()) == groups
 
 
-def test_communities_of_the_sample_are_modular(spark, sample_dir):
-    store = open_store(spark, sample_dir)
+def converged_modularity(store) -> tuple[float, float]:
+    """The communities' modularity, and the largest one's share. No two may gain by merging."""
     partners, result = partners_in(store), communities(store).collect()
     community = {row.inventor_id: row.community_id for row in result}
     sizes = Counter(community.values())
     assert community.keys() == partners.keys()
     assert all(row.community_size == sizes[row.community_id] for row in result)
 
-    inside, volumes = 0, Counter()
+    between, volumes = Counter(), Counter()
     for node, others in partners.items():
         volumes[community[node]] += others.total()
-        inside += sum(n for other, n in others.items() if community[other] == community[node])
-    by_chance = sum((volume / volumes.total()) ** 2 for volume in volumes.values())
-    assert inside / volumes.total() - by_chance > 0.75
-    assert max(sizes.values()) < len(partners) / 3
+        for other, weight in others.items():
+            between[community[node], community[other]] += weight
+    total = volumes.total()
+
+    def surplus(a: str, b: str) -> float:
+        return between[a, b] / total - volumes[a] * volumes[b] / total**2
+
+    assert all(surplus(a, b) < 1e-3 for a, b in between if a != b)
+    return sum(surplus(a, a) for a in volumes), max(sizes.values()) / len(partners)
+
+
+def test_communities_of_the_sample_are_modular(spark, sample_dir):
+    modularity, largest_share = converged_modularity(open_store(spark, sample_dir))
+    assert modularity > 0.77 and largest_share < 1 / 3
+
+
+@pytest.mark.parametrize("size", [3, 200, 201])
+def test_a_team_of_any_size_is_not_split_for_the_worse(spark, size):
+    team = [f"member{number}" for number in range(size)]
+    store = network_of(spark, [team, *[[member, f"partner of {member}"] for member in team]])
+    assert converged_modularity(store)[0] >= 0
 
 
 @pytest.mark.parametrize("algorithm", [degrees, components, influence.pagerank, communities])
