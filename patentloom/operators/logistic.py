@@ -12,7 +12,6 @@ from functools import partial
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from patentloom.operators import softmax
 from patentloom.operators.scratch import materialize
@@ -48,40 +47,35 @@ def fit_logistic(
         rows: with `label`, `weight`, and a sparse vector as the arrays `indices` and `values`.
         tolerance: training ends when an iteration improves the objective by less than this share.
     """
-    rows = materialize(rows, "vectors")
-    batches = materialize(rows.mapInArrow(softmax.packed, _BYTES), "batches")
-    tasks = min(shuffle_partitions(rows), input_bytes(batches) // MIN_BYTES_PER_TASK + 1)
+    packs = materialize(rows.mapInArrow(softmax.packed, _BYTES), "batches")
+    tasks = min(shuffle_partitions(rows), input_bytes(packs) // MIN_BYTES_PER_TASK + 1)
     penalties = np.tile(np.append(np.full(features, penalty), 0.0), classes)
+    # The cached copy saves decoding in every pass; a lost part of it is read from the table again.
+    batches = packs.coalesce(tasks).persist()
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        gradient = partial(softmax.gradient_of_packed, coefficients=point.reshape(classes, -1))
-        sums = batches.coalesce(tasks).mapInArrow(gradient, _BYTES)
+    def total_of(measure: Callable, parameters: object) -> np.ndarray:
+        shared = rows.sparkSession.sparkContext.broadcast(parameters)
+        sums = batches.mapInArrow(partial(softmax.sum_over_packed, measure, shared), _BYTES)
         if tasks > MAX_COLLECTED_GRADIENTS:
             fewer = sums.repartition(MAX_COLLECTED_GRADIENTS)
-            sums = fewer.mapInArrow(softmax.sum_of_gradients, _BYTES)
+            sums = fewer.mapInArrow(softmax.sum_of_sums, _BYTES)
         total = sum(np.frombuffer(row.bytes) for row in sums.collect())
+        shared.destroy()
+        return total
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        total = total_of(softmax.loss_and_gradient, point.reshape(classes, -1))
         return total[0] + _dot(penalties, point**2) / 2, total[1:] + penalties * point
 
-    curvature = np.tile(_weighted_squares(rows, features), classes) / classes + penalties
-    optimum = _minimize(objective, curvature, max_iterations, tolerance)
+    try:
+        squares = total_of(softmax.weighted_squares, features)
+        curvature = np.tile(squares, classes) / classes + penalties
+        optimum = _minimize(objective, curvature, max_iterations, tolerance)
+    finally:
+        batches.unpersist()
     return optimum.reshape(classes, features + 1)
 
 
-def _weighted_squares(rows: DataFrame, features: int) -> np.ndarray:
-    """Each feature's weighted sum of squares, and then the intercept's."""
-    entries = F.arrays_zip(
-        F.array_append("indices", features).alias("feature"),
-        F.array_append("values", 1.0).alias("value"),
-    )
-    sums = (
-        rows.select("weight", F.inline(entries))
-        .groupBy("feature")
-        .agg(F.sum(F.col("weight") * F.col("value") ** 2).alias("squares"))
-        .toArrow()
-    )
-    return np.bincount(sums["feature"].to_numpy(), sums["squares"].to_numpy(), features + 1)
-
-
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     curvature: np.ndarray,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.operators.joins import lookup
-from patentloom.operators.scratch import reusable
+from patentloom.operators.scratch import materialize, reusable
 
 BLOCK_BITS = 16
 
@@ -36,6 +36,7 @@ def flag_stratified(rows: DataFrame, stratum: str, key: str, share: float, seed:
         .select(stratum, F.col("draw").alias("last_draw"))
     )
     sampled = F.coalesce(draw <= F.col("last_draw"), F.lit(False))
-    return lookup(rows, reusable(last_draws, "last-draws"), stratum, "left", spread_by=key).select(
+    limits = materialize(last_draws, "last-draws")
+    return lookup(rows, limits, stratum, "left", spread_by=key).select(
         *rows.columns, sampled.alias("sampled")
     )

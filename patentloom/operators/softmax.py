@@ -3,10 +3,11 @@
 Coefficients have one row per class and one column per feature, plus a last for the intercept.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 
 # Parquet buffers a hundred values before it checks their size, so each must stay near a megabyte.
 _ROWS_PER_PACK = 1000
@@ -37,6 +38,13 @@ def loss_and_gradient(batch: pa.RecordBatch, coefficients: np.ndarray) -> np.nda
     return np.concatenate([[-(weight * logs[truth]).sum()], *gradient])
 
 
+def weighted_squares(batch: pa.RecordBatch, features: int) -> np.ndarray:
+    """Each feature's weighted sum of squares, and then the intercept's."""
+    weight = batch["weight"].to_numpy()
+    row, feature, value = _entries(batch["indices"], batch["values"])
+    return np.append(np.bincount(feature, weight[row] * value**2, features), weight.sum())
+
+
 def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches as single `bytes` values, which Spark can store and hand back without converting."""
     for batch in batches:
@@ -47,16 +55,16 @@ def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"bytes": [stream.getvalue().to_pybytes()]})
 
 
-def gradient_of_packed(
-    rows: Iterable[pa.RecordBatch], coefficients: np.ndarray
+def sum_over_packed(
+    measure: Callable, parameters: Broadcast, rows: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The sum of `loss_and_gradient` over packed batches, as one `bytes` value."""
+    """The sum of `measure(batch, parameters)` over packed batches, as one `bytes` value."""
     batches = (batch for value in _values(rows) for batch in pa.ipc.open_stream(value))
-    return _summed(loss_and_gradient(batch, coefficients) for batch in batches)
+    return _summed(measure(batch, parameters.value) for batch in batches)
 
 
-def sum_of_gradients(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Several results of `gradient_of_packed` added up into one."""
+def sum_of_sums(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Several results of `sum_over_packed` added up into one."""
     return _summed(map(np.frombuffer, _values(rows)))
 
 

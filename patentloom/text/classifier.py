@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from patentloom.functions.text import has_text, is_filled
 from patentloom.operators.logistic import fit_logistic
 from patentloom.operators.sampling import flag_stratified
-from patentloom.operators.scratch import materialize, reusable, scratch_scope
+from patentloom.operators.scratch import reusable, scratch_scope
 from patentloom.operators.sizes import for_all_cores
 from patentloom.store.tables import Store
 from patentloom.text import vectors
 from patentloom.text.model import SectionModel, load, predict, save
+from patentloom.text.stop_words import STOP_WORDS
 from patentloom.text.terms import (
     ANY_DOCUMENT,
-    STOP_WORDS,
     inverse_document_frequency,
     term_statistics,
     terms_of,
@@ -29,8 +29,6 @@ VOCABULARY_SIZE = 10_000
 MAX_ITERATIONS = 1000
 # C: the weight of the summed loss against half the squared length of the coefficients.
 INVERSE_PENALTY = 1.0
-# Every task holds a coefficient for each section and term, so their number must stay in bounds.
-MAX_SECTIONS = 200
 
 
 class NoExamplesError(ValueError):
@@ -53,15 +51,20 @@ def train(examples: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Sectio
     texts = for_all_cores(examples.where(F.col("split") == "train"))
     documents = texts.select("cpc_section", terms_of("abstract_text").alias("terms"))
     with scratch_scope(examples.sparkSession):
-        return _fit(materialize(documents, "documents"), stop_words)
+        return _fit(documents, stop_words)
 
 
-def load_or_train(spark: SparkSession, store: Store, model_dir: str) -> SectionModel | None:
-    """The saved model, or else a new one, which is saved; None if there is nothing to learn."""
+def load_or_train(
+    spark: SparkSession, store: Store, model_dir: str, stop_words: Sequence[str] = STOP_WORDS
+) -> SectionModel | None:
+    """The saved model, or else a new one, which is saved; None if there is nothing to learn.
+
+    A saved model keeps the stop words that it was trained with.
+    """
     model = load(spark, model_dir)
     if model is None:
         try:
-            model = train(labelled_examples(store))
+            model = train(labelled_examples(store), stop_words)
         except NoExamplesError:
             return None
         save(spark, model, model_dir)
@@ -96,11 +99,9 @@ def _fit(documents: DataFrame, stop_words: Sequence[str]) -> SectionModel:
 
 def _section_sizes(documents: DataFrame) -> dict[str, int]:
     counts = documents.groupBy("cpc_section").count().orderBy("cpc_section")
-    sizes = dict(counts.limit(MAX_SECTIONS + 1).collect())
+    sizes = dict(counts.collect())
     if not sizes:
         raise NoExamplesError("no patent has both a section and an abstract to learn from")
-    if len(sizes) > MAX_SECTIONS:
-        raise ValueError(f"the examples have more than {MAX_SECTIONS} different sections")
     return sizes
 
 

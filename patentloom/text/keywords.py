@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from patentloom.operators.sizes import for_all_cores
 from patentloom.store.selection import DEFAULT_SELECTION, Selection, filed_patents, invented_in
 from patentloom.store.tables import Store
+from patentloom.text.stop_words import STOP_WORDS
 from patentloom.text.terms import (
     ANY_DOCUMENT,
-    STOP_WORDS,
     inverse_document_frequency,
     term_statistics,
     terms_of,

@@ -1,6 +1,8 @@
 """The fitted section classifier: saving it, loading it and predicting with it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +14,11 @@ from pyspark.sql.types import ArrayType
 from patentloom.functions.text import has_text
 from patentloom.operators import softmax
 from patentloom.operators.actions import local_rows
+from patentloom.operators.scratch import scratch_folder
 from patentloom.schemas import DOUBLE, INT, TEXT, declare
 from patentloom.sources.warehouse import Warehouse
 from patentloom.text import vectors
+from patentloom.text.stop_words import STOP_WORDS, stop_list
 from patentloom.text.terms import terms_of
 
 # A saved model is two small tables. A term has one coefficient per section, in order of `place`.
@@ -38,6 +42,13 @@ class SectionModel:
     coefficients: np.ndarray
 
 
+def temporary_model_dir(
+    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS
+) -> str:
+    """The folder in which this session keeps the classifier of one store and stop list."""
+    return _session_folder(spark, data_dir, frozenset(stop_list(stop_words)))
+
+
 def save(spark: SparkSession, model: SectionModel, model_dir: str) -> None:
     """Make the model the folder's current one. The earlier one serves until this is complete."""
     *per_term, intercepts = model.coefficients.T.tolist()
@@ -78,12 +89,12 @@ def predict(model: SectionModel | None, rows: DataFrame, text: str) -> DataFrame
             {"predicted_section": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         )
     sections, vocabulary = pa.array(model.sections), pa.array(model.vocabulary, pa.string())
-    idf, coefficients = model.idf, model.coefficients
+    idf, coefficients = model.idf, rows.sparkSession.sparkContext.broadcast(model.coefficients)
 
     @F.arrow_udf("section string, probability double")
     def most_probable(terms: pa.Array) -> pa.Array:
         indices, values = vectors.unit_vectors(terms, vocabulary, idf)
-        logs = softmax.log_probabilities(indices, values, coefficients)
+        logs = softmax.log_probabilities(indices, values, coefficients.value)
         best = [sections.take(logs.argmax(axis=0)), pa.array(np.exp(logs.max(axis=0)))]
         return pa.StructArray.from_arrays(best, ["section", "probability"])
 
@@ -93,3 +104,8 @@ def predict(model: SectionModel | None, rows: DataFrame, text: str) -> DataFrame
         F.when(usable, F.col("_best.section")).alias("predicted_section"),
         F.when(usable, F.col("_best.probability")).otherwise(0.0).alias("confidence"),
     )
+
+
+@cache
+def _session_folder(spark: SparkSession, *identity: object) -> str:
+    return scratch_folder(spark, "model")

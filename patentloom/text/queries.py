@@ -1,26 +1,27 @@
 """Ready-made text analyses of the store at a location.
 
 The classifier is kept in `model_dir`. Without one, it is kept for as long as the application runs.
+`stop_words` are words, or the name of a list: "basic" or "english".
 """
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patentloom.operators.scratch import materialize, scratch_folder
 from patentloom.store.selection import DEFAULT_SELECTION, FEATURED_SELECTION, Selection
 from patentloom.store.tables import open_store
 from patentloom.text import classifier, keywords
 from patentloom.text.evaluation import confusion_matrix
-from patentloom.text.model import predict, save
-from patentloom.text.terms import STOP_WORDS
+from patentloom.text.model import predict, save, temporary_model_dir
+from patentloom.text.stop_words import ENGLISH_STOP_WORDS, STOP_WORDS
+from patentloom.text.terms import vocabulary
 
 
-@cache
-def temporary_model_dir(spark: SparkSession, data_dir: str) -> str:
-    """The folder in which this session keeps the classifier of one store."""
-    return scratch_folder(spark, "model")
+def abstract_vocabulary(
+    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = ENGLISH_STOP_WORDS
+) -> DataFrame:
+    """Every term of the abstracts, and which of them a stop list keeps out of the analyses."""
+    return vocabulary(open_store(spark, data_dir).abstracts, stop_words)
 
 
 def keyword_trends(
@@ -34,10 +35,13 @@ def keyword_trends(
 
 
 def keyword_trends_filtered(
-    spark: SparkSession, data_dir: str, selection: Selection = FEATURED_SELECTION
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = FEATURED_SELECTION,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """The leading keywords among the patents of the featured countries and sections."""
-    return keyword_trends(spark, data_dir, selection)
+    return keyword_trends(spark, data_dir, selection, stop_words)
 
 
 def classifier_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,28 +49,40 @@ def classifier_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifier.labelled_examples(open_store(spark, data_dir))
 
 
-def classifier_train(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def classifier_train(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
     """Train and save the section classifier, and return its prediction for every example."""
-    examples = materialize(classifier.labelled_examples(open_store(spark, data_dir)), "split")
-    model = classifier.train(examples)
-    save(spark, model, model_dir or temporary_model_dir(spark, data_dir))
+    examples = classifier.labelled_examples(open_store(spark, data_dir))
+    model = classifier.train(examples, stop_words)
+    save(spark, model, model_dir or temporary_model_dir(spark, data_dir, stop_words))
     return predict(model, examples, "abstract_text").drop("abstract_text", "has_text")
 
 
 def classifier_confusion(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """The saved classifier's confusion matrix and accuracy on the held-out abstracts."""
     store = open_store(spark, data_dir)
-    model_dir = model_dir or temporary_model_dir(spark, data_dir)
-    model = classifier.load_or_train(spark, store, model_dir)
+    model_dir = model_dir or temporary_model_dir(spark, data_dir, stop_words)
+    model = classifier.load_or_train(spark, store, model_dir, stop_words)
     return confusion_matrix(model, classifier.labelled_examples(store))
 
 
 def classify_missing_sections(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """A proposed section, with its confidence, for each stored patent that has none."""
     store = open_store(spark, data_dir)
-    model_dir = model_dir or temporary_model_dir(spark, data_dir)
-    return classifier.missing_sections(store, classifier.load_or_train(spark, store, model_dir))
+    model_dir = model_dir or temporary_model_dir(spark, data_dir, stop_words)
+    model = classifier.load_or_train(spark, store, model_dir, stop_words)
+    return classifier.missing_sections(store, model)

@@ -1,4 +1,6 @@
-"""The keyword queries restated in DuckDB SQL, as a second opinion for the tests."""
+"""The term queries restated in DuckDB SQL, as a second opinion for the tests."""
+
+from patentloom.text.stop_words import ENGLISH_STOP_WORDS
 
 
 def _keyword_trends(condition: str) -> str:
@@ -40,3 +42,13 @@ KEYWORD_TRENDS_FILTERED = _keyword_trends(
     )
     """
 )
+
+ABSTRACT_VOCABULARY = rf"""
+SELECT term, count(*) AS occurrences, count(DISTINCT document) AS document_count,
+       term IN {ENGLISH_STOP_WORDS} AS is_stop_word
+FROM (
+    SELECT document, unnest(regexp_extract_all(text, '[\p{{L}}\p{{N}}_]{{2,}}')) AS term
+    FROM (SELECT row_number() OVER () AS document, lower(abstract_text) AS text FROM g_abstract)
+)
+GROUP BY term
+"""

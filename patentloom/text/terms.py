@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.text import WORD_CHARACTER
 from patentloom.operators.frequencies import item_counts
+from patentloom.operators.sizes import for_all_cores
+from patentloom.text.stop_words import ENGLISH_STOP_WORDS, STOP_WORDS, stop_list
 
 # A term is a whole run of at least two word characters in the lower-cased text.
 TERM_PATTERN = WORD_CHARACTER + "{2,}"
 
-# English function words that say nothing about an invention.
-STOP_WORDS = tuple("an and are as at be by for from in is of on or that the to which with".split())
-
 # No term is empty, so the empty text can stand for "any document" when documents are counted.
 ANY_DOCUMENT = ""
 
@@ -35,7 +34,16 @@ def term_statistics(
     """
     counts = item_counts(documents, F.array_append("terms", ANY_DOCUMENT), within)
     return counts.withColumnsRenamed({"item": "term", "rows": "documents"}).where(
-        ~F.col("term").isin([word.lower() for word in stop_words if word])
+        ~F.col("term").isin(stop_list(stop_words))
+    )
+
+
+def vocabulary(abstracts: DataFrame, stop_words: Sequence[str] = ENGLISH_STOP_WORDS) -> DataFrame:
+    """Every term of the abstracts, with its frequencies and whether it is a stop word."""
+    texts = for_all_cores(abstracts.select("abstract_text").dropna())
+    counts = item_counts(texts, terms_of("abstract_text"))
+    return counts.toDF("term", "occurrences", "document_count").withColumn(
+        "is_stop_word", F.col("term").isin(stop_list(stop_words))
     )
 
 

@@ -5,13 +5,14 @@ from math import hypot, log
 import numpy as np
 import pytest
 
+from patentloom.operators import scratch
 from patentloom.operators.actions import local_rows
 from patentloom.store.tables import open_store
 from patentloom.text import classifier, queries
 from patentloom.text.evaluation import confusion_matrix
 from patentloom.text.keywords import keyword_trends
 from patentloom.text.model import load, predict, save
-from patentloom.text.terms import STOP_WORDS
+from patentloom.text.stop_words import ENGLISH_STOP_WORDS, STOP_WORDS
 from tests.support import assert_rows, make_store, patent, rows, run_sql
 
 
@@ -157,3 +158,34 @@ def test_without_examples_nothing_is_predicted(spark, empty_dir, tmp_path):
     model = classifier.load_or_train(spark, open_store(spark, empty_dir), str(tmp_path))
     unclassified = classifier.missing_sections(store_of(spark, (None, "rotor")), model)
     assert rows(unclassified) == [("0", True, None, 0.0)]
+
+
+def test_the_number_of_sections_is_not_limited(spark, tmp_path):
+    examples = [(f"S{n}", f"device topic{n}") for n in range(250)] * 5
+    store = store_of(spark, *examples, (None, "topic7"))
+    model = classifier.load_or_train(spark, store, str(tmp_path))
+    matrix = confusion_matrix(model, classifier.labelled_examples(store))
+    assert (matrix.count(), matrix.first().accuracy) == (250 * 250, 1.0)
+    assert classifier.missing_sections(store, model).first().predicted_section == "S7"
+
+
+def test_training_writes_the_texts_once_and_their_vectors_once(spark, monkeypatch, no_broadcasts):
+    written, make_folder = [], scratch._new_folder
+    monkeypatch.setattr(
+        scratch, "_new_folder", lambda *given: written.append(given[1]) or make_folder(*given)
+    )
+    classifier.train(classifier.labelled_examples(store_of(spark, ("A", "rotor"), ("B", "wafer"))))
+    assert [label for label in written if not label.startswith("last-")] == ["examples", "batches"]
+
+
+def test_the_full_stop_list_is_a_choice_of_the_text_queries(spark, odd_dir, tmp_path):
+    stop_words = set(ENGLISH_STOP_WORDS)
+    assert len(stop_words) >= 300 and not {"method", "device", "data", "battery"} & stop_words
+    assert {*STOP_WORDS, "one", "may", "each", "first", "such", "when", "wherein"} < stop_words
+
+    store = store_of(spark, ("A", "one rotor wherein"), ("B", "one wafer"))
+    assert "one" in classifier.train(classifier.labelled_examples(store)).vocabulary
+    model = classifier.load_or_train(spark, store, str(tmp_path), "english")
+    assert sorted(model.vocabulary) == ["rotor", "wafer"]
+    every_term = [row.term for row in queries.abstract_vocabulary(spark, odd_dir).collect()]
+    assert queries.keyword_trends_filtered(spark, odd_dir, stop_words=every_term).isEmpty()
