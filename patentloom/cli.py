@@ -21,6 +21,7 @@ from patentloom.store import queries as store
 from patentloom.store.selection import Selection
 from patentloom.streaming import commands as streams
 from patentloom.text import queries as text
+from patentloom.text.stop_words import NAMED_LISTS
 
 logger = logging.getLogger(__name__)
 
@@ -43,11 +44,14 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "years": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST")},
     "countries": {"nargs": "*", "help": "country codes; with none, nothing is filtered"},
     "sections": {"nargs": "*", "help": "section letters; with none, nothing is filtered"},
+    "patent_ids": {"nargs": "*", "help": "patents to delete"},
+    "inventor_ids": {"nargs": "*", "help": "inventors to delete"},
+    "company_ids": {"nargs": "*", "help": "owners to delete"},
     "limit": {"type": int, "help": "how many to list"},
     "lag_years": {"type": int},
     "text": {"help": "the text to search for"},
     "texts": {"nargs": "+"},
-    "stop_words": {"nargs": "*"},
+    "stop_words": {"nargs": "*", "help": "words, or the name of a list: basic or english"},
     "markers": {"nargs": "*", "help": "texts that stand for a missing value"},
     "tab_separated": {"action": "store_true", "help": "files are tab-separated, not Parquet"},
     "every": {"help": "keep running, and look for files this often, such as '5 minutes'"},
@@ -110,6 +114,8 @@ def _parameters(command: Callable) -> dict[str, inspect.Parameter]:
 def _value(name: str, options: argparse.Namespace) -> Any:
     if name == "selection":
         return Selection(YearRange(*options.years), options.countries, options.sections)
+    if name == "stop_words":
+        return NAMED_LISTS.get(" ".join(options.stop_words), options.stop_words)
     return YearRange(*options.years) if name == "years" else getattr(options, name)
 
 

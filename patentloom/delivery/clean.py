@@ -17,6 +17,7 @@ from patentloom.functions.dates import REPORTING_YEARS, YearRange, iso_date
 from patentloom.functions.text import null_if_empty, or_default, strip
 from patentloom.operators.dedupe import first_per_key, has_key, last_per_key
 from patentloom.schemas import Table, TableReader
+from patentloom.sources.delimited import line_order, line_place
 
 # Placeholders for values that a line lacks.
 UNKNOWN_TITLE = "Unknown Title"
@@ -38,9 +39,9 @@ SOURCES = {
 def patent_facts(lines: DataFrame, choose: Callable[..., DataFrame] = first_per_key) -> DataFrame:
     """What the patent lines alone tell: all but the section, and the chosen line's line_no."""
     chosen = choose(
-        lines.select("patent_id", "line_no", "patent_date", "patent_title"),
+        lines.select("patent_id", *line_place(lines), "patent_date", "patent_title"),
         ["patent_id"],
-        "line_no",
+        line_order(lines),
         count_as="lines",
     )
     nothing = F.lit(None).cast("string")
@@ -59,10 +60,11 @@ def patent_facts(lines: DataFrame, choose: Callable[..., DataFrame] = first_per_
 
 def first_sections(code_lines: DataFrame) -> DataFrame:
     """Each patent's section: that of its first code line that has the field."""
+    first = F.min_by("cpc_section", line_order(code_lines))
     return (
         code_lines.where(F.col("cpc_section").isNotNull())
         .groupBy("patent_id")
-        .agg(null_if_empty(F.min_by("cpc_section", "line_no")).alias("cpc_section"))
+        .agg(null_if_empty(first).alias("cpc_section"))
     )
 
 
@@ -74,14 +76,15 @@ def patents(
 
 
 def inventors(lines: DataFrame) -> DataFrame:
-    """Inventors with the name and standard country of their first line."""
+    """Inventors with the name and standard country of their first line, whose place is `origin`."""
     identified = lines.withColumn("inventor_id", inventor_id()).drop("patent_id")
     name = names.person_name("disambig_inventor_name_first", "disambig_inventor_name_last")
-    return first_per_key(identified, ["inventor_id"], "line_no", count_as="lines").select(
+    return _first_lines(identified, "inventor_id").select(
         "inventor_id",
         or_default(name, UNKNOWN_INVENTOR).alias("full_name"),
         names.standard_country("location_id").alias("country"),
         "lines",
+        line_order(lines).alias("origin"),
     )
 
 
@@ -94,8 +97,11 @@ def companies(lines: DataFrame) -> DataFrame:
             "disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last"
         ),
     )
-    return first_per_key(identified, ["company_id"], "line_no", count_as="lines").select(
-        "company_id", names.company_name(name).alias("company_name"), "lines"
+    return _first_lines(identified, "company_id").select(
+        "company_id",
+        names.company_name(name).alias("company_name"),
+        "lines",
+        line_order(lines).alias("origin"),
     )
 
 
@@ -111,7 +117,7 @@ def patent_companies(lines: DataFrame) -> DataFrame:
 
 def abstracts(lines: DataFrame) -> DataFrame:
     """The whole text of each patent's first line; null if that line has none."""
-    return first_per_key(lines, ["patent_id"], "line_no", count_as="lines").select(
+    return _first_lines(lines, "patent_id").select(
         "patent_id", null_if_empty(strip("patent_abstract")).alias("abstract_text"), "lines"
     )
 
@@ -162,3 +168,7 @@ def inventor_id() -> Column:
 
 def company_id() -> Column:
     return F.coalesce("assignee_id", F.lit(UNKNOWN_COMPANY_ID))
+
+
+def _first_lines(lines: DataFrame, key: str) -> DataFrame:
+    return first_per_key(lines, [key], line_order(lines), count_as="lines")

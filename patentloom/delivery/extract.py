@@ -7,11 +7,12 @@ from patentloom.functions.dates import REPORTING_YEARS, YearRange, iso_date
 from patentloom.functions.text import is_filled, unquote
 from patentloom.operators.joins import lookup
 from patentloom.schemas import RAW_PATENTS, Table, TableReader
+from patentloom.sources.delimited import line_place
 
 
 def fields_of(lines: DataFrame) -> list[str]:
     """The columns that come from the file's fields."""
-    return [column for column in lines.columns if column != "line_no"]
+    return [column for column in lines.columns if column not in line_place(lines)]
 
 
 def unquote_fields(lines: DataFrame) -> DataFrame:

@@ -11,17 +11,18 @@ from patentloom.operators.dedupe import has_key
 from patentloom.operators.joins import lookup
 from patentloom.operators.scratch import reusable
 from patentloom.schemas import INVENTORS, PATENT_INVENTORS, RAW_CPC, RAW_PATENTS, TableReader
+from patentloom.sources.delimited import line_order
 from patentloom.store.selection import country_hits
 from patentloom.store.tables import Store
 
 
 def patent_years(delivery: TableReader, years: YearRange = REPORTING_YEARS) -> DataFrame:
     """Each valid patent with the year of its first line that is dated in the range."""
+    lines = kept_lines(delivery, RAW_PATENTS, years)
     return (
-        kept_lines(delivery, RAW_PATENTS, years)
-        .where(is_filled("patent_id"))
+        lines.where(is_filled("patent_id"))
         .groupBy("patent_id")
-        .agg(F.min_by(F.year(iso_date("patent_date")), "line_no").alias("year"))
+        .agg(F.min_by(F.year(iso_date("patent_date")), line_order(lines)).alias("year"))
     )
 
 

@@ -37,15 +37,24 @@ def read_delivery(spark: SparkSession, input_dir: str) -> dict[Table, DataFrame]
     return delivery
 
 
-def open_delivery(spark: SparkSession, folder: str) -> TableReader:
+def present_extracts(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
     """The unquoted lines of a folder's `raw_*` Parquet tables, or else its tab-separated files."""
-    if any(parquet.has_table(spark, folder, extract) for extract in schemas.EXTRACTS):
-        return cache(lambda extract: unquote_fields(parquet.read_table(spark, folder, extract)))
-    present = read_delivery(spark, folder)
+    landed = [table for table in schemas.EXTRACTS if parquet.has_table(spark, folder, table)]
+    if not landed:
+        return read_delivery(spark, folder)
+    return {table: unquote_fields(parquet.read_table(spark, folder, table)) for table in landed}
+
+
+def open_delivery(spark: SparkSession, folder: str) -> TableReader:
+    """Like `present_extracts`, opened on demand. A missing extract but the patents has no lines."""
+    landed = [table for table in schemas.EXTRACTS if parquet.has_table(spark, folder, table)]
+    delivered = {} if landed else read_delivery(spark, folder)
 
+    @cache
     def lines(extract: Table) -> DataFrame:
-        if extract in present:
-            return present[extract].to(extract.schema)
-        return local_rows(spark, [], extract.schema)
+        if landed and extract in (schemas.RAW_PATENTS, *landed):
+            return unquote_fields(parquet.read_table(spark, folder, extract))
+        nothing = local_rows(spark, [], extract.schema)
+        return nothing.unionByName(delivered.get(extract, nothing), allowMissingColumns=True)
 
     return lines

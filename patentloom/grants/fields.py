@@ -1,7 +1,7 @@
 """Where each value lies in a grant record, and the parser that runs inside the tasks.
 
-Spark's own XML functions either stop at a malformed record or cannot search at any depth, and they
-would parse a record once per field.
+Spark's `xpath` functions stop at a malformed record. `from_xml` can neither search at any depth nor
+take the text before a child element, which titles with markup need.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -69,7 +69,6 @@ FIELDS: dict[str, tuple[pa.DataType, Callable[[Element], object]]] = {
     "applicants": (_TEXTS, _listed(".//us-parties[@role='applicant']/us-party/name/name")),
     "inventors": (_TEXTS, _listed(".//us-parties[@role='inventor']/us-party/name/name")),
     "classifications": (_TEXTS, _listed("classification-national/main-classification")),
-    "cited": (_TEXTS, _listed("us-references-cited/us-citation/patcit/document-id/doc-number")),
     # At any depth in the record. A missing text is null.
     "label_parts": (_TEXTS, _label_parts),
     "any_title": (_TEXT, lambda root: root.findtext(".//invention-title")),
@@ -94,9 +93,9 @@ def parse_batches(
         yield rest.append_column("parsed", pa.array(parsed, parsed_type(names)))
 
 
-def _parse(record: str, names: Sequence[str]) -> dict[str, object] | None:
+def _parse(record: str | None, names: Sequence[str]) -> dict[str, object] | None:
     try:
-        root = fromstring(record)
+        root = fromstring(record or "")
     except ParseError:
         return None
     return {name: FIELDS[name][1](root) for name in names}

@@ -1,31 +1,32 @@
 """Cut bulk files into single grant records, each with its place and its text, `record_xml`.
 
 A bulk file is a run of XML documents, each with its own declaration, so no XML reader accepts it.
-It is cut at the declarations first, so that a document that breaks off cannot swallow the next.
+No record spans a declaration, so a document that breaks off cannot swallow the next.
 
 Numbering records and dropping repeated ones move rows around. They are steps of their own, which
 jobs put after the parser, where a record has shrunk to a few fields.
 """
 
 import re
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import limited
 from patentloom.operators.scratch import materialize, reusable
 
 DECLARATION = '<?xml version="1.0"'
-_RECORD = r"(?s)<us-patent-grant.*?</us-patent-grant>"
+_OPENING, _CLOSING = "<us-patent-grant", "</us-patent-grant"
 # The last run of digits in a file's name, which for weekly bulk files is the date.
 _FILE_NUMBER = r"(\d+)\D*$"
 
 
 def split_files(grant_files: DataFrame) -> DataFrame:
     """The records of files that are rows of a table, placed by `file_no` and `record_no`."""
-    records = F.posexplode(_records_in_file()).alias("place", "record_xml")
-    return grant_files.select("file_no", records).select(
+    pieces = F.split("content", re.escape(DECLARATION))
+    pattern = F.lit(f"(?s){_OPENING}.*?{_CLOSING}>")
+    records = F.flatten(F.transform(pieces, lambda piece: F.regexp_extract_all(piece, pattern, 0)))
+    return grant_files.select("file_no", F.posexplode(records).alias("place", "record_xml")).select(
         "file_no", (F.col("place") + 1).alias("record_no"), "record_xml"
     )
 
@@ -35,77 +36,95 @@ def drop_repeats(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(["file_no", "record_no"])
 
 
-def first_files(grant_files: DataFrame, count: int) -> DataFrame:
-    """The first `count` files that hold any record, and so at least the first `count` records."""
-    numbers = grant_files.where(F.size(_records_in_file()) > 0).select("file_no").distinct()
-    return grant_files.join(limited(numbers.orderBy("file_no"), count), "file_no", "left_semi")
+def read_folder(spark: SparkSession, folder: str | Sequence[str]) -> DataFrame:
+    """The pieces of the files in a folder, or of the listed files, for `numbered` to finish.
 
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of the files in a folder, placed by `file_no`, input `split` and `row`.
-
-    The files' names must end in different numbers. The declaration serves as the line separator,
-    so a large file is read by many tasks.
+    The closing tag serves as the line separator. So a file of any size, also one with a single
+    root, is read by many tasks, which hold one record at a time.
     """
-    pieces = spark.read.text(folder, lineSep=DECLARATION)
-    _require_distinct_numbers(pieces.inputFiles())
-    return with_row_ids(split_pieces(pieces))
-
-
-def split_pieces(pieces: DataFrame) -> DataFrame:
-    """The records in a scan, or a stream, of files that are cut at `DECLARATION`."""
-    return pieces.select(
-        _file_number().alias("file_no"),
+    last_document = F.substring_index("value", DECLARATION, -1)
+    start = F.instr(last_document, _OPENING)
+    piece = F.struct(
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.explode(_records_in_piece(F.col("value"))).alias("record_xml"),
+        F.monotonically_increasing_id().alias("row"),
+        (start > 0).alias("has_record"),
+        F.col("value").startswith(">").alias("completes_tag"),
+        F.lit(0).cast("long").alias("earlier_files"),
     )
+    record = F.when(start > 0, F.concat(F.substr(last_document, start), F.lit(f"{_CLOSING}>")))
+    pieces = spark.read.text(folder, lineSep=_CLOSING)
+    return pieces.select(piece.alias("piece"), record.alias("record_xml"))
 
 
-def with_row_ids(records: DataFrame) -> DataFrame:
-    """Note in `row` the order in which records were scanned, unless they are numbered already."""
-    if "record_no" in records.columns:
+def after_file(records: DataFrame, file_no: int) -> DataFrame:
+    """Let files whose names carry no numbers of their own be counted on from `file_no`."""
+    if "piece" not in records.columns:
         return records
-    return records.withColumn("row", F.monotonically_increasing_id())
+    return records.withColumn("piece", F.col("piece").withField("earlier_files", F.lit(file_no)))
+
+
+def file_number(path: Column | str) -> Column:
+    """The number in a file's name, if it has one, which tells its place among the files."""
+    return F.regexp_extract(F.substring_index(path, "/", -1), _FILE_NUMBER, 1).try_cast("bigint")
 
 
 def numbered(records: DataFrame) -> DataFrame:
-    """Give all of a folder's records, parsed or not, a `record_no` from 1 within each file."""
-    if "record_no" in records.columns:
+    """Keep a folder's complete records, parsed or not, with `file_no` and a `record_no` from 1.
+
+    A file's number is the last in its name. Unless every file has one of its own, the files are
+    counted instead: first those without a number, by name, then the others by number.
+    """
+    if "piece" not in records.columns:
         return records
     # Row ids are consecutive within a split, but only for one scan, so they are written out.
-    placed = materialize(records, "records")
-    through_split = F.sum("count").over(Window.partitionBy("file_no").orderBy("split"))
-    shifts = (
-        placed.groupBy("file_no", "split")
-        .agg(F.count("*").alias("count"), F.max("row").alias("last_row"))
-        .select("file_no", "split", (through_split - F.col("last_row")).alias("shift"))
-    )
-    return placed.join(reusable(shifts, "splits"), ["file_no", "split"]).select(
-        "file_no",
-        (F.col("row") + F.col("shift")).cast("int").alias("record_no"),
-        *records.drop("file_no", "split", "row").columns,
+    pieces = materialize(records, "records").select("piece.*", *records.drop("piece").columns)
+    gaps_before = F.size(F.filter("gaps", lambda gap: gap < F.col("row")))
+    return (
+        pieces.join(reusable(_splits(pieces), "splits"), ["file", "split"])
+        .where(~F.array_contains("gaps", F.col("row")))
+        .select(
+            "file_no",
+            (F.col("row") + F.col("shift") - gaps_before).cast("int").alias("record_no"),
+            *records.drop("piece").columns,
+        )
     )
 
 
-def _file_number() -> Column:
-    """The number in the name of the file being read, which tells its place among the files."""
-    name = F.url_decode("_metadata.file_name")
-    number = F.regexp_extract(name, _FILE_NUMBER, 1).try_cast("bigint")
-    return F.coalesce(number, F.raise_error(F.concat(F.lit("no number in the name "), name)))
+def _splits(pieces: DataFrame) -> DataFrame:
+    """For each input split: `file_no`, the rows that are `gaps`, and a `shift` from row to number.
 
-
-def _records_in_piece(piece: Column) -> Column:
-    return F.regexp_extract_all(piece, F.lit(_RECORD), 0)
-
-
-def _records_in_file() -> Column:
-    return F.flatten(F.transform(F.split("content", re.escape(DECLARATION)), _records_in_piece))
-
-
-def _require_distinct_numbers(paths: list[str]) -> None:
-    taken = set()
-    for path in map(unquote, paths):
-        match = re.search(_FILE_NUMBER, path.rsplit("/", 1)[-1])
-        if not match or int(match[1]) in taken:
-            raise ValueError(f"the name of {path} lacks a number of its own")
-        taken.add(int(match[1]))
+    A piece is a record only if the next one completes its closing tag, so a file's last never is.
+    """
+    in_file = Window.partitionBy("file").orderBy("split")
+    is_continued = F.lead("starts_with_completion", default=False).over(in_file)
+    gaps = F.array_union(
+        F.expr("filter(array_union(without_record, not_completed), row -> row >= first_row)"),
+        F.when(is_continued, F.array()).otherwise(F.array("last_row")),
+    )
+    records = F.col("last_row") - F.col("first_row") + 1 - F.size("gaps")
+
+    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    namesakes = Window.partitionBy("number")
+    is_shared = F.min("file").over(namesakes) != F.max("file").over(namesakes)
+    place = F.col("earlier_files") + F.dense_rank().over(Window.orderBy("number", "name"))
+    must_count = F.max("lacks_number").over(Window.partitionBy())
+    return (
+        pieces.groupBy("file", "split", "earlier_files")
+        .agg(
+            F.min("row").alias("first_row"),
+            F.max("row").alias("last_row"),
+            F.min_by("completes_tag", "row").alias("starts_with_completion"),
+            F.expr("collect_list(row) FILTER (WHERE NOT has_record) AS without_record"),
+            F.expr("collect_list(row - 1) FILTER (WHERE NOT completes_tag) AS not_completed"),
+        )
+        .withColumns({"gaps": gaps, "name": name, "number": file_number(name)})
+        .withColumn("lacks_number", F.col("number").isNull() | is_shared)
+        .select(
+            "file",
+            "split",
+            "gaps",
+            (F.sum(records).over(in_file) - records - F.col("first_row") + 1).alias("shift"),
+            F.when(must_count, place).otherwise(F.col("number")).alias("file_no"),
+        )
+    )

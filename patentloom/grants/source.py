@@ -1,11 +1,15 @@
 """Opening grant files, as they are downloaded or as they have landed in a Parquet table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patentloom.grants.records import drop_repeats, first_files, numbered, read_folder, split_files
+from patentloom.grants.records import drop_repeats, file_number, numbered, read_folder, split_files
 from patentloom.schemas import GRANT_FILES
+from patentloom.sources import files
 from patentloom.sources.parquet import has_table, read_table
 
+FIRST_FILES, WIDENING = 4, 8
+
 
 def open_records(spark: SparkSession, folder: str) -> DataFrame:
     """The records of a folder's `grant_files` table, or else of the bulk XML files in it."""
@@ -15,8 +19,25 @@ def open_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_records(spark: SparkSession, folder: str, count: int) -> DataFrame:
-    """The first `count` of those records, numbered. The others are not moved between tasks."""
-    if has_table(spark, folder, GRANT_FILES):
-        records = split_files(first_files(read_table(spark, folder, GRANT_FILES), count))
-        return drop_repeats(records).orderBy("file_no", "record_no").limit(count)
-    return numbered(read_folder(spark, folder).orderBy("file_no", "split", "row").limit(count))
+    """The first `count` of those records, numbered. Ever more files are read until they suffice."""
+    read = _of_first_rows if has_table(spark, folder, GRANT_FILES) else _of_first_files
+    wanted = FIRST_FILES
+    while True:
+        records, found = read(spark, folder, wanted)
+        if found < wanted or records.count() >= count:
+            return records.orderBy("file_no", "record_no").limit(count)
+        wanted *= WIDENING
+
+
+def _of_first_rows(spark: SparkSession, folder: str, wanted: int) -> tuple[DataFrame, int]:
+    grant_files = read_table(spark, folder, GRANT_FILES)
+    numbers = grant_files.select("file_no").distinct().orderBy("file_no").limit(wanted)
+    found, last = numbers.agg(F.count("*"), F.max("file_no")).first()
+    return drop_repeats(split_files(grant_files.where(F.col("file_no") <= F.lit(last)))), found
+
+
+def _of_first_files(spark: SparkSession, folder: str, wanted: int) -> tuple[DataFrame, int]:
+    listing = spark.read.format("binaryFile").load(folder).select("path")
+    first = listing.orderBy(file_number("path"), "path").limit(wanted).collect()
+    paths = [files.literal(row.path) for row in first]
+    return numbered(read_folder(spark, paths or folder)), len(paths)

@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.grants.parse import issue_order, latest_issues
+from patentloom.grants.records import after_file
 from patentloom.operators.joins import matching
 from patentloom.operators.scratch import reusable
 from patentloom.schemas import GRANTS
-from patentloom.sources.warehouse import Change
+from patentloom.sources.warehouse import Change, Snapshot
 from patentloom.store.merge import upsert
 
 
+def following_stored(snapshot: Snapshot, records: DataFrame) -> DataFrame:
+    """Let files without numbers of their own count as later than all that are loaded."""
+    if "file_no" in records.columns or not snapshot.has(GRANTS):
+        return records
+    return after_file(records, snapshot.read(GRANTS).agg(F.max("file_no")).first()[0] or 0)
+
+
 def merge_grants(change: Change, flat_records: DataFrame) -> int:
     """Insert new grants and replace those of which a later issue is offered. Returns their number.
 

@@ -1,30 +1,21 @@
 """The whole batch job: extract, clean, load, summarise and report."""
 
-import logging
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.delivery.source import read_delivery
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
 from patentloom.operators.actions import local_rows
-from patentloom.operators.scratch import scratch_scope
 from patentloom.plans.clean import clean
 from patentloom.plans.extract import extract, read_extracted
 from patentloom.plans.load import load, read_cleaned
 from patentloom.plans.reports import write_reports
+from patentloom.plans.stages import stage
 from patentloom.plans.summaries import refresh
+from patentloom.schemas import EXTRACTS
 from patentloom.sources import files
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.tables import Store
 
-logger = logging.getLogger(__name__)
-
-
-class StageError(RuntimeError):
-    """A stage failed, and the later ones did not run."""
-
 
 def build(
     spark: SparkSession,
@@ -47,32 +38,24 @@ def build(
     extracted_dir, cleaned_dir, reports_dir = (
         files.join(output_dir, name) for name in ("extracted", "cleaned", "reports")
     )
-    with _stage(spark, "extract"):
+    with stage(spark, "extract"):
         extracted = extract(read_delivery(spark, input_dir), extracted_dir, years).lines
-    with _stage(spark, "clean"):
-        cleaned = clean(spark, read_extracted(spark, extracted_dir, list(extracted)), cleaned_dir)
-    with _stage(spark, "load"):
-        loaded = load(warehouse, read_cleaned(spark, cleaned_dir), refresh_follows=True)
-    with _stage(spark, "summary"):
+    with stage(spark, "clean"):
+        cleaned = clean(spark, read_extracted(spark, extracted_dir), cleaned_dir)
+    with stage(spark, "load"):
+        offered = read_cleaned(spark, cleaned_dir, unique_keys=True, line_breaks=False)
+        loaded = load(warehouse, offered, refresh_follows=True)
+    with stage(spark, "summary"):
         summaries = refresh(warehouse)
-    with _stage(spark, "report"):
+    with stage(spark, "report"):
         reports = write_reports(spark, Store.from_warehouse(warehouse), reports_dir).records
 
+    kept = dict.fromkeys(EXTRACTS, 0) | {table: counts.kept for table, counts in extracted.items()}
     outputs = [
-        *[("extract", table.name, counts.kept) for table, counts in extracted.items()],
+        *[("extract", table.name, lines) for table, lines in kept.items()],
         *[("clean", table.name, counts.final_rows) for table, counts in cleaned.items()],
         *[("load", table.name, counts.rows_after) for table, counts in loaded.items()],
         *[("summary", table.name, rows) for table, rows in summaries.items()],
         *[("report", name, records) for name, records in reports.items()],
     ]
     return local_rows(spark, outputs, "stage string, output_name string, row_count bigint")
-
-
-@contextmanager
-def _stage(spark: SparkSession, name: str) -> Iterator[None]:
-    logger.info("stage '%s' begins", name)
-    try:
-        with scratch_scope(spark):
-            yield
-    except Exception as error:
-        raise StageError(f"stage '{name}' failed: {error}") from error

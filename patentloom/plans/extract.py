@@ -34,7 +34,12 @@ class Extraction(NamedTuple):
 def extract(
     delivery: Mapping[Table, DataFrame], output_dir: str, years: YearRange = REPORTING_YEARS
 ) -> Extraction:
-    """Write each extract's lines that belong to a patent of the year range, in unquoted form."""
+    """Write each extract's lines that belong to a patent of the year range, in unquoted form.
+
+    A missing extract is written without lines, so that none of an earlier delivery's linger.
+    """
+    if RAW_PATENTS not in delivery:
+        raise FileNotFoundError(f"the delivery has no {RAW_PATENTS.name} extract")
     spark = delivery[RAW_PATENTS].sparkSession
     patent_ids = materialize(valid_ids(delivery[RAW_PATENTS], years), "valid-ids")
 
@@ -50,25 +55,27 @@ def extract(
     def write(table: Table) -> LineCounts:
         observation = Observation()
         lines = kept(flagged(table).observe(observation, F.count("*").alias("read")))
-        written = delimited.write_csv(lines.select(*table.columns), output_dir, table.name)
+        written = delimited.write_csv(delimited.conform(lines, table), output_dir, table.name)
         logger.info("%s: read %d lines, kept %d", table.name, observation.get["read"], written)
         return LineCounts(observation.get["read"], written)
 
+    for table in EXTRACTS:
+        if table not in delivery:
+            logger.warning("%s was not delivered and is left empty", table.name)
+            delimited.write_csv(local_rows(spark, [], table.schema), output_dir, table.name)
     extraction = Extraction(patent_ids.count(), for_each(spark, delivery, write))
     logger.info("%d valid patents in %d-%d", extraction.valid_patents, years.first, years.last)
     return extraction
 
 
-def read_extracted(
-    spark: SparkSession, extracted_dir: str, extracts: Sequence[Table] = EXTRACTS
-) -> dict[Table, DataFrame]:
+def read_extracted(spark: SparkSession, extracted_dir: str) -> dict[Table, DataFrame]:
     """The lines that `extract` wrote, for those extracts that the folder holds."""
 
     def read(table: Table, path: str) -> DataFrame:
         lines = delimited.read_csv(spark, path, line_breaks=False)
         return delimited.conform(delimited.with_line_numbers(lines), table)
 
-    return delimited.read_present(spark, extracted_dir, extracts, "csv", read)
+    return delimited.read_present(spark, extracted_dir, EXTRACTS, "csv", read)
 
 
 def line_index(extracted: Mapping[Table, DataFrame]) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from patentloom.grants import parties
 from patentloom.grants.parse import flat_records
 from patentloom.grants.records import drop_repeats
-from patentloom.grants.table import merge_grants
+from patentloom.grants.table import following_stored, merge_grants
 from patentloom.operators.actions import for_each, local_rows
 from patentloom.operators.scratch import materialize
-from patentloom.schemas import GRANTS
+from patentloom.schemas import GRANTS, Table
 from patentloom.sources import files
 from patentloom.sources.delimited import write_csv
 from patentloom.sources.warehouse import Warehouse
@@ -44,7 +44,7 @@ def write_flat_records(records: DataFrame, output_dir: str) -> DataFrame:
 
 def load_grants(records: DataFrame, warehouse: Warehouse, output_dir: str) -> DataFrame:
     """Write the flat rows as CSV and merge them into the grants table. Returns that table."""
-    rows = write_flat_records(records, output_dir)
+    rows = write_flat_records(following_stored(warehouse.snapshot(), records), output_dir)
     with warehouse.change() as change:
         merge_grants(change, rows)
     return warehouse.read(GRANTS).drop("file_no", "record_no")
@@ -53,7 +53,12 @@ def load_grants(records: DataFrame, warehouse: Warehouse, output_dir: str) -> Da
 def write_normalised(records: DataFrame, output_dir: str) -> DataFrame:
     """Write patents, parties and links as CSV tables that can be loaded. Returns all links."""
     grants = materialize(parties.current_grants(records), "grants")
-    tables = parties.normalised_tables(grants)
-    spark = records.sparkSession
-    for_each(spark, tables, lambda table: write_csv(tables[table], output_dir, table.name))
+    write_tables(grants, output_dir)
     return parties.party_links(grants)
+
+
+def write_tables(grants: DataFrame, output_dir: str) -> list[Table]:
+    """Write the store tables that `parties.current_grants` give as CSV, and name them."""
+    spark, tables = grants.sparkSession, parties.normalised_tables(grants)
+    for_each(spark, tables, lambda table: write_csv(tables[table], output_dir, table.name))
+    return list(tables)

@@ -1,6 +1,6 @@
 """The third stage: add a cleaned delivery to the store. Stored rows win over delivered ones."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patentloom.operators.actions import for_each
 from patentloom.operators.dedupe import first_per_key
 from patentloom.operators.joins import matching
-from patentloom.schemas import STORE_TABLES, YEARLY_SUMMARY, Table
+from patentloom.schemas import DERIVED_TABLES, STORE_TABLES, YEARLY_SUMMARY, Table
 from patentloom.sources import delimited
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.increments import update_summaries
@@ -25,14 +25,28 @@ class LoadCounts(NamedTuple):
     rows_after: int
 
 
-def read_cleaned(spark: SparkSession, cleaned_dir: str) -> dict[Table, DataFrame]:
-    """The typed tables in a folder of CSV files, as tallies in which a key's first row wins."""
+def read_cleaned(
+    spark: SparkSession,
+    cleaned_dir: str,
+    tables: Sequence[Table] = STORE_TABLES,
+    *,
+    unique_keys: bool = False,
+    line_breaks: bool | None = None,
+) -> dict[Table, DataFrame]:
+    """The typed tables in a folder of CSV files, as tallies in which a key's first row wins.
+
+    A job that wrote the files itself can vouch for `unique_keys`, which saves a shuffle, and can
+    say whether values hold `line_breaks`, which saves a scan.
+    """
 
     def read(table: Table, path: str) -> DataFrame:
-        lines = delimited.with_line_numbers(delimited.read_csv(spark, path))
-        return first_per_key(delimited.conform(lines, table), table.key, "line_no", "lines")
+        lines = delimited.read_csv(spark, path, line_breaks)
+        if unique_keys:
+            return delimited.conform(lines, table)
+        lines = delimited.conform(delimited.with_line_numbers(lines), table)
+        return first_per_key(lines, table.key, delimited.line_order(lines), "lines")
 
-    return delimited.read_present(spark, cleaned_dir, STORE_TABLES, "csv", read)
+    return delimited.read_present(spark, cleaned_dir, tables, "csv", read)
 
 
 def load(
@@ -40,16 +54,19 @@ def load(
 ) -> dict[Table, LoadCounts]:
     """Append the rows with new keys to all offered tables, or, on any failure, to none.
 
-    Unless a refresh follows, the warehouse's summaries are updated in the same change, so that a
-    repeated load adds neither rows nor counts.
+    The warehouse's summaries are updated in the same change, so that a repeated load adds neither
+    rows nor counts. If a refresh follows, that change only marks them as outdated.
     """
     spark = warehouse.spark
     with warehouse.change() as change:
         sizes = for_each(spark, offered, lambda table: change.read(table).count())
         outcomes = for_each(spark, offered, lambda table: insert_new(change, table, offered[table]))
+        added = {table: new.rows for table, new in outcomes.items() if new.inserted}
         if not refresh_follows:
-            added = {table: new.rows for table, new in outcomes.items() if new.inserted}
             update_summaries(change, added)
+        elif added:
+            for summary in filter(change.has, DERIVED_TABLES):
+                change.mark_outdated(summary)
     return {
         table: LoadCounts(sizes[table], new.inserted, new.skipped, sizes[table] + new.inserted)
         for table, new in outcomes.items()

@@ -10,16 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.delivery.clean import cleaned, corrected_patents
+from patentloom.delivery.clean import (
+    UNKNOWN_COMPANY_ID,
+    UNKNOWN_INVENTOR_ID,
+    cleaned,
+    corrected_patents,
+)
 from patentloom.delivery.markers import NULL_MARKERS
-from patentloom.delivery.source import open_delivery
+from patentloom.delivery.source import open_delivery, present_extracts
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
 from patentloom.grants.source import first_records, open_records
+from patentloom.operators.actions import local_rows
 from patentloom.operators.scratch import scratch_folder
-from patentloom.plans import clean, extract, grants, load, reports, summaries
+from patentloom.plans import clean, delete, extract, grants, load, reports, summaries, xml_build
 from patentloom.plans.counts import counts_table
-from patentloom.schemas import EXTRACTS, INVENTORS, PATENT_INVENTORS, PATENTS, Table
+from patentloom.schemas import COMPANIES, INVENTORS, PATENT_INVENTORS, PATENTS
 from patentloom.sources import files
+from patentloom.store.listing import listed
 from patentloom.store.tables import Store, open_store, writable_copy
 
 
@@ -32,7 +39,7 @@ def clean_delivery(
     """Extract a delivery, clean it into six CSV tables, and account for every dropped line."""
     folder = _folder(spark, output_dir)
     extracted_dir, cleaned_dir = files.join(folder, "extracted"), files.join(folder, "cleaned")
-    extract.extract(_all_extracts(spark, data_dir), extracted_dir, years)
+    extract.extract(present_extracts(spark, data_dir), extracted_dir, years)
     counts = clean.clean(spark, extract.read_extracted(spark, extracted_dir), cleaned_dir)
     return counts_table(spark, counts)
 
@@ -44,7 +51,7 @@ def null_marker_collapse(
     markers: Sequence[str] = NULL_MARKERS,
 ) -> DataFrame:
     """Write the delivery with markers such as 'N/A' as nulls, and count what that removes."""
-    delivery = _all_extracts(spark, data_dir)
+    delivery = present_extracts(spark, data_dir)
     return extract.write_without_markers(spark, delivery, _folder(spark, output_dir), markers)
 
 
@@ -95,6 +102,25 @@ def summary_after_load(
     return load.load_and_compare(writable_copy(spark, data_dir, store_dir), offered)
 
 
+def store_cascade_delete(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    years: YearRange = REPORTING_YEARS,
+    patent_ids: Sequence[str] = (),
+    inventor_ids: Sequence[str] = (UNKNOWN_INVENTOR_ID,),
+    company_ids: Sequence[str] = (UNKNOWN_COMPANY_ID,),
+) -> DataFrame:
+    """Delete the patents outside the years, and the named ids, with all that refers to them.
+
+    Unless other ids are named, the placeholders for missing inventors and owners go. Returns the
+    deleted rows.
+    """
+    named = {PATENTS: patent_ids, INVENTORS: inventor_ids, COMPANIES: company_ids}
+    ids = {table: local_rows(spark, zip(named[table]), f"{table.key[0]} string") for table in named}
+    return listed(delete.cascade_delete(writable_copy(spark, data_dir, store_dir), ids, years))
+
+
 def refresh_summaries(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
@@ -143,9 +169,13 @@ def xml_normalize_parties(
     return grants.write_normalised(open_records(spark, data_dir), _folder(spark, output_dir))
 
 
-def _all_extracts(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
-    read = open_delivery(spark, data_dir)
-    return {table: read(table) for table in EXTRACTS}
+def xml_full_build(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Take grant files through normalised tables into a store of their own, and report on it."""
+    store_dir = store_dir or scratch_folder(spark, "store")
+    records = open_records(spark, data_dir)
+    return xml_build.build_from_grants(records, store_dir, _folder(spark, output_dir))
 
 
 def _folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -121,3 +121,17 @@ LEFT JOIN owners USING (patent_id)
 """
 
 XML_SAMPLE_FIRST = f"SELECT * FROM ({GRANT_RECORDS}) ORDER BY file_no, record_no LIMIT 100"
+
+STORE_CASCADE_DELETE = """
+WITH expired AS (SELECT patent_id FROM patents WHERE year(filing_date) NOT BETWEEN 2004 AND 2024),
+     person AS (SELECT inventor_id FROM inventors WHERE inventor_id = 'unknown_inv'),
+     owner AS (SELECT company_id FROM companies WHERE company_id = 'unknown_comp')
+SELECT 'patents' AS table_name, patent_id, NULL::VARCHAR AS party_id FROM expired
+UNION SELECT 'inventors', NULL, inventor_id FROM person
+UNION SELECT 'companies', NULL, company_id FROM owner
+UNION SELECT 'g_abstract', patent_id, NULL FROM g_abstract SEMI JOIN expired USING (patent_id)
+UNION SELECT 'patent_inventors', patent_id, inventor_id FROM patent_inventors
+      WHERE patent_id IN (FROM expired) OR inventor_id IN (FROM person)
+UNION SELECT 'patent_companies', patent_id, company_id FROM patent_companies
+      WHERE patent_id IN (FROM expired) OR company_id IN (FROM owner)
+"""

@@ -1,6 +1,6 @@
 """Names, columns and keys of the tables that the library reads and writes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,11 +21,15 @@ INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 @dataclass(frozen=True)
 class Table:
-    """A declared table, whose rows are identified by the `key` columns."""
+    """A declared table, whose rows are identified by the `key` columns.
+
+    Where it has an `order`, each write is sorted by it, so that filters on it skip files.
+    """
 
     name: str
     key: tuple[str, ...]
     schema: StructType
+    order: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -35,9 +39,11 @@ class Table:
 TableReader = Callable[[Table], DataFrame]
 
 
-def declare(name: str, key: list[str], /, **columns: DataType) -> Table:
+def declare(
+    name: str, key: Sequence[str], /, sorted_by: Sequence[str] = (), **columns: DataType
+) -> Table:
     fields = [StructField(column, data_type) for column, data_type in columns.items()]
-    return Table(name, tuple(key), StructType(fields))
+    return Table(name, tuple(key), StructType(fields), tuple(sorted_by))
 
 
 # A delivery: five extracts whose fields are all text. A lower line_no is earlier in the file.
@@ -89,6 +95,7 @@ EXTRACTS = (RAW_PATENTS, *DEPENDENT_EXTRACTS)
 PATENTS = declare(
     "patents",
     ["patent_id"],
+    sorted_by=["filing_date", "patent_id"],
     patent_id=TEXT,
     title=TEXT,
     description=TEXT,
@@ -137,6 +144,7 @@ GRANT_FILES = declare("grant_files", [], file_no=LONG, file_name=TEXT, content=T
 GRANTS = declare(
     "grants",
     ["doc_number"],
+    sorted_by=["doc_number"],
     doc_number=TEXT,
     title=TEXT,
     country=TEXT,

@@ -1,16 +1,15 @@
 """Tab-separated extracts in; CSV in and out; JSON records out."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from patentloom.functions.dates import iso_date
 from patentloom.operators.actions import count_while, for_each
-from patentloom.schemas import DATE, LONG, Table
+from patentloom.schemas import DATE, LONG, TEXT, Table
 from patentloom.sources import files
 
 logger = logging.getLogger(__name__)
@@ -30,9 +29,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A derived line_no holds the file's rank in its high bits and the place in the file below them.
-_MAX_FILES = 1 << 20
-_PLACES_PER_FILE = 1 << 43
+# A derived line_no orders the lines of one file. This column then names the file.
+LINE_FILE = "line_file"
 # monotonically_increasing_id counts a partition's rows in its low 33 bits.
 _ROWS_PER_PARTITION = 1 << 33
 
@@ -66,61 +64,63 @@ def read_present(
     return for_each(spark, paths, lambda table: read(table, paths[table]))
 
 
-def read_tsv(spark: SparkSession, path: str) -> DataFrame:
+def read_tsv(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     """Read tab-separated files as text columns, with quotes and backslashes left as they are."""
     return _read_by_header(spark, path, TSV_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
     """Read CSV files as text columns.
 
-    Pass `line_breaks=False` where no value can span lines: large files can then be split.
+    Only files in which no value spans lines can be split over tasks. Unless `line_breaks` says
+    whether any does, a parallel scan looks for a line that leaves a quote open.
     """
+    if line_breaks is None:
+        quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        line_breaks = spark.read.text(path).where(quotes % 2 == 1).count() > 0
     return _read_by_header(spark, path, {**_CSV_READ_OPTIONS, "multiLine": line_breaks})
 
 
 def conform(lines: DataFrame, table: Table, optional: Collection[str] = ()) -> DataFrame:
     """Select the table's columns by name and give them their types; bad values become null.
 
-    A line_no stays even where the table has none. Only `optional` columns may be absent.
+    The place of a line stays even where the table has none. Only `optional` columns may be absent.
     """
     missing = [name for name in table.columns if name not in (*lines.columns, *optional)]
     if missing:
         raise MissingColumnsError(
             f"{table.name} needs the columns {missing}, but its header holds {lines.columns}"
         )
-    types = {"line_no": LONG} | {field.name: field.dataType for field in table.schema}
+    types = {"line_no": LONG, **{f.name: f.dataType for f in table.schema}, LINE_FILE: TEXT}
     return lines.select(*[_typed(name, types[name]) for name in types if name in lines.columns])
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
-    """Give freshly read lines a line_no that follows file name and place in the file.
+    """Give freshly read lines their `line_file` and a line_no that rises within that file.
 
     The number is the offset of the line's input split plus its place among the rows of the task.
     It has gaps, but it costs neither a shuffle nor a second pass. A line_no in the files stays.
     """
     if "line_no" in lines.columns:
         return lines
-    names = sorted(path.rsplit("/", 1)[-1] for path in lines.inputFiles())
-    if len(names) > _MAX_FILES or len(set(names)) < len(names):
-        raise ValueError(f"numbering lines takes at most {_MAX_FILES} files, all named differently")
-    ranks = lines.sparkSession.createDataFrame(
-        pa.table({"_file": pa.array(names, pa.string()), "_rank": range(len(names))}),
-        "_file string, _rank bigint",
-    )
     row = F.monotonically_increasing_id() % _ROWS_PER_PARTITION
-    placed = lines.select(
+    return lines.select(
         "*",
-        F.col("_metadata.file_name").alias("_file"),
-        (F.col("_metadata.file_block_start") + row).alias("_place"),
-    )
-    return (
-        placed.join(F.broadcast(ranks), "_file")
-        .withColumn("line_no", F.col("_rank") * _PLACES_PER_FILE + F.col("_place"))
-        .drop("_file", "_rank", "_place")
+        (F.col("_metadata.file_block_start") + row).alias("line_no"),
+        F.col("_metadata.file_name").alias(LINE_FILE),
     )
 
 
+def line_place(lines: DataFrame) -> list[str]:
+    """The columns that put the lines in order, most significant first."""
+    return [name for name in (LINE_FILE, "line_no") if name in lines.columns]
+
+
+def line_order(lines: DataFrame) -> Column:
+    """A value that is smaller for earlier lines."""
+    return F.struct(LINE_FILE, "line_no") if LINE_FILE in lines.columns else F.col("line_no")
+
+
 def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     """Write, or replace, the CSV output `name` in a folder. Returns the number of records."""
     path = files.output_path(rows.sparkSession, folder, name, "csv")
@@ -133,7 +133,7 @@ def write_json(rows: DataFrame, folder: str, name: str) -> int:
     return count_while(rows, lambda out: out.write.json(path, "overwrite", ignoreNullFields=False))
 
 
-def _read_by_header(spark: SparkSession, path: str, options: dict) -> DataFrame:
+def _read_by_header(spark: SparkSession, path: str | Sequence[str], options: dict) -> DataFrame:
     # Without enforceSchema, a file whose header differs from the others fails the read.
     lines = spark.read.csv(path, inferSchema=False, enforceSchema=False, **options)
     return lines.toDF(*[name.strip().strip('"').strip() for name in lines.columns])

@@ -3,6 +3,7 @@
 They go through Hadoop's FileSystem, so they work on every path that Spark itself can reach.
 """
 
+import re
 import uuid
 from typing import Any
 
@@ -13,6 +14,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A listed file's path, with the characters escaped that Spark's readers take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -65,6 +71,17 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a plain or gzipped text file."""
+    file_system, location = _locate(spark, path)
+    java, stream = spark._jvm.java, file_system.open(location)
+    try:
+        source = java.util.zip.GZIPInputStream(stream) if path.endswith(".gz") else stream
+        return java.io.BufferedReader(java.io.InputStreamReader(source, "UTF-8")).readLine() or ""
+    finally:
+        stream.close()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     publish_bytes(spark, path, text.encode("utf-8"))
 

@@ -3,19 +3,32 @@
 Spark's writers cannot commit several tables at once, and an overwrite destroys the old rows before
 the new ones exist. So every write here goes to a new folder, and a version file, which is published
 last, lists the paths that make up each table. Nothing is ever changed or removed in place.
+
+The list names folders. A file in one of them whose rows have been written anew is listed too, as
+retired, until its whole folder is.
 """
 
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
+from urllib.parse import quote, unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.operators.actions import count_while, local_rows
-from patentloom.schemas import Table
+from patentloom.operators.scratch import discard, materialize
+from patentloom.operators.sizes import is_small
+from patentloom.schemas import GRANTS, STORE_TABLES, Table
 from patentloom.sources import files, versions
 
+FILE_PATH = "_metadata.file_path"
+_RETIRED = "retired "
+_DECLARED = {table.name: table for table in (*STORE_TABLES, GRANTS)}
+
 
 class Written(NamedTuple):
     """Rows that were just written, read back from their files, and their number."""
@@ -32,14 +45,17 @@ class Snapshot:
         self.paths = paths
 
     def has(self, table: Table) -> bool:
-        return table.name in self.paths
+        return bool(self.paths.get(table.name))
+
+    def is_outdated(self, table: Table) -> bool:
+        """Whether a derived table is kept here, but must be computed again before it is used."""
+        return self.paths.get(table.name) == []
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none, with the declared schema, if it was never written."""
-        paths = self.paths.get(table.name)
-        if not paths:
+        if not self.has(table):
             return local_rows(self.spark, [], table.schema)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return _scan(self.spark.read.schema(table.schema), self.paths[table.name])
 
 
 class Change(Snapshot):
@@ -57,12 +73,41 @@ class Change(Snapshot):
         return self.write(table, rows, keep=[])
 
     def write(self, table: Table, rows: DataFrame, keep: list[str]) -> Written:
-        """Make the table consist of `rows` and of its present files or folders named in `keep`."""
+        """Make the table consist of `rows` and of its present paths named in `keep`."""
         path = files.join(self._root, table.name, uuid.uuid4().hex)
-        row_count = count_while(rows.to(table.schema), lambda out: out.write.parquet(path))
+        rows = staged = rows.to(table.schema)
+        if table.order and not is_small(rows):
+            # Finding the ranges reads the rows a second time, so they are computed only once.
+            staged = materialize(rows, "unsorted")
+            rows = staged.repartitionByRange(*table.order)
+        if table.order:
+            rows = rows.sortWithinPartitions(*table.order)
+        row_count = count_while(rows, lambda out: out.write.parquet(path))
+        discard(staged)
         self.paths[table.name] = keep if keep and not row_count else [*keep, path]
         return Written(self.spark.read.schema(table.schema).parquet(path), row_count)
 
+    def retire(self, table: Table, file_uris: Collection[str]) -> list[str]:
+        """The paths to `keep` for a write that replaces some files, named as by `FILE_PATH`."""
+        folders, retired = _split(self.paths[table.name])
+        retired_in = defaultdict(set)
+        for uri in (*retired, *file_uris):
+            for place in (_location(uri), posixpath.dirname(_location(uri))):
+                retired_in[place].add(uri)
+        keep = []
+        for folder in folders:
+            gone = retired_in[_location(quote(folder, safe="/:"))]
+            names = files.list_names(self.spark, folder) if gone else []
+            if not gone or len(gone) < sum(not name.startswith(("_", ".")) for name in names):
+                keep += [folder, *sorted(_RETIRED + uri for uri in gone)]
+        return keep
+
+    def mark_outdated(self, table: Table) -> None:
+        self.paths[table.name] = []
+
+    def has_changed(self, table: Table) -> bool:
+        return self.paths.get(table.name) != self.base.paths.get(table.name)
+
     def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever altered."""
         self.paths[table.name] = [files.qualified(self.spark, path) for path in paths]
@@ -70,11 +115,16 @@ class Change(Snapshot):
     def compact(self, small_bytes: int = 128 << 20) -> None:
         """Rewrite the parts of each table that are smaller than `small_bytes` as one."""
         for name, paths in list(self.paths.items()):
-            small = {path for path in paths if files.size(self.spark, path) < small_bytes}
+            folders, retired = _split(paths)
+            small = [path for path in folders if files.size(self.spark, path) < small_bytes]
             if len(small) > 1:
-                rows = self.spark.read.parquet(*small, mergeSchema=True).hint("rebalance")
-                large = [path for path in paths if path not in small]
-                self.write(Table(name, (), rows.schema), rows, keep=large)
+                table = _DECLARED.get(name) or Table(
+                    name, (), self.spark.read.parquet(*small, mergeSchema=True).schema
+                )
+                marks = [_RETIRED + uri for uri in retired]
+                rows = _scan(self.spark.read.schema(table.schema), [*small, *marks])
+                self.paths[name] = [path for path in paths if path not in small]
+                self.write(table, rows.hint("rebalance"), keep=self.retire(table, ()))
 
 
 class Warehouse:
@@ -98,3 +148,20 @@ class Warehouse:
         yield change
         if change.paths != base.paths:
             versions.publish(self.spark, self.root, base.number + 1, change.paths)
+
+
+def _split(paths: list[str]) -> tuple[list[str], list[str]]:
+    """A table's folders, and the retired files in them."""
+    retired = [path.removeprefix(_RETIRED) for path in paths if path.startswith(_RETIRED)]
+    return [path for path in paths if not path.startswith(_RETIRED)], retired
+
+
+def _scan(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Spark applies a filter on the file path to its list of files, so retired ones go unread."""
+    folders, retired = _split(paths)
+    rows = reader.parquet(*folders)
+    return rows.where(~F.col(FILE_PATH).isin(retired)) if retired else rows
+
+
+def _location(uri: str) -> str:
+    return unquote(urlparse(uri).path)

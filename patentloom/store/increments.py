@@ -28,8 +28,14 @@ _LINKS = {schemas.INVENTORS: schemas.PATENT_INVENTORS, schemas.COMPANIES: schema
 
 
 def update_summaries(change: Change, written: Mapping[Table, DataFrame]) -> None:
-    """Update whichever summaries the warehouse has, given all rows the change has `written`."""
+    """Update whichever summaries the warehouse has, given all rows the change has `written`.
+
+    For a deletion, those are the keys of the deleted rows. Outdated summaries are recounted.
+    """
     summaries = list(filter(change.has, schemas.DERIVED_TABLES))
+    if outdated := list(filter(change.is_outdated, schemas.DERIVED_TABLES)):
+        rebuild(change, [*summaries, *outdated])
+        return
     written = {table: rows for table, rows in written.items() if table != schemas.ABSTRACTS}
     if not summaries or not written:
         return

@@ -1,16 +1,16 @@
-"""Keyed writes into a warehouse table. Repeating either of them leaves the table the same."""
+"""Keyed writes into a warehouse table. Repeating any of them leaves the table the same."""
 
 import logging
 from dataclasses import dataclass
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from patentloom.operators.dedupe import has_key
-from patentloom.operators.joins import matching
+from patentloom.operators.joins import lookup, matching
+from patentloom.operators.scratch import materialize
 from patentloom.schemas import Table
-from patentloom.sources.warehouse import Change, Written
+from patentloom.sources.warehouse import FILE_PATH, Change, Written
 
 logger = logging.getLogger(__name__)
 
@@ -55,25 +55,41 @@ def insert_new(
 def upsert(change: Change, table: Table, offered: DataFrame) -> Written:
     """Insert the offered rows, each replacing the whole stored row of its key.
 
-    `offered` holds each key once. Only the files that hold a replaced row are rewritten.
+    The key is one column, and `offered` holds each value once. Only the files that hold a replaced
+    row are rewritten.
     """
-    stored, existed = change.read(table), change.has(table)
+    earlier = change.paths.get(table.name, [])
     written = change.append(table, offered)
-    if not written.row_count or not existed:
-        return written
-
-    key = list(table.key)
-    keys = written.rows.select(*key)
-    outdated = (
-        stored.select(*key, F.col("_metadata.file_path").alias("file"))
-        .join(keys, key, "left_semi")
-        .select("file")
-        .distinct()
-    )
-    touched = {urlparse(row.file).path: unquote(row.file) for row in outdated.collect()}
-    if touched:
-        present = change.read(table).inputFiles()
-        untouched = [unquote(file) for file in present if urlparse(file).path not in touched]
-        neighbours = change.spark.read.schema(table.schema).parquet(*touched.values())
-        change.write(table, neighbours.join(keys, key, "left_anti"), keep=untouched)
+    if written.row_count and earlier:
+        new_folder, change.paths[table.name] = change.paths[table.name][-1], earlier
+        remove(change, table, written.rows.select(*table.key))
+        change.paths[table.name] = [*change.paths[table.name], new_folder]
     return written
+
+
+def remove(change: Change, table: Table, *id_sets: DataFrame) -> DataFrame:
+    """Delete the rows that match any of the `id_sets`, and return their distinct keys.
+
+    Each set has one of the table's columns and holds a value once. Only the files that hold a
+    matching row are rewritten.
+    """
+
+    def flagged(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"_spread": F.xxhash64(*table.key), "_matches": F.lit(False)})
+        for ids in id_sets:
+            (column,) = ids.columns
+            hits = ids.withColumn("_hit", F.lit(True))
+            rows = lookup(rows, hits, column, "left", spread_by="_spread", keys_like=stored)
+            rows = rows.withColumn("_matches", F.coalesce("_hit", "_matches")).drop("_hit")
+        return rows
+
+    stored = change.read(table)
+    if not change.has(table):
+        return stored.select(*table.key)
+    located = stored.select(*table.key, F.col(FILE_PATH).alias("_file"))
+    found = materialize(flagged(located).where("_matches").select(*located.columns), "removed")
+    if touched := [uri for (uri,) in found.select("_file").distinct().collect()]:
+        in_touched = stored.where(F.col(FILE_PATH).isin(touched))
+        neighbours = flagged(in_touched).where(~F.col("_matches"))
+        change.write(table, neighbours, keep=change.retire(table, touched))
+    return found.select(*table.key).distinct()

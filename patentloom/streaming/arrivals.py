@@ -1,45 +1,91 @@
 """Folders in which files keep arriving, read as streams with declared schemas.
 
-Files are taken in the order of their modification times.
+Files are taken in the order of their modification times. For extracts and XML the stream carries
+only the files' paths, and each batch opens its files with the readers of the batch jobs. A header
+is thus matched by name, and lines are ordered by file name and offset, exactly as they are there.
 """
 
+from collections import defaultdict
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from patentloom.delivery.extract import unquote_fields
-from patentloom.grants.records import DECLARATION, split_pieces
-from patentloom.schemas import Table
-from patentloom.sources.delimited import TSV_OPTIONS
+from patentloom.grants.records import read_folder
+from patentloom.operators.actions import local_rows
+from patentloom.schemas import Table, TableReader
+from patentloom.sources import delimited, files
+
+# The paths of one batch are listed in Python, so their number is always bounded.
+FILES_PER_BATCH = 1000
+_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 def arriving_rows(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of arriving Parquet files."""
     return _reader(spark, files_per_batch).schema(table.schema).parquet(folder)
 
 
-def arriving_lines(
+def arriving_extract(
     spark: SparkSession,
     folder: str,
     extract: Table,
-    files_per_batch: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
     tab_separated: bool = False,
 ) -> DataFrame:
-    """The unquoted lines of an extract that arrives as Parquet or as tab-separated files.
+    """The Parquet or tab-separated files of an extract. Such streams may be united."""
+    return _paths(spark, folder, files_per_batch).withColumns(
+        {"extract": F.lit(extract.name), "tab_separated": F.lit(tab_separated)}
+    )
+
+
+def lines_in(batch: DataFrame) -> TableReader:
+    """The unquoted lines of each extract in a batch of `arriving_extract`; none if it has no file.
 
-    Tab-separated files have a header and the declared columns in order, line_no first.
+    A header that lacks a declared column raises `MissingColumnsError`.
     """
-    reader = _reader(spark, files_per_batch).schema(extract.schema)
-    lines = reader.csv(folder, **TSV_OPTIONS) if tab_separated else reader.parquet(folder)
-    return unquote_fields(lines)
+    spark, arrived = batch.sparkSession, batch.collect()
+
+    def lines(extract: Table) -> DataFrame:
+        by_header = defaultdict(list)
+        for path, name, tab_separated in arrived:
+            if name == extract.name:
+                header = files.first_line(spark, path) if tab_separated else None
+                by_header[header].append(files.literal(path))
+        parts = [_read(spark, extract, *group) for group in by_header.items()]
+        unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+        return unquote_fields(reduce(unite, parts or [local_rows(spark, [], extract.schema)]))
+
+    return lines
+
+
+def arriving_xml(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Arriving bulk XML files, of any name and size."""
+    return _paths(spark, folder, files_per_batch)
+
+
+def records_in(batch: DataFrame) -> DataFrame:
+    """The grant records of a batch of `arriving_xml`. A batch of records is returned as it is."""
+    if "path" not in batch.columns:
+        return batch
+    return read_folder(batch.sparkSession, [files.literal(path) for (path,) in batch.collect()])
+
+
+def _read(spark: SparkSession, extract: Table, header: str | None, paths: list[str]) -> DataFrame:
+    if header is None:
+        return spark.read.schema(extract.schema).parquet(*paths)
+    return delimited.conform(delimited.with_line_numbers(delimited.read_tsv(spark, paths)), extract)
 
 
-def arriving_xml(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The grant records of arriving bulk XML files."""
-    return split_pieces(_reader(spark, files_per_batch).text(folder, lineSep=DECLARATION))
+def _paths(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    return _reader(spark, files_per_batch).load(folder, "binaryFile", _FILE).select("path")
 
 
-def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)

@@ -3,14 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom import schemas
+from patentloom.delivery.source import BULK_NAMES
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
+from patentloom.sources import files
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.tables import open_store
-from patentloom.streaming import counts, ingest, scoring
-from patentloom.streaming.arrivals import arriving_lines, arriving_rows, arriving_xml
+from patentloom.streaming import counts, delivery, ingest, scoring
+from patentloom.streaming.arrivals import arriving_extract, arriving_rows, arriving_xml
 from patentloom.text.classifier import load_or_train
 
 
+def watch_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    store_dir: str,
+    years: YearRange = REPORTING_YEARS,
+    every: str | None = None,
+) -> DataFrame:
+    """Load all five tab-separated extracts into the store as their files arrive.
+
+    They arrive in the subfolders g_patent, g_inventor, g_assignee, g_abstract and g_cpc.
+    """
+    warehouse = Warehouse(spark, store_dir)
+    extracts = [
+        arriving_extract(spark, files.join(input_dir, name), extract, tab_separated=True)
+        for extract, name in BULK_NAMES.items()
+    ]
+    delivery.load_delivery(extracts, warehouse, years, every).awaitTermination()
+    return warehouse.read(delivery.DELIVERY_LOG)
+
+
 def watch_patents(
     spark: SparkSession,
     input_dir: str,
@@ -21,7 +43,7 @@ def watch_patents(
 ) -> DataFrame:
     """Append unseen patents to the store as their lines arrive."""
     warehouse = Warehouse(spark, store_dir)
-    lines = arriving_lines(spark, input_dir, schemas.RAW_PATENTS, tab_separated=tab_separated)
+    lines = arriving_extract(spark, input_dir, schemas.RAW_PATENTS, tab_separated=tab_separated)
     ingest.ingest_patents(lines, warehouse, years, every).awaitTermination()
     return warehouse.read(ingest.INGEST_LOG)
 
@@ -38,7 +60,7 @@ def watch_links(
     """Append inventor links to the store as patent lines and inventor lines arrive."""
     folders = {schemas.RAW_PATENTS: patents_dir, schemas.RAW_INVENTORS: inventors_dir}
     streams = [
-        arriving_lines(spark, folder, extract, tab_separated=tab_separated)
+        arriving_extract(spark, folder, extract, tab_separated=tab_separated)
         for extract, folder in folders.items()
     ]
     ingest.link_inventors(*streams, Warehouse(spark, store_dir), years, every).awaitTermination()
@@ -63,7 +85,7 @@ def watch_monthly_volume(
 ) -> DataFrame:
     """Keep patents per month current as patent lines arrive."""
     warehouse = Warehouse(spark, output_dir)
-    lines = arriving_lines(spark, input_dir, schemas.RAW_PATENTS, tab_separated=tab_separated)
+    lines = arriving_extract(spark, input_dir, schemas.RAW_PATENTS, tab_separated=tab_separated)
     counts.count_per_month(lines, warehouse, years, every).awaitTermination()
     return warehouse.read(counts.MONTHLY_VOLUME)
 
@@ -94,6 +116,6 @@ def watch_abstracts(
 ) -> DataFrame:
     """Predict a technology section for abstracts as their lines arrive."""
     model = load_or_train(spark, open_store(spark, data_dir), model_dir)
-    lines = arriving_lines(spark, input_dir, schemas.RAW_ABSTRACTS, tab_separated=tab_separated)
+    lines = arriving_extract(spark, input_dir, schemas.RAW_ABSTRACTS, tab_separated=tab_separated)
     scoring.score_abstracts(lines, model, output_dir, every).awaitTermination()
     return scoring.read_predictions(spark, output_dir)

@@ -15,27 +15,37 @@ from patentloom.schemas import (
     LONG,
     PATENT_INVENTORS,
     PATENTS,
+    RAW_PATENTS,
     TEXT,
     Table,
     declare,
 )
+from patentloom.sources.delimited import line_order
 from patentloom.sources.warehouse import Change, Warehouse
 from patentloom.store.merge import insert_new
 from patentloom.store.selection import Selection, country_hits, filed_patents
 from patentloom.store.tables import Store
+from patentloom.streaming.arrivals import lines_in
 from patentloom.streaming.sink import merge_into
 
 # Each table of counts has a ledger of what it has counted.
 MONTHLY_VOLUME = declare("monthly_volume", ["month"], month=DATE, count=LONG)
-MONTHLY_LEDGER = declare("monthly_volume_ledger", ["patent_id"], patent_id=TEXT, month=DATE)
+MONTHLY_LEDGER = declare(
+    "monthly_volume_ledger", ["patent_id"], sorted_by=["patent_id"], patent_id=TEXT, month=DATE
+)
 COUNTRY_OUTPUT = declare("country_output", ["country", "year"], country=TEXT, year=INT, count=LONG)
 COUNTRY_LEDGER = declare(
-    "country_output_ledger", ["patent_id", "country"], patent_id=TEXT, country=TEXT, year=INT
+    "country_output_ledger",
+    ["patent_id", "country"],
+    sorted_by=["patent_id"],
+    patent_id=TEXT,
+    country=TEXT,
+    year=INT,
 )
 
 
 def count_per_month(
-    lines: DataFrame,
+    extract: DataFrame,
     warehouse: Warehouse,
     years: YearRange = REPORTING_YEARS,
     every: str | None = None,
@@ -43,12 +53,13 @@ def count_per_month(
     """Count each arriving patent once, in the month of its first valid line, however old."""
 
     def merge(change: Change, batch: DataFrame, _: int) -> None:
-        month = F.min_by(F.trunc(iso_date("patent_date"), "month"), "line_no").alias("month")
-        _count_unseen(change, batch.groupBy("patent_id").agg(month), MONTHLY_LEDGER, MONTHLY_VOLUME)
+        lines = kept(flag_patents(lines_in(batch)(RAW_PATENTS), years))
+        lines = lines.where(is_filled("patent_id"))
+        month = F.min_by(F.trunc(iso_date("patent_date"), "month"), line_order(lines))
+        first_months = lines.groupBy("patent_id").agg(month.alias("month"))
+        _count_unseen(change, first_months, MONTHLY_LEDGER, MONTHLY_VOLUME)
 
-    valid = kept(flag_patents(lines, years)).where(is_filled("patent_id"))
-    dates = valid.select("patent_id", "patent_date", "line_no")
-    return merge_into(warehouse, dates, "count_per_month", merge, every)
+    return merge_into(warehouse, extract, "count_per_month", merge, every)
 
 
 def count_per_country(

@@ -5,34 +5,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from patentloom.delivery import clean
-from patentloom.delivery.extract import flag_patents, kept
+from patentloom.delivery.extract import flag_patents, valid_ids
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
-from patentloom.functions.text import is_filled
 from patentloom.grants.parse import flat_records
-from patentloom.grants.records import with_row_ids
-from patentloom.grants.table import merge_grants
+from patentloom.grants.table import following_stored, merge_grants
 from patentloom.operators.actions import for_each, local_rows
-from patentloom.operators.dedupe import has_key
-from patentloom.operators.joins import lookup, matching
 from patentloom.operators.scratch import materialize
-from patentloom.schemas import LONG, PATENT_INVENTORS, PATENTS, TEXT, declare
+from patentloom.schemas import (
+    LONG,
+    PATENT_INVENTORS,
+    PATENTS,
+    RAW_INVENTORS,
+    RAW_PATENTS,
+    TEXT,
+    declare,
+)
 from patentloom.sources.warehouse import Change, Warehouse
 from patentloom.store.increments import update_summaries
 from patentloom.store.merge import insert_new
+from patentloom.streaming.arrivals import lines_in, records_in
 from patentloom.streaming.sink import merge_into
+from patentloom.streaming.waiting import release
 
 # The line that each streamed patent came from, and what each batch did.
 PATENT_ORIGINS = declare("patent_origins", ["patent_id"], patent_id=TEXT, line_no=LONG)
 INGEST_LOG = declare(
     "ingest_log", ["batch_id"], batch_id=LONG, rows_read=LONG, inserted=LONG, skipped=LONG
 )
-# The valid patents seen so far, and the links that came before theirs.
-ARRIVED_PATENTS = declare("arrived_patents", ["patent_id"], patent_id=TEXT)
+# The valid patents seen so far, and the links that still wait for theirs.
+ARRIVED_PATENTS = declare("arrived_patents", ["patent_id"], sorted_by=["patent_id"], patent_id=TEXT)
 EARLY_LINKS = declare("early_links", ["patent_id", "inventor_id"], patent_id=TEXT, inventor_id=TEXT)
 
 
 def ingest_patents(
-    lines: DataFrame,
+    extract: DataFrame,
     warehouse: Warehouse,
     years: YearRange = REPORTING_YEARS,
     every: str | None = None,
@@ -44,7 +50,7 @@ def ingest_patents(
 
     def merge(change: Change, batch: DataFrame, batch_id: int) -> None:
         # Invalid lines are tallied under the null id, so that one pass counts all that were read.
-        flagged = flag_patents(batch, years)
+        flagged = flag_patents(lines_in(batch)(RAW_PATENTS), years)
         valid = flagged.withColumn("patent_id", F.when(F.col("kept"), F.col("patent_id")))
         offered = materialize(clean.patent_facts(valid), "batch")
         outcome = insert_new(
@@ -59,7 +65,7 @@ def ingest_patents(
         for_each(change.spark, notes, lambda table: change.append(table, notes[table]))
         update_summaries(change, {PATENTS: outcome.rows})
 
-    return merge_into(warehouse, lines, "ingest_patents", merge, every)
+    return merge_into(warehouse, extract, "ingest_patents", merge, every)
 
 
 def ingested_patents(warehouse: Warehouse) -> DataFrame:
@@ -70,8 +76,8 @@ def ingested_patents(warehouse: Warehouse) -> DataFrame:
 
 
 def link_inventors(
-    patent_lines: DataFrame,
-    inventor_lines: DataFrame,
+    patents: DataFrame,
+    inventors: DataFrame,
     warehouse: Warehouse,
     years: YearRange = REPORTING_YEARS,
     every: str | None = None,
@@ -79,31 +85,14 @@ def link_inventors(
     """Append each inventor link once, as soon as its line and a valid patent line are there."""
 
     def merge(change: Change, batch: DataFrame, _: int) -> None:
-        arrivals = materialize(batch.distinct(), "batch")
-        is_patent = F.col("inventor_id").isNull()
-        new_patents = insert_new(change, ARRIVED_PATENTS, arrivals.where(is_patent)).rows
-        links = arrivals.where(~is_patent)
-        known = matching(change.read(ARRIVED_PATENTS), links, ["patent_id"])
-
-        def having(rows: DataFrame, patents: DataFrame, how: str) -> DataFrame:
-            return lookup(rows, patents, "patent_id", how, spread_by="inventor_id")
-
-        released = having(change.read(EARLY_LINKS), new_patents, "left_semi")
-        offered = {
-            PATENT_INVENTORS: having(links, known, "left_semi").union(released).distinct(),
-            EARLY_LINKS: having(links, known, "left_anti"),
-        }
-        outcomes = for_each(
-            change.spark, offered, lambda table: insert_new(change, table, offered[table])
-        )
-        update_summaries(change, {PATENT_INVENTORS: outcomes[PATENT_INVENTORS].rows})
+        read = lines_in(batch)
+        arrived = insert_new(change, ARRIVED_PATENTS, valid_ids(read(RAW_PATENTS), years))
+        links = clean.accepted(clean.patent_inventors(read(RAW_INVENTORS)), PATENT_INVENTORS)
+        ready = release(change, EARLY_LINKS, links, ARRIVED_PATENTS, arrived, "inventor_id")
+        new = insert_new(change, PATENT_INVENTORS, ready.distinct())
+        update_summaries(change, {PATENT_INVENTORS: new.rows})
 
-    patents = kept(flag_patents(patent_lines, years)).where(is_filled("patent_id"))
-    links = inventor_lines.select("patent_id", clean.inventor_id().alias("inventor_id"))
-    both = links.where(has_key(PATENT_INVENTORS.key)).unionByName(
-        patents.select("patent_id"), allowMissingColumns=True
-    )
-    return merge_into(warehouse, both, "link_inventors", merge, every)
+    return merge_into(warehouse, patents.union(inventors), "link_inventors", merge, every)
 
 
 def upsert_grants(
@@ -112,6 +101,6 @@ def upsert_grants(
     """Keep the grants table at each grant's latest issue, in whatever order the files arrive."""
 
     def merge(change: Change, batch: DataFrame, _: int) -> None:
-        merge_grants(change, flat_records(with_row_ids(batch)))
+        merge_grants(change, flat_records(following_stored(change, records_in(batch))))
 
     return merge_into(warehouse, records, "upsert_grants", merge, every)

@@ -2,29 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
-from patentloom.sources import files
-from patentloom.streaming.sink import triggered
+from patentloom.operators.actions import local_rows
+from patentloom.schemas import DOUBLE, LONG, RAW_ABSTRACTS, TEXT, declare
+from patentloom.sources.warehouse import Change, Warehouse
+from patentloom.streaming.arrivals import lines_in
+from patentloom.streaming.sink import is_logged, merge_into
 from patentloom.text.model import SectionModel, predict
 
-_SCHEMA = (
-    "line_no bigint, patent_id string, has_text boolean, "
-    "predicted_section string, confidence double"
+PREDICTIONS = declare(
+    "predictions",
+    [],
+    line_no=LONG,
+    patent_id=TEXT,
+    has_text=BooleanType(),
+    predicted_section=TEXT,
+    confidence=DOUBLE,
 )
+SCORING_LOG = declare("scoring_log", ["batch_id"], batch_id=LONG, scored=LONG)
 
 
 def score_abstracts(
-    lines: DataFrame, model: SectionModel | None, output_dir: str, every: str | None = None
+    extract: DataFrame, model: SectionModel | None, output_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append a prediction for every arriving abstract line to the Parquet table `predictions`.
+    """Append a prediction for every arriving abstract line to the table `predictions`."""
 
-    No line depends on another, so Spark's file sink alone makes this exactly once.
-    """
-    predictions = predict(model, lines, "patent_abstract").drop("patent_abstract")
-    writer = triggered(predictions, files.join(output_dir, "_checkpoints", "predictions"), every)
-    return writer.format("parquet").start(files.join(output_dir, "predictions"))
+    def merge(change: Change, batch: DataFrame, batch_id: int) -> None:
+        if not is_logged(change, SCORING_LOG, batch_id):
+            lines = lines_in(batch)(RAW_ABSTRACTS)
+            _, scored = change.append(PREDICTIONS, predict(model, lines, "patent_abstract"))
+            entry = local_rows(change.spark, [(batch_id, scored)], SCORING_LOG.schema)
+            change.append(SCORING_LOG, entry)
+
+    warehouse = Warehouse(extract.sparkSession, output_dir)
+    return merge_into(warehouse, extract, "score_abstracts", merge, every)
 
 
 def read_predictions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The predictions of all completed batches."""
-    return spark.read.schema(_SCHEMA).parquet(files.join(output_dir, "predictions"))
+    return Warehouse(spark, output_dir).read(PREDICTIONS)

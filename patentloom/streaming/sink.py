@@ -8,9 +8,11 @@ keys it saw together with their effects, so one that is run again after a stop f
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from patentloom.operators.scratch import scratch_scope
+from patentloom.schemas import Table
 from patentloom.sources import files
 from patentloom.sources.warehouse import Change, Warehouse
 
@@ -21,10 +23,9 @@ MERGE_ATTEMPTS = 5
 BATCHES_PER_COMPACTION = 25
 
 
-def triggered(stream: DataFrame, checkpoint_dir: str, every: str | None) -> DataStreamWriter:
-    """A writer that looks for files `every` so often, or else works off those present and stops."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir)
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def is_logged(change: Change, log: Table, batch_id: int) -> bool:
+    """Whether the batch has been published already, together with its entry in the log."""
+    return not change.read(log).where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def merge_into(
@@ -32,7 +33,8 @@ def merge_into(
 ) -> StreamingQuery:
     """Start a stream in which each batch makes one change: `merge(change, batch, batch_id)`.
 
-    If another writer publishes in the meantime, the batch is merged anew on top of its change.
+    It looks for files `every` so often, or else works off those present and stops. If another
+    writer publishes in the meantime, the batch is merged anew on top of its change.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -48,4 +50,5 @@ def merge_into(
                     raise
 
     checkpoint_dir = files.join(warehouse.root, "_checkpoints", name)
-    return triggered(stream, checkpoint_dir, every).foreachBatch(apply).start()
+    writer = stream.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(apply)
+    return writer.trigger(**{"processingTime": every} if every else {"availableNow": True}).start()

@@ -1,23 +1,26 @@
 """The batch job and its stages, on a made-up delivery that is small enough to check by hand."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
 
 from patentloom import schemas
+from patentloom.analytics import countries, volume
 from patentloom.analytics import queries as analytics
 from patentloom.analytics.sql import COMPANY_MARKET_SHARE, INVENTOR_RANKING
 from patentloom.delivery.clean import cleaned
 from patentloom.delivery.source import BULK_NAMES, open_delivery, read_delivery
 from patentloom.functions.dates import YearRange
 from patentloom.plans import build, clean, extract, load, queries, reports, summaries
+from patentloom.plans.stages import StageError
 from patentloom.sources import delimited
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store import increments
 from patentloom.store.summaries import BUILDERS
 from patentloom.store.tables import Store, open_store, writable_copy
-from tests.support import assert_rows, rows, run_sql
+from tests.support import assert_rows, make_store, patent, rows, run_sql
 
 DELIVERY = {
     schemas.RAW_PATENTS: [
@@ -80,7 +83,7 @@ def test_a_first_build_creates_and_fills_the_store(built):
 )
 def test_a_stopped_build_can_be_run_again(spark, tmp_path, monkeypatch, built, step, stage):
     places = (deliver(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "out"))
-    with monkeypatch.context() as patch, pytest.raises(build.StageError, match=stage):
+    with monkeypatch.context() as patch, pytest.raises(StageError, match=stage):
         patch.setattr(build, step, fail)
         build.build(spark, *places)
     assert not (tmp_path / "out" / "reports").exists()
@@ -237,3 +240,66 @@ def test_collapsing_writes_the_chosen_markers_as_nulls(spark, odd_dir, tmp_path)
     places = [row.location_id for row in written.collect() if row.location_id is not None]
     assert counts.marker_count > 0 and len(places) == counts.kept_count
     assert "NA" in places and not {"us", ""} & set(places)
+
+
+def test_a_build_stopped_before_its_summaries_never_serves_old_ones(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    def assert_current() -> None:
+        served, recounted = Store.from_warehouse(warehouse), Store(warehouse.read)
+        for analysis in (volume.annual, countries.per_year):
+            assert_rows(analysis(served), analysis(recounted).collect())
+
+    warehouse = writable_copy(spark, odd_dir)
+    summaries.refresh(warehouse)
+    monkeypatch.setattr(build, "refresh", fail)
+    with pytest.raises(StageError):
+        build.build(spark, deliver(tmp_path / "in"), warehouse.root, str(tmp_path / "out"))
+    assert_current()
+
+    monkeypatch.setattr(increments, "RECOUNT_SHARE", 2)
+    load.append(warehouse, schemas.PATENTS, make_store(spark, patents=[patent("new")]).patents)
+    assert_current()
+    assert all(map(warehouse.snapshot().has, schemas.DERIVED_TABLES))
+
+
+def test_a_delivery_of_patents_alone_leaves_nothing_of_the_one_before(spark, tmp_path):
+    extracted_dir = str(tmp_path / "out" / "extracted")
+    extract.extract(read_delivery(spark, deliver(tmp_path / "all")), extracted_dir)
+    folder = deliver(tmp_path / "few", [schemas.RAW_PATENTS])
+    counts = rows(build.build(spark, folder, str(tmp_path / "store"), str(tmp_path / "out")))
+    assert len(counts) == 26
+    assert {("extract", "raw_inventors", 0), ("clean", "inventors", 0)} < set(counts)
+    assert extract.read_extracted(spark, extracted_dir)[schemas.RAW_CPC].isEmpty()
+
+
+def test_cleaning_skips_a_missing_raw_table(spark, odd_dir, tmp_path):
+    folder = shutil.copytree(odd_dir, tmp_path / "in", ignore=shutil.ignore_patterns("raw_abs*"))
+    report = rows(queries.clean_delivery(spark, str(folder)))
+    assert len(report) == 6 and ("g_abstract", 0, 0, 0, 0) in report
+    assert cleaned(open_delivery(spark, str(folder)), schemas.ABSTRACTS).isEmpty()
+
+
+@pytest.mark.parametrize("recount_share", [0, 99], ids=["recounted", "incremental"])
+def test_a_delete_cascades_at_once_and_keeps_the_summaries(
+    spark, odd_dir, monkeypatch, recount_share
+):
+    monkeypatch.setattr(increments, "RECOUNT_SHARE", recount_share)
+    warehouse = writable_copy(spark, odd_dir)
+    summaries.refresh(warehouse)
+    before = contents(warehouse)
+    named = {"inventor_ids": [before[schemas.INVENTORS][0][0], "absent"]}
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setitem(BUILDERS, schemas.MONTHLY_SUMMARY, fail)
+        queries.store_cascade_delete(spark, odd_dir, warehouse.root, **named)
+    assert contents(warehouse) == before
+
+    deleted = rows(queries.store_cascade_delete(spark, odd_dir, warehouse.root, **named))
+    after = contents(warehouse)
+    for table in schemas.STORE_TABLES:
+        gone = set(before[table]) - set(after[table])
+        assert set(after[table]) <= set(before[table])
+        assert len(gone) == sum(name == table.name for name, *_ in deleted)
+    assert ("inventors", None, named["inventor_ids"][0]) in deleted
+    assert all(after[t] == rows(recount(Store(warehouse.read))) for t, recount in BUILDERS.items())
+    assert queries.store_cascade_delete(spark, odd_dir, warehouse.root, **named).isEmpty()

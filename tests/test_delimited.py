@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from patentloom.operators.actions import local_rows
 from patentloom.schemas import DATE, LONG, RAW_ABSTRACTS, TEXT, declare
 from patentloom.sources import delimited
-from tests.support import configured, rows
+from tests.support import configured, plan_of, rows
 
 NOTES = declare("notes", ["place"], place=LONG, text=TEXT)
 
@@ -57,7 +57,8 @@ def test_line_numbers_follow_files_and_splits(spark, tmp_path):
     with configured(spark, splits):
         lines = delimited.with_line_numbers(delimited.read_tsv(spark, str(tmp_path)))
         assert lines.rdd.getNumPartitions() > 8
-        numbered = dict(lines.select("line_no", "place").collect())
+        numbered = dict(lines.select(delimited.line_order(lines), "place").collect())
+    assert "Join" not in plan_of(lines)
     assert [int(numbered[line_no]) for line_no in sorted(numbered)] == list(range(9500))
 
 
@@ -92,3 +93,13 @@ def test_values_of_the_wrong_type_become_null(spark, tmp_path):
     table = declare("days", ["place"], place=LONG, day=DATE)
     days = delimited.conform(delimited.read_csv(spark, str(tmp_path)), table)
     assert rows(days) == [(1, date(2010, 1, 31)), (None, None)]
+
+
+@pytest.mark.parametrize(("last", "is_split"), [('"a, ""b"""', True), ('"two\nlines"', False)])
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, last, is_split):
+    lines = ["place,text", *[f"{place},plain" for place in range(3000)], f"3000,{last}"]
+    (tmp_path / "notes.csv").write_text("\n".join(lines))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        notes = delimited.conform(delimited.read_csv(spark, str(tmp_path)), NOTES)
+        assert (notes.rdd.getNumPartitions() > 4) is is_split
+        assert rows(notes)[2999:] == [(2999, "plain"), (3000, next(csv.reader([last]))[0])]

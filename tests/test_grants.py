@@ -28,6 +28,7 @@ from tests.support import (
     grant_file,
     make_store,
     patent,
+    plan_of,
     rows,
     run_sql,
 )
@@ -111,12 +112,42 @@ def test_files_that_many_tasks_read_are_numbered_in_text_order(spark, data_dir,
     assert_matches_sql(records, data_dir, GRANT_RECORDS)
 
 
-@pytest.mark.parametrize("names", [["grants.xml"], ["a7.xml", "b07.xml"]])
-def test_files_need_numbers_of_their_own(spark, tmp_path, names):
+@pytest.mark.parametrize("names", [["grants.xml"], ["z a.xml", "b07.xml", "c7.xml", "a10.xml"]])
+def test_files_without_numbers_of_their_own_are_counted(spark, tmp_path, names):
     for name in names:
-        (tmp_path / name).write_text(grant_file({"1": "Rotor"}))
-    with pytest.raises(ValueError, match="number"):
-        read_folder(spark, str(tmp_path))
+        (tmp_path / name).write_text(grant_file({"1": name}))
+    found = flat_records(read_folder(spark, str(tmp_path))).select("file_no", "title")
+    assert rows(found) == list(enumerate(names, start=1))
+
+
+def test_a_later_load_of_an_unnumbered_file_corrects_an_earlier_one(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "store"))
+    for title in ("Wrong", "Corrected"):
+        (tmp_path / "grants.xml").write_text(grant_file({"7": title}))
+        records = read_folder(spark, str(tmp_path / "grants.xml"))
+        assert jobs.load_grants(records, warehouse, str(tmp_path / "out")).first().title == title
+
+
+@pytest.mark.parametrize(
+    "ending", ["</root>", "", "<us-patent-grant>cut", "<us-patent-grant></us-patent-grant"]
+)
+def test_a_file_with_a_single_root_is_split_over_tasks(spark, tmp_path, ending):
+    records = [f"<us-patent-grant>{number}</us-patent-grant>" for number in range(2000)]
+    content = "<root>" + "".join(records[:9]) + "stray</us-patent-grant>" + "\n".join(records[9:])
+    (tmp_path / "all.xml").write_text(content + ending)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        pieces = read_folder(spark, str(tmp_path))
+        assert max(pieces.rdd.glom().map(len).collect()) < 200
+        assert_rows(numbered(pieces), [(1, n, xml) for n, xml in enumerate(records, start=1)])
+
+
+def test_a_sample_reads_only_the_files_it_needs(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.xml").write_text(grant_file({str(number): ""} if number % 2 else {}))
+    # This file is damaged on purpose: reading it would fail.
+    (tmp_path / "99.xml.gz").write_text("not compressed")
+    sample = first_records(spark, str(tmp_path), 3)
+    assert rows(sample.select("file_no")) == [(1,), (3,), (5,)]
 
 
 def test_flat_records(spark, data_dir, tmp_path):
@@ -195,7 +226,9 @@ def test_citation_scores(spark, data_dir, no_broadcasts):
     }
     counts = Counter(cited for cited, _ in citations)
     expected = [(*p, counts[p[0]], counts[p[0]] + 4 * (p[2] in ("G", "H"))) for p in patents]
-    assert_rows(queries.citation_score(spark, data_dir), expected)
+    scores = queries.citation_score(spark, data_dir)
+    assert "Arrow" not in plan_of(scores) and "Python" not in plan_of(scores)
+    assert_rows(scores, expected)
 
 
 @pytest.mark.parametrize(("days", "citations"), [(-1, 0), (0, 1), (1826, 1), (1827, 0)])
@@ -225,3 +258,30 @@ def test_a_sample_is_one_ordered_document(spark, tmp_path):
 
     (file,) = tmp_path.glob("grant_sample/part-*")
     assert texts_of(minidom.parse(str(file)).getElementsByTagName("doc-number")) == ["b", "a", "c"]
+
+
+def test_the_whole_xml_job_gives_the_same_reports_in_every_run(spark, data_dir, tmp_path):
+    def year_of(grant: Grant) -> list[str]:
+        day = text_of(under(grant.anywhere("application-reference")[:1], "document-id/date"))
+        try:
+            return [str(datetime.strptime(day, "%Y%m%d").year)] if len(day) == 8 else []
+        except ValueError:
+            return []
+
+    def names(texts: list[str]) -> set[str]:
+        return {" ".join(text.split()) for text in texts} - {""}
+
+    grants = [grant for number, grant in latest_in(data_dir).items() if number]
+    years = Counter(year for grant in grants for year in year_of(grant))
+    people = {name for grant in grants for name in names(grant.inventors)}
+    owners = Counter(sorted(name for grant in grants for name in names(grant.assignees)))
+    expected = [
+        ("total_patents", "ALL", len(grants)),
+        *[("patents_per_year", *entry) for entry in years.items()],
+        *[("inventors_per_country", "Unknown", len(people))] * bool(people),
+        *[("top_companies", *entry) for entry in owners.most_common(10)],
+    ]
+    places = (str(tmp_path / "store"), str(tmp_path / "out"))
+    for source in (data_dir, as_folder(data_dir, tmp_path / "xml")):
+        assert_rows(job_queries.xml_full_build(spark, source, *places), expected)
+    assert len({file.parent for file in tmp_path.glob("out/reports/*/*/part-*")}) == 8

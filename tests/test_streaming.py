@@ -17,15 +17,16 @@ from patentloom.delivery.extract import flag_patents, kept, unquote_fields
 from patentloom.delivery.source import open_delivery
 from patentloom.grants.parse import flat_records, latest_issues
 from patentloom.grants.records import split_files
+from patentloom.plans.load import load
 from patentloom.plans.summaries import refresh
 from patentloom.sources import versions
 from patentloom.sources.parquet import read_table
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.merge import insert_new
-from patentloom.store.summaries import monthly_summary
+from patentloom.store.summaries import BUILDERS, monthly_summary
 from patentloom.store.tables import Store, open_store, writable_copy
-from patentloom.streaming import counts, ingest, scoring, sink
-from patentloom.streaming.arrivals import arriving_lines, arriving_rows, arriving_xml
+from patentloom.streaming import counts, delivery, ingest, scoring, sink
+from patentloom.streaming.arrivals import arriving_extract, arriving_rows, arriving_xml
 from patentloom.text.classifier import load_or_train
 from patentloom.text.model import predict
 from tests.support import grant_file, rows
@@ -79,7 +80,7 @@ def test_patents_are_appended_once(spark, odd_dir, arrive, run_with_stops):
     warehouse = writable_copy(spark, odd_dir)
     refresh(warehouse)
     for part in range(PARTS):
-        lines = arriving_lines(spark, arrive(schemas.RAW_PATENTS, part), schemas.RAW_PATENTS)
+        lines = arriving_extract(spark, arrive(schemas.RAW_PATENTS, part), schemas.RAW_PATENTS)
         run_with_stops(part, lambda: ingest.ingest_patents(lines, warehouse))
 
     stored, delivery = open_store(spark, odd_dir).patents, open_delivery(spark, odd_dir)
@@ -101,7 +102,7 @@ def test_monthly_counts_are_current_after_each_batch(
     monkeypatch.setattr(sink, "BATCHES_PER_COMPACTION", 2)
     for part in range(PARTS):
         folder = arrive(schemas.RAW_PATENTS, part)
-        lines = arriving_lines(spark, folder, schemas.RAW_PATENTS)
+        lines = arriving_extract(spark, folder, schemas.RAW_PATENTS)
         run_with_stops(part, lambda: counts.count_per_month(lines, warehouse))
 
         so_far = unquote_fields(spark.read.parquet(folder))
@@ -116,12 +117,13 @@ def test_links_wait_for_their_patent(
 ):
     for part in range(PARTS):
         parts = {schemas.RAW_PATENTS: part, schemas.RAW_INVENTORS: PARTS - 1 - part}
-        streams = [arriving_lines(spark, arrive(table, parts[table]), table) for table in parts]
+        streams = [arriving_extract(spark, arrive(table, parts[table]), table) for table in parts]
         run_with_stops(part, lambda: ingest.link_inventors(*streams, warehouse))
 
     expected = cleaned(open_delivery(spark, odd_dir), schemas.PATENT_INVENTORS)
     assert rows(warehouse.read(schemas.PATENT_INVENTORS)) == rows(expected)
-    assert not warehouse.read(ingest.EARLY_LINKS).intersect(expected).isEmpty()
+    waiting = warehouse.read(ingest.EARLY_LINKS)
+    assert not waiting.isEmpty() and waiting.intersect(expected).isEmpty()
 
 
 def test_a_patent_counts_once_per_country(spark, odd_dir, warehouse, arrive, run_with_stops):
@@ -175,9 +177,62 @@ def test_abstracts_get_the_predictions_of_batch_scoring(spark, odd_dir, arrive,
     for parts in ([0, 1], [], [2]):
         for part in parts:
             folder = arrive(table, part)
-        lines = arriving_lines(spark, folder, table, files_per_batch=1)
+        lines = arriving_extract(spark, folder, table, files_per_batch=1)
         scoring.score_abstracts(lines, model, output_dir).awaitTermination()
 
     expected = predict(model, open_delivery(spark, odd_dir)(table), "patent_abstract")
     written = scoring.read_predictions(spark, output_dir)
     assert rows(written) == rows(expected.drop("patent_abstract"))
+
+
+def put_tsv(folder, name: str, header: list[str], *lines) -> str:
+    folder.mkdir(exist_ok=True)
+    fields = [[f'"{column}"' for column in header], *lines]
+    (folder / name).write_text("".join("\t".join(f or "" for f in line) + "\n" for line in fields))
+    return str(folder)
+
+
+def test_delivered_files_are_read_by_their_header_names(spark, warehouse, tmp_path):
+    def run(folder: str) -> None:
+        extract = arriving_extract(spark, folder, schemas.RAW_PATENTS, tab_separated=True)
+        ingest.ingest_patents(extract, warehouse).awaitTermination()
+
+    usual, folder = schemas.RAW_PATENTS.columns[1:], tmp_path / "in"
+    put_tsv(folder, "a [1].tsv", usual, ['"7"', "", '"2010-05-04"', '"First"'])
+    reordered = ["x", '"Second"', '"2011-01-01"', "", '"7"'], ["x", "Other", "2012-01-01", "", "8"]
+    run(put_tsv(folder, "b.tsv", ["extra", *reversed(usual)], *reordered))
+    titles = warehouse.read(schemas.PATENTS).select("patent_id", "title")
+    assert rows(titles) == [("7", "First"), ("8", "Other")]
+
+    before = warehouse.snapshot().paths
+    with pytest.raises(StreamingQueryException, match="patent_title"):
+        run(put_tsv(folder, "c.tsv", usual[:-1], ["9", "", "2010-05-04"]))
+    assert warehouse.snapshot().paths == before
+
+
+def test_five_streams_leave_the_store_of_a_batch_load(spark, odd_dir, tmp_path, run_with_stops):
+    streamed, loaded = writable_copy(spark, odd_dir), writable_copy(spark, odd_dir)
+    # Inventors and owners run ahead of the patents, while codes and abstracts lag behind.
+    progress = {schemas.RAW_PATENTS: (0, 0.4, 0.8, 1), schemas.RAW_INVENTORS: (0, 1, 1, 1)}
+    progress[schemas.RAW_ASSIGNEES] = (0, 0.9, 1, 1)
+    for part in range(PARTS):
+        extracts = []
+        for table in schemas.EXTRACTS:
+            whole = pq.read_table(f"{odd_dir}/{table.name}.parquet").sort_by("line_no").to_pylist()
+            start, stop = progress.get(table, (0, 0, 0.3, 1))[part : part + 2]
+            header, new = table.columns[1:], whole[int(start * len(whole)) : int(stop * len(whole))]
+            lines = [[line[name] for name in header] for line in new]
+            folder = put_tsv(tmp_path / table.name, f"{part}.tsv", header, *lines)
+            extracts.append(arriving_extract(spark, folder, table, tab_separated=True))
+        run_with_stops(part, lambda: delivery.load_delivery(extracts, streamed))
+
+    lines = open_delivery(spark, odd_dir)
+    counts = load(loaded, {table: cleaned(lines, table) for table in schemas.STORE_TABLES})
+    log = streamed.read(delivery.DELIVERY_LOG).groupBy("table_name").sum("inserted", "revised")
+    totals = {name: sums for name, *sums in log.collect()}
+    for table in schemas.STORE_TABLES:
+        assert rows(streamed.read(table)) == rows(loaded.read(table))
+        assert totals[table.name][0] == counts[table].inserted
+    assert totals["patents"][1] > 0 and totals["inventors"][1] > 0
+    for summary, recount in BUILDERS.items():
+        assert rows(streamed.read(summary)) == rows(recount(Store(loaded.read)))

@@ -1,10 +1,13 @@
+from pathlib import Path
+from urllib.parse import unquote, urlparse
+
 import pytest
 
 from patentloom.operators.actions import local_rows
-from patentloom.schemas import INT, TEXT, declare
+from patentloom.schemas import INT, PATENTS, TEXT, declare
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.merge import insert_new, upsert
-from tests.support import rows, write_parquet
+from tests.support import configured, make_store, patent, rows, write_parquet
 
 PRICES = declare("prices", ["item"], item=TEXT, price=INT)
 STOCK = declare("stock", ["item"], item=TEXT, amount=INT)
@@ -85,7 +88,7 @@ def test_an_upsert_rewrites_only_the_files_it_must(warehouse, prices, tmp_path):
             upsert(change, PRICES, prices(("a", None), ("d", 2)))
         assert rows(warehouse.read(PRICES)) == [("a", None), ("b", 1), ("c", 1), ("d", 2)]
 
-    names = [file.rsplit("/", 1)[-1] for file in warehouse.read(PRICES).inputFiles()]
+    names = [name for (name,) in warehouse.read(PRICES).select("_metadata.file_name").collect()]
     assert "other.parquet" in names and "touched.parquet" not in names
     assert contents == {file: file.read_bytes() for file in given.iterdir()}
 
@@ -99,3 +102,38 @@ def test_compaction_keeps_the_rows_in_fewer_files(warehouse, prices):
         change.compact()
     assert rows(warehouse.read(PRICES)) == before
     assert len(warehouse.read(PRICES).inputFiles()) == 1
+
+
+@pytest.fixture
+def many_files(spark, warehouse, no_broadcasts) -> Warehouse:
+    patents = [patent(str(number), f"{2000 + number % 24}-06-01") for number in range(480)]
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}), warehouse.change() as change:
+        change.append(PATENTS, make_store(spark, patents=patents).patents)
+    return warehouse
+
+
+def files_of(patents) -> set[str]:
+    return {uri for (uri,) in patents.select("_metadata.file_path").collect()}
+
+
+def test_the_patents_of_a_year_lie_together(many_files):
+    patents = many_files.read(PATENTS)
+    assert len(files_of(patents)) == 8
+    assert len(files_of(patents.where("year(filing_date) = 2010"))) <= 2
+
+
+def test_a_small_upsert_neither_lists_nor_reads_the_files_it_leaves(spark, many_files):
+    before = files_of(many_files.read(PATENTS))
+    with many_files.change() as change:
+        upsert(change, PATENTS, make_store(spark, patents=[patent("7", section="Y")]).patents)
+    (retired,) = before - files_of(many_files.read(PATENTS))
+    assert len(many_files.snapshot().paths[PATENTS.name]) == 4
+
+    # The retired file is damaged on purpose, to show that nothing opens it any more.
+    Path(unquote(urlparse(retired).path)).write_text("damaged")
+    expected = [("G", 479), ("Y", 1)]
+    assert rows(many_files.read(PATENTS).groupBy("cpc_section").count()) == expected
+    with many_files.change() as change:
+        change.compact()
+    assert rows(many_files.read(PATENTS).groupBy("cpc_section").count()) == expected
+    assert len(many_files.snapshot().paths[PATENTS.name]) == 1
