@@ -47,7 +47,8 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each stretch of a flat array."""
-    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+    byte_offsets = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

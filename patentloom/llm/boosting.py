@@ -74,10 +74,7 @@ def fit_trees(
     if not size:
         return BoostedTrees(0.0)
     thresholds = {name: sorted(set(values)) for name, values in zip(features, cuts, strict=True)}
-    ranks = [
-        f"'{name}', size(filter(array({', '.join(f'{cut!r}D' for cut in values)}), c -> c < `{name}`))"
-        for name, values in thresholds.items()
-    ]
+    ranks = [f"'{name}', {_bin_sql(name, values)}" for name, values in thresholds.items()]
     binned = sample.withColumn("_bins", F.expr(f"map({', '.join(ranks)})"))
     binned = materialize(binned, "binned").coalesce(1)
 
@@ -94,6 +91,11 @@ def fit_trees(
     return model
 
 
+def _bin_sql(feature: str, thresholds: list[float]) -> str:
+    listed = ", ".join(f"{threshold!r}D" for threshold in thresholds)
+    return f"size(filter(array({listed}), threshold -> threshold < `{feature}`))"
+
+
 def _histograms(binned: DataFrame, label: str, model: BoostedTrees, tree: Tree) -> Histograms:
     sums = (
         binned.select(model.probability().alias("p"), label, "_bins", F.expr(tree.sql(str)))

@@ -34,9 +34,9 @@ def find_contamination(
 
     Case and punctuation are ignored, and texts of any length are searched whole. A null or empty
     text is clean, with no ids and similarity 0, as is every text if the benchmark is empty. An item
-    without words matches nothing, and one shorter than a shingle only word for word. An id is listed
-    once however often it occurs, also if it is null. Each row gives one row, and columns with the
-    new names are replaced.
+    without words matches nothing, and one shorter than a shingle only word for word. An id is
+    listed once however often it occurs, also if it is null. Each row gives one row, and columns
+    with the new names are replaced.
 
     Args:
         benchmark: has an integer `item_id` and a `text`.

@@ -72,12 +72,12 @@ def deduce_templates(
     is_text = F.col("token").bitwiseAND(KIND_BITS) == TEXT
     weights = ("weight", "distinct_weight")
     credits = tokens.where(is_text).select("host", F.col("parent").alias("token"), *weights)
-    totals = [(F.sum if name in weights else F.max)(name).alias(name) for name in TokenStats._fields]
+    _, *figures = TokenStats._fields
     recurring = materialize(
         tokens.where(F.col("different_pages") >= min_pages)
         .unionByName(credits, allowMissingColumns=True)
         .groupBy("host", "token")
-        .agg(*totals[1:])
+        .agg(*[(F.sum if name in weights else F.max)(name).alias(name) for name in figures])
         .where(F.col("pages").isNotNull()),
         "recurring-tokens",
     )

@@ -130,7 +130,7 @@ def _classified(docs: DataFrame, join: JaccardJoin, id_col: str, text_col: str)
 
 
 def _signed(rows: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Replace each text by a hash of its `wording`, its `size` and the two halves of its MinHash."""
+    """Replace each text by a hash of its `wording`, its `size` and both halves of its MinHash."""
 
     def sign(texts: pa.Array) -> tuple:
         shingles = minhash.text_shingles(texts.to_pylist(), join.shingle_words)
@@ -178,7 +178,7 @@ def _prune(texts: DataFrame, join: JaccardJoin, pruner: minhash.BayesianPruner)
     home = F.array_max("buckets")
     load = F.greatest(home["texts"] / join.block_texts, home["shingles"] / join.block_shingles)
     blocks = F.ceil(F.col("texts") / join.block_texts)
-    all_blocks = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    parts = F.sequence(F.lit(0).cast("long"), blocks - 1)
     lot = F.xxhash64("wording")
     in_buckets = (
         _shared_buckets(texts, join)
@@ -190,7 +190,7 @@ def _prune(texts: DataFrame, join: JaccardJoin, pruner: minhash.BayesianPruner)
             "cell",
             "sketch",
             F.xxhash64("bucket", F.pmod(lot, blocks)).alias("block"),
-            F.transform(all_blocks, lambda part: F.xxhash64("bucket", part)).alias("partner_blocks"),
+            F.transform(parts, lambda part: F.xxhash64("bucket", part)).alias("partner_blocks"),
         )
     )
     wishes = tiles.tiled(in_buckets).mapInArrow(

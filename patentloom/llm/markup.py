@@ -33,10 +33,10 @@ _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": _CELLS, "t
 _ENDS["tr"] = (*_CELLS, "tr")
 # Words in a class, id or role by which sites name what is not their article.
 _SURROUNDING_NAMES = set(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies disqus footer gdpr masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
+    "share sharing sidebar signup social sponsor sponsored subscribe".split()
 )
 _MARKUP = re.compile(
     r"""<(script|style|title|textarea|noscript|iframe|noframes)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -136,7 +136,8 @@ class Page:
         self.elements.setdefault(element, Element(outer.element, role))
         self.tokens.append(element)
         in_article, depth = outer.in_article or role == Role.ARTICLE, len(self._stack)
-        self._push(_Open(tag, element, surrounds, outer.is_hidden, outer.in_link, in_article, depth))
+        opened = _Open(tag, element, surrounds, outer.is_hidden, outer.in_link, in_article, depth)
+        self._push(opened)
 
     def _push(self, opened: _Open) -> None:
         self._stack.append(opened)

@@ -155,8 +155,9 @@ def _menus(blocks: list[Block]) -> set[int]:
 class _Outline:
     """A page's elements, each with the text below it.
 
-    A slot counts with what it holds on an average page of the host, so that a short article is still
-    told from a long advert. An element that the template lacks counts with its text on this page.
+    A slot counts with what it holds on an average page of the host, so that a short article is
+    still told from a long advert. An element that the template lacks counts with its text on this
+    page.
     """
 
     def __init__(self, page: Page, filling: list[Block], slots: dict[int, Slot]) -> None:

@@ -24,7 +24,8 @@ SUFFIX_SMOOTHING = 20
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _ENTROPY = """aggregate(
-    transform(array_distinct(split({0}, '')), c -> 1 - try_divide(length(replace({0}, c)), length({0}))),
+    transform(array_distinct(split({0}, '')),
+              c -> 1 - try_divide(length(replace({0}, c)), length({0}))),
     0D, (bits, share) -> bits - coalesce(share * log2(share), 0))"""
 LEXICAL_FEATURES = {
     "url_length": "length(url)",
@@ -96,7 +97,8 @@ def fit_url_model(
     tallies = [F.count("*").alias("urls"), F.count_if("blocked").alias("blocks")]
     urls, blocks = rows.agg(*tallies).first()
     block_rate = blocks / max(urls, 1)
-    smoothed = (F.col("blocks") + SUFFIX_SMOOTHING * block_rate) / (F.col("urls") + SUFFIX_SMOOTHING)
+    assumed_blocks = SUFFIX_SMOOTHING * block_rate
+    smoothed = (F.col("blocks") + assumed_blocks) / (F.col("urls") + SUFFIX_SMOOTHING)
     suffixes = materialize(
         rows.groupBy(_suffix(host_of("url")).alias("suffix"))
         .agg(*tallies)
@@ -127,9 +129,9 @@ def judge_urls(
     """Add `host`, `path`, the deciding `rule`, the `verdict` and the model's `block_probability`.
 
     The longest rule that fits decides, and 'block' wins a tie. Without one, a URL is blocked if its
-    probability exceeds `threshold`; a model that saw no labels gives 0.5. A null URL, or one without
-    '://', has an empty host and path and is left to the model. URLs of any length count whole, each
-    row gives one row, and columns with the new names are replaced. Nothing is shuffled.
+    probability exceeds `threshold`; a model that saw no labels gives 0.5. A null URL, or one
+    without '://', has an empty host and path and is left to the model. URLs of any length count
+    whole, each row gives one row, and columns with the new names are replaced. Nothing is shuffled.
     """
     decision = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule in sorted(rules, key=lambda rule: (len(rule.name), rule.verdict, rule.name)):
@@ -144,7 +146,8 @@ def judge_urls(
     return (
         _with_features(rows, model.suffixes, model.block_rate)
         .withColumn("block_probability", model.trees.probability())
-        .withColumns({"rule": decision["rule"], "verdict": F.coalesce(decision["verdict"], learned)})
+        .withColumn("rule", decision["rule"])
+        .withColumn("verdict", F.coalesce(decision["verdict"], learned))
         .select(*others, *added)
     )
 

@@ -18,6 +18,11 @@ from patentloom.operators.actions import local_rows
 from tests.llm.support import column, prose
 from tests.support import assert_rows, rows
 
+FRAGMENTS = [
+    *'< > </ /> <!-- " = &# ; x'.split(),
+    *"<p> </p> <li> <a> </a> <div> </div> <article> <td> <tr> <script> <h1>".split(),
+]
+
 
 def pages_of(spark, records):
     numbered = [(number, *record) for number, record in enumerate(records)]
@@ -36,7 +41,8 @@ def unmarked_site(count: int) -> tuple[list[str], list[str]]:
         title = line(random, 6)
         paragraphs = [line(random, 60 if number else 3) for _ in range(1 + number % 5)]
         comments = "".join(
-            f"<div class=k><div class=u>{line(random, 2)}</div><div class=v>{line(random, 70)}</div></div>"
+            f"<div class=k><div class=u>{line(random, 2)}</div>"
+            f"<div class=v>{line(random, 70)}</div></div>"
             for _ in range(number % 7)
         )
         pages.append(
@@ -91,11 +97,11 @@ def test_the_sample_pages(spark, sample_dir):
         ("<title>t</title><nav>n</nav><header>h</header><p>a<aside>s</aside><footer>f", "a"),
         ("<article><header><h1>T</h1></header><p>a<form>f</form><div class='x ad'>d</div>", "T\na"),
         ("<article>a<section id=comments><article>long comment</article></section>", "a"),
-        ("<article><p>see <a href=1>this</a>, and also <a href=2>that</a>", "see this, and also that"),
+        ("<article><p>see <a href=1>this</a> and <a href=2>that</a>", "see this and that"),
         ("<article><p>a<ul><li><a href=1>one</a><li><a href=2>two</a></ul>", "a"),
-        ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e<tr><td>f</table>", "a\nb\nc\nd\ne\nf"),
+        ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e<tr><td>f", "a\nb\nc\nd\ne\nf"),
         ("<p>a<span hidden>b</span><button>c</button><svg><text>d</text></svg>e", "ae"),
-        ("<div class=has-sidebar><h1>T</h1><div><p>long long long long</div></div>", "T\n" + "long " * 3 + "long"),
+        ("<div class=has-sidebar><h1>T</h1><div><p>a much longer text", "T\na much longer text"),
         ("<p>a</div></b><p>b<!-- never closed <p>c", "a\nb"),
         ("<nav>only a menu</nav>", ""),
     ],
@@ -105,7 +111,7 @@ def test_pages_without_a_template(markup, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ /> <!-- \" = &# ; x <p> </p> <li> <a> </a> <div> </div> <article> <td> <tr> <script> <h1>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(pieces):
     text = Template().main_text(Page("".join(pieces)))
     assert all(block and block == block.strip() for block in text.splitlines())
@@ -115,7 +121,7 @@ def test_odd_rows_and_clashing_columns(spark):
     long, deep = "<p>word " * 50_000, "<div>" * 5000 + "deep"
     records = [(None, "<p>a"), ("no url", None), ("http://a.test", ""), ("http://a.test", long)]
     table = pages_of(spark, [*records, ("http://a.test", deep)])
-    table = table.union(table).withColumns({name: F.lit(0) for name in ("text", "host", "template")})
+    table = table.union(table).withColumns(dict.fromkeys(("text", "host", "template"), F.lit(0)))
     result = extract_main_text(table.withColumn("page_id", F.nullif("page_id", F.lit(4))))
     assert result.columns == ["page_id", "url", "host", "template", "text"]
     texts = ["a", "", "", "\n".join(["word"] * 50_000), "deep"]

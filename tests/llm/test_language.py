@@ -71,7 +71,8 @@ def test_repeated_rows_and_clashing_columns(spark, model):
 
 def test_the_model_does_not_depend_on_the_layout(examples):
     first, second = (
-        fit_language_model(examples.repartition(parts), documents_per_language=10) for parts in (1, 5)
+        fit_language_model(examples.repartition(parts), documents_per_language=10)
+        for parts in (1, 5)
     )
     assert np.array_equal(first.embeddings, second.embeddings)
 

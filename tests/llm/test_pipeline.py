@@ -15,11 +15,13 @@ CLEAN = 60
 @pytest.fixture(scope="module")
 def corpus_dir(spark, tmp_path_factory) -> str:
     random, folder = Random(0), tmp_path_factory.mktemp("corpus")
-    clean = [(n, prose(random, 150, lang), lang) for n, lang in enumerate(["aa", "bb"] * (CLEAN // 2))]
+    languages = ["aa", "bb"] * (CLEAN // 2)
+    clean = [(n, prose(random, 150, language), language) for n, language in enumerate(languages)]
     item = prose(random, 30)
     records = [
         *clean,
-        *[(100, None, "aa"), (101, "", None), (102, "12 34", "bb"), (103, "Совсем другой язык", None)],
+        *[(100, None, "aa"), (101, "", None), (102, "12 34", "bb")],
+        (103, "Совсем другой язык", None),
         *[clean[0], (200, *clean[1][1:])],
         (300, edited(random, clean[2][1], 1), "aa"),
         (400, f"{prose(random, 40_000)} {item}", "aa"),
@@ -27,7 +29,8 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     ]
     docs = local_rows(spark, records, "doc_id long, text string, lang string")
     clashing = ("score", "rejected", "hash", "kept", "contaminated", "token_ids", "row")
-    docs.withColumns(dict.fromkeys(clashing, F.lit("mine"))).write.parquet(f"{folder}/documents.parquet")
+    docs = docs.withColumns(dict.fromkeys(clashing, F.lit("mine")))
+    docs.write.parquet(f"{folder}/documents.parquet")
     benchmark = local_rows(spark, [(1, item)], "item_id long, text string")
     benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -42,7 +45,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus_dir, tmp_
         assert later.schema == earlier.schema
         assert rows(earlier.exceptAll(later).select("doc_id")) == [(doc_id,) for doc_id in ids]
         earlier = later
-    assert rows(tokens.select("doc_id", "round_trip_ok")) == [(n, True) for n in (*range(CLEAN), None)]
+    expected = [(doc_id, True) for doc_id in (*range(CLEAN), None)]
+    assert rows(tokens.select("doc_id", "round_trip_ok")) == expected
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())

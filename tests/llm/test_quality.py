@@ -66,4 +66,5 @@ def test_the_sample_is_bounded_and_may_be_empty(spark):
     docs = documents(spark, [f"text {n}" for n in range(30)])
     labels = labels_of(spark, [(n, n % 2) for n in range(30)])
     assert len(fit_quality_model(docs, labels, max_labelled=7).labels) == 7
-    assert set(column(score_quality(docs, fit_quality_model(docs, labels.limit(0))), "score")) == {0.5}
+    untrained = fit_quality_model(docs, labels.limit(0))
+    assert set(column(score_quality(docs, untrained), "score")) == {0.5}

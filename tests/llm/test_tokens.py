@@ -115,7 +115,8 @@ def test_odd_and_long_texts_survive_the_round_trip(spark):
 
 def test_ids_that_end_inside_a_character_decode_to_its_first_bytes(spark):
     ids = ranked(1)[1].encode_ordinary("😀")
-    table = local_rows(spark, enumerate([ids[:-1], None, [None]]), "doc_id int, token_ids array<int>")
+    lists = enumerate([ids[:-1], None, [None]])
+    table = local_rows(spark, lists, "doc_id int, token_ids array<int>")
     part, *nothing = column(decode_ids(table, vocabulary_path(queries.BYTE_BPE_RANKS)), "decoded")
     assert "😀".encode().startswith(part) and 0 < len(part) < 4 and nothing == [b"", b""]
 

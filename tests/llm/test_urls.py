@@ -63,7 +63,7 @@ def test_features_by_hand(spark):
 
 def test_the_longest_fitting_rule_decides(spark, untrained):
     cases = {
-        "https://WWW.Example.ORG/es/1?x=/": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?x=/": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/12#a": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -83,7 +83,8 @@ def test_ties_repeated_rows_clashing_columns_and_an_empty_table(spark, untrained
     table = pages(spark, ["http://a.test/"]).withColumns(
         {name: F.lit("mine") for name in ("verdict", "suffix", "row", "url_length")}
     )
-    judged = judge_urls(table.union(table), untrained, [Rule("block", "test"), Rule("allow", "test")])
+    tied = [Rule("block", "test"), Rule("allow", "test")]
+    judged = judge_urls(table.union(table), untrained, tied)
     assert column(judged, "verdict", "page_id") == ["block"] * 2
     assert column(judged, "suffix", "page_id") == ["mine"] * 2
     assert judge_urls(table.limit(0), untrained).isEmpty()
@@ -93,4 +94,4 @@ def test_the_query_needs_neither_python_nor_a_shuffle_of_the_pages(spark, sample
     result = queries.url_verdicts(spark, sample_dir)
     assert not [word for word in ("Python", "Arrow", "hashpartitioning") if word in plan_of(result)]
     assert result.count() == spark.read.parquet(f"{sample_dir}/pages.parquet").count()
-    assert rows(result.where("rule IS NULL").select("verdict").distinct()) == [("allow",), ("block",)]
+    assert set(column(result.where("rule IS NULL"), "verdict", "page_id")) == {"allow", "block"}
