@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from typing import Any
+from types import ModuleType
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -58,9 +59,21 @@ OPTIONS: dict[str, dict[str, Any]] = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+class Program(NamedTuple):
+    """A command line whose commands are the public functions of some modules."""
+
+    name: str
+    description: str
+    modules: Sequence[ModuleType]
+    options: dict[str, dict[str, Any]]
+
+
+PATENTS = Program("patentloom", "Patent data on Spark.", MODULES, OPTIONS)
+
+
+def main(arguments: Sequence[str] | None = None, program: Program = PATENTS) -> int:
     """Run one command. Returns the exit status: 0, or 1 if the command failed."""
-    options = _parser().parse_args(arguments)
+    options = _parser(program).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("patentloom").setLevel(logging.INFO)
     try:
@@ -74,21 +87,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="patentloom", description="Patent data on Spark.")
+def _parser(program: Program) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program.name, description=program.description)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in MODULES:
+    for module in program.modules:
         for name, command in vars(module).items():
             is_own = inspect.isfunction(command) and command.__module__ == module.__name__
             if is_own and not name.startswith("_"):
                 about = inspect.getdoc(command)
                 summary = about.splitlines()[0].replace("%", "%%")
                 subparser = subparsers.add_parser(_dashed(name), help=summary, description=about)
-                _add_options(subparser, command)
+                _add_options(subparser, command, program)
     return parser
 
 
-def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
+def _add_options(parser: argparse.ArgumentParser, command: Callable, program: Program) -> None:
     defaults = {name: parameter.default for name, parameter in _parameters(command).items()}
     if "selection" in defaults:
         defaults |= vars(defaults.pop("selection"))
@@ -96,7 +109,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Callable) -> None:
         defaults["years"] = (defaults["years"].first, defaults["years"].last)
     for name, default in defaults.items():
         need = {"required": True} if default is inspect.Parameter.empty else {"default": default}
-        parser.add_argument(f"--{_dashed(name)}", **OPTIONS[name], **need)
+        parser.add_argument(f"--{_dashed(name)}", **program.options[name], **need)
 
     if inspect.signature(command).return_annotation is DataFrame:
         parser.add_argument("--show", type=int, default=50, help="rows of the result to print")
