@@ -25,7 +25,7 @@ MIN_UNLINKED = 0.3
 
 
 class TokenStats(NamedTuple):
-    """A frequent token of a host. For an element, the weights are those of the texts right in it."""
+    """A frequent token of a host. An element's weights are those of the texts right in it."""
 
     token: int
     parent: int
