@@ -18,6 +18,9 @@ from patentloom.llm.sampling import bounded_sample
 from patentloom.llm.workers import on_all_cores, with_text_columns
 
 BLOCK_ROWS = 64
+# A vote weighs the cosine to this power, so that two close examples of a rare kind of text outvote
+# a dozen distant ones.
+SHARPNESS = 8
 # Similarities that differ by less than this are ties.
 _TIE = 1e-9
 _TERM = np.dtype([("bucket", "<u2"), ("weight", "<f4")])
@@ -43,7 +46,7 @@ class QualityModel:
         last_place = max(len(self.labels) - neighbours, 0)
         floor = np.maximum(np.partition(cosines, last_place, axis=1)[:, last_place] - _TIE, _TIE)
         rows, voters = np.divmod(np.flatnonzero(cosines > floor[:, None]), len(self.labels))
-        weights = cosines[rows, voters]
+        weights = cosines[rows, voters] ** SHARPNESS
         total = np.bincount(rows, weights, len(texts))
         in_favour = np.bincount(rows, weights * self.labels[voters], len(texts))
         return np.divide(in_favour, total, out=np.full(len(texts), self.prior), where=total > 0)

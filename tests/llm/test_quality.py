@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm import queries
 from patentloom.llm.latent import term_weights
-from patentloom.llm.quality import fit_quality_model, score_quality
+from patentloom.llm.quality import SHARPNESS, fit_quality_model, score_quality
 from patentloom.operators.actions import local_rows
 from tests.llm.support import ODD_TEXTS, column, documents, prose, with_ids
 
@@ -41,10 +41,18 @@ def test_blocked_votes_equal_those_of_sorting_all_cosines(model):
     expected = []
     for vector in model.space.embed(term_weights(texts)):
         nearest = sorted(zip(model.vectors @ vector, model.labels), reverse=True)[:50]
-        expected.append(sum(c * label for c, label in nearest) / sum(c for c, _ in nearest))
+        cosines, labels = np.array(nearest).T
+        expected.append(np.average(labels, weights=cosines**SHARPNESS))
     assert np.allclose(model.scores(texts, 50), expected) and np.ptp(expected) > 0.5
 
 
+def test_two_examples_are_enough_to_know_a_kind_of_junk(spark):
+    random = Random(3)
+    docs = documents(spark, [(junk if n < 2 else prose)(random, 60) for n in range(50)])
+    model = fit_quality_model(docs, labels_of(spark, [(n, int(n >= 2)) for n in range(50)]))
+    assert model.scores([f"{junk(random, 60)} {prose(random, 20)}"], 15) < 0.3
+
+
 def test_odd_and_long_texts(spark, model):
     random = Random(2)
     spoiled_late = prose(random, 7000) + junk(random, 80_000)
