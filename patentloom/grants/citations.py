@@ -1,10 +1,11 @@
 """The impact of stored patents, measured by the grants that cite them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.aggregates import sum_if
 from patentloom.functions.dates import compact_date
+from patentloom.grants.fixed import PUBLICATION, published, under, with_bibliography
 from patentloom.grants.records import numbered
 from patentloom.operators.sizes import for_all_cores
 
@@ -12,17 +13,7 @@ FIVE_YEARS_IN_DAYS = 1826
 # Physics and electricity get a head start.
 BONUS_SECTIONS = ("G", "H")
 BONUS = 4
-
-# Any element may repeat, so each is read as an array. The mark of a broken record must come last.
-_CITING_PARTS = """
-    `us-bibliographic-data-grant` array<struct<
-        `publication-reference`: array<struct<
-            `document-id`: array<struct<`doc-number`: array<string>, date: array<string>>>>>,
-        `us-references-cited`: array<struct<`us-citation`: array<struct<patcit: array<struct<
-            `document-id`: array<struct<`doc-number`: array<string>>>>>>>>>>>,
-    _corrupt_record string
-"""
-_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "excludeAttribute": "true"}
+_CITED = "us-references-cited/us-citation/patcit/document-id/doc-number"
 
 
 def impact_scores(patents: DataFrame, records: DataFrame) -> DataFrame:
@@ -57,23 +48,11 @@ def impact_scores(patents: DataFrame, records: DataFrame) -> DataFrame:
 
 def _citing_records(records: DataFrame) -> DataFrame:
     """`doc_number`, `date_publ` and the `cited` numbers of every well-formed record."""
-    parts = F.inline(F.array(F.from_xml("record_xml", _CITING_PARTS, _XML_OPTIONS)))
-    parsed = for_all_cores(records).select(*records.drop("record_xml").columns, parts)
-    bibliography = F.slice("us-bibliographic-data-grant", 1, 1)
-    published = F.get(_under(bibliography, "publication-reference/document-id"), 0)
-    cited = _under(bibliography, "us-references-cited/us-citation/patcit/document-id/doc-number")
-    return (
-        numbered(parsed)
-        .where(F.col("_corrupt_record").isNull())
-        .select(
-            F.get(published["doc-number"], 0).alias("doc_number"),
-            F.get(published["date"], 0).alias("date_publ"),
-            cited.alias("cited"),
-        )
+    paths = (f"{PUBLICATION}/doc-number", f"{PUBLICATION}/date", _CITED)
+    parsed = with_bibliography(for_all_cores(records), *paths).select(
+        *records.drop("record_xml").columns,
+        published("doc-number").alias("doc_number"),
+        published("date").alias("date_publ"),
+        under(F.col("bibliography"), _CITED).alias("cited"),
     )
-
-
-def _under(elements: Column, path: str) -> Column:
-    for tag in path.split("/"):
-        elements = F.flatten(F.array_compact(elements[tag]))
-    return elements
+    return numbered(parsed)

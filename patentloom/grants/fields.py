@@ -88,9 +88,12 @@ def parse_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Replace `record_xml` by `parsed`: the named fields, or null if it is not well-formed."""
     for batch in batches:
-        parsed = [_parse(text.as_py(), names) for text in batch["record_xml"]]
         rest = batch.drop_columns("record_xml")
-        yield rest.append_column("parsed", pa.array(parsed, parsed_type(names)))
+        yield rest.append_column("parsed", parse_all(batch["record_xml"], names))
+
+
+def parse_all(records: pa.Array, names: Sequence[str]) -> pa.Array:
+    return pa.array([_parse(text.as_py(), names) for text in records], parsed_type(names))
 
 
 def _parse(record: str | None, names: Sequence[str]) -> dict[str, object] | None:

@@ -10,12 +10,22 @@ from pyspark.sql.types import StructField, StructType
 
 from patentloom.functions.text import strip
 from patentloom.grants import fields
+from patentloom.grants.fixed import PUBLICATION, published, under, with_bibliography
 from patentloom.grants.records import drop_repeats, numbered
 from patentloom.operators.dedupe import last_per_key
 from patentloom.operators.frequencies import item_counts
 from patentloom.operators.sizes import for_all_cores
 
 NOT_AVAILABLE = "N/A"
+_PARTY_NAME, _CLASSIFICATION = "us-party/name/name", "classification-national/main-classification"
+_FLAT_PATHS = (
+    *[f"{PUBLICATION}/{tag}" for tag in ("doc-number", "country", "date")],
+    *[f"us-parties/{path}" for path in ("_role", _PARTY_NAME)],
+    "invention-title",
+    _CLASSIFICATION,
+)
+# Comments, CDATA sections, processing instructions and namespace prefixes.
+_RARE_CONSTRUCTS = "<(?:[!?]|[^>:]*+:)"
 
 # The helper travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(fields)
@@ -38,10 +48,59 @@ def bibliographies(records: DataFrame, *names: str) -> DataFrame:
 
 
 def flat_records(records: DataFrame) -> DataFrame:
-    """One flat row per record, repeats included. Lists are joined, and missing texts are empty."""
-    lists = ("applicants", "inventors", "classifications")
-    parsed = bibliographies(records, "doc_number", "title", "country", "date_publ", *lists)
-    return parsed.withColumns({name: F.array_join(name, "; ") for name in lists})
+    """One flat row per record, repeats included. Lists are joined, and missing texts are empty.
+
+    Spark's parser reads ordinary records. Only those that it might read differently go to Python:
+    with markup inside a value, with parties at another depth, with XML's rarer constructs, or
+    without a document number.
+    """
+    data = F.col("bibliography")
+    groups = under(data, "us-parties")
+
+    def parties(role: str) -> Column:
+        return under(F.filter(groups, lambda group: group["_role"] == role), _PARTY_NAME)
+
+    texts = {
+        "doc_number": published("doc-number"),
+        "title": F.get(under(data, "invention-title"), 0),
+        "country": published("country"),
+        "date_publ": published("date"),
+    }
+    lists = {
+        "applicants": parties("applicant"),
+        "inventors": parties("inventor"),
+        "classifications": under(data, _CLASSIFICATION),
+    }
+    names = ("has_bibliography", *texts, *lists)
+    is_ordinary = (
+        (F.col("doc_number") != "")
+        & ~F.concat_ws("", *texts, *lists).contains("<")
+        & (F.regexp_count("record_xml", F.lit("<us-parties")) == F.size(groups))
+        & ~F.col("record_xml").rlike(_RARE_CONSTRUCTS)
+        & ~F.col("record_xml").contains("xmlns")
+    )
+    parse_in_python = F.arrow_udf(
+        lambda texts: fields.parse_all(texts, names), from_arrow_type(fields.parsed_type(names))
+    )
+    values = F.when(F.col("is_ordinary"), F.struct(*names)).otherwise(
+        parse_in_python(F.when(~F.col("is_ordinary"), F.col("record_xml")))
+    )
+    attempts = (
+        with_bibliography(for_all_cores(records), *_FLAT_PATHS)
+        .withColumns({"has_bibliography": F.lit(True), **texts, **lists})
+        .withColumn("is_ordinary", F.coalesce(is_ordinary, F.lit(False)))
+        .select(*records.drop("record_xml").columns, F.inline_outer(F.array(values)))
+    )
+    return (
+        numbered(attempts)
+        .where("has_bibliography")
+        .select(
+            "file_no",
+            "record_no",
+            *[F.coalesce(name, F.lit("")).alias(name) for name in texts],
+            *[F.concat_ws("; ", F.array_remove(name, "")).alias(name) for name in lists],
+        )
+    )
 
 
 def issue_order() -> Column:

@@ -3,15 +3,17 @@
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from random import Random
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from patentloom.grants import queries
 from patentloom.grants.citations import impact_scores
-from patentloom.grants.parse import flat_records
+from patentloom.grants.parse import bibliographies, flat_records
 from patentloom.grants.records import numbered, read_folder
 from patentloom.grants.source import first_records
 from patentloom.grants.sql import GRANT_RECORDS
@@ -285,3 +287,38 @@ def test_the_whole_xml_job_gives_the_same_reports_in_every_run(spark, data_dir,
     for source in (data_dir, as_folder(data_dir, tmp_path / "xml")):
         assert_rows(job_queries.xml_full_build(spark, source, *places), expected)
     assert len({file.parent for file in tmp_path.glob("out/reports/*/*/part-*")}) == 8
+
+
+def test_both_parsers_agree_on_awkward_records(spark):
+    random = Random(0)
+    # The damage in these values is made up for the test.
+    awkward = [
+        *["", " ", " a ", "a\r\nb", "&amp; &amp;", "&lt;b&gt;", "&#32;", "null", "&"],
+        *["H<sub>2</sub>O", "<b>x</b>y", "x<br/>", " <br/>", "é\U0001f600"],
+        *["<![CDATA[c]]>", "a<!--b-->c", "<x:y/>"],
+    ]
+
+    def leaf(tag: str) -> str:
+        value = random.choice(awkward) if random.random() < 0.15 else f"v{random.randrange(99)}"
+        return wrap(tag, value, random.choice(["", "", ' id="1"']))
+
+    def wrap(tag: str, content: str, attributes: str = "") -> str:
+        usual, empty = f"<{tag}{attributes}>{content}</{tag}>", f"<{tag}{attributes}/>"
+        odd = ["", empty, empty + usual, usual * 2, f"text{usual}\n", f"<other>{usual}</other>"]
+        return random.choice(odd) if random.random() < 0.1 else usual
+
+    def record() -> str:
+        ids = wrap("document-id", "".join(map(leaf, ("country", "doc-number", "date"))))
+        parts = [wrap("publication-reference", ids), leaf("invention-title")]
+        parts.append(wrap("classification-national", leaf("main-classification")))
+        for role in ("applicant", "inventor"):
+            party = wrap("us-party", wrap("name", leaf("name")))
+            parts.append(wrap("us-parties", party, f' role="{role}"'))
+        data = wrap("us-bibliographic-data-grant", "".join(parts))
+        return f"<us-patent-grant>{data}{leaf('abstract')}</us-patent-grant>"
+
+    schema = "file_no bigint, record_no int, record_xml string"
+    records = local_rows(spark, [(1, number, record()) for number in range(4000)], schema)
+    flat = flat_records(records)
+    lists = {name: F.array_join(name, "; ") for name in flat.columns[-3:]}
+    assert rows(flat) == rows(bibliographies(records, *flat.columns[2:]).withColumns(lists))
