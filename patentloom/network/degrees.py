@@ -59,13 +59,13 @@ def _with_crowds(arcs: DataFrame, crowds: DataFrame) -> DataFrame:
     other_crowds = (
         lookup(crowds.drop("known"), circles, "node", spread_by="patent_id")
         .where(F.col("patent_id") != F.col("home"))
-        .select("circle", "home", "patent_id")
+        .select("circle", "home", "patent_id", F.xxhash64("home", "patent_id").alias("overlap"))
         .distinct()
     )
+    visited = lookup(crowds, other_crowds.drop("circle").distinct(), "patent_id", spread_by="node")
+    beyond_home = materialize(visited.join(residents, ["home", "node"], "left_anti"), "outsiders")
     outsiders = (
-        lookup(crowds, other_crowds.drop("circle").distinct(), "patent_id", spread_by="node")
-        .join(residents, ["home", "node"], "left_anti")
-        .join(other_crowds, ["home", "patent_id"])
+        lookup(beyond_home, other_crowds, "overlap", spread_by="node")
         .select("circle", "node", "known", F.lit(1).alias("value"))
         .distinct()
     )

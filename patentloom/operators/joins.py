@@ -1,12 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from patentloom.operators.scratch import materialize
 from patentloom.operators.sizes import input_bytes, is_small, shuffle_partitions
@@ -29,22 +27,20 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     if is_small(rows):
         return []
     values = rows.select(key)
-    return _frequent(_KeyColumn(values.semanticHash(), input_bytes(values), values.schema, values))
+    notes = _notes_on(values.semanticHash(), input_bytes(values), values.schema)
+    if key not in notes:
+        notes[key] = _frequent(values, key)
+    return notes[key]
 
 
-@dataclass(frozen=True)
-class _KeyColumn:
-    plan_hash: int
-    size: int
-    schema: StructType
-    values: DataFrame = field(compare=False)
+@lru_cache(maxsize=256)
+def _notes_on(*plan_identity: object) -> dict:
+    return {}
 
 
-@lru_cache(maxsize=64)
-def _frequent(column: _KeyColumn) -> list:
-    (key,) = column.values.columns
+def _frequent(values: DataFrame, key: str) -> list:
     frequent = (
-        column.values.sample(SAMPLE_FRACTION, seed=0)
+        values.sample(SAMPLE_FRACTION, seed=0)
         .groupBy(key)
         .agg(F.count("*").alias("_rows"))
         .where(F.col("_rows") >= MIN_SAMPLED_ROWS)

@@ -68,7 +68,7 @@ def reusable(rows: DataFrame, label: str) -> DataFrame:
 
 def _new_folder(spark: SparkSession, label: str) -> files.TemporaryFolder:
     parent = _scope.get() or _checkpoint_folder(spark)
-    return files.TemporaryFolder(spark, parent, f"patentloom-{label}")
+    return files.TemporaryFolder(spark, parent, f"patentloom-{label}", nested=bool(_scope.get()))
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:

@@ -38,9 +38,9 @@ def build_from_grants(records: DataFrame, store_dir: str, output_dir: str) -> Da
         tables = write_tables(materialize(extracted, "grants"), tables_dir)
     with stage(spark, "load"):
         load(warehouse, read_cleaned(spark, tables_dir, tables, unique_keys=True))
-
-    reports = for_each(spark, REPORTS, lambda name: _report(name, warehouse))
     with stage(spark, "report"):
+        store = Store.from_warehouse(warehouse)
+        reports = {name: report(store).toDF("label", "count") for name, report in REPORTS.items()}
         for form, write in (("csv", write_csv), ("json", write_json)):
             folder = files.join(output_dir, "reports", form)
             for_each(spark, reports, lambda name: write(reports[name], folder, name))
@@ -48,10 +48,6 @@ def build_from_grants(records: DataFrame, store_dir: str, output_dir: str) -> Da
     return reduce(DataFrame.union, named)
 
 
-def _report(name: str, warehouse: Warehouse) -> DataFrame:
-    return REPORTS[name](Store.from_warehouse(warehouse)).toDF("label", "count")
-
-
 def _total_patents(store: Store) -> DataFrame:
     return store.patents.select(F.lit("ALL"), F.count("*"))
 

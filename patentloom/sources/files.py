@@ -100,13 +100,17 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 class TemporaryFolder:
-    """A newly made folder inside `parent`. At the latest, it goes when the application ends."""
+    """A newly made folder inside `parent`.
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+    At the latest it goes when the application ends or, if it is `nested` in another, with that one.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str, nested: bool = False) -> None:
         self.path = join(parent, f"{prefix}-{uuid.uuid4().hex}")
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
+        if not nested:
+            self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)

@@ -110,7 +110,10 @@ class Change(Snapshot):
 
     def adopt(self, table: Table, *paths: str) -> None:
         """Start the table from existing Parquet data, which is neither copied nor ever altered."""
-        self.paths[table.name] = [files.qualified(self.spark, path) for path in paths]
+        self.paths[table.name] = [
+            path if path.startswith(_RETIRED) else files.qualified(self.spark, path)
+            for path in paths
+        ]
 
     def compact(self, small_bytes: int = 128 << 20) -> None:
         """Rewrite the parts of each table that are smaller than `small_bytes` as one."""

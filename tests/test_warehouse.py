@@ -7,6 +7,7 @@ from patentloom.operators.actions import local_rows
 from patentloom.schemas import INT, PATENTS, TEXT, declare
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store.merge import insert_new, upsert
+from patentloom.store.tables import writable_copy
 from tests.support import configured, make_store, patent, rows, write_parquet
 
 PRICES = declare("prices", ["item"], item=TEXT, price=INT)
@@ -133,6 +134,8 @@ def test_a_small_upsert_neither_lists_nor_reads_the_files_it_leaves(spark, many_
     Path(unquote(urlparse(retired).path)).write_text("damaged")
     expected = [("G", 479), ("Y", 1)]
     assert rows(many_files.read(PATENTS).groupBy("cpc_section").count()) == expected
+    copy = writable_copy(spark, many_files.root)
+    assert rows(copy.read(PATENTS).groupBy("cpc_section").count()) == expected
     with many_files.change() as change:
         change.compact()
     assert rows(many_files.read(PATENTS).groupBy("cpc_section").count()) == expected
