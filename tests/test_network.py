@@ -13,7 +13,7 @@ from patentloom.network.degrees import degrees
 from patentloom.network.partnerships import between_inventors
 from patentloom.operators.running import in_blocks
 from patentloom.store.tables import open_store
-from tests.support import assert_rows, make_store, rows
+from tests.support import assert_rows, configured, make_store, rows
 
 
 def network_of(spark, teams, unknown=()):
@@ -151,6 +151,14 @@ def converged_modularity(store) -> tuple[float, float]:
     return sum(surplus(a, a) for a in volumes), max(sizes.values()) / len(partners)
 
 
+def test_communities_do_not_depend_on_how_the_tables_are_joined(spark):
+    random, people = Random(5), [f"i{number}" for number in range(30)]
+    store = network_of(spark, [random.sample(people, size) for size in [2, 2, 3, 5] * 4])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        as_if_large = rows(communities(store))
+    assert rows(communities(store)) == as_if_large
+
+
 def test_communities_of_the_sample_are_modular(spark, sample_dir):
     modularity, largest_share = converged_modularity(open_store(spark, sample_dir))
     assert modularity > 0.77 and largest_share < 1 / 3
