@@ -38,6 +38,7 @@ _SURROUNDING_NAMES = set(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply "
     "share sharing sidebar signup social sponsor sponsored subscribe".split()
 )
+_HEADER_NAMES = {"header", "site-header", "top-bar", "topbar"}
 _MARKUP = re.compile(
     r"""<(script|style|title|textarea|noscript|iframe|noframes)(?=[\s>]).*?(?:</\1\s*>|\Z)
     | <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*>?
@@ -118,7 +119,9 @@ class Page:
                 self._end("a")
                 self._links += 1
             outer = self._stack[-1]
-            is_hidden = outer.is_hidden or tag in _WITHOUT_PROSE or _describe(tag, attributes)[2]
+            # In a listing, a class such as "comment" only colours the code.
+            is_extra = not self._open_tags.get("pre") and _describe(tag, attributes)[2]
+            is_hidden = outer.is_hidden or tag in _WITHOUT_PROSE or is_extra
             in_link = outer.in_link or (tag == "a" and "href" in attributes.lower())
             self._push(_Open(tag, outer.element, outer.surrounds, is_hidden, in_link, *outer[-2:]))
 
@@ -130,12 +133,13 @@ class Page:
 
         outer = self._stack[-1]
         label, role, surrounds = _describe(tag, attributes)
-        surrounds |= tag in _SURROUNDINGS and not (tag == "header" and outer.in_article)
+        is_header = tag == "header" or label.partition(".")[2] in _HEADER_NAMES
+        surrounds |= not outer.in_article if is_header else tag in _SURROUNDINGS
         surrounds |= outer.surrounds and role != Role.MAIN
         element = _token(label, outer.element, START)
         self.elements.setdefault(element, Element(outer.element, role))
         self.tokens.append(element)
-        in_article, depth = outer.in_article or role == Role.ARTICLE, len(self._stack)
+        in_article, depth = outer.in_article or role >= Role.MAIN, len(self._stack)
         opened = _Open(tag, element, surrounds, outer.is_hidden, outer.in_link, in_article, depth)
         self._push(opened)
 

@@ -185,9 +185,10 @@ class _Outline:
                         marked.add(parent)
 
     def article(self) -> set[int]:
-        """The elements that make up the article."""
+        """The elements that make up the article, with the title even if that stands apart."""
         top = self._top()
-        inside = [top]
+        titles = [e for e in self._titled if self._elements[e].role == Role.TITLE]
+        inside = [top] if top in self._titled else [top, *(e for e in titles if e in self._slots)]
         for element in inside:
             inside += [child for child in self._children[element] if not self._rotates(child, top)]
         return set(inside)

@@ -78,6 +78,14 @@ def test_copies_and_common_lines_are_not_mistaken_for_the_template(spark):
     assert column(extract_main_text(pages_of(spark, records)), "text", "page_id") == expected
 
 
+def test_a_title_outside_the_article_counts_unless_it_is_the_sites_name(spark):
+    random = Random(2)
+    articles = [(line(random, 3), line(random, 90)) for _ in range(8)]
+    layout = "<div class=a><h1>Site</h1></div><div class=b><h1>{}</h1></div><div class=c><p>{}"
+    table = pages_of(spark, [("http://site.test/", layout.format(*parts)) for parts in articles])
+    assert column(extract_main_text(table), "text", "page_id") == list(map("\n".join, articles))
+
+
 def test_the_sample_pages(spark, sample_dir):
     def expected(page_id: int, url: str, markup: str) -> tuple:
         pieces = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", markup)[1])
@@ -103,6 +111,8 @@ def test_the_sample_pages(spark, sample_dir):
         ("<p>a<span hidden>b</span><button>c</button><svg><text>d</text></svg>e", "ae"),
         ("<div class=has-sidebar><h1>T</h1><div><p>a much longer text", "T\na much longer text"),
         ("<p>a</div></b><p>b<!-- never closed <p>c", "a\nb"),
+        ("<div id=header><h1>Site</h1></div><main><header><h1>T</h1></header><p>a", "T\na"),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         ("<nav>only a menu</nav>", ""),
     ],
 )
