@@ -1,8 +1,8 @@
 """A corpus as entropy-coded token ids, in ascending order of document id.
 
-    <folder>/blocks/        rANS blocks of whole documents (see `rans`), each with its documents' ids
-                            and lengths, as the rows of uncompressed Parquet files
-    <folder>/manifest.json  the frequency table that all blocks share, and each file's first position
+    blocks/        rANS blocks of whole documents (see `rans`), each with its documents' ids and
+                   lengths, as the rows of uncompressed Parquet files
+    manifest.json  the frequency table that all blocks share, and each file's first position
 
 Spark writes and reads the files, so they may lie on any store and tasks may be run again. The
 manifest comes last: a folder without one is incomplete.
@@ -15,20 +15,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.llm import rans
-from patentloom.llm.arrays import balanced, offsets_of, to_binary
+from patentloom.llm.arrays import balanced, from_binary, offsets_of, to_binary
 from patentloom.llm.tokenizing import BATCH_BYTES, encoder_for
 from patentloom.llm.vocabulary import VocabularyFile, share_vocabulary
 from patentloom.llm.workers import by_bytes, on_all_cores, ship_library, text_or_empty
+from patentloom.operators.scratch import scratch_folder, scratch_scope
 from patentloom.operators.sizes import shuffle_partitions
 from patentloom.sources import files
 
 BLOCK_TOKENS = 1 << 20
 MANIFEST, BLOCKS = "manifest.json", "blocks"
+# Ids travel as two 16-bit halves. Most vocabularies need no upper half, which is then empty.
+_TOKENIZED = "id long, lower binary, upper binary"
 _BLOCK = (
     "first_id long, last_id long, offset long, n_tokens long, "
     "ids array<long>, lengths array<long>, index_checksum long, payload binary"
@@ -55,31 +59,35 @@ def write_token_files(
 ) -> None:
     """Encode each text, append `end_id`, and write all into a folder that holds no token files yet.
 
-    One scan counts the ids of the whole corpus; a second sorts, encodes and writes it. Tokenizing
-    twice spares an uncompressed copy of the corpus on disk.
+    The texts are tokenized once, into a scratch table. Its ids are counted for the frequency table,
+    and then sorted, encoded and written.
 
     A null or empty text is the end id alone, and one longer than a block is a block of its own. Ids
     are integers; null ids come first, and rows with the same id are all written, in the order of
-    their texts' hashes. Other columns are ignored, and an empty table gives files without blocks.
+    their tokens' hashes. Other columns are ignored, and an empty table gives files without blocks.
     """
     spark = docs.sparkSession
     vocabulary = share_vocabulary(spark, tokenizer_path)
     rows = docs.select(
         F.col(id_col).cast("long").alias("id"), text_or_empty(text_col).alias("text")
     )
-    table = _frequency_table(rows, vocabulary, end_id)
-
-    order = ["id", F.xxhash64("text")]
-    encode = partial(
-        _encode_blocks, vocabulary, spark.sparkContext.broadcast(table), end_id, block_tokens
-    )
-    blocks = (
-        rows.repartitionByRange(shuffle_partitions(rows), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(encode, _BLOCK)
-        .withColumn("shard", F.spark_partition_id())
-    )
-    blocks.write.options(**_PARQUET_OPTIONS).parquet(files.join(folder, BLOCKS))
+    with scratch_scope(spark):
+        scratch = scratch_folder(spark, "tokenized")
+        tokenize = partial(_tokenize, vocabulary, end_id)
+        tokenized = on_all_cores(rows).mapInArrow(tokenize, _TOKENIZED)
+        tokenized.write.parquet(scratch, mode="append", compression="zstd")
+        tokenized = spark.read.schema(_TOKENIZED).parquet(scratch)
+
+        table = _frequency_table(tokenized)
+        order = ["id", F.xxhash64("lower", "upper")]
+        encode = partial(_encode_blocks, spark.sparkContext.broadcast(table), block_tokens)
+        blocks = (
+            tokenized.repartitionByRange(shuffle_partitions(rows), *order)
+            .sortWithinPartitions(*order)
+            .mapInArrow(encode, _BLOCK)
+            .withColumn("shard", F.spark_partition_id())
+        )
+        blocks.write.options(**_PARQUET_OPTIONS).parquet(files.join(folder, BLOCKS))
 
     totals = dict(_read_blocks(spark, folder).groupBy("shard").sum("n_tokens").collect())
     starts = offsets_of([totals.get(shard, 0) for shard in range(max(totals, default=0) + 1)])
@@ -106,8 +114,8 @@ def read_token_files(
     Blocks are decoded in parallel, and a damaged one fails the job.
 
     Args:
-        between: the first and last document id to read. Other blocks are skipped, and within a block
-            decoding starts at the nearest checkpoint.
+        between: the first and last document id to read. Other blocks are skipped, and within a
+            block decoding starts at the nearest checkpoint.
         as_bytes: give the ids as little-endian unsigned 32-bit integers instead of an array.
     """
     ship_library(spark)
@@ -127,54 +135,69 @@ def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_BLOCK}, shard int").parquet(files.join(folder, BLOCKS))
 
 
-def _frequency_table(
-    rows: DataFrame, vocabulary: VocabularyFile, end_id: int
-) -> rans.FrequencyTable:
+def _tokenize(
+    vocabulary: VocabularyFile, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in (batch[part] for batch in batches for part in by_bytes(batch["text"], BATCH_BYTES)):
+        tokens, offsets = encoder_for(vocabulary).ids(rows["text"])
+        tokens, lengths = np.insert(tokens, offsets[1:], end_id), np.diff(offsets) + 1
+        is_wide = np.maximum.reduceat(tokens, offsets_of(lengths)[:-1]) >= 1 << 16
+        upper = (tokens[np.repeat(is_wide, lengths)] >> 16).astype("<u2")
+        yield pa.record_batch(
+            {
+                "id": rows["id"],
+                "lower": to_binary(tokens.astype("<u2"), offsets_of(lengths)),
+                "upper": to_binary(upper, offsets_of(lengths * is_wide)),
+            }
+        )
+
+
+def _token_runs(
+    batches: Iterator[pa.RecordBatch], run_tokens: int
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Runs of whole documents: their ids, their lengths and all their tokens."""
+    for batch in batches:
+        lengths = pc.binary_length(batch["lower"]).to_numpy().astype(np.int64) // 2
+        for part in balanced(lengths, run_tokens):
+            tokens = from_binary(batch["lower"][part], "<u2")[0].astype("<u4")
+            upper, offsets = from_binary(batch["upper"][part], "<u2")
+            if len(upper):
+                tokens[np.repeat(np.diff(offsets) > 0, lengths[part])] |= upper.astype("<u4") << 16
+            yield batch["id"][part], lengths[part], tokens
+
+
+def _frequency_table(tokenized: DataFrame) -> rans.FrequencyTable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(end_id + 1, np.int64)
-        for batch in batches:
-            total[end_id] += len(batch)
-            for part in by_bytes(batch["text"], BATCH_BYTES):
-                for counts in encoder_for(vocabulary).id_counts(batch["text"][part]):
-                    total = np.pad(total, (0, max(len(counts) - len(total), 0)))
-                    total[: len(counts)] += counts
+        total = np.zeros(0, np.int64)
+        for _, _, tokens in _token_runs(batches, BLOCK_TOKENS):
+            earlier, total = total, np.bincount(tokens, minlength=len(total))
+            total[: len(earlier)] += earlier
         used = np.flatnonzero(total)
         yield pa.record_batch({"token": used, "n": total[used]})
 
-    per_task = on_all_cores(rows.select("text")).mapInArrow(count, "token long, n long")
-    found = dict(per_task.groupBy("token").sum("n").collect()) or {end_id: 1}
+    per_task = tokenized.mapInArrow(count, "token long, n long")
+    found = dict(per_task.groupBy("token").sum("n").collect()) or {0: 1}
     return rans.FrequencyTable.from_counts(np.bincount(list(found), list(found.values())))
 
 
 def _encode_blocks(
-    vocabulary: VocabularyFile,
-    table: Broadcast,
-    end_id: int,
-    block_tokens: int,
-    batches: Iterator[pa.RecordBatch],
+    table: Broadcast, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     offset = 0
-    for rows in (batch[part] for batch in batches for part in by_bytes(batch["text"], BATCH_BYTES)):
-        tokens, starts = encoder_for(vocabulary).ids(rows["text"])
-        lengths = np.diff(starts) + 1
-        for part in balanced(lengths, block_tokens):
-            first, ends = starts[part.start], starts[part.start + 1 : part.stop + 1]
-            symbols = np.insert(tokens[first : ends[-1]], ends - first, end_id)
-            ids = rows["id"][part].to_pylist()
-            first_id = next((known for known in ids if known is not None), None)
-            yield pa.record_batch(
-                {
-                    "first_id": pa.array([first_id], pa.int64()),
-                    "last_id": pa.array([ids[-1]], pa.int64()),
-                    "offset": [offset],
-                    "n_tokens": [len(symbols)],
-                    "ids": pa.array([ids], pa.list_(pa.int64())),
-                    "lengths": [lengths[part]],
-                    "index_checksum": [_index_checksum(offset, ids, lengths[part])],
-                    "payload": [rans.encode(symbols, table.value)],
-                }
-            )
-            offset += len(symbols)
+    for ids, lengths, tokens in _token_runs(batches, block_tokens):
+        yield pa.record_batch(
+            {
+                "first_id": [pc.min(ids)],
+                "last_id": [pc.max(ids)],
+                "offset": [offset],
+                "n_tokens": [len(tokens)],
+                "ids": pa.ListArray.from_arrays([0, len(ids)], ids),
+                "lengths": [lengths],
+                "index_checksum": [_index_checksum(offset, ids.to_pylist(), lengths)],
+                "payload": [rans.encode(tokens, table.value)],
+            }
+        )
+        offset += len(tokens)
 
 
 def _decode_blocks(

@@ -2,8 +2,8 @@
 
 Texts are cut into words at places that no token spans. Only the distinct words of a batch that the
 worker has not met lately go to the library, which saves most of its time and bounds its memory on
-long texts. When a file is loaded, ways of cutting are tried on probe texts against the library's own
-result; a tokenizer that passes none is given whole texts.
+long texts. When a file is loaded, ways of cutting are tried on probe texts against the library's
+own result; a tokenizer that passes none is given whole texts.
 """
 
 import os
@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from patentloom.llm.arrays import balanced, from_binary, offsets_of, to_binary
 from patentloom.llm.vocabulary import VocabularyFile
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 12 << 20
 LIBRARY_CALL_BYTES = 1 << 14
 # Together these bound what a worker remembers to some tens of megabytes.
 REMEMBERED_WORDS, LONGEST_REMEMBERED_BYTES = 1 << 20, 32
@@ -64,12 +64,6 @@ class TextEncoder:
         joined = pa.concat_arrays([pa.array([], _IDS), *parts])
         return joined.values.to_numpy(), joined.offsets.to_numpy()[bounds].astype(np.int64)
 
-    def id_counts(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """Arrays, indexed by id, that add up to how often each id occurs in the texts."""
-        for ids, places in self._look_up(self._cut(texts)[0]):
-            weights = np.repeat(np.bincount(places), ids.value_lengths().to_numpy())
-            yield np.bincount(ids.flatten().to_numpy(), weights).astype(np.int64)
-
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts in a row, and the offsets at which the texts start among them."""
         if self._prefix:

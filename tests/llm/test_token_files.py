@@ -25,9 +25,9 @@ def stored(records: list[tuple]) -> list[tuple]:
     return list(zip((doc_id for doc_id, _ in records), accumulate(map(len, ids), initial=0), ids))
 
 
-def write(docs, folder, **options) -> str:
+def write(docs, folder, end_id: int = 2, **options) -> str:
     tokenizer = vocabulary_path(queries.STORAGE_TOKENIZER)
-    write_token_files(docs, str(folder), tokenizer, end_id=2, **options)
+    write_token_files(docs, str(folder), tokenizer, end_id=end_id, **options)
     return str(folder)
 
 
@@ -57,7 +57,8 @@ def test_segments_decode_from_their_checkpoints_despite_damage_elsewhere(large_b
     symbols, table, block = large_block
     damaged = bytearray(block)
     damaged[100_000] ^= 1
-    assert np.array_equal(rans.decode(damaged, table, 600_000, 1_100_000), symbols[600_000:1_100_000])
+    start, stop = 600_000, 1_100_000
+    assert np.array_equal(rans.decode(damaged, table, start, stop), symbols[start:stop])
     with pytest.raises(rans.CorruptBlock):
         rans.decode(damaged, table, 0, 10)
 
@@ -88,6 +89,11 @@ def test_shuffled_documents_come_back_in_order_from_many_files(spark, tmp_path):
     assert len(files) > 4 and on_disk == [doc_id for doc_id, _ in records]
 
 
+def test_ids_beyond_sixteen_bits(spark, tmp_path):
+    folder = write(documents(spark, ["a", None]), tmp_path, end_id=200_000)
+    assert_rows(read_token_files(spark, folder), [(0, 0, [64, 200_000]), (1, 2, [200_000])])
+
+
 def test_a_changed_document_list_is_noticed(spark, tmp_path):
     write(documents(spark, ["one"]), tmp_path / "good")
     blocks = pq.read_table(tmp_path / "good" / "blocks")
