@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from patentloom.llm.simhash import MAX_WEIGHT, HammingIndex, WindowHasher
+from patentloom.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 from patentloom.llm.words import Ragged, shingles, word_hashes
 
 WINDOWS_PER_ITEM = 3
-_WORDS_AT_ONCE = 1 << 13
+_WORDS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class ItemIndex:
         windows = defaultdict(list)
         for item, words in enumerate(self._items.rows()):
             if size := window_size(len(words)):
-                prints = WindowHasher(words, weights.of(words), size).fingerprints(size)
+                prints = window_fingerprints(words, weights.of(words), [size])[size]
                 places = set(np.linspace(0, len(prints) - 1, WINDOWS_PER_ITEM, dtype=int))
                 windows[size] += [(prints[place], item, place) for place in places]
         self._by_size = {}
@@ -81,9 +81,9 @@ class ItemIndex:
         stride = max(_WORDS_AT_ONCE, largest)
         for first in range(0, len(words.values), stride):
             stretch = words.values[first : first + stride + largest - 1]
-            hasher = WindowHasher(stretch, self._weights.of(stretch), largest)
+            prints = window_fingerprints(stretch, self._weights.of(stretch), self._by_size)
             for size, (index, owners, places) in self._by_size.items():
-                starts, entries = index.search(hasher.fingerprints(size)[:stride])
+                starts, entries = index.search(prints[size][:stride])
                 if len(starts := starts + first):
                     rows = np.searchsorted(words.offsets, starts, "right") - 1
                     aligned = starts - words.offsets[rows] - places[entries]

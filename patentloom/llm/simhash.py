@@ -1,33 +1,40 @@
 """SimHash fingerprints of sliding windows (Charikar, 2002), and an index to find close ones."""
 
-import numpy as np
+from collections.abc import Collection
+from functools import cache
 
-from patentloom.llm.arrays import offsets_of, ranges
+import numpy as np
 
 MAX_WEIGHT = 4
 BLOCKS, BLOCK_VALUES = 4, 1 << 16
+_WORDS_IN_CACHE = 1536
 
 
-class WindowHasher:
-    """Fingerprints of all windows over a run of words, at a cost that is the same for any size.
+def window_fingerprints(
+    words: np.ndarray, weights: np.ndarray, sizes: Collection[int]
+) -> dict[int, np.ndarray]:
+    """For each size, the fingerprint of every window of so many words, at equal cost for any size.
 
     Each word votes on each of 64 bits with its weight. The votes are shifted to be unsigned and
     summed as several lanes of one 64-bit integer. The running sums may overflow their lanes, but
     the difference of two is right as long as a window's own sum fits.
     """
-
-    def __init__(self, words: np.ndarray, weights: np.ndarray, largest_window: int) -> None:
-        self._lane = np.uint16 if 2 * MAX_WEIGHT * largest_window < 1 << 16 else np.uint32
-        weights = np.repeat(weights.astype(np.uint8), 64)
-        votes = np.unpackbits(words.view(np.uint8)) * (weights + weights) + (MAX_WEIGHT - weights)
-        packed = votes.astype(self._lane).reshape(-1, 64).view(np.uint64)
-        self._sums = np.zeros((len(words) + 1, packed.shape[1]), np.uint64)
-        np.cumsum(packed, axis=0, out=self._sums[1:])
-
-    def fingerprints(self, size: int) -> np.ndarray:
-        """One for each place at which a window of `size` words can start."""
-        votes = (self._sums[size:] - self._sums[:-size]).view(self._lane)
-        return np.packbits(votes.ravel() > MAX_WEIGHT * size).view(np.uint64)
+    largest = max(sizes, default=1)
+    lane = np.uint16 if 2 * MAX_WEIGHT * largest < 1 << 16 else np.uint32
+    votes_of = _votes_by_weight_and_byte(lane)
+    prints = {size: np.empty(max(len(words) - size + 1, 0), np.uint64) for size in sizes}
+    stride = max(_WORDS_IN_CACHE, largest)
+    for first in range(0, len(words), stride):
+        part = slice(first, first + stride + largest - 1)
+        keys = np.repeat(weights[part].astype(np.intp) << 8, 8) + words[part].view(np.uint8)
+        votes = votes_of.take(keys, axis=0).reshape(-1, 64).view(np.uint64)
+        sums = np.empty((len(votes) + 1, votes.shape[1]), np.uint64)
+        sums[0] = 0
+        np.cumsum(votes, axis=0, out=sums[1:])
+        for size, found in prints.items():
+            in_favour = (sums[size:] - sums[:-size])[:stride].view(lane).ravel() > MAX_WEIGHT * size
+            found[first : first + stride] = np.packbits(in_favour).view(np.uint64)
+    return prints
 
 
 class HammingIndex:
@@ -35,35 +42,47 @@ class HammingIndex:
 
     Two fingerprints within `radius` bits differ by at most `radius // 4` bits in one of their four
     16-bit blocks. Each block is entered under all values that close to it, so a search needs only
-    four look-ups.
+    four look-ups. The entries under one value form a chain, which ends with -1.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
         flips = np.flatnonzero(np.bitwise_count(np.arange(BLOCK_VALUES)) <= radius // BLOCKS)
+        self._fingerprints, self._radius, self._entries_each = fingerprints, radius, len(flips)
         self._tables = []
         for block in _blocks(fingerprints):
             keys = (block[:, None] ^ flips.astype(np.uint16)).ravel()
-            counts = np.bincount(keys, minlength=BLOCK_VALUES)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries))
+            order = np.argsort(keys, kind="stable")
+            is_last = np.diff(keys[order].astype(int), append=-1) != 0
+            link = np.min_scalar_type(-len(keys))
+            heads, earlier = np.full(BLOCK_VALUES, -1, link), np.full(len(keys), -1, link)
+            heads[keys[order[is_last]]] = order[is_last]
+            earlier[order[1:]] = np.where(is_last[:-1], -1, order[:-1])
+            self._tables.append((heads, earlier))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of queries and of fingerprints close to them; a pair may come more than once."""
-        asked, found = [], []
-        for block, (is_used, offsets, entries) in zip(_blocks(queries), self._tables, strict=True):
-            keys = block.astype(np.intp)
-            hits = np.flatnonzero(is_used.take(keys))
-            keys = keys.take(hits)
-            firsts = offsets.take(keys)
-            counts = offsets.take(keys + 1) - firsts
-            hits, candidates = np.repeat(hits, counts), entries.take(ranges(firsts, counts))
-            distances = np.bitwise_count(queries.take(hits) ^ self._fingerprints.take(candidates))
-            close = np.flatnonzero(distances <= self._radius)
-            asked.append(hits[close])
-            found.append(candidates[close])
+        asked, found = [np.empty(0, np.intp)], [np.empty(0, np.intp)]
+        for block, (heads, earlier) in zip(_blocks(queries), self._tables, strict=True):
+            entries = heads.take(block.astype(np.intp))
+            hits = going_on = (entries >= 0).nonzero()[0]
+            while len(hits):
+                entries = entries.take(going_on).astype(np.intp)
+                candidates = entries // self._entries_each
+                differences = queries.take(hits) ^ self._fingerprints.take(candidates)
+                close = (np.bitwise_count(differences) <= self._radius).nonzero()[0]
+                asked.append(hits[close])
+                found.append(candidates[close])
+                entries = earlier.take(entries)
+                going_on = (entries >= 0).nonzero()[0]
+                hits = hits.take(going_on)
         return np.concatenate(asked), np.concatenate(found)
 
 
+@cache
+def _votes_by_weight_and_byte(lane: type) -> np.ndarray:
+    signs = 2 * np.unpackbits(np.arange(256, dtype=np.uint8)).astype(int) - 1
+    return (MAX_WEIGHT + np.outer(np.arange(MAX_WEIGHT + 1), signs)).astype(lane).reshape(-1, 8)
+
+
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, BLOCKS).T

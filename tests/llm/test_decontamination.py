@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patentloom.llm import queries
 from patentloom.llm.decontamination import drop_contaminated, find_contamination
 from patentloom.llm.item_index import ItemIndex, Matching, WordWeights
-from patentloom.llm.simhash import HammingIndex, WindowHasher
+from patentloom.llm.simhash import HammingIndex, window_fingerprints
 from patentloom.operators.actions import local_rows
 from tests.llm.support import ODD_TEXTS, column, documents, edited, prose, with_ids, words_of
 from tests.support import rows
@@ -23,7 +23,7 @@ def test_sliding_fingerprints_equal_those_of_each_window_alone(size):
     random = np.random.default_rng(0)
     words, weights = random.integers(0, 1 << 64, 40_000, np.uint64), random.integers(1, 5, 40_000)
     votes = (2 * np.unpackbits(words.view(np.uint8)).reshape(-1, 64).astype(int) - 1).T * weights
-    prints = WindowHasher(words, weights, size).fingerprints(size)
+    prints = window_fingerprints(words, weights, [size])[size]
     for start in (0, 17, 30_000, 40_000 - size):
         bits = votes[:, start : start + size].sum(axis=1) > 0
         assert prints[start] == np.packbits(bits).view(np.uint64)[0]
@@ -74,7 +74,8 @@ def test_the_sample_against_a_substring_search(spark, sample_dir):
 def test_odd_items_and_texts_in_one_block_or_many(spark, block_items):
     random = Random(3)
     a, b, c = (prose(random, 30, "cc") for _ in range(3))
-    items = [(1, a), (1, a), (2, a), (3, b), (None, c), (4, None), (5, "?!"), (6, "three rare words")]
+    items = [(1, a), (1, a), (2, a), (3, b), (None, c), (4, None), (5, "?!")]
+    items.append((6, "three rare words"))
     texts = [f"{b} {prose(random, 50_000)} {a}", c, "Three, rare words!", "rare words", *ODD_TEXTS]
     result = find_contamination(
         documents(spark, texts), benchmark_of(spark, items), block_items=block_items
@@ -93,7 +94,7 @@ def test_a_phrase_that_all_items_share_is_no_evidence(spark):
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     item = prose(Random(5), 20)
     docs = with_ids(spark, [(1, item), (1, item), (2, "clean"), (2, "clean"), (None, None)])
-    docs = docs.withColumns({name: F.lit(0) for name in ("contaminated", "row", "ids_0", "original")})
+    docs = docs.withColumns(dict.fromkeys(("contaminated", "row", "ids_0", "original"), F.lit(0)))
     items = benchmark_of(spark, [(1, item)])
     assert rows(drop_contaminated(docs, items)) == rows(docs)[2:]
     assert rows(drop_contaminated(docs, items.limit(0))) == rows(docs)
