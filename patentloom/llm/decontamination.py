@@ -2,7 +2,7 @@
 
 Every item-sized window of every document gets a SimHash fingerprint. Windows within a Hamming
 radius of an item's fingerprint are verified by their weighted shingles. The items are broadcast in
-blocks of bounded size and the documents stream past them, so the corpus is never shuffled.
+blocks of bounded size and the documents stream past them, once for each block.
 """
 
 import math
@@ -17,6 +17,8 @@ from patentloom.llm.item_index import ItemIndex, Matching, WordWeights
 from patentloom.llm.simhash import MAX_WEIGHT
 from patentloom.llm.words import word_hashes
 from patentloom.llm.workers import on_all_cores, text_or_empty, with_text_columns
+from patentloom.operators.joins import lookup
+from patentloom.operators.scratch import materialize
 
 # At the default radius, the index of a block of this size takes less than 100 MB.
 BLOCK_ITEMS, BLOCK_CHARS = 10_000, 4 << 20
@@ -48,18 +50,18 @@ def find_contamination(
     added = ("contaminated", "item_ids", "similarity")
     others = [F.col("row")[name].alias(name) for name in docs.drop(*added).columns]
     rows = on_all_cores(docs).select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
-    ids, similarities = [F.array().cast("array<long>")], [F.lit(0.0)]
-    for number, (item_ids, texts) in enumerate(_blocks(items, block_items)):
-        rows = _search(rows, ItemIndex(texts, weights, matching), item_ids, number)
-        ids.append(F.col(f"ids_{number}"))
-        similarities.append(F.col(f"similarity_{number}"))
-
-    found = F.sort_array(F.array_distinct(F.concat(*ids)))
-    return rows.select(
+
+    # Each block but the last makes a pass of its own and leaves its matches, by text, in a table.
+    found, earlier = None, None
+    for item_ids, texts in _blocks(items, block_items):
+        if found is not None:
+            earlier = materialize(_matches_by_text(found, earlier), "matches", replacing=earlier)
+        found = _search(rows, ItemIndex(texts, weights, matching), item_ids)
+    return _merged(found, earlier).select(
         *others,
-        (F.size(found) > 0).alias("contaminated"),
-        found.alias("item_ids"),
-        F.array_max(F.array(*similarities)).alias("similarity"),
+        (F.size("item_ids") > 0).alias("contaminated"),
+        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
+        "similarity",
     )
 
 
@@ -108,11 +110,10 @@ def _blocks(items: DataFrame, block_items: int) -> Iterator[tuple[list[int], lis
         ids.append(item_id)
         texts.append(text)
         size += len(text)
-    if ids:
-        yield ids, texts
+    yield ids, texts
 
 
-def _search(rows: DataFrame, index: ItemIndex, item_ids: list[int], number: int) -> DataFrame:
+def _search(rows: DataFrame, index: ItemIndex, item_ids: list[int]) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast((index, item_ids))
 
     def search(texts: pa.Array) -> tuple:
@@ -123,5 +124,30 @@ def _search(rows: DataFrame, index: ItemIndex, item_ids: list[int], number: int)
             [max(found.values(), default=0.0) for found in matches],
         )
 
-    schema = f"ids_{number} array<long>, similarity_{number} double"
-    return with_text_columns(rows, "text", schema, search)
+    return with_text_columns(rows, "text", "item_ids array<long>, similarity double", search)
+
+
+def _matches_by_text(found: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    matches = found.select(F.md5("text").alias("digest"), "item_ids", "similarity")
+    return (
+        (matches if earlier is None else matches.union(earlier))
+        # An outer generator and a filter on its output make Spark search each text only once.
+        .select("*", F.posexplode_outer("item_ids").alias("place", "item_id"))
+        .where(F.col("place").isNotNull())
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct("item_id"))["item_id"], F.max("similarity"))
+        .toDF(*matches.columns)
+    )
+
+
+def _merged(found: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    if earlier is None:
+        return found
+    keyed = found.withColumns({"digest": F.md5("text"), "spread": F.hash(F.to_json("row"))})
+    earlier = earlier.toDF("digest", "earlier_ids", "earlier_similarity")
+    return lookup(keyed, earlier, "digest", "left", spread_by="spread").withColumns(
+        {
+            "item_ids": F.concat("item_ids", F.coalesce("earlier_ids", F.array())),
+            "similarity": F.greatest("similarity", "earlier_similarity"),
+        }
+    )
