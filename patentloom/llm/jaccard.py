@@ -223,16 +223,26 @@ def _verify(
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """`n_links`, `leader` and `class_size` of each `wording` that has copies or links."""
-    edges = links.where(F.col("node") != F.col("root")).select("node", "root").distinct()
-    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    """`n_links`, `leader` and `class_size` of each `wording` that has copies or links.
+
+    The tiles have already merged their own links. What is left to connect are the roots under which
+    one text appears in different tiles, a far smaller graph.
+    """
+    linked = links.groupBy("node").agg(
+        F.sum("links").alias("links"),
+        F.min("root").alias("root"),
+        F.collect_set("root").alias("roots"),
+    )
+    edges = linked.selectExpr("root AS src", "explode(roots) AS dst").where("src != dst").distinct()
+    labels = component_labels(edges).withColumnRenamed("node", "root")
+    labelled = lookup(linked.drop("roots"), labels, "root", "left", spread_by="node")
     related = materialize(
-        texts.join(counts.join(component_labels(edges.toDF("src", "dst")), "node"), "node", "left")
+        texts.join(labelled, "node", "left")
         .select(
             "wording",
             "document",
             "copies",
-            F.coalesce("label", "node").alias("label"),
+            F.coalesce("label", "root", "node").alias("label"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
         .where(F.col("n_links") > 0),
