@@ -41,8 +41,7 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles.
 
-    Null and empty texts form one group. Null ids come last, and repeats of a row stay or go
-    together.
+    Null and empty texts form one group. Null ids come last, and a repeated row stays once.
     """
     return drop_near_duplicates(docs)
 

@@ -81,13 +81,24 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The rows that `similarity_classes` keeps, with their columns unchanged."""
-    classified = _classified(docs, join, id_col, text_col)
-    followers = classified.where(F.col("document") != F.col("leader")).select("document").distinct()
-    followers = materialize(followers, "followers")
-    sieve = Sieve(followers, "document")
+    """Exactly one row of each class: the one that `similarity_classes` keeps, with all columns."""
+    surplus = materialize(
+        _classified(docs, join, id_col, text_col)
+        .where(F.col("class_size") > 1)
+        .groupBy("document", (F.col("document") != F.col("leader")).alias("follows"))
+        .count()
+        .where("follows OR count > 1"),
+        "surplus",
+    )
+    sieve = Sieve(surplus, "document")
     rows = docs.select(F.struct("*").alias("row"), _document(id_col, text_col))
-    spared = sieve.passing(rows, "document").join(followers, "document", "left_anti")
+    spared = (
+        sieve.passing(rows, "document")
+        .groupBy("document")
+        .agg(F.first("row").alias("row"))
+        .join(surplus, "document", "left")
+        .where("follows IS NOT TRUE")
+    )
     return sieve.failing(rows, "document").select("row.*").union(spared.select("row.*"))
 
 

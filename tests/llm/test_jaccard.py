@@ -69,7 +69,7 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     docs = with_ids(spark, records).withColumns(extras)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept.select("doc_id", "text"), [(5, a + " x"), (5, b), (None, c), (None, c)])
+    assert_rows(kept.select("doc_id", "text"), [(5, a + " x"), (5, b), (None, c)])
 
 
 def test_an_empty_table(spark):
