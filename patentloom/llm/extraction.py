@@ -22,7 +22,7 @@ from patentloom.llm.workers import (
     by_bytes,
     column_named,
     on_all_cores,
-    ship_library,
+    prepare_workers,
     text_or_empty,
 )
 from patentloom.operators.joins import lookup
@@ -49,7 +49,7 @@ def deduce_templates(
         min_share: it must also occur on this share of its host's pages, which bounds a template to
             the tokens of `1 / min_share` average pages.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     hosted = pages.select(host_of(url_col).alias("host"), text_or_empty(html_col).alias("html"))
     census = on_all_cores(hosted.where(F.col("host") != "")).mapInArrow(
         _count_tokens, "host string, " + ", ".join(f"{name} long" for name in _CENSUS)
@@ -116,7 +116,7 @@ def extract_main_text(
         templates: from `deduce_templates`; by default those of `pages` themselves.
         id_col: any column that varies among the pages of a host, to spread a large host by.
     """
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     if templates is None:
         templates = deduce_templates(pages, url_col=url_col, html_col=html_col)
 

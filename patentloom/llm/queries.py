@@ -43,7 +43,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to allow or block each page's URL, by rule or else by boosted trees.
 
-    The corpus has no reviewed URLs, so the trees learn from weak labels: the hosts that name abuse.
+    The corpus has no labelled URLs, so the trees learn from weak labels: the hosts that name abuse.
     They see only the URLs' shape, not those words.
     """
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url")

@@ -24,7 +24,7 @@ from patentloom.llm import rans
 from patentloom.llm.arrays import balanced, from_binary, offsets_of, to_binary
 from patentloom.llm.tokenizing import BATCH_BYTES, encoder_for
 from patentloom.llm.vocabulary import VocabularyFile, share_vocabulary
-from patentloom.llm.workers import by_bytes, on_all_cores, ship_library, text_or_empty
+from patentloom.llm.workers import by_bytes, on_all_cores, prepare_workers, text_or_empty
 from patentloom.operators.scratch import scratch_folder, scratch_scope
 from patentloom.operators.sizes import shuffle_partitions
 from patentloom.sources import files
@@ -118,7 +118,7 @@ def read_token_files(
             block decoding starts at the nearest checkpoint.
         as_bytes: give the ids as little-endian unsigned 32-bit integers instead of an array.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     manifest = json.loads(files.read_text(spark, files.join(folder, MANIFEST)))
     table = rans.FrequencyTable(manifest["frequencies"])
     shared = spark.sparkContext.broadcast((table, np.array(manifest["shard_starts"])))

@@ -73,7 +73,7 @@ def path_of(url: Column | str) -> Column:
 
 
 def names_abuse(url: Column | str, abuse_words: Sequence[str] = ABUSE_WORDS) -> Column:
-    """A weak label for corpora without reviewed URLs: whether the host holds a listed word."""
+    """A weak label for corpora without labelled URLs: whether the host holds a listed word."""
     return F.arrays_overlap(F.split(host_of(url), "[^a-z]+"), F.lit(list(abuse_words)))
 
 

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from patentloom.llm.workers import ship_library
+from patentloom.llm.workers import prepare_workers
 from patentloom.sources import files
 
 
@@ -23,7 +23,7 @@ class VocabularyFile:
 
 def share_vocabulary(spark: SparkSession, path: str) -> VocabularyFile:
     """Broadcast a file from this machine, or from any place that Spark can read."""
-    ship_library(spark)
+    prepare_workers(spark)
     content = Path(path).read_bytes() if os.path.isfile(path) else files.read_bytes(spark, path)
     digest = hashlib.sha256(content).hexdigest()
     return VocabularyFile(Path(path).name, digest, spark.sparkContext.broadcast(content))

@@ -55,7 +55,7 @@ def with_text_columns(
     `compute` takes a slice of texts without nulls and returns one array for each new column. Only
     the texts travel to Python, and only the new columns travel back.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
@@ -77,7 +77,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, also where it is not installed on them.
 
     Unless the session says otherwise, texts are then sent to them in batches of 8 MiB. A batch is
