@@ -12,10 +12,9 @@ def draw(*columns: Column | str) -> Column:
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """At most `limit` distinct rows, chosen by their hash and so the same in every run.
 
-    The rows are thinned out before they are ranked, so that the one task which takes the final
+    The rows are thinned out before anything is shuffled, so that the one task which takes the final
     choice receives little more than `limit` rows, however many tasks there are.
     """
-    rows = rows.distinct()
     chance = draw(*rows.columns)
     share = (1.1 * limit + 100) / max(rows.count(), 1)
-    return rows.where(chance < share).orderBy(chance).limit(limit)
+    return rows.where(chance < share).distinct().orderBy(chance).limit(limit)
