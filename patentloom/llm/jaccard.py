@@ -8,7 +8,8 @@
 
 Steps 3 and 4 run in `tiles`. No bucket or number of partners is capped: a large bucket becomes many
 tiles. Exact copies cost nothing extra, but counting the links within a group of different near
-copies takes time in proportion to their number.
+copies takes time in proportion to their number. Dropping near duplicates needs no counts, and skips
+the pairs of a large group that are already known to be connected (see `crowds`).
 """
 
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm import minhash, tiles
+from patentloom.llm import crowds, minhash, tiles
 from patentloom.llm.arrays import to_binary
 from patentloom.llm.sieve import Sieve
 from patentloom.llm.workers import on_all_cores, with_text_columns
@@ -46,6 +47,10 @@ class JaccardJoin:
     block_texts: int = 192
     block_shingles: int = 1 << 17
 
+    def cells_for(self, texts: Column, shingles: Column) -> Column:
+        """The number of blocks in which so many texts with so many shingles are verified."""
+        return F.ceil(F.greatest(texts / self.block_texts, shingles / self.block_shingles))
+
 
 def similarity_classes(
     docs: DataFrame,
@@ -65,7 +70,7 @@ def similarity_classes(
     texts under one id are different documents. A null id leads only a class without any other.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    return _classified(docs, join, id_col, text_col).select(
+    return _classified(docs, join, id_col, text_col, count_all=True).select(
         F.col("document.id").alias(id_col),
         F.col("leader.id").alias("class_id"),
         "n_links",
@@ -83,7 +88,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class: the one that `similarity_classes` keeps, with all columns."""
     surplus = materialize(
-        _classified(docs, join, id_col, text_col)
+        _classified(docs, join, id_col, text_col, count_all=False)
         .where(F.col("class_size") > 1)
         .groupBy("document", (F.col("document") != F.col("leader")).alias("follows"))
         .count()
@@ -111,10 +116,12 @@ def _document(id_col: str, text_col: str) -> Column:
     ).alias("document")
 
 
-def _classified(docs: DataFrame, join: JaccardJoin, id_col: str, text_col: str) -> DataFrame:
+def _classified(
+    docs: DataFrame, join: JaccardJoin, id_col: str, text_col: str, count_all: bool
+) -> DataFrame:
+    """Each row's `document`, `leader` and `class_size`. Its `n_links` is right if `count_all`."""
     if not 0 < join.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    pruner = minhash.BayesianPruner(join.threshold, join.tolerance)
     rows = on_all_cores(docs.select(_document(id_col, text_col), F.col(text_col).alias("text")))
     signed = materialize(_signed(rows, join), "signatures")
     texts = materialize(
@@ -127,9 +134,7 @@ def _classified(docs: DataFrame, join: JaccardJoin, id_col: str, text_col: str)
         .withColumn("node", F.monotonically_increasing_id()),
         "texts",
     )
-    requests = materialize(_prune(texts, join, pruner), "requests")
-    links = materialize(_verify(rows, requests, join, pruner), "links")
-    classes = materialize(_classes(texts, links), "classes")
+    classes = materialize(_classes(texts, _links(rows, texts, join, count_all)), "classes")
 
     members = signed.select("document", "wording")
     return lookup(members, classes, "wording", "left", spread_by="document").select(
@@ -158,8 +163,28 @@ def _signed(rows: DataFrame, join: JaccardJoin) -> DataFrame:
     return with_text_columns(rows, "text", schema, sign).drop("text")
 
 
-def _shared_buckets(texts: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Each `node` that is not alone in all its buckets, with the `buckets` that it shares."""
+def _links(rows: DataFrame, texts: DataFrame, join: JaccardJoin, count_all: bool) -> DataFrame:
+    """The tiles' findings: all links, or else enough of them to give the same classes."""
+    pruner = minhash.BayesianPruner(join.threshold, join.tolerance)
+
+    def verified(requests: DataFrame) -> DataFrame:
+        needed = requests.select("node", "block", "partner_blocks", "document", "copies", "sketch")
+        return materialize(_verify(rows, materialize(needed, "requests"), join, pruner), "links")
+
+    buckets, seats = _shared_buckets(texts, join)
+    is_crowded = F.col("texts") > crowds.CROWD_BLOCKS * join.block_texts
+    if count_all or buckets.where(is_crowded).isEmpty():
+        return verified(_prune(crowds.without_cores(seats), texts, join, pruner))
+
+    seats = materialize(seats, "seats")
+    early = verified(crowds.first_meetings(seats.where(is_crowded), texts, join.cells_for))
+    connected = _labelled(early).join(texts, "node").select("node", "label", "size")
+    seats = crowds.with_cores(seats, materialize(connected, "connected"))
+    return early.union(verified(_prune(seats, texts, join, pruner)))
+
+
+def _shared_buckets(texts: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
+    """The buckets that hold several `texts`, and the same once for each `node` in them."""
     width = minhash.band_width(join.threshold)
     starts = f"explode(sequence(1, {minhash.HASHES - width + 1}, {width})) AS start"
     band = f"substr(sketch, start, {width}), substr(high_bytes, start, {width})"
@@ -173,34 +198,40 @@ def _shared_buckets(texts: DataFrame, join: JaccardJoin) -> DataFrame:
         "buckets",
     )
     likely = Sieve(buckets, "bucket").passing(members.drop("size"), "bucket")
-    return (
-        lookup(likely, buckets, "bucket", spread_by="node", keys_like=members)
-        .groupBy("node")
-        .agg(F.collect_list(F.struct("texts", "shingles", "bucket")).alias("buckets"))
-    )
+    return buckets, lookup(likely, buckets, "bucket", spread_by="node", keys_like=members)
 
 
-def _prune(texts: DataFrame, join: JaccardJoin, pruner: minhash.BayesianPruner) -> DataFrame:
+def _prune(
+    seats: DataFrame, texts: DataFrame, join: JaccardJoin, pruner: minhash.BayesianPruner
+) -> DataFrame:
     """The texts that have a surviving candidate, each with the cells of those candidates.
 
     A cell is the block in which a text is verified: a part of its largest bucket. Similar texts
-    mostly share that bucket, so their shingles travel once and not once for each band.
+    mostly share that bucket, so their shingles travel once and not once for each band. The blocks
+    of a bucket's core are numbered after those of its rest, and meet only those.
     """
-    home = F.array_max("buckets")
-    load = F.greatest(home["texts"] / join.block_texts, home["shingles"] / join.block_shingles)
-    blocks = F.ceil(F.col("texts") / join.block_texts)
-    parts = F.sequence(F.lit(0).cast("long"), blocks - 1)
-    lot = F.xxhash64("wording")
+    lot, home = F.xxhash64("wording"), F.array_max("buckets")
+    side = F.when(home["in_core"], home["core_texts"]).otherwise(home["texts"] - home["core_texts"])
+    place = F.pmod(lot, join.cells_for(side, home["shingles"]))
+
+    in_core = F.col("in_core")
+    core = F.ceil(F.col("core_texts") / join.block_texts)
+    rest = F.ceil((F.col("texts") - F.col("core_texts")) / join.block_texts)
+    block = F.when(in_core, rest + F.pmod(lot, core)).otherwise(F.pmod(lot, rest))
+    parts = F.sequence(F.lit(0).cast("long"), F.when(in_core, rest).otherwise(rest + core) - 1)
+    seat = F.struct("texts", "shingles", "bucket", "core_texts", "in_core")
     in_buckets = (
-        _shared_buckets(texts, join)
+        seats.where(F.col("core_texts") < F.col("texts"))
+        .groupBy("node")
+        .agg(F.collect_list(seat).alias("buckets"))
         .join(texts, "node")
-        .withColumn("cell", F.xxhash64(home["bucket"], F.pmod(lot, F.ceil(load))))
+        .withColumn("cell", F.xxhash64(home["bucket"], home["in_core"], place))
         .select("node", "cell", "sketch", "wording", F.inline("buckets"))
         .select(
             "node",
             "cell",
             "sketch",
-            F.xxhash64("bucket", F.pmod(lot, blocks)).alias("block"),
+            F.xxhash64("bucket", block).alias("block"),
             F.transform(parts, lambda part: F.xxhash64("bucket", part)).alias("partner_blocks"),
         )
     )
@@ -233,8 +264,8 @@ def _verify(
     )
 
 
-def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """`n_links`, `leader` and `class_size` of each `wording` that has copies or links.
+def _labelled(links: DataFrame) -> DataFrame:
+    """Each linked `node` with its number of `links` and the `label` of its connected group.
 
     The tiles have already merged their own links. What is left to connect are the roots under which
     one text appears in different tiles, a far smaller graph.
@@ -246,14 +277,20 @@ def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     )
     edges = linked.selectExpr("root AS src", "explode(roots) AS dst").where("src != dst").distinct()
     labels = component_labels(edges).withColumnRenamed("node", "root")
-    labelled = lookup(linked.drop("roots"), labels, "root", "left", spread_by="node")
+    return lookup(linked.drop("roots"), labels, "root", "left", spread_by="node").select(
+        "node", "links", F.coalesce("label", "root").alias("label")
+    )
+
+
+def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """`n_links`, `leader` and `class_size` of each `wording` that has copies or links."""
     related = materialize(
-        texts.join(labelled, "node", "left")
+        texts.join(_labelled(links), "node", "left")
         .select(
             "wording",
             "document",
             "copies",
-            F.coalesce("label", "root", "node").alias("label"),
+            F.coalesce("label", "node").alias("label"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
         .where(F.col("n_links") > 0),

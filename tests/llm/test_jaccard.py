@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.llm import minhash, queries, sql
+from patentloom.llm import minhash, queries, sql, tiles
 from patentloom.llm.jaccard import JaccardJoin, drop_near_duplicates, similarity_classes
 from tests.llm.support import documents, edited, prose, with_ids, words_of
 from tests.support import assert_matches_sql, assert_rows, configured, rows
@@ -93,3 +93,28 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared, sur
     pruner, left = minhash.BayesianPruner(0.8, JaccardJoin().tolerance), np.arange(pairs) * 2
     survivors, _ = pruner.survivors(values.astype(np.uint8), left, left + 1)
     assert len(survivors) == survival * pairs
+
+
+def test_dropping_keeps_what_the_full_join_keeps_in_crowded_buckets(spark, no_broadcasts):
+    random = Random(7)
+    originals = [prose(random, 120) for _ in range(2)]
+    texts = [edited(random, text, random.randint(1, 3)) for text in originals for _ in range(120)]
+    docs, join = documents(spark, [*texts, *texts[:9], None]), JaccardJoin(block_texts=4)
+    expected = rows(similarity_classes(docs, join).where("kept").select("doc_id"))
+    assert rows(drop_near_duplicates(docs, join).select("doc_id")) == expected
+    assert 10 < len(expected) < len(texts) / 2
+
+
+def test_dropping_a_group_of_near_copies_costs_rows_in_proportion(spark, monkeypatch):
+    tiled = tiles.tiled
+
+    def rows_in_tiles(size: int) -> int:
+        random, counts = Random(8), []
+        original = prose(random, 150)
+        docs = documents(spark, [edited(random, original, 1) for _ in range(size)])
+        monkeypatch.setattr(tiles, "tiled", lambda t: counts.append(tiled(t).count()) or tiled(t))
+        kept = drop_near_duplicates(docs, JaccardJoin(block_texts=16))
+        assert rows(kept.select("doc_id")) == [(0,)]
+        return sum(counts)
+
+    assert rows_in_tiles(2000) < 2.3 * rows_in_tiles(1000) < 20 * 1000
