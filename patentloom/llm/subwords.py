@@ -2,6 +2,7 @@
 
 A text is the mean of the embeddings of its subwords: the runs of one to four characters of each
 word, counting the word's two ends as characters. A linear softmax maps that mean to a language.
+A phrase that is repeated back to back adds no evidence, so it cannot drown the rest of its text.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +22,8 @@ MIN_STEPS, MIN_EPOCHS, MAX_EPOCHS = 20_000, 2, 30
 SATURATION = 1000
 # A text is foreign to the model if less than this share of its subwords occurred in training.
 MIN_FAMILIARITY = 0.25
+# A word is in a loop if it ends a run of so many words that also ended at most so many words ago.
+LOOP_WORDS, LONGEST_LOOP = 3, 12
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -112,7 +115,7 @@ def fit(texts: Sequence[str], labels: np.ndarray, languages: Sequence[str]) -> L
 def subword_buckets(texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
     """Text numbers with the buckets of their subwords. A long text comes in several parts."""
     for chunk in words.chunks(text.casefold() for text in texts):
-        is_letter = chunk.kinds() >= words.LETTER
+        is_letter = _letters_outside_loops(chunk)
         # Whatever stands between two words shrinks to one zero.
         places = np.flatnonzero(is_letter[:-1] | is_letter[1:])
         letters = np.pad((chunk.codes * is_letter)[places], (0, LONGEST_SUBWORD))
@@ -134,6 +137,20 @@ def subword_buckets(texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray]]:
                 yield row, buckets[start:stop].ravel().compress(is_subword[start:stop].ravel())
 
 
+def _letters_outside_loops(chunk: words.Chunk) -> np.ndarray:
+    is_letter = chunk.kinds() >= words.LETTER
+    starts = 1 + np.flatnonzero(is_letter[1:] & ~is_letter[:-1])
+    # With the part's number in each hash, a loop never reaches from one text into the next.
+    parts = np.searchsorted(chunk.offsets, starts).astype(np.uint64)
+    runs = words.shingles(chunk.hashes(is_letter, starts) + parts, LOOP_WORDS)
+    in_loop = np.zeros(len(starts), bool)
+    for distance in range(1, LONGEST_LOOP + 1):
+        in_loop[LOOP_WORDS - 1 + distance :] |= runs[distance:] == runs[:-distance]
+    if in_loop.any():
+        is_letter[starts[0] :] &= ~np.repeat(in_loop, np.diff(starts, append=len(is_letter)))
+    return is_letter
+
+
 def _sharpness(counts: np.ndarray, scale: float, growth: float) -> np.ndarray:
     return (scale * np.minimum(counts, SATURATION) ** growth)[:, None]
 

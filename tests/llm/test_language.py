@@ -60,6 +60,19 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert column(identify_languages(documents(spark, [text]), model), "lang_pred") == ["cc"]
 
 
+@pytest.mark.parametrize("phrase_words", [1, 2, 12])
+def test_a_looping_phrase_does_not_drown_its_text(model, phrase_words):
+    random = Random(5)
+    text = prose(random, 80, "aa") + f" {prose(random, phrase_words, 'bb')}" * 300
+    best, scores, rejected = model.predict([text])
+    assert (model.languages[best[0]], rejected[0]) == ("aa", False) and scores[0] > 0.9
+
+
+def test_equal_short_texts_in_a_row_are_no_loop(model):
+    _, scores, rejected = model.predict(["kalo mita"] * 20)
+    assert np.allclose(scores, scores[0]) and not rejected.any()
+
+
 def test_repeated_rows_and_clashing_columns(spark, model):
     text = prose(Random(4), 20)
     docs = with_ids(spark, [(1, text), (1, text), (None, text), (2, None)])
