@@ -5,9 +5,22 @@ documents (doc_id, text, lang), pages (page_id, url, html), labels (doc_id, qual
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.sources import files
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(_table_path(data_dir, name))
+
+
+def corpus_edition(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A fingerprint of the tables' file names, sizes and times. Their content is not read."""
+    paths = [_table_path(data_dir, name) for name in names]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    fingerprint = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return listing.agg(F.hex(fingerprint)).first()[0] or ""
+
+
+def _table_path(data_dir: str, name: str) -> str:
+    return files.join(data_dir, f"{name}.parquet")

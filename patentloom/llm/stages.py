@@ -1,6 +1,9 @@
 """Running the stages of a corpus pipeline, with a Parquet table between each two."""
 
+import fnmatch
+import json
 import logging
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,8 @@ from patentloom.sources import files
 logger = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# Written into a stage's table once that is complete. It says what the table was made from.
+ORIGIN = "_ORIGIN"
 
 
 def run_stages(
@@ -18,26 +23,38 @@ def run_stages(
     docs: DataFrame,
     data_dir: str,
     output_dir: str | None = None,
+    edition: str = "",
 ) -> DataFrame:
     """Apply each stage to the table that the one before it wrote, and return the last table.
 
     A stage's own scratch tables are removed as soon as its result is written.
 
     Args:
-        output_dir: where the tables stay, by default a scratch folder. It belongs to one input and
-            one list of stages: those that an earlier run has finished there are not run again.
+        output_dir: where the tables stay, by default a scratch folder. A stage is not run again if
+            its latest table there is complete and was made from the same input. Stages are known by
+            their names, so one whose parameters change needs a new name or folder.
+        edition: changes whenever the input does. All stages then run again, into new tables.
     """
     spark = docs.sparkSession
-    folder = output_dir or scratch_folder(spark, "stages")
+    folder, origin = output_dir or scratch_folder(spark, "stages"), edition
     for number, (name, stage) in enumerate(stages, start=1):
         attempts = files.join(folder, f"{number}-{name}")
-        earlier = files.list_names(spark, attempts)
-        if earlier and files.exists(spark, files.join(attempts, earlier[-1], "_SUCCESS")):
+        earlier = fnmatch.filter(files.list_names(spark, attempts), "attempt-" + "[0-9]" * 4)
+        if earlier and _origin_of(spark, files.join(attempts, earlier[-1])).get("input") == origin:
             path = files.join(attempts, earlier[-1])
         else:
-            path = files.join(attempts, f"attempt-{len(earlier) + 1:04d}")
+            last = int(earlier[-1].removeprefix("attempt-")) if earlier else 0
+            path = files.join(attempts, f"attempt-{last + 1:04d}")
             with scratch_scope(spark):
                 stage(spark, docs, data_dir).write.parquet(path)
+            record = {"input": origin, "table": uuid.uuid4().hex}
+            files.publish_text(spark, files.join(path, ORIGIN), json.dumps(record))
         logger.info("%s is in %s", name, path)
-        docs = spark.read.parquet(path)
+        docs, origin = spark.read.parquet(path), _origin_of(spark, path)["table"]
     return docs
+
+
+def _origin_of(spark: SparkSession, table: str) -> dict[str, str]:
+    """The ids of a `table` and of its `input`; none if the table is incomplete."""
+    path = files.join(table, ORIGIN)
+    return json.loads(files.read_text(spark, path)) if files.exists(spark, path) else {}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from patentloom.llm.corpus import corpus_edition, read_corpus_table
 from patentloom.llm.stages import run_stages
 from patentloom.operators.actions import local_rows
 from tests.llm.support import documents, edited, prose
@@ -67,3 +68,20 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path):
         run_stages([first, stage("second", "raise_error('lost') IS NULL")], docs, "", str(tmp_path))
     result = run_stages([first, stage("second", "doc_id < 2")], docs, "", str(tmp_path))
     assert (rows(result), calls) == ([(1, "b")], ["first", "second", "second"])
+
+
+def test_tables_made_from_an_earlier_input_are_not_reused(spark, tmp_path):
+    calls, folder = [], str(tmp_path)
+
+    def texts_after(*names: str) -> list[tuple]:
+        stages = [(n, lambda _, docs, __, n=n: calls.append(n) or docs) for n in names]
+        docs = read_corpus_table(spark, folder, "documents")
+        edition = corpus_edition(spark, folder, "documents")
+        return rows(run_stages(stages, docs, folder, f"{folder}/stages", edition).select("text"))
+
+    documents(spark, "a").write.parquet(f"{folder}/documents.parquet")
+    assert texts_after("first", "last") == texts_after("first", "last") == [("a",)]
+    assert calls == ["first", "last"]
+    documents(spark, "b").write.parquet(f"{folder}/documents.parquet", mode="append")
+    assert texts_after("first", "last") == texts_after("other", "last") == [("a",), ("b",)]
+    assert calls[2:] == ["first", "last", "other", "last"]
