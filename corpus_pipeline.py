@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.llm.byte_bpe import encode_texts
-from patentloom.llm.corpus import read_corpus_table
+from patentloom.llm.corpus import corpus_edition, read_corpus_table
 from patentloom.llm.decontamination import drop_contaminated
 from patentloom.llm.exact_dedup import drop_copies
 from patentloom.llm.jaccard import drop_near_duplicates
@@ -78,6 +78,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the folder's documents through all stages and return the token table.
 
-    With an `output_dir`, every stage's table is kept there and a stopped run resumes.
+    With an `output_dir`, every stage's table is kept there and a stopped run resumes. If the files
+    of the documents or of the benchmark have changed since, it starts over.
     """
-    return run_stages(STAGES, read_corpus_table(spark, sf_dir, "documents"), sf_dir, output_dir)
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    edition = corpus_edition(spark, sf_dir, "documents", "benchmark") if output_dir else ""
+    return run_stages(STAGES, docs, sf_dir, output_dir, edition)
