@@ -34,7 +34,8 @@ def fit_language_model(
     Args:
         documents_per_language: the bound of the sample. Passages are drawn from anywhere in these
             documents; those of some are set aside to calibrate the model.
-        precision: the share of accepted calibration passages that must be labelled rightly.
+        precision: the share of accepted calibration passages that must be predicted rightly, after
+            an allowance for those whose label is wrong.
     """
     rows = labelled.select(
         F.col(id_col).alias("id"),

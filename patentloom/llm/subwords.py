@@ -53,7 +53,8 @@ class LanguageModel:
         """Fit the temperature and the rejection threshold on texts that training has not seen.
 
         The threshold is the lowest, from one half upwards, at which the accepted texts are right
-        with the given `precision`.
+        with the given `precision`. No threshold removes wrong labels, so that is measured against
+        the agreement of the labels with the more certain half of the predictions.
         """
         logits, counts, _ = self._evidence(texts)
         logits, labels, counts = logits[counts > 0], labels[counts > 0], counts[counts > 0]
@@ -67,9 +68,10 @@ class LanguageModel:
         scale, growth = min(product(2.0 ** np.arange(-6, 2, 0.5), (0, 0.25, 0.5, 0.75)), key=loss)
         chances = _softmax(logits * _sharpness(counts, scale, growth))
         scores, is_right = chances.max(axis=1), chances.argmax(axis=1) == labels
+        attainable = is_right[scores >= np.median(scores)].mean()
         for threshold in np.arange(50, 100) / 100:
             accepted = is_right[scores > threshold]
-            if accepted.sum() >= precision * len(accepted):
+            if accepted.sum() >= precision * attainable * len(accepted):
                 break
         return replace(self, scale=scale, growth=growth, threshold=threshold)
 

@@ -45,6 +45,14 @@ def test_scores_of_short_texts_are_calibrated_and_rejection_raises_precision(mod
     assert (best == truth)[~rejected].mean() >= max(0.97, (best == truth).mean())
 
 
+def test_wrong_labels_do_not_make_the_model_reject_clean_texts(model):
+    random, truth = Random(6), np.arange(3000) % 3
+    texts = [prose(random, random.randint(3, 30), model.languages[number]) for number in truth]
+    labels = np.where(np.arange(3000) % 10 == 0, (truth + 1) % 3, truth)
+    best, _, rejected = model.calibrated(texts, labels, 0.97).predict(texts)
+    assert rejected.mean() < 0.02 and (best == truth)[~rejected].mean() >= 0.97
+
+
 def test_odd_texts(spark, model):
     texts = [None, "", " 12 !? ", "Это совсем другой язык", prose(Random(2), 30, "bb").upper()]
     result = identify_languages(documents(spark, texts), model)
