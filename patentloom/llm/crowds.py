@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from patentloom.operators.joins import lookup
 from patentloom.operators.scratch import materialize
 
-# A bucket is crowded if it fills more blocks than this.
-CROWD_BLOCKS = 4
 # Texts that meet others in two of their buckets also connect these buckets with each other.
 _MEETING_BUCKETS = 2
 

@@ -39,6 +39,8 @@ class JaccardJoin:
             With the defaults, a pair right at the threshold is missed less than once in 100,000
             times, and more similar pairs far more rarely. No pair below it is ever linked.
         block_texts, block_shingles: the intended size of a block, which bounds a task's memory.
+        crowd_texts: the size beyond which a bucket is worth the further scan that `crowds` costs.
+            No result depends on it.
     """
 
     threshold: float = 0.8
@@ -46,6 +48,7 @@ class JaccardJoin:
     tolerance: float = 1e-7
     block_texts: int = 192
     block_shingles: int = 1 << 17
+    crowd_texts: int = 1 << 13
 
     def cells_for(self, texts: Column, shingles: Column) -> Column:
         """The number of blocks in which so many texts with so many shingles are verified."""
@@ -172,7 +175,7 @@ def _links(rows: DataFrame, texts: DataFrame, join: JaccardJoin, count_all: bool
         return materialize(_verify(rows, materialize(needed, "requests"), join, pruner), "links")
 
     buckets, seats = _shared_buckets(texts, join)
-    is_crowded = F.col("texts") > crowds.CROWD_BLOCKS * join.block_texts
+    is_crowded = F.col("texts") > join.crowd_texts
     if count_all or buckets.where(is_crowded).isEmpty():
         return verified(_prune(crowds.without_cores(seats), texts, join, pruner))
 

@@ -99,7 +99,8 @@ def test_dropping_keeps_what_the_full_join_keeps_in_crowded_buckets(spark, no_br
     random = Random(7)
     originals = [prose(random, 120) for _ in range(2)]
     texts = [edited(random, text, random.randint(1, 3)) for text in originals for _ in range(120)]
-    docs, join = documents(spark, [*texts, *texts[:9], None]), JaccardJoin(block_texts=4)
+    docs = documents(spark, [*texts, *texts[:9], None])
+    join = JaccardJoin(block_texts=4, crowd_texts=16)
     expected = rows(similarity_classes(docs, join).where("kept").select("doc_id"))
     assert rows(drop_near_duplicates(docs, join).select("doc_id")) == expected
     assert 10 < len(expected) < len(texts) / 2
@@ -113,7 +114,7 @@ def test_dropping_a_group_of_near_copies_costs_rows_in_proportion(spark, monkeyp
         original = prose(random, 150)
         docs = documents(spark, [edited(random, original, 1) for _ in range(size)])
         monkeypatch.setattr(tiles, "tiled", lambda t: counts.append(tiled(t).count()) or tiled(t))
-        kept = drop_near_duplicates(docs, JaccardJoin(block_texts=16))
+        kept = drop_near_duplicates(docs, JaccardJoin(block_texts=16, crowd_texts=64))
         assert rows(kept.select("doc_id")) == [(0,)]
         return sum(counts)
 
