@@ -5,6 +5,7 @@ A rare term of a long text then makes the problem so ill-conditioned that a thou
 reach the optimum. Scaling by the curvature, penalty included, leads to the same optimum quickly.
 """
 
+import math
 from collections import deque
 from collections.abc import Callable
 from functools import partial
@@ -12,6 +13,7 @@ from functools import partial
 import numpy as np
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patentloom.operators import softmax
 from patentloom.operators.scratch import materialize
@@ -20,7 +22,9 @@ from patentloom.operators.sizes import input_bytes, shuffle_partitions
 # Every task returns a whole gradient, so it should have enough data to be worth one.
 MIN_BYTES_PER_TASK = 2 << 20
 # Beyond this many tasks, their gradients are first added up on the cluster.
-MAX_COLLECTED_GRADIENTS = 32
+MAX_COLLECTED_GRADIENTS = 1
+# One task adds up at most this many of them.
+GRADIENTS_PER_SUM = 128
 
 _BYTES = "bytes binary"
 _HISTORY = 10
@@ -48,7 +52,9 @@ def fit_logistic(
         tolerance: training ends when an iteration improves the objective by less than this share.
     """
     packs = materialize(rows.mapInArrow(softmax.packed, _BYTES), "batches")
-    tasks = min(shuffle_partitions(rows), input_bytes(packs) // MIN_BYTES_PER_TASK + 1)
+    # More tasks than cores would only add gradients to move in every pass.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, shuffle_partitions(rows), input_bytes(packs) // MIN_BYTES_PER_TASK + 1)
     penalties = np.tile(np.append(np.full(features, penalty), 0.0), classes)
     # The cached copy saves decoding in every pass; a lost part of it is read from the table again.
     batches = packs.coalesce(tasks).persist()
@@ -56,10 +62,7 @@ def fit_logistic(
     def total_of(measure: Callable, parameters: object) -> np.ndarray:
         shared = rows.sparkSession.sparkContext.broadcast(parameters)
         sums = batches.mapInArrow(partial(softmax.sum_over_packed, measure, shared), _BYTES)
-        if tasks > MAX_COLLECTED_GRADIENTS:
-            fewer = sums.repartition(MAX_COLLECTED_GRADIENTS)
-            sums = fewer.mapInArrow(softmax.sum_of_sums, _BYTES)
-        total = sum(np.frombuffer(row.bytes) for row in sums.collect())
+        total = sum(np.frombuffer(row.bytes) for row in _added_up(sums, tasks).collect())
         shared.destroy()
         return total
 
@@ -76,6 +79,19 @@ def fit_logistic(
     return optimum.reshape(classes, features + 1)
 
 
+def _added_up(sums: DataFrame, tasks: int) -> DataFrame:
+    """Add up the tasks' sums in a tree, in a fixed order so that every run rounds alike."""
+    while tasks > MAX_COLLECTED_GRADIENTS:
+        tasks = math.ceil(tasks / GRADIENTS_PER_SUM)
+        sums = (
+            sums.withColumn("task", F.spark_partition_id())
+            .repartitionById(tasks, "task")
+            .sortWithinPartitions("task")
+            .mapInArrow(softmax.sum_of_sums, _BYTES)
+        )
+    return sums
+
+
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]],
     curvature: np.ndarray,

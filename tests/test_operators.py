@@ -170,6 +170,25 @@ def test_logistic_regression_finds_the_optimum_of_mllib(spark, monkeypatch, coll
     assert np.allclose(fitted[:, -1], expected.interceptVector.toArray(), atol=1e-3)
 
 
+@pytest.mark.parametrize("gradients_per_sum", [2, 128])
+def test_each_training_pass_collects_one_gradient(spark, monkeypatch, gradients_per_sum):
+    examples = spark.range(80, numPartitions=8).selectExpr(
+        "int(id % 2) AS label", "1D AS weight", "array(int(id % 4)) AS indices", "array(1D) values"
+    )
+    in_one_task = logistic.fit_logistic(examples, 2, 4, 1.0, 2)
+    collect, collected = type(examples).collect, []
+
+    def counting(table) -> list:
+        collected.append(collect(table))
+        return collected[-1]
+
+    monkeypatch.setattr(type(examples), "collect", counting)
+    monkeypatch.setattr(logistic, "MIN_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(logistic, "GRADIENTS_PER_SUM", gradients_per_sum)
+    assert np.allclose(logistic.fit_logistic(examples, 2, 4, 1.0, 2), in_one_task)
+    assert set(map(len, collected)) == {1}
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     def first_file(table) -> Path:
         return Path(urlparse(table.inputFiles()[0]).path)
