@@ -1,5 +1,6 @@
 """The graph algorithms, compared with plain Python on the full list of pairs."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -12,8 +13,9 @@ from patentloom.network.components import components
 from patentloom.network.degrees import degrees
 from patentloom.network.partnerships import between_inventors
 from patentloom.operators.running import in_blocks
+from patentloom.operators.scratch import materialize
 from patentloom.store.tables import open_store
-from tests.support import assert_rows, configured, make_store, rows
+from tests.support import assert_rows, configured, make_store, plan_of, rows
 
 
 def network_of(spark, teams, unknown=()):
@@ -159,6 +161,36 @@ def test_communities_do_not_depend_on_how_the_tables_are_joined(spark):
     assert rows(communities(store)) == as_if_large
 
 
+def test_communities_are_the_same_with_hubs_and_huge_teams_spread_out(spark, monkeypatch):
+    random, people = Random(5), [f"i{number}" for number in range(14)]
+    store = network_of(spark, [random.sample(people, size) for size in [2, 2, 3, 5] * 2])
+    in_one_task = rows(communities(store))
+
+    def most_frequent(table, key: str) -> list:
+        counts = Counter(value for (value,) in table.select(key).collect())
+        return [value for value, _ in counts.most_common(2)]
+
+    settings = {"SEATS_PER_TASK": 10, "MAX_GATHERED_TEAM": 4, "hot_keys": most_frequent}
+    for name, value in settings.items():
+        monkeypatch.setattr(f"patentloom.network.communities.{name}", value)
+    assert rows(communities(store)) == in_one_task
+
+
+def test_a_sweep_over_the_teams_takes_few_shuffles(spark, no_broadcasts, monkeypatch):
+    shuffles = []
+
+    def noting(table, label: str, **options):
+        if label == "wishes":
+            shuffles.append(set(re.findall(r"hashpartitioning\((\w+)", plan_of(table))))
+        return materialize(table, label, **options)
+
+    monkeypatch.setattr("patentloom.network.communities.materialize", noting)
+    monkeypatch.setattr("patentloom.network.communities.SEATS_PER_TASK", 3)
+    found = communities(network_of(spark, ["abc", "de"]))
+    assert rows(found.drop("inventor_id").distinct()) == [("a", 3), ("d", 2)]
+    assert set.union(*shuffles) == {"home", "node"}
+
+
 def test_communities_of_the_sample_are_modular(spark, sample_dir):
     modularity, largest_share = converged_modularity(open_store(spark, sample_dir))
     assert modularity > 0.77 and largest_share < 1 / 3
