@@ -11,6 +11,8 @@ import pyarrow as pa
 
 _TEXT, _TEXTS = pa.string(), pa.list_(pa.string())
 _NOTHING = Element("nothing")
+# Parsed fields take many times their size while they are Python objects.
+RECORDS_PER_SLICE = 250
 
 
 def _first(parent: Element, path: str) -> Element:
@@ -88,9 +90,11 @@ def parse_batches(
 ) -> Iterator[pa.RecordBatch]:
     """Replace `record_xml` by `parsed`: the named fields, or null if it is not well-formed."""
     for batch in batches:
-        parsed = [_parse(text.as_py(), names) for text in batch["record_xml"]]
-        rest = batch.drop_columns("record_xml")
-        yield rest.append_column("parsed", pa.array(parsed, parsed_type(names)))
+        for start in range(0, len(batch), RECORDS_PER_SLICE):
+            records = batch.slice(start, RECORDS_PER_SLICE)
+            parsed = [_parse(text.as_py(), names) for text in records["record_xml"]]
+            rest = records.drop_columns("record_xml")
+            yield rest.append_column("parsed", pa.array(parsed, parsed_type(names)))
 
 
 def _parse(record: str | None, names: Sequence[str]) -> dict[str, object] | None:

@@ -16,12 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patentloom.llm.arrays import balanced
+from patentloom.operators.batches import limit_batches
 from patentloom.operators.scratch import scratch_folder
 from patentloom.operators.sizes import input_bytes
 from patentloom.sources import files
 
 SLICE_BYTES = 1 << 20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Even an empty text costs memory, so a slice is bounded in rows as well.
 _ROW_BYTES = 512
 # Spark does not cut files into splits smaller than this.
@@ -80,11 +80,9 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, also where it is not installed on them.
 
-    Unless the session says otherwise, texts are then sent to them in batches of 8 MiB. A batch is
-    held several times on its way, outside the heap that Spark manages.
+    Texts are then sent to them in batches of bounded size.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "8m")
+    limit_batches(spark)
     _ship_once(spark.sparkContext)
 
 

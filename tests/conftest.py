@@ -1,6 +1,7 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,24 @@ def no_broadcasts(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def batch_megabytes(spark) -> Callable[[], int]:
+    """Tells how many rows of one megabyte Python is handed at once, then lifts any set limit."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def measure() -> int:
+        texts = spark.range(20, numPartitions=1).selectExpr(f"repeat('x', {1 << 20}) AS text")
+        sizes = texts.mapInArrow(
+            lambda batches: (pa.record_batch({"rows": [len(batch)]}) for batch in batches),
+            "rows bigint",
+        ).collect()
+        spark.conf.unset(setting)
+        return max(size for (size,) in sizes)
+
+    spark.conf.unset(setting)
+    return measure
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

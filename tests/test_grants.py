@@ -6,10 +6,11 @@ from pathlib import Path
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from patentloom.grants import queries
+from patentloom.grants import fields, queries
 from patentloom.grants.citations import impact_scores
 from patentloom.grants.parse import flat_records
 from patentloom.grants.records import numbered, read_folder
@@ -285,3 +286,14 @@ def test_the_whole_xml_job_gives_the_same_reports_in_every_run(spark, data_dir,
     for source in (data_dir, as_folder(data_dir, tmp_path / "xml")):
         assert_rows(job_queries.xml_full_build(spark, source, *places), expected)
     assert len({file.parent for file in tmp_path.glob("out/reports/*/*/part-*")}) == 8
+
+
+def test_the_parser_holds_few_records_at_a_time(spark, odd_dir, batch_megabytes):
+    batch = pa.record_batch({"place": range(1001), "record_xml": ["<a><b/></a>"] * 1001})
+    parts = list(fields.parse_batches(iter([batch]), ["element_paths"]))
+    assert max(map(len, parts)) <= 250
+    assert pa.Table.from_batches(parts).to_pylist() == [
+        {"place": place, "parsed": {"element_paths": ["a", "a/b"]}} for place in range(1001)
+    ]
+    queries.xml_structure_profile(spark, odd_dir)
+    assert batch_megabytes() <= 9
