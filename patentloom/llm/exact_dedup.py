@@ -11,9 +11,9 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.sieve import Sieve
 from patentloom.operators.joins import lookup
 from patentloom.operators.scratch import materialize
+from patentloom.operators.sieve import Sieve
 
 Keep = Literal["smallest", "largest"]
 

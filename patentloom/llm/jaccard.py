@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from patentloom.llm import crowds, minhash, tiles
 from patentloom.llm.arrays import to_binary
-from patentloom.llm.sieve import Sieve
 from patentloom.llm.workers import on_all_cores, with_text_columns
 from patentloom.network.components import component_labels
 from patentloom.operators.joins import lookup
 from patentloom.operators.scratch import materialize
+from patentloom.operators.sieve import Sieve
 
 
 @dataclass(frozen=True)

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.operators.joins import matching
 from patentloom.schemas import STORE_TABLES, Table
 from patentloom.sources.warehouse import Snapshot
 
@@ -27,8 +28,11 @@ def listed(tables: Mapping[Table, DataFrame], *values: str) -> DataFrame:
 
 def additions(before: Snapshot, after: Snapshot) -> DataFrame:
     """The rows whose keys are new in the later snapshot, with their main values."""
-    added = {
-        table: after.read(table).join(before.read(table), list(table.key), "left_anti")
-        for table in STORE_TABLES
-    }
+
+    def new_rows(table: Table) -> DataFrame:
+        written = after.written_since(before, table)
+        stored = matching(before.read(table).select(*table.key), written, table.key)
+        return written.join(stored, list(table.key), "left_anti")
+
+    added = {table: new_rows(table) for table in STORE_TABLES}
     return listed(added, "text_value", "filing_date", "cpc_section", "country")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.arrays import balanced
 from patentloom.llm.sampling import bounded_sample
-from patentloom.llm.sieve import Sieve
 from patentloom.llm.words import shingles_per_text, word_hashes
+from patentloom.operators.sieve import Sieve
 from tests.llm.support import prose, words_of
 from tests.support import plan_of, rows
 

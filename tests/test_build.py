@@ -13,11 +13,15 @@ from patentloom.analytics.sql import COMPANY_MARKET_SHARE, INVENTOR_RANKING
 from patentloom.delivery.clean import cleaned
 from patentloom.delivery.source import BULK_NAMES, open_delivery, read_delivery
 from patentloom.functions.dates import YearRange
+from patentloom.operators import joins
+from patentloom.operators.actions import local_rows
 from patentloom.plans import build, clean, extract, load, queries, reports, summaries
 from patentloom.plans.stages import StageError
 from patentloom.sources import delimited
 from patentloom.sources.warehouse import Warehouse
 from patentloom.store import increments
+from patentloom.store.listing import additions
+from patentloom.store.merge import upsert
 from patentloom.store.summaries import BUILDERS
 from patentloom.store.tables import Store, open_store, writable_copy
 from tests.support import assert_rows, make_store, patent, rows, run_sql
@@ -303,3 +307,36 @@ def test_a_delete_cascades_at_once_and_keeps_the_summaries(
     assert ("inventors", None, named["inventor_ids"][0]) in deleted
     assert all(after[t] == rows(recount(Store(warehouse.read))) for t, recount in BUILDERS.items())
     assert queries.store_cascade_delete(spark, odd_dir, warehouse.root, **named).isEmpty()
+
+
+def test_a_large_delivery_meets_few_unrelated_stored_rows(spark, no_broadcasts):
+    offered = spark.range(0, 1_200_000, 6).selectExpr("int(id) AS id")
+    narrowed = joins.matching(spark.range(1_200_000), offered, ["id"])
+    wanted, passed = narrowed.selectExpr("count_if(id % 6 = 0)", "count(*)").first()
+    assert wanted == 200_000 and passed < 210_000
+
+
+def test_sifted_tables_give_the_same_load_and_summaries(spark, odd_dir, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(increments, "RECOUNT_SHARE", 2)
+    monkeypatch.setattr(joins, "input_bytes", lambda table: joins.MIN_SIFTED_BYTES)
+    warehouse, delivery = writable_copy(spark, odd_dir), open_delivery(spark, odd_dir)
+    tables = (schemas.INVENTORS, schemas.PATENT_INVENTORS)
+    offered = {table: cleaned(delivery, table) for table in tables}
+    summaries.refresh(warehouse)
+    before = warehouse.snapshot()
+    load.load(warehouse, offered)
+    for table in tables:
+        new = offered[table].join(before.read(table), list(table.key), "left_anti")
+        assert rows(warehouse.snapshot().written_since(before, table)) == rows(new) != []
+    for summary, recount in BUILDERS.items():
+        assert rows(warehouse.read(summary)) == rows(recount(Store(warehouse.read)))
+
+
+def test_rewritten_rows_are_not_listed_as_additions(spark, tmp_path):
+    warehouse, table = Warehouse(spark, str(tmp_path)), schemas.COMPANIES
+    for companies in ([("a", "Acme"), ("b", "Bolt")], [("b", "Bolt Two"), ("c", "Cog")]):
+        before = warehouse.snapshot()
+        with warehouse.change() as change:
+            upsert(change, table, local_rows(spark, companies, table.schema).coalesce(1))
+    added = additions(before, warehouse.snapshot())
+    assert rows(added.select("party_id", "text_value")) == [("c", "Cog")]
