@@ -11,11 +11,13 @@ from collections.abc import Callable
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.operators import softmax
+from patentloom.operators.batches import limit_batches
 from patentloom.operators.scratch import materialize
 from patentloom.operators.sizes import input_bytes, shuffle_partitions
 
@@ -42,6 +44,7 @@ def fit_logistic(
     penalty: float,
     max_iterations: int,
     tolerance: float = 1e-5,
+    prepare: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda batch: batch,
 ) -> np.ndarray:
     """Minimise the weighted cross-entropy plus `penalty` / 2 times the squared coefficients.
 
@@ -50,8 +53,12 @@ def fit_logistic(
     Args:
         rows: with `label`, `weight`, and a sparse vector as the arrays `indices` and `values`.
         tolerance: training ends when an iteration improves the objective by less than this share.
+        prepare: makes those columns from a batch of other rows. Unlike a UDF, it takes no second
+            Python worker in each task.
     """
-    packs = materialize(rows.mapInArrow(softmax.packed, _BYTES), "batches")
+    limit_batches(rows.sparkSession)
+    packs = rows.mapInArrow(lambda batches: softmax.packed(map(prepare, batches)), _BYTES)
+    packs = materialize(packs, "batches")
     # More tasks than cores would only add gradients to move in every pass.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, shuffle_partitions(rows), input_bytes(packs) // MIN_BYTES_PER_TASK + 1)

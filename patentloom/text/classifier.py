@@ -83,17 +83,17 @@ def _fit(documents: DataFrame, stop_words: Sequence[str]) -> SectionModel:
     sections, total = list(sizes), sum(sizes.values())
     vocabulary, idf = _vocabulary(documents, total, stop_words)
 
-    @F.arrow_udf("indices array<int>, values array<double>")
-    def vector(terms: pa.Array) -> pa.Array:
-        parts = vectors.unit_vectors(terms, vocabulary, idf)
-        return pa.StructArray.from_arrays(parts, ["indices", "values"])
+    def with_vectors(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts = vectors.unit_vectors(batch["terms"], vocabulary, idf)
+        names = ["label", "weight", "indices", "values"]
+        return pa.record_batch([batch["label"], batch["weight"], *parts], names=names)
 
     label = (F.array_position(F.lit(sections), F.col("cpc_section")) - 1).cast("int")
     weight = F.lit([total / (len(sizes) * size) for size in sizes.values()])[label]
-    rows = documents.withColumn("vector", vector("terms")).select(
-        label.alias("label"), weight.alias("weight"), "vector.*"
+    rows = documents.select(label.alias("label"), weight.alias("weight"), "terms")
+    coefficients = fit_logistic(
+        rows, len(sections), len(idf), 1 / INVERSE_PENALTY, MAX_ITERATIONS, prepare=with_vectors
     )
-    coefficients = fit_logistic(rows, len(sections), len(idf), 1 / INVERSE_PENALTY, MAX_ITERATIONS)
     return SectionModel(sections, vocabulary.to_pylist(), idf, coefficients)
 
 

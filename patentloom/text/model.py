@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from patentloom.functions.text import has_text
 from patentloom.operators import softmax
 from patentloom.operators.actions import local_rows
+from patentloom.operators.batches import limit_batches
 from patentloom.operators.scratch import scratch_folder
 from patentloom.schemas import DOUBLE, INT, TEXT, declare
 from patentloom.sources.warehouse import Warehouse
@@ -88,6 +89,7 @@ def predict(model: SectionModel | None, rows: DataFrame, text: str) -> DataFrame
         return flagged.withColumns(
             {"predicted_section": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         )
+    limit_batches(rows.sparkSession)
     sections, vocabulary = pa.array(model.sections), pa.array(model.vocabulary, pa.string())
     idf, coefficients = model.idf, rows.sparkSession.sparkContext.broadcast(model.coefficients)
 

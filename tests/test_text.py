@@ -189,3 +189,11 @@ def test_the_full_stop_list_is_a_choice_of_the_text_queries(spark, odd_dir, tmp_
     assert sorted(model.vocabulary) == ["rotor", "wafer"]
     every_term = [row.term for row in queries.abstract_vocabulary(spark, odd_dir).collect()]
     assert queries.keyword_trends_filtered(spark, odd_dir, stop_words=every_term).isEmpty()
+
+
+def test_training_and_scoring_hand_python_small_batches(spark, batch_megabytes):
+    store = store_of(spark, ("A", "plough soil"), ("G", "lens prism"))
+    model = classifier.train(classifier.labelled_examples(store))
+    assert batch_megabytes() <= 9
+    assert scored(spark, model, "prism")[0][1] == "G"
+    assert batch_megabytes() <= 9
