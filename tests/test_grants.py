@@ -297,3 +297,13 @@ def test_the_parser_holds_few_records_at_a_time(spark, odd_dir, batch_megabytes)
     ]
     queries.xml_structure_profile(spark, odd_dir)
     assert batch_megabytes() <= 9
+
+
+def test_a_long_file_is_loaded_whole_in_small_batches(spark, tmp_path, batch_megabytes):
+    titles, folder = {str(number): "First" for number in range(600)}, tmp_path / "xml"
+    folder.mkdir()
+    (folder / "week1.xml").write_text(grant_file(titles) + grant_file({"3": "Reissued"}))
+    warehouse = Warehouse(spark, str(tmp_path / "store"))
+    loaded = jobs.load_grants(read_folder(spark, str(folder)), warehouse, str(tmp_path / "out"))
+    assert dict(loaded.select("doc_number", "title").collect()) == titles | {"3": "Reissued"}
+    assert batch_megabytes() <= 9
