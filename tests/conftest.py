@@ -50,6 +50,24 @@ def batch_megabytes(spark) -> Callable[[], int]:
     return measure
 
 
+@pytest.fixture
+def largest_batch(spark, tmp_path_factory, monkeypatch) -> Callable[[], int]:
+    """Tells the most bytes that a `mapInArrow` function has been handed at once in this test."""
+    log, frame_type = tmp_path_factory.mktemp("batches") / "sizes", type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def noted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        with log.open("a") as sizes:
+            sizes.write(f"{batch.nbytes}\n")
+        return batch
+
+    def watched(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    return lambda: max(map(int, log.read_text().split()))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
