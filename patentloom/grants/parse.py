@@ -11,7 +11,7 @@ from pyspark.sql.types import StructField, StructType
 from patentloom.functions.text import strip
 from patentloom.grants import fields
 from patentloom.grants.records import drop_repeats, numbered
-from patentloom.operators.batches import limit_batches
+from patentloom.operators.batches import small_batches
 from patentloom.operators.dedupe import last_per_key
 from patentloom.operators.frequencies import item_counts
 from patentloom.operators.sizes import for_all_cores
@@ -24,13 +24,15 @@ cloudpickle.register_pickle_by_value(fields)
 
 def parse(records: DataFrame, *names: str) -> DataFrame:
     """`file_no`, `record_no` and the named `fields.FIELDS` of every well-formed record."""
-    limit_batches(records.sparkSession)
     parsed_field = StructField("parsed", from_arrow_type(fields.parsed_type(names)))
     attempts = for_all_cores(records).mapInArrow(
         partial(fields.parse_batches, names=names),
         StructType([*records.drop("record_xml").schema, parsed_field]),
     )
-    return numbered(attempts).where("parsed IS NOT NULL").select("file_no", "record_no", "parsed.*")
+    # Numbering a folder's records writes them out, so that is when the parser runs.
+    with small_batches(records.sparkSession):
+        placed = numbered(attempts)
+    return placed.where("parsed IS NOT NULL").select("file_no", "record_no", "parsed.*")
 
 
 def bibliographies(records: DataFrame, *names: str) -> DataFrame:

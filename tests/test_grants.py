@@ -307,3 +307,19 @@ def test_a_long_file_is_loaded_whole_in_small_batches(spark, tmp_path, batch_meg
     loaded = jobs.load_grants(read_folder(spark, str(folder)), warehouse, str(tmp_path / "out"))
     assert dict(loaded.select("doc_number", "title").collect()) == titles | {"3": "Reissued"}
     assert batch_megabytes() <= 9
+
+
+def test_a_load_parses_small_batches_in_a_session_set_to_large_ones(
+    spark, tmp_path, no_broadcasts, largest_batch
+):
+    titles, folder = {str(number): "Rotor " * 400 for number in range(2500)}, tmp_path / "xml"
+    folder.mkdir()
+    (folder / "week1.xml").write_text(grant_file(titles))
+    warehouse = Warehouse(spark, str(tmp_path / "store"))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with configured(spark, {setting: "64m"}):
+        loaded = jobs.load_grants(read_folder(spark, str(folder)), warehouse, str(tmp_path / "out"))
+        assert spark.conf.get(setting) == "64m"
+    spark.conf.unset(setting)
+    assert dict(loaded.select("doc_number", "title").collect()) == titles
+    assert largest_batch() < 2 << 20
