@@ -1,10 +1,11 @@
 """Keep summaries in step with a change to the store, without recounting the store.
 
 Every summary counts patents, so only the patents that the changed rows touch can affect it. They
-are counted as they are now and as they were, and the difference is added.
+are counted as they are now and as they were, and the difference is added. Most files are the same
+before and after a change, so one pass over a table finds the rows for both counts.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import cache, reduce
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,12 @@ from patentloom.operators.actions import for_each
 from patentloom.operators.joins import lookup, matching, sifter
 from patentloom.operators.scratch import materialize, reusable
 from patentloom.operators.sizes import is_small
-from patentloom.schemas import Table
+from patentloom.schemas import Table, TableReader
 from patentloom.sources.warehouse import Change, Snapshot
 from patentloom.store.summaries import BUILDERS, rebuild
 from patentloom.store.tables import Store
 
-# For a change of this share of its tables' rows, recounting beats finding what it touches.
+# For a change that touches this share of the patents, recounting beats finding the difference.
 RECOUNT_SHARE = 0.1
 
 # Each table of parties, with the table that links it to patents.
@@ -41,13 +42,13 @@ def update_summaries(change: Change, written: Mapping[Table, DataFrame]) -> None
     written = {table: rows for table, rows in written.items() if table != schemas.ABSTRACTS}
     if not summaries or not written:
         return
-    if _row_count(written.values()) >= RECOUNT_SHARE * _row_count(map(change.read, written)):
+    touched = _touched_if_few(change, written)
+    if touched is None:
         rebuild(change, summaries)
         return
 
-    touched = materialize(_touched_patents(change.base, written), "touched")
-    of_touched = _among(touched, "patent_id")
-    before, after = _part(change.base, of_touched), _part(change, of_touched)
+    concerned = _rows_around(change, touched)
+    before, after = _part(concerned, "_before"), _part(concerned, "_after")
     updated = {
         summary: change.read(summary)
         .unionByName(BUILDERS[summary](after))
@@ -60,9 +61,18 @@ def update_summaries(change: Change, written: Mapping[Table, DataFrame]) -> None
     for_each(change.spark, summaries, lambda summary: change.replace(summary, updated[summary]))
 
 
-def _row_count(tables: Iterable[DataFrame]) -> int:
+def _touched_if_few(change: Change, written: Mapping[Table, DataFrame]) -> DataFrame | None:
+    """The ids of the touched patents, unless they are so many that a recount is cheaper."""
+    many = RECOUNT_SHARE * _row_count(change.read(schemas.PATENTS))
+    if _row_count(written.get(schemas.PATENTS)) >= many:
+        return None
+    touched = materialize(_touched_patents(change.base, written), "touched")
+    return touched if _row_count(touched) < many else None
+
+
+def _row_count(rows: DataFrame | None) -> int:
     """Sizes in bytes would mislead, as the small files of a change compress far worse."""
-    return reduce(DataFrame.union, [rows.select(F.lit(1)) for rows in tables]).count()
+    return 0 if rows is None else rows.count()
 
 
 def _among(ids: DataFrame, key: str) -> _Narrowing:
@@ -71,11 +81,19 @@ def _among(ids: DataFrame, key: str) -> _Narrowing:
 
     def narrowed(rows: DataFrame, spread_by: str) -> DataFrame:
         nearby = rows if is_small(ids) else sift(rows)
-        return lookup(nearby, ids, key, "left_semi", spread_by=spread_by, keys_like=rows)
+        if spread_by == key:
+            # A table's own key is never hot.
+            return nearby.join(ids, key, "left_semi")
+        return lookup(_set_aside(nearby, rows), ids, key, "left_semi", spread_by=spread_by)
 
     return narrowed
 
 
+def _set_aside(some: DataFrame, table: DataFrame) -> DataFrame:
+    """Write out some rows of a table, so that using them twice does not scan the table twice."""
+    return table if some is table else reusable(some, "nearby")
+
+
 def _touched_patents(base: Snapshot, written: Mapping[Table, DataFrame]) -> DataFrame:
     def concerned_rows(table: Table) -> DataFrame:
         if table not in _LINKS:
@@ -87,14 +105,40 @@ def _touched_patents(base: Snapshot, written: Mapping[Table, DataFrame]) -> Data
     return reduce(DataFrame.union, ids).distinct()
 
 
-def _part(snapshot: Snapshot, of_touched: _Narrowing) -> Store:
-    """The touched patents with their links and parties."""
+def _rows_around(change: Change, touched: DataFrame) -> TableReader:
+    """The touched patents with their links and parties, flagged as by `_before_and_after`."""
+    of_touched = _among(touched, "patent_id")
 
     @cache
     def read(table: Table) -> DataFrame:
-        rows = snapshot.read(table)
+        rows = _before_and_after(change, table)
         if table in _LINKS:
-            return matching(rows, read(_LINKS[table]), table.key)
+            return _set_aside(matching(rows, read(_LINKS[table]), table.key), rows)
         return reusable(of_touched(rows, table.key[-1]), table.name)
 
-    return Store(read)
+    return read
+
+
+def _before_and_after(change: Change, table: Table) -> DataFrame:
+    """The table's old and new rows, with whether it has them `_before` and `_after` the change."""
+
+    def flagged(rows: DataFrame, before: bool, after: bool) -> DataFrame:
+        return rows.withColumns({"_before": F.lit(before), "_after": F.lit(after)})
+
+    return (
+        flagged(change.kept_since(change.base, table), before=True, after=True)
+        .union(flagged(change.dropped_since(change.base, table), before=True, after=False))
+        .union(flagged(change.written_since(change.base, table), before=False, after=True))
+    )
+
+
+def _part(concerned: TableReader, flag: str) -> Store:
+    """A store of the flagged rows. Its cube is counted once, for all summaries that need it."""
+
+    @cache
+    def read(table: Table) -> DataFrame:
+        if table == schemas.COUNTRY_CUBE:
+            return materialize(BUILDERS[table](Store(read)), table.name)
+        return concerned(table).where(flag).select(*table.columns)
+
+    return Store(read, summaries=[schemas.COUNTRY_CUBE])

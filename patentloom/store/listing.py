@@ -27,11 +27,15 @@ def listed(tables: Mapping[Table, DataFrame], *values: str) -> DataFrame:
 
 
 def additions(before: Snapshot, after: Snapshot) -> DataFrame:
-    """The rows whose keys are new in the later snapshot, with their main values."""
+    """The rows whose keys are new in the later snapshot, with their main values.
+
+    The store's keyed writes repeat a stored key only when they replace a file that holds it. So
+    the files that both snapshots have are not read.
+    """
 
     def new_rows(table: Table) -> DataFrame:
-        written = after.written_since(before, table)
-        stored = matching(before.read(table).select(*table.key), written, table.key)
+        written, dropped = after.written_since(before, table), after.dropped_since(before, table)
+        stored = matching(dropped.select(*table.key), written, table.key)
         return written.join(stored, list(table.key), "left_anti")
 
     added = {table: new_rows(table) for table in STORE_TABLES}

@@ -3,7 +3,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.session import build_session
 from tests import odd_tables
@@ -32,6 +32,24 @@ def no_broadcasts(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def files_read(spark, monkeypatch) -> list[str]:
+    """Gets an entry for each input file of each write, collect and count in this test."""
+    log, frame_type = [], type(spark.range(0))
+
+    def noting(action: Callable) -> Callable:
+        def noted(rows: DataFrame):
+            log.extend(rows.inputFiles())
+            return action(rows)
+
+        return noted
+
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    for name in ("collect", "count"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    return log
+
+
 @pytest.fixture
 def batch_megabytes(spark) -> Callable[[], int]:
     """Tells how many rows of one megabyte Python is handed at once, then lifts any set limit."""

@@ -1,6 +1,7 @@
 """Builders of small inputs, and comparisons of results."""
 
 import io
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import date
@@ -86,6 +87,11 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def passes_over(name: str, files_read: Iterable[str]) -> int:
+    """How often the most read file with this text in its path was read."""
+    return max(Counter(path for path in files_read if name in path).values(), default=0)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in settings}

@@ -24,7 +24,7 @@ from patentloom.store.listing import additions
 from patentloom.store.merge import upsert
 from patentloom.store.summaries import BUILDERS
 from patentloom.store.tables import Store, open_store, writable_copy
-from tests.support import assert_rows, make_store, patent, rows, run_sql
+from tests.support import assert_rows, make_store, passes_over, patent, rows, run_sql, write_parquet
 
 DELIVERY = {
     schemas.RAW_PATENTS: [
@@ -71,6 +71,22 @@ def built(spark, tmp_path_factory):
     return rows(counts), contents(Warehouse(spark, str(folder / "store")))
 
 
+@pytest.fixture
+def untidy(spark, tmp_path) -> Warehouse:
+    """A made-up store with null and empty keys, repeated rows and links that lead nowhere."""
+    links = [("1", "a"), ("1", "a"), ("2", "a"), ("2", "b"), ("3", "b"), (None, "a"), ("1", None)]
+    tables = {
+        schemas.PATENTS: [*map(patent, ["1", "2", "2", "", None]), patent("4", None, None)],
+        schemas.INVENTORS: [("a", "Ann", "US"), *[("b", "Bo", "CN")] * 2, (None, "Cy", "JP")],
+        schemas.COMPANIES: [("a", "Acme"), ("b", None), (None, "Cog")],
+        schemas.PATENT_INVENTORS: links,
+        schemas.PATENT_COMPANIES: links,
+    }
+    for table, records in tables.items():
+        write_parquet(tmp_path / "given" / f"{table.name}.parquet", table, records)
+    return writable_copy(spark, str(tmp_path / "given"))
+
+
 def test_a_first_build_creates_and_fills_the_store(built):
     counts, store = built
     assert len(counts) == 26
@@ -340,3 +356,35 @@ def test_rewritten_rows_are_not_listed_as_additions(spark, tmp_path):
             upsert(change, table, local_rows(spark, companies, table.schema).coalesce(1))
     added = additions(before, warehouse.snapshot())
     assert rows(added.select("party_id", "text_value")) == [("c", "Cog")]
+
+
+def test_additions_are_listed_without_reading_unchanged_files(spark, untidy):
+    before, table = untidy.snapshot(), schemas.INVENTORS
+    with untidy.change() as change:
+        people = [("a", "Anne", "DE"), ("d", "Di", None)]
+        upsert(change, table, local_rows(spark, people, table.schema))
+    load.append(untidy, schemas.PATENTS, make_store(spark, patents=map(patent, "23")).patents)
+
+    added = additions(before, untidy.snapshot())
+    # A null key equals no other, so its row counts as new once its file is rewritten.
+    assert rows(added.select("patent_id", "party_id")) == [("3", None), (None, "d"), (None, None)]
+    assert passes_over("given/patents.parquet", added.inputFiles()) == 0
+
+
+def test_a_summary_update_reads_links_and_parties_once(
+    spark, untidy, monkeypatch, no_broadcasts, files_read
+):
+    summaries.refresh(untidy)
+    monkeypatch.setattr(increments, "RECOUNT_SHARE", 2)
+    monkeypatch.setattr(joins, "input_bytes", lambda table: joins.MIN_SIFTED_BYTES)
+    corrections = make_store(spark, patents=[patent("1", "2015-01-01", "H"), patent("3")]).patents
+    files_read.clear()
+    with untidy.change() as change:
+        written = upsert(change, schemas.PATENTS, corrections).rows
+        increments.update_summaries(change, {schemas.PATENTS: written})
+    names = ("inventors", "companies", "patent_inventors", "patent_companies")
+    passes = [passes_over(f"given/{name}.parquet", files_read) for name in names]
+
+    for summary, recount in BUILDERS.items():
+        assert rows(untidy.read(summary)) == rows(recount(Store(untidy.read)))
+    assert passes == [1, 1, 1, 1]

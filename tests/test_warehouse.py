@@ -94,6 +94,26 @@ def test_an_upsert_rewrites_only_the_files_it_must(warehouse, prices, tmp_path):
     assert contents == {file: file.read_bytes() for file in given.iterdir()}
 
 
+def test_kept_dropped_and_written_rows_make_up_both_snapshots(warehouse, prices, tmp_path):
+    given = tmp_path / "given 100% data"
+    write_parquet(given / "touched [1].parquet", PRICES, [("a", 1), ("b", 1), ("b", 1), (None, 1)])
+    write_parquet(given / "retired.parquet", PRICES, [("c", 1)])
+    write_parquet(given / "other.parquet", PRICES, [("d", 1), ("", 1)])
+    with warehouse.change() as change:
+        change.adopt(PRICES, str(given))
+        upsert(change, PRICES, prices(("c", 2)))
+    with warehouse.change() as change:
+        upsert(change, PRICES, prices(("a", 3), ("c", 3), ("e", 3)))
+        upsert(change, PRICES, prices(("e", 4)))
+
+    kept = change.kept_since(change.base, PRICES)
+    before = kept.union(change.dropped_since(change.base, PRICES))
+    after = kept.union(change.written_since(change.base, PRICES))
+    assert rows(kept) == [("", 1), ("d", 1)]
+    assert rows(before) == rows(change.base.read(PRICES))
+    assert rows(after) == rows(warehouse.read(PRICES))
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(warehouse, prices):
     for price in range(4):
         with warehouse.change() as change:
