@@ -24,10 +24,11 @@ class Sieve:
             .groupBy("page")
             .agg(F.map_from_entries(F.collect_list(F.struct("word", "mask"))).alias("masks"))
         )
-        all_words = F.transform(
-            F.sequence(F.lit(0), F.lit(_WORDS - 1)),
-            lambda place: F.coalesce(F.try_element_at("masks", place), F.lit(0)),
-        )
+        # A lambda that looked words up in `masks` would build that map anew for each of them.
+        places = F.sequence(F.lit(0), F.lit(_WORDS - 1))
+        blank = F.map_from_arrays(places, F.array_repeat(F.lit(0), _WORDS))
+        filled = F.map_zip_with(blank, "masks", lambda _, zero, mask: F.coalesce(mask, zero))
+        all_words = F.sort_array(F.map_entries(filled))["value"]
         pages = masks.select(F.col("page").alias("_sieve_page"), all_words.alias("_sieve_words"))
         self._pages = materialize(pages, "sieve")
 

@@ -41,7 +41,9 @@ def extract(
     if RAW_PATENTS not in delivery:
         raise FileNotFoundError(f"the delivery has no {RAW_PATENTS.name} extract")
     spark = delivery[RAW_PATENTS].sparkSession
-    patent_ids = materialize(valid_ids(delivery[RAW_PATENTS], years), "valid-ids")
+    valid = Observation()
+    ids = valid_ids(delivery[RAW_PATENTS], years).observe(valid, F.count("*").alias("patents"))
+    patent_ids = materialize(ids, "valid-ids")
 
     def flagged(table: Table) -> DataFrame:
         lines = delivery[table]
@@ -63,7 +65,7 @@ def extract(
         if table not in delivery:
             logger.warning("%s was not delivered and is left empty", table.name)
             delimited.write_csv(local_rows(spark, [], table.schema), output_dir, table.name)
-    extraction = Extraction(patent_ids.count(), for_each(spark, delivery, write))
+    extraction = Extraction(valid.get["patents"], for_each(spark, delivery, write))
     logger.info("%d valid patents in %d-%d", extraction.valid_patents, years.first, years.last)
     return extraction
 

@@ -1,10 +1,10 @@
 """The last stage: report files for readers who have no Spark."""
 
 import logging
-from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.analytics import companies, countries, forecasts, inventors, trajectories
 from patentloom.operators.actions import for_each, local_rows
@@ -31,7 +31,12 @@ class ReportRun(NamedTuple):
 def write_reports(spark: SparkSession, store: Store, output_dir: str) -> ReportRun:
     """Replace the five standard reports and then, only if all succeeded, the run's summary."""
     country_years = trajectories.country_years(store)
-    clusters = cache(lambda: trajectories.clusters(country_years))
+    found = Observation()
+
+    def clusters() -> DataFrame:
+        numbers = F.collect_set("cluster").alias("clusters")
+        return trajectories.clusters(country_years).observe(found, numbers)
+
     reports = {
         "top_inventors": (delimited.write_csv, lambda: inventors.profiles(store)),
         "top_companies": (delimited.write_csv, lambda: companies.market_share(store)),
@@ -50,7 +55,7 @@ def write_reports(spark: SparkSession, store: Store, output_dir: str) -> ReportR
         records["top_inventors"],
         records["top_companies"],
         records["patent_forecasts"],
-        clusters().select("cluster").distinct().count(),
+        len(found.get["clusters"]),
         f"{len(reports)} reports were written.",
     )
     summary = local_rows(spark, [outcome], _SUMMARY_SCHEMA)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.dates import REPORTING_YEARS, YearRange
 from patentloom.functions.text import is_filled
-from patentloom.operators.joins import lookup
+from patentloom.operators.joins import lookup, note_hot_keys
+from patentloom.operators.sizes import is_small
 from patentloom.store.tables import Store
 
 
@@ -60,6 +61,8 @@ def country_links(store: Store, countries: Sequence[str] = ()) -> DataFrame:
 
 def inventor_filings(store: Store, patents: DataFrame, countries: Sequence[str] = ()) -> DataFrame:
     """Each of the given patents once per inventor, with `inventor_id` and `country`."""
+    if not (is_small(store.inventors) or is_small(patents)):
+        note_hot_keys(store.patent_inventors, ["inventor_id", "patent_id"])
     return lookup(
         country_links(store, countries),
         patents,

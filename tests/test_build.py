@@ -388,3 +388,17 @@ def test_a_summary_update_reads_links_and_parties_once(
     for summary, recount in BUILDERS.items():
         assert rows(untidy.read(summary)) == rows(recount(Store(untidy.read)))
     assert passes == [1, 1, 1, 1]
+
+
+def test_a_refresh_samples_and_joins_the_links_once_each(untidy, no_broadcasts, files_read):
+    summaries.refresh(untidy)
+    assert rows(untidy.read(schemas.COUNTRY_CUBE)) == [(2010, "G", "CN", 1), (2010, "G", "US", 2)]
+    assert passes_over("given/patent_inventors.parquet", files_read) == 2
+
+
+@pytest.mark.parametrize(("last_year", "valid"), [(2024, 2), (2005, 0)])
+def test_valid_patents_are_counted_as_they_are_found(spark, tmp_path, files_read, last_year, valid):
+    delivery = read_delivery(spark, deliver(tmp_path / "in", [schemas.RAW_PATENTS]))
+    extraction = extract.extract(delivery, str(tmp_path / "out"), YearRange(2004, last_year))
+    assert extraction.valid_patents == valid
+    assert passes_over("valid-ids", files_read) == 0

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from itertools import accumulate, combinations
 from pathlib import Path
@@ -12,18 +13,18 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from patentloom.delivery.extract import flag_dependents
-from patentloom.operators import logistic
+from patentloom.operators import logistic, sieve
 from patentloom.operators.actions import for_each, local_rows
 from patentloom.operators.dedupe import first_per_key, last_per_key
 from patentloom.operators.frequencies import item_counts
-from patentloom.operators.joins import hot_keys, lookup, matching
+from patentloom.operators.joins import hot_keys, lookup, matching, note_hot_keys
 from patentloom.operators.kmeans import fit_centres
 from patentloom.operators.pairs import tiled_pairs
 from patentloom.operators.running import in_blocks, running_sums
 from patentloom.operators.sampling import flag_stratified
 from patentloom.operators.scratch import materialize, scratch_folder, scratch_scope
 from patentloom.operators.sizes import is_small
-from tests.support import assert_rows, configured, plan_of, rows
+from tests.support import assert_rows, configured, passes_over, plan_of, rows
 
 UNADAPTED = {"spark.sql.adaptive.enabled": "false"}
 
@@ -56,6 +57,29 @@ def test_lookup_spreads_a_hot_key(spark, skewed, no_broadcasts):
         assert largest_share(lookup(skewed, table, "key", spread_by="id")) < 0.2
 
 
+def test_one_pass_finds_the_hot_keys_of_two_columns(skewed, no_broadcasts, files_read):
+    other = F.when(F.col("id") % 5 == 0, 7).otherwise(F.col("id"))
+    table = materialize(skewed.withColumn("other", other), "skewed")
+    for _ in range(2):
+        note_hot_keys(table, ["key", "other"])
+    assert (hot_keys(table, "key"), hot_keys(table, "other")) == ([0, None], [7])
+    assert passes_over("skewed", files_read) == 1
+
+
+def test_a_sieve_builds_each_page_once_and_passes_all_its_keys(spark, skewed, monkeypatch):
+    plans = []
+
+    def noted(pages, label):
+        plans.append(plan_of(pages))
+        return materialize(pages, label)
+
+    monkeypatch.setattr(sieve, "materialize", noted)
+    keys = sieve.Sieve(skewed, "key")
+    assert keys.passing(skewed, "key").count() == skewed.count()
+    assert keys.passing(spark.range(5000, 15_000), "id").count() < 10
+    assert not re.search(r"lambdafunction\(.*collect_list", *plans)
+
+
 @pytest.mark.parametrize("hot_id", [None, "", "7"])
 def test_extraction_spreads_a_hot_patent_id(spark, no_broadcasts, hot_id):
     patent_id = F.when(F.col("id") % 3 == 0, hot_id).otherwise((F.col("id") % 5000).cast("string"))
