Count inventor pairs and join their country in one shuffle

Symptom: collab_edges shuffled 236 MB for 0.03 GB of input.
Evidence: Every link was shuffled by inventor only to fetch a country (50 MB), then by patent (52 MB), and the pairs once more to be counted (120 MB).
Fix: Where the inventors are too many to broadcast, pairs are formed from the bare links and shuffled by their first inventor, so one sort serves the count and the join. Hot inventors are salted, and pairs of two hot inventors are added up beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 389 -> 389 s, shuffle 2.59 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.86 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 1131 -> 1082 s, shuffle 16.42 -> 10.52 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 5.19 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 352 -> 388 s, shuffle 2.42 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.79 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -1,20 +1,26 @@
 """Who shares patents with whom, as lists of pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import lookup
-from patentloom.operators.pairs import BLOCK_SIZE, tiled_pairs
+from patentloom.operators.joins import hot_keys, lookup, salted_join
+from patentloom.operators.pairs import BLOCK_SIZE, bounded_pairs, tiled_pairs
 from patentloom.operators.scratch import reusable
+from patentloom.operators.sizes import is_small, shuffle_partitions
 from patentloom.store.selection import DEFAULT_SELECTION, Selection, country_hits, filed_patents
 from patentloom.store.tables import Store
 
+# A hot inventor has several pairs for each link, so it takes many salts to spread them evenly.
+_SALTS_PER_PARTITION = 64
+
 
 def between_inventors(store: Store, block_size: int = BLOCK_SIZE) -> DataFrame:
     """The network's edges: two inventors, the first one's country, and their shared patents.
 
     `inv1` is the smaller id and must be a stored inventor; `inv2` need not be.
     """
+    if not is_small(store.inventors):
+        return _joined_while_counted(store, block_size)
     links = store.patent_inventors
     homes = store.inventors.select("inventor_id", "country", F.lit(True).alias("known"))
     members = lookup(links, homes, "inventor_id", "left", spread_by="patent_id")
@@ -43,3 +49,67 @@ def between_countries(store: Store, selection: Selection = DEFAULT_SELECTION) ->
         )
         .agg(F.count("*").alias("patent_count"))
     )
+
+
+def _joined_while_counted(store: Store, block_size: int) -> DataFrame:
+    """The edges, for inventors that are too many to broadcast.
+
+    Joining them to the links would take a shuffle of its own. Instead the pairs are shuffled by
+    their first inventor, which serves both to count them and to join them.
+    """
+    links = store.patent_inventors
+    homes = store.inventors.select(F.col("inventor_id").alias("inv1"), "country")
+    hot = [inventor for inventor in hot_keys(links, "inventor_id") if inventor is not None]
+    pairs = _as_edges(tiled_pairs(links, "patent_id", "inventor_id", block_size))
+    return salted_join(
+        _without_hot_strangers(_with_hot_pairs_summed(pairs, links, hot), homes, hot),
+        homes,
+        "inv1",
+        hot=hot,
+        spread_by="inv2",
+        salts_per_partition=_SALTS_PER_PARTITION,
+        prepare=_merged,
+    ).select("inv1", "inv2", "country", "shared_patents")
+
+
+def _as_edges(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
+        F.col("low.inventor_id").alias("inv1"),
+        F.col("high.inventor_id").alias("inv2"),
+        F.lit(1).alias("shared_patents"),
+    )
+
+
+def _with_hot_pairs_summed(edges: DataFrame, links: DataFrame, hot: list[str]) -> DataFrame:
+    """No salt spreads the copies of one pair, and only two hot inventors can have many."""
+    if len(hot) < 2:
+        return edges
+    hot_links = links.where(F.col("inventor_id").isin(hot))
+    hot_pairs = _as_edges(bounded_pairs(hot_links, "patent_id", "inventor_id"))
+    among_hot = hot_pairs.groupBy("inv1", "inv2").agg(F.count("*").alias("shared_patents"))
+    return edges.where(~(F.col("inv1").isin(hot) & F.col("inv2").isin(hot))).union(among_hot)
+
+
+def _without_hot_strangers(edges: DataFrame, homes: DataFrame, hot: list[str]) -> DataFrame:
+    """Keep the many pairs of a hot id that is not a stored inventor out of the shuffle."""
+    if not hot:
+        return edges
+    stored = homes.where(F.col("inv1").isin(hot)).select("inv1").collect()
+    strangers = set(hot) - {inventor for (inventor,) in stored}
+    return edges.where(~F.col("inv1").isin(sorted(strangers)))
+
+
+def _merged(rows: DataFrame, on: list[str]) -> DataFrame:
+    """Make equal rows one, adding up any `shared_patents`, in the shuffle and sort of a join.
+
+    An aggregation would hold hash tables besides the sort. There are twice the usual partitions,
+    because the copies of a pair are not added up before they are shuffled.
+    """
+    values = rows.drop(*on, "shared_patents").columns
+    copies = Window.partitionBy(*on, *values).orderBy(*values)
+    columns = {"_copy": F.row_number().over(copies)}
+    if "shared_patents" in rows.columns:
+        all_copies = copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        columns["shared_patents"] = F.sum("shared_patents").over(all_copies)
+    dealt = rows.repartition(2 * shuffle_partitions(rows), *on)
+    return dealt.withColumns(columns).where(F.col("_copy") == 1).drop("_copy")

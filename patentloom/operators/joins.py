@@ -102,20 +102,26 @@ def salted_join(
     *,
     hot: Sequence,
     spread_by: str,
+    salts_per_partition: int = SALTS_PER_PARTITION,
+    prepare: Callable[[DataFrame, list[str]], DataFrame] = lambda side, _: side,
 ) -> DataFrame:
     """Spread the rows of the `hot` keys over all partitions and copy their table rows to each.
 
     Null keys are spread too. The salt is a hash of the data, so a task that is run again routes its
     rows the same way.
+
+    Args:
+        prepare: gets each side with the join's columns, for work that can share the join's shuffle.
     """
     if not hot:
-        return rows.join(table, key, how)
+        return prepare(rows, [key]).join(prepare(table, [key]), key, how)
     is_hot = F.col(key).isin(list(hot)) | F.col(key).isNull()
-    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    salts = F.when(is_hot, salts_per_partition * shuffle_partitions(rows)).otherwise(1)
     # A salt that cannot be null spares the filter that Spark would otherwise infer for it.
     salted = rows.withColumn("_salt", F.coalesce(F.pmod(F.hash(spread_by), salts), F.lit(0)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+    on = [key, "_salt"]
+    return prepare(salted, on).join(prepare(copies, on), on, how).drop("_salt")
 
 
 def limited(rows: DataFrame, limit: int) -> DataFrame:

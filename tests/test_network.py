@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from patentloom.network import influence
+from patentloom.network import influence, partnerships
 from patentloom.network.communities import communities
 from patentloom.network.components import components
 from patentloom.network.degrees import degrees
@@ -63,6 +63,32 @@ def test_edges_of_teams_that_are_cut_into_tiles(tangled, no_broadcasts):
     assert_rows(between_inventors(tangled, block_size=4), expected)
 
 
+def test_edges_shuffle_links_pairs_and_inventors_once_each(tangled, no_broadcasts):
+    keys = re.findall(r"hashpartitioning\((\w+)", plan_of(between_inventors(tangled)))
+    assert [key for key in keys if key != "patent_id"] == ["inv1", "inv1"]
+
+
+def test_a_hot_id_that_is_not_stored_starts_no_pairs(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(partnerships, "hot_keys", lambda *_: ["absent"])
+    edges = between_inventors(network_of(spark, [["absent", "b", "c"]], unknown=["absent"]))
+    assert re.search(r"NOT \(low#\d+\.inventor_id = absent\)", plan_of(edges))
+    assert_rows(edges, [("b", "c", "US", 1)])
+
+
+@pytest.mark.parametrize(
+    ("threshold", "hot"), [("10m", []), ("-1", []), ("-1", ["a"]), ("-1", ["b", None, "a", "x"])]
+)
+def test_edges_of_repeated_null_and_hot_ids(spark, monkeypatch, threshold, hot):
+    teams = {"1": ["a", "a", "b", None], "2": "abx", "3": ["", "a"], "4": "xy", None: "bc"}
+    links = [(patent_id, member) for patent_id, team in teams.items() for member in team]
+    people = [*[("a", "Ann", "US")] * 2, ("b", "Bo", None), ("", "", "CN"), (None, "Cy", "JP")]
+    store = make_store(spark, patent_inventors=links, inventors=[*people, ("", "", "DE")])
+    monkeypatch.setattr(partnerships, "hot_keys", lambda *_: hot)
+    expected = [("", "a", "CN", 1), ("", "a", "DE", 1), ("a", "b", "US", 2), ("a", "x", "US", 1)]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_rows(between_inventors(store), [*expected, ("b", "c", None, 1), ("b", "x", None, 1)])
+
+
 @pytest.mark.parametrize("crowd_size", [1, 5, 200])
 def test_degrees_are_exact_whichever_teams_count_as_crowds(tangled, no_broadcasts, crowd_size):
     partners = partners_in(tangled)
